@@ -178,12 +178,13 @@ def channel_coverage(responses: DataFrame, videos: DataFrame) -> DataFrame:
             F.count_if(F.col("is_stored").isNull()).alias("missing_videos"),
         )
     )
+    stored = videos.groupBy("channel_id").agg(F.count_distinct("video_id").alias("catalog_videos"))
     figures = ["upload_videos", "missed_by_search", "catalog_videos", "missing_videos"]
     reported = F.col("reported_videos")
     return (
         flatten_channels(responses)
         .join(listings, "channel_id", "left")
-        .join(channel_rollup(videos), "channel_id", "left")
+        .join(stored, "channel_id", "left")
         .select("channel_id", reported, *[or_default(name, 0).alias(name) for name in figures])
         .withColumn("coverage", F.when(reported > 0, F.col("catalog_videos") / reported))
     )

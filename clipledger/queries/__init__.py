@@ -4,3 +4,20 @@ The folder holds the tables of ``sources.dataset``, and is only read. A query th
 something takes an ``output`` path; without one it uses a shared scratch folder that lasts as long
 as the Spark application. ``sql/`` states most results a second time, as plain SQL to test against.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clipledger.queries import catalog, channels, estimates, files, listings, predictions, responses, seeds, streams
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (catalog, channels, responses, listings, seeds, files, estimates, predictions, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+    }

@@ -1,5 +1,5 @@
 WITH unstored AS (
-    SELECT channel_id, trim(unnest(tags), ' ') AS tag FROM videos
+    SELECT channel_id, trim(unnest(tags), ' ') AS tag FROM videos WHERE channel_id <> ''
     EXCEPT
     SELECT channel_id, trim(unnest(tags), ' ') FROM channels
 )

@@ -45,7 +45,9 @@ class Catalog:
         if not self.batches(CSV):
             return rows
         files = read_csv_folder(self.folder, headers_for(columns)).loaded(strict)
-        return rows.unionByName(to_catalog_rows(video_records(files)))
+        # Without folder and suffix, batches of both formats sort together by name, and so by time.
+        own_name = F.regexp_replace("batch_id", r"\A[^/]*/|\.csv\z", "")
+        return rows.unionByName(to_catalog_rows(video_records(files)).withColumn("batch_id", own_name))
 
     def append(self, rows: DataFrame, order: Sequence[str], name: str, file_format: str) -> None:
         """Add rows that have the catalog columns as one batch, in the given order."""

@@ -1,6 +1,7 @@
 """Folders as streams: each new file is read once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from clipledger.schemas import RESPONSES, VIDEOS
 
@@ -8,21 +9,22 @@ from clipledger.schemas import RESPONSES, VIDEOS
 FILES_PER_BATCH = 10_000
 
 
-def arriving_responses(
-    spark: SparkSession, folder: str, file_format: str = "json", files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The responses in the JSON-lines or Parquet files that land in a folder."""
-    options = {"maxFilesPerTrigger": files_per_batch, "mode": "FAILFAST"}
-    return spark.readStream.schema(RESPONSES).options(**options).format(file_format).load(str(folder))
+def _reader(spark: SparkSession) -> DataStreamReader:
+    # By default Spark passes over a file that is a week older than the newest, however recently it landed.
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d", recursiveFileLookup=True)
 
 
-def arriving_videos(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses in the JSON-lines files that land in a folder."""
+    return _reader(spark).schema(RESPONSES).json(str(folder), mode="FAILFAST")
+
+
+def arriving_videos(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog rows in the Parquet batches that land in a folder."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
-    return spark.readStream.schema(VIDEOS).options(**options).parquet(str(folder))
+    return _reader(spark).schema(VIDEOS).parquet(str(folder), pathGlobFilter="*.parquet")
 
 
-def arriving_csv_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each CSV file that lands in a folder. The files themselves are not opened."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-    return spark.readStream.schema("path STRING").options(**options).format("binaryFile").load(str(folder))
+    reader = _reader(spark).schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+    return reader.load(str(folder), format="binaryFile", pathGlobFilter="*.csv").select("path")
