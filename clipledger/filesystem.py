@@ -73,7 +73,11 @@ class Location:
         """
         if not self._fs.isDirectory(self._hadoop_path):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
+        # Joined in the JVM, because a call per entry would take minutes on a large folder.
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> Location:

@@ -1,7 +1,7 @@
 """Expressions that cut CSV text into records and cells.
 
 Spark's CSV source cannot serve handed-in files: it matches columns by position across files,
-rewrites CRLF inside cells, and does not report an unclosed quote. Every repetition in these patterns
+rewrites CRLF inside cells, and does not report an unclosed quote. Every repeated group in these patterns
 is possessive, so matching takes linear time and constant stack however long a cell is.
 """
 
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from clipledger.functions.values import parse_integer
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_PLAIN_TEXT = r"(?:[^,\r\n]+|\r(?!\n))*+"
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
 _CLOSED_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
 
+# In a quoted cell: the opening quote, the first of each doubled quote, and the closing quote.
+_MARKUP = r'(?s)(?:\A"|\G)([^"]*)"("|.*)'
+
 _LIST_ELEMENT = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 
 
@@ -31,14 +34,12 @@ def ends_inside_quotes(record: Column) -> Column:
 
 def split_cells(record: Column) -> Column:
     """A record's cells, quotes still in place."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_CELL})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf'\G,((?:"{_QUOTED_TEXT})?+[^,]*)'), 1)
 
 
 def cell_text(cell: Column) -> Column:
     """The text that a cell stands for. A cell with nothing in it is null; ``""`` is empty text."""
-    quoted = F.regexp_extract(cell, rf'\A"({_QUOTED_TEXT})', 1)
-    unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), F.substr(cell, F.length(quoted) + 3))
-    return F.when(cell.startswith('"'), unquoted).when(cell != "", cell)
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _MARKUP, "$1$2")).when(cell != "", cell)
 
 
 def cell_integer(text: Column) -> Column:

@@ -19,8 +19,9 @@ _WEEK, _DAY, _HOUR, _MINUTE, _SECOND = 604_800, 86_400, 3600, 60, 1
 
 
 def _seconds(text: Column | str, pattern: str, group_units: list[int]) -> Column:
+    # The leading zero makes a number of an absent unit; a cast that fails is many times slower.
     amounts = [
-        or_default(F.regexp_extract(text, pattern, group).try_cast("decimal(27,9)"), 0) * unit
+        F.concat(F.lit("0"), F.regexp_extract(text, pattern, group)).try_cast("decimal(27,9)") * unit
         for group, unit in enumerate(group_units, start=1)
     ]
     return or_default(sum(amounts[1:], amounts[0]).try_cast("long"), 0)

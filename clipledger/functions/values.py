@@ -15,6 +15,14 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """Select a costly value so that later filters on it use the result instead of repeating the work.
+
+    The optimizer copies an expression into every filter that it pushes down, but stops at a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def is_filled(text: Column | str) -> Column:
     """A filter condition that passes text that is neither null nor empty."""
     return as_column(text) != ""
@@ -72,7 +80,7 @@ def split_list(text: Column | str) -> Column:
 
 def distinct_terms(terms: Column | str) -> Column:
     """A list's distinct elements, without null and empty ones."""
-    return F.array_distinct(F.filter(terms, lambda term: term != ""))
+    return F.array_except(terms, F.lit(["", None]))
 
 
 def trimmed_terms(terms: Column | str) -> Column:

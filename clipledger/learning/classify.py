@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.functions.values import base_language, distinct_terms, folded_terms, or_empty_list
+from clipledger.functions.values import base_language, computed_once, distinct_terms, folded_terms, or_empty_list
 from clipledger.learning.examples import is_train, role, video_words
 from clipledger.operators.dedup import unique_videos
 from clipledger.plans.joins import spread_join
@@ -98,5 +98,6 @@ def suggest_topics(videos: DataFrame, limit: int = 3) -> DataFrame:
     """The likeliest topics of every video, one row each, numbered from 1 in ``place``."""
     tokens = F.concat(_text_tokens(), _marked(distinct_terms(F.array("category")), "category", CURATED_WEIGHT))
     ranked = rank_labels(unique_videos(videos), distinct_terms("topics"), tokens, limit)
-    suggestions = ranked.select("video_id", "role", F.posexplode("ranking.label").alias("index", "topic"))
+    ranked = ranked.withColumn("topics", computed_once(F.col("ranking.label")))
+    suggestions = ranked.select("video_id", "role", F.posexplode("topics").alias("index", "topic"))
     return suggestions.select("video_id", (F.col("index") + 1).alias("place"), "role", "topic")

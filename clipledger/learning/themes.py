@@ -5,18 +5,18 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normali
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.functions.values import LIST_SEPARATOR, empty_to_null, total, total_hours
+from clipledger.functions.values import LIST_SEPARATOR, is_filled, or_default, total, total_hours
 from clipledger.learning.examples import video_words
 from clipledger.operators.dedup import unique_videos
-from clipledger.plans.joins import union_all
-from clipledger.plans.scratch import materialize_counted
+from clipledger.plans.joins import spread_join, union_all
+from clipledger.plans.scratch import materialize, materialize_counted
 
 # The vocabulary bounds the model, which holds one weight per theme and word.
 VOCABULARY_SIZE = 4096
 MIN_WORD_VIDEOS = 2
 
-# A word in more than this share of all videos is part of the language, not of a theme.
-MAX_WORD_SHARE = 0.2
+# The weight left to a word that all categories use alike, relative to one that sets categories apart.
+FILLER_WEIGHT = 0.05
 
 MIN_VIDEOS_PER_THEME = 20
 KEYWORDS_PER_THEME = 8
@@ -32,7 +32,7 @@ def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1) -> Data
     """
     worded, video_count = materialize_counted(
         unique_videos(videos).select(
-            video_words().alias("words"), empty_to_null("category").alias("category"), "length_seconds", "views"
+            video_words().alias("words"), or_default("category", "").alias("category"), "length_seconds", "views"
         )
     )
     cells = (
@@ -40,7 +40,7 @@ def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1) -> Data
         .groupBy("theme_no", "keywords", "category")
         .agg(F.count("*").alias("videos"), F.sum("length_seconds").alias("seconds"), F.sum("views").alias("views"))
     )
-    main = F.min(F.when(F.col("category").isNotNull(), F.struct(-F.col("videos"), "category", "videos")))
+    main = F.min(F.when(is_filled("category"), F.struct(-F.col("videos"), "category", "videos")))
     return cells.groupBy("theme_no", "keywords").agg(
         F.sum("videos").alias("video_count"),
         total_hours("seconds").alias("total_hours"),
@@ -50,27 +50,42 @@ def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1) -> Data
     )
 
 
-def _with_themes(worded: DataFrame, video_count: int, themes: int, seed: int) -> DataFrame:
-    """Add ``theme_no`` and ``keywords`` by spherical k-means on TF-IDF vectors of ``words``."""
-    unthemed = {"theme_no": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
-    frequencies = (
-        worded.select(F.explode("words").alias("word"))
+def _word_weights(worded: DataFrame, video_count: int) -> dict[str, float]:
+    """The most telling words, each with its inverse document frequency, reduced if it looks like filler.
+
+    A catalog mixes too many languages for lists of stop words. Filler is recognised instead by being
+    spread over the categories as the videos are, which the Kullback-Leibler divergence measures.
+    """
+    shares = worded.groupBy("category").agg((F.count("*") / video_count).alias("share"))
+    uses = worded.select("category", F.explode("words").alias("word")).groupBy("category", "word").count()
+    count, videos = F.col("count"), F.sum("count")
+    divergence = F.sum(count * F.log(count / F.col("share"))) / videos - F.log(videos)
+    weight = F.log(video_count / videos) * (FILLER_WEIGHT + F.least(divergence, F.lit(1)))
+    return dict(
+        spread_join(uses, shares, "category")
         .groupBy("word")
-        .count()
-        .where(F.col("count").between(MIN_WORD_VIDEOS, MAX_WORD_SHARE * video_count))
-        .orderBy(F.desc("count"), "word")
-        .select("word", F.log(video_count / F.col("count")))
+        .agg(videos.alias("videos"), weight.alias("weight"))
+        .where((F.col("videos") >= MIN_WORD_VIDEOS) & (F.col("weight") > 0))
+        .orderBy((F.col("videos") * F.col("weight")).desc(), "word")
+        .select("word", "weight")
         .take(VOCABULARY_SIZE)
     )
-    if themes < 2 or not frequencies:
-        return worded.withColumns(unthemed)
 
-    vocabulary, rarities = (list(column) for column in zip(*frequencies))
+
+def _with_themes(worded: DataFrame, video_count: int, themes: int, seed: int) -> DataFrame:
+    """Add ``theme_no`` and ``keywords`` by spherical k-means on the weighted ``words``."""
+    weights = _word_weights(worded, video_count) if themes > 1 else {}
+    if not weights:
+        return worded.withColumns({"theme_no": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")})
+
+    vocabulary = list(weights)
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(worded)
-    weighted = ElementwiseProduct(scalingVec=rarities, inputCol="counts", outputCol="weights").transform(counted)
+    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="weights")
+    weighted = weigher.transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    telling = vectors.where(is_telling)
+    vectors = materialize(vectors.withColumn("is_telling", is_telling).drop("words", "counts", "weights"))
+    telling = vectors.where("is_telling")
     model = KMeans(
         k=themes,
         seed=seed,
@@ -85,4 +100,4 @@ def _with_themes(worded: DataFrame, video_count: int, themes: int, seed: int) ->
         for centre in model.clusterCenters()
     ]
     themed = model.transform(telling).withColumn("keywords", F.get(F.lit(keywords), "theme_no"))
-    return union_all(themed, counted.where(~is_telling).withColumns(unthemed))
+    return union_all(themed, vectors.where(~F.col("is_telling")))

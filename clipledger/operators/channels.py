@@ -1,11 +1,11 @@
 """The channel table: totals from the catalog, joined with the profiles that the API reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.functions.times import parse_leading_date
 from clipledger.functions.values import (
-    distinct_terms,
+    computed_once,
     is_filled,
     or_default,
     or_empty_list,
@@ -54,16 +54,18 @@ def channel_term_sets(videos: DataFrame) -> DataFrame:
     Terms are made distinct across the cluster first. The task that assembles a channel's set thus
     receives exactly that set, however many videos the channel has.
     """
-
-    def terms_of(kind: str) -> Column:
-        terms = or_empty_list(distinct_terms(kind))
-        return F.transform(terms, lambda term: F.struct(F.lit(kind).alias("kind"), term.alias("term")))
-
-    def term_set(kind: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("term")))).alias(kind)
-
-    terms = with_channel(videos).select("channel_id", F.inline_outer(F.concat(terms_of("tags"), terms_of("topics"))))
-    return terms.distinct().groupBy("channel_id").agg(term_set("tags"), term_set("topics"))
+    tags, topics = or_empty_list("tags"), or_empty_list("topics")
+    terms = (
+        with_channel(videos)
+        .select("channel_id", F.size(tags).alias("tag_count"), F.concat(tags, topics).alias("terms"))
+        .select("channel_id", "tag_count", F.posexplode_outer("terms").alias("index", "term"))
+        .select("channel_id", (F.col("index") < F.col("tag_count")).alias("is_tag"), "term")
+    )
+    sets = [
+        F.sort_array(F.collect_list(F.when(belongs & is_filled("term"), F.col("term")))).alias(name)
+        for name, belongs in (("tags", F.col("is_tag")), ("topics", ~F.col("is_tag")))
+    ]
+    return terms.distinct().groupBy("channel_id").agg(*sets)
 
 
 def profile_readings(responses: DataFrame) -> DataFrame:
@@ -83,8 +85,7 @@ def profile_readings(responses: DataFrame) -> DataFrame:
         reported.alias("reported_videos"),
         parse_leading_date(snippet["publishedAt"]).alias("created_date"),
     )
-    # A generator keeps later filters from being pushed below it, where they would parse the body again.
-    item = F.explode(F.array(first_item(_PROFILE_FIELDS)))
+    item = computed_once(first_item(_PROFILE_FIELDS))
     return (
         successes(responses, CHANNEL_STATS)
         .select(F.col("request_key").alias("channel_id"), *ATTEMPT_ORDER, item.alias("item"))

@@ -6,12 +6,12 @@ need no special care.
 """
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.functions.values import total
 from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured
 
@@ -21,6 +21,9 @@ STEPS_PER_PASS = 6
 # The number of stored waves above which ``flood`` merges them, to keep its plans short.
 MAX_SEPARATE_WAVES = 16
 
+# How far a node follows leaders of leaders per pass. A hop joins only nodes, but saves passes over the edges.
+LEADER_HOPS = 3
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse; an edge that is there in both directions comes twice."""
@@ -37,24 +40,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     no rank by more than ``e``, no rank is off by more than the fraction ``e``, which is the stop rule.
     """
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    links = materialize(spread_join(edges, shares, "source").withColumnRenamed("source", "node"))
-    rank = (1 + total("inflow")).alias("rank")
-
-    def inflows(ranks: DataFrame) -> DataFrame:
-        passed = spread_join(links, ranks, "node")
-        return passed.select(F.col("target").alias("node"), (F.col("share") * F.col("rank")).alias("inflow"))
+    # A link to itself that carries nothing keeps each node in every step, along with its earlier ranks.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    links = materialize(spread_join(edges, shares, "source").unionByName(loops))
+    is_loop = F.col("source") == F.col("target")
 
-    start = nodes.select("node", F.lit(1.0).alias("rank"))
+    ranks = nodes.select("node", F.lit(1.0).alias("rank"))
     for pass_no in count(1):
-        ranks = start
-        for _ in range(STEPS_PER_PASS - 1):
-            ranks = union_all(inflows(ranks), start.select("node")).groupBy("node").agg(rank)
-        state, change = materialize_measured(
-            union_all(inflows(ranks), ranks.toDF("node", "before_step"), start.toDF("node", "before_pass"))
-            .groupBy("node")
-            .agg(rank, F.max("before_step").alias("before_step"), F.max("before_pass").alias("before_pass")),
-            F.max(F.abs(F.col("rank") - F.col("before_step"))),
-        )
+        ranks = ranks.withColumn("before_pass", F.col("rank"))
+        for _ in range(STEPS_PER_PASS):
+            ranks = (
+                spread_join(links, ranks.withColumnRenamed("node", "source"), "source")
+                .groupBy(F.col("target").alias("node"))
+                .agg(
+                    (1 + F.sum(F.col("share") * F.col("rank"))).alias("rank"),
+                    F.max(F.when(is_loop, F.col("rank"))).alias("before_step"),
+                    F.max(F.when(is_loop, F.col("before_pass"))).alias("before_pass"),
+                )
+            )
+        state, change = materialize_measured(ranks, F.max(F.abs(F.col("rank") - F.col("before_step"))))
         # Scaling divides by a sum that is off by up to the same fraction, hence the margin.
         if change is None or change <= tolerance / (2 + tolerance):
             return state.select("node", (F.col("rank") / state.select(F.sum("rank")).scalar()).alias("score"))
@@ -65,7 +69,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         shrinkage = damping**STEPS_PER_PASS
         cancelled = shrinkage if pass_no % 2 == 0 and shrinkage < 0.5 else 0.0
         extrapolated = (F.col("rank") - cancelled * F.col("before_pass")) / (1 - cancelled)
-        start = state.select("node", extrapolated.alias("rank"))
+        ranks = state.select("node", extrapolated.alias("rank"))
 
 
 def flood(seeds: DataFrame, edges: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -107,13 +111,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in ("source", "target")
         ]
         leaders = both_directions(edges).groupBy("source").agg(F.min(F.least(*priorities))["node"])
-        merges.append(materialize(leaders.toDF("node", "leader")))
+        leaders = materialize(leaders.toDF("node", "leader"))
+        merges.append(materialize(reduce(_followed, [leaders] * LEADER_HOPS)))
         for end in ("source", "target"):
             edges = spread_join(edges, merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         edges, edge_count = materialize_counted(tidied(edges))
 
-    components = edges.toDF("node", "component")
+    components = edges.toDF("node", "leader")
     for merge in reversed(merges):
-        traced = spread_join(merge, components.toDF("leader", "component"), "leader", "left")
-        components = traced.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
+        components = _followed(merge, components)
+    return components.withColumnRenamed("leader", "component")
+
+
+def _followed(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Chain two tables of ``node`` and ``leader``; a leader that the second lacks stays."""
+    chained = spread_join(first, then.toDF("leader", "next_leader"), "leader", "left")
+    return chained.select("node", F.coalesce("next_leader", "leader").alias("leader"))

@@ -5,14 +5,25 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from clipledger.operators.ingest import new_video_ids
 from clipledger.operators.listings import LISTING, listing_pages, page_entries
+from clipledger.plans.constants import constant_table
 from clipledger.plans.scratch import materialize
+from clipledger.schemas import table_schema
 
 # The listings weighed against each other per pass. Their overlaps fill at most 2**16 counters.
 CONTENDERS = 16
 
+PICKS = table_schema(
+    pick_no=IntegerType(),
+    endpoint=StringType(),
+    request_key=StringType(),
+    added_videos=LongType(),
+    covered_videos=LongType(),
+)
+
 
 class _Offer(NamedTuple):
     """A listing and the number of videos it would add."""
@@ -48,8 +59,7 @@ def best_sources(responses: DataFrame, videos: DataFrame, picks: int = 20) -> Da
 
     covered = accumulate(offer.gain for offer in picked)
     rows = [(number, *offer, so_far) for number, (offer, so_far) in enumerate(zip(picked, covered), start=1)]
-    schema = "pick_no INT, endpoint STRING, request_key STRING, added_videos BIGINT, covered_videos BIGINT"
-    return responses.sparkSession.createDataFrame(rows, schema)
+    return constant_table(responses.sparkSession, rows, PICKS)
 
 
 def _bit_of(offers: list[_Offer]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipledger.functions import urls as rules
 from clipledger.functions.urls import CHANNEL, DEFAULT_SITE, HANDLE, PLAYLIST, VIDEO, Site
-from clipledger.functions.values import or_default, total_hours
+from clipledger.functions.values import computed_once, or_default, total_hours
 from clipledger.operators.dedup import unique_videos
 from clipledger.operators.listings import LISTING, listing_pages, page_entries
 from clipledger.operators.responses import (
@@ -26,7 +26,7 @@ from clipledger.plans.scratch import materialize
 
 
 def _classified(urls: DataFrame, source: Column) -> DataFrame:
-    return urls.withColumn("source", source).select("line_id", "url", "source.kind", "source.identifier")
+    return urls.withColumn("source", computed_once(source)).select("line_id", "url", "source.kind", "source.identifier")
 
 
 def classify_urls(urls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -47,9 +47,9 @@ def screen_urls(urls: DataFrame, kinds: Sequence[str] = (PLAYLIST, CHANNEL)) ->
 
 def canonical_sources(urls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The distinct sources in the list, each with its first line and how often and how variously it is typed."""
-    source = F.array_compact(F.array(rules.canonical_source(F.col("url"), site)))
     return (
-        urls.select("line_id", "url", F.inline(source))
+        _classified(urls, rules.canonical_source(F.col("url"), site))
+        .dropna(subset="kind")
         .groupBy("kind", "identifier")
         .agg(
             F.min("line_id").alias("first_line_id"),
@@ -91,7 +91,8 @@ def line_targets(urls: DataFrame, responses: DataFrame, site: Site = DEFAULT_SIT
     """``line_id``, ``kind`` and target of every line. Channels, and the channels of handles, are searched."""
     lines = spread_join(classify_urls(urls, site), _handle_searches(responses), "identifier", "left")
     request_key = F.when(F.col("kind") == HANDLE, F.col("channel_id")).otherwise(F.col("identifier"))
-    return lines.select("line_id", "kind", target_endpoint().alias("endpoint"), request_key.alias("request_key"))
+    target = [target_endpoint().alias("endpoint"), request_key.alias("request_key")]
+    return materialize(lines.select("line_id", "kind", *target))
 
 
 def distinct_targets(targets: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def reached_videos(urls: DataFrame, responses: DataFrame, site: Site = DEFAULT_S
 
 def source_yield(urls: DataFrame, responses: DataFrame, videos: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per line: the videos it reaches, those already stored, those it is first to bring and those only it has."""
-    lines = materialize(line_targets(urls, responses, site))
+    lines = line_targets(urls, responses, site)
     listed = expand_targets(distinct_targets(lines), listing_pages(responses)).drop("page_no", "pos").distinct()
     stored = unique_videos(videos).select("video_id", "length_seconds", F.lit(True).alias("is_stored"))
     reach = listed.groupBy("video_id").agg(

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from clipledger.filesystem import Location
 from clipledger.functions.csv_text import cell_text, ends_inside_quotes, split_cells, split_records
-from clipledger.functions.values import LIST_SEPARATOR, or_default
+from clipledger.functions.values import LIST_SEPARATOR, computed_once, or_default
+from clipledger.plans.constants import empty_table
 from clipledger.plans.joins import spread_join
 from clipledger.plans.ordered import previous, running_sum, scan_groups
 from clipledger.plans.scratch import materialize, materialize_measured
 from clipledger.schemas import CATALOG_FILES
-from clipledger.sources.parquet import empty_table
 from clipledger.sources.text_lines import LINE_ORDER, read_lines, with_line_keys
 
 log = logging.getLogger(__name__)
@@ -231,12 +231,12 @@ def _number_records(lines: DataFrame) -> DataFrame:
 
 
 def _named_cells(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    cells = [F.get("cells", F.col("places")[index]) for index in range(len(headers))]
-    return records.select(
+    texts = F.transform(F.transform("places", lambda place: F.get("cells", place)), cell_text)
+    return records.withColumn("texts", computed_once(texts)).select(
         "path",
         "status",
         "places",
         (or_default("record_no", 0) - 1).cast("long").alias("row_seq"),
         (F.size("cells") < F.col("width")).alias("is_short"),
-        *[cell_text(cell).alias(column) for column, cell in zip(headers, cells)],
+        *[F.col("texts")[index].alias(column) for index, column in enumerate(headers)],
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.filesystem import Location
+from clipledger.plans.constants import constant_table
 from clipledger.plans.ordered import row_number, scan_groups
 from clipledger.schemas import CATEGORIES, RESPONSES, SOURCE_URLS
 from clipledger.sources.parquet import holds_parquet
@@ -57,5 +58,4 @@ def read_categories(spark: SparkSession, path: object | None = None) -> DataFram
     """Read the category dictionary from Parquet; without a path, give the standard one."""
     if path is not None:
         return spark.read.schema(CATEGORIES).parquet(str(path))
-    pairs = F.map_from_arrays(F.lit(list(STANDARD_CATEGORIES)), F.lit(list(STANDARD_CATEGORIES.values())))
-    return spark.range(1, numPartitions=1).select(F.explode(pairs).alias(*CATEGORIES.names))
+    return constant_table(spark, STANDARD_CATEGORIES.items(), CATEGORIES)

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipledger.filesystem import Location, draft_of
+from clipledger.plans.constants import empty_table
 
 _VERSION_NAME = re.compile(r"v([0-9]{8})\.(parquet|csv)")
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
-
-
 def holds_parquet(location: Location) -> bool:
     """Whether a path is a Parquet file or a folder of them, judging by names."""
     return location.name.endswith(".parquet") or any(name.endswith(".parquet") for name in location.names())

@@ -188,16 +188,18 @@ def test_themes_add_up_to_the_catalog(spark, data_dir):
     assert sum(row["total_hours"] for row in rows) == pytest.approx(sum(row["length_seconds"] or 0 for row in videos) / 3600)
 
 
-def test_themes_recover_subjects_that_only_the_words_reveal(spark):
-    dice = random.Random(0)
-    subjects = {name: [f"{name}{letter}" for letter in "abcdefghij"] for name in ("cook", "hike", "code", "sing", "knit")}
+@pytest.mark.parametrize("categories", ["AAABB", "AAAAA"])
+def test_themes_recover_subjects_that_are_finer_than_the_categories(spark, categories):
+    dice, subjects = random.Random(0), dict(zip(("cook", "hike", "code", "sing", "knit"), categories))
     rows = [
-        video(f"{name}{n}", category=name, title="the " + " ".join(dice.sample(words, 4)), description=dice.choice(words))
-        for name, words in subjects.items()
+        video(f"{name}{n}", category=category, title=" the ".join(name + end for end in dice.sample("abcdefghij", 5)))
+        for name, category in subjects.items()
         for n in range(80)
     ]
     found = dicts(themes.discover_themes(table(spark, "videos", [*rows, video("mute")]), themes=12))
-    themed = [row for row in found if row["theme_no"] is not None]
-    assert {row["main_category"] for row in themed} == subjects.keys()
-    assert all(row["category_share"] == 1 and row["keywords"].startswith(row["main_category"]) for row in themed)
-    assert [row["video_count"] for row in found if row["theme_no"] is None] == [1]
+    sizes = Counter()
+    for row in found:
+        subject = (row["keywords"] or "")[:4]
+        sizes[subject] += row["video_count"]
+        assert row["main_category"] == subjects.get(subject)
+    assert sizes == {"": 1, **dict.fromkeys(subjects, 80)}
