@@ -64,11 +64,16 @@ def _site(hosts: str) -> Site:
 def _add_command(commands, job: Callable[..., DataFrame]) -> None:
     """Offer a job under its own name. Its required parameters become arguments, and the others options."""
     description = inspect.getdoc(job)
-    command = commands.add_parser(job.__name__.replace("_", "-"), help=description.split("\n")[0], description=description)
+    command = commands.add_parser(
+        job.__name__.replace("_", "-"), help=description.split("\n")[0], description=description
+    )
     special = {
         "name": {"choices": sorted(named_queries())},
         "file_format": {"choices": [CSV, PARQUET], "help": "default: %(default)s"},
-        "site": {"type": _site, "help": f"host and short-link host; default: {DEFAULT_SITE.host},{DEFAULT_SITE.short_host}"},
+        "site": {
+            "type": _site,
+            "help": f"host and short-link host; default: {DEFAULT_SITE.host},{DEFAULT_SITE.short_host}",
+        },
     }
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         details = special.get(parameter.name, {})

@@ -38,25 +38,29 @@ class Location:
     def _fs(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _absolute(self):
+        return self._fs.makeQualified(self._hadoop_path)
+
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self.path.rpartition("/")[2]
+        return self._absolute.getName()
 
     @property
     def parent(self) -> Location:
         """The folder that holds this path."""
-        return Location(self.spark, self._fs.makeQualified(self._hadoop_path).getParent().toString())
+        return Location(self.spark, self._absolute.getParent().toString())
 
     @property
     def uri(self) -> str:
         """The absolute path with its file system, as a URI."""
-        return self._fs.makeQualified(self._hadoop_path).toUri().toString()
+        return self._absolute.toUri().toString()
 
     @property
     def depth(self) -> int:
         """The number of names between the file system's root and the end of this path."""
-        return self._fs.makeQualified(self._hadoop_path).depth()
+        return self._absolute.depth()
 
     def exists(self) -> bool:
         """Whether anything is at this path."""

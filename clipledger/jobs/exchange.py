@@ -43,10 +43,12 @@ def publish_merged(videos: DataFrame, files: CsvFiles, table: str) -> DataFrame:
     return merged
 
 
-def merge_files_into_catalog(spark: SparkSession, catalog: str, csv_folder: str, output: str) -> DataFrame:
-    """Merge a folder of CSV batches into the catalog, as the next version of the table at ``output``."""
+def merge_files_into_catalog(
+    spark: SparkSession, catalog: str, csv_folder: str, output: str | None = None
+) -> DataFrame:
+    """Merge a folder of CSV batches into the catalog, as its next version or as that of ``output``."""
     files = read_csv_folder(Location(spark, csv_folder), VIDEO_HEADERS).loaded()
-    return publish_merged(read_videos(spark, catalog), files, output)
+    return publish_merged(read_videos(spark, catalog), files, output or catalog)
 
 
 def publish_migrated(files: CsvFiles, categories: DataFrame, output: str) -> DataFrame:

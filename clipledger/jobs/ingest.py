@@ -121,9 +121,9 @@ def screen_urls(spark: SparkSession, url_list: str, rejects: str) -> DataFrame:
 
 
 def plan_lookups(
-    spark: SparkSession, url_list: str, responses: str, videos: str, work_list: str, site: Site = DEFAULT_SITE
+    spark: SparkSession, url_list: str, responses: str, catalog: str, work_list: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Publish and return the lookup requests that would fetch the listed videos that are not stored yet."""
     listed = seeds.expand_urls(read_url_list(spark, url_list), read_responses(spark, responses), site)
-    candidates = ingest.new_video_ids(listed, read_videos(spark, videos, ["video_id"]))
+    candidates = ingest.new_video_ids(listed, read_videos(spark, catalog, ["video_id"]))
     return publish(ingest.lookup_batches(candidates), work_list)

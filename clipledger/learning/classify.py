@@ -59,7 +59,11 @@ def rank_labels(videos: DataFrame, labels: Column, tokens: Column, limit: int) -
     model = NaiveBayes(smoothing=SMOOTHING).fit(hasher.transform(numbered))
 
     scored = model.transform(hasher.transform(examples)).withColumns(
-        {"probability": vector_to_array("probability"), "score": vector_to_array("rawPrediction"), "label": F.lit(names)}
+        {
+            "probability": vector_to_array("probability"),
+            "score": vector_to_array("rawPrediction"),
+            "label": F.lit(names),
+        }
     )
     # Labels are ranked by log score, because the probabilities of the runners-up can all underflow to 0.
     best = F.slice(F.sort_array(F.arrays_zip("score", "probability", "label"), asc=False), 1, limit)
@@ -87,7 +91,7 @@ def predict_audio_language(videos: DataFrame) -> DataFrame:
 
 
 def predict_category(videos: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each video's category as ``label``, if the dictionary has it, and the ``predicted`` one with its ``confidence``."""
+    """Each video's listed category as ``label``, if any, and the ``predicted`` one with its ``confidence``."""
     names = categories.select("category", F.col("category").alias("listed_category")).distinct()
     labelled = spread_join(unique_videos(videos), names, "category", "left")
     tokens = F.concat(_text_tokens(), _marked(distinct_terms("topics"), "topic", CURATED_WEIGHT))

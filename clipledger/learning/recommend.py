@@ -60,11 +60,15 @@ def _charts(members: DataFrame, videos: DataFrame) -> DataFrame:
         (or_default("count", 0) + 1).alias("popularity"),
         F.struct(-or_default("count", 0), -F.greatest("views", F.lit(0))).alias("obscurity"),
     )
-    ranked = scan_groups(entries, ["chart"], ["obscurity", "video_id"], rank=row_number(), whole=group_sum("popularity"))
+    ranked = scan_groups(
+        entries, ["chart"], ["obscurity", "video_id"], rank=row_number(), whole=group_sum("popularity")
+    )
     return ranked.select("chart", "rank", "video_id", (F.col("popularity") / F.col("whole")).alias("share"))
 
 
-def recommend_playlist_videos(responses: DataFrame, videos: DataFrame, limit: int = 10, min_videos: int = 5) -> DataFrame:
+def recommend_playlist_videos(
+    responses: DataFrame, videos: DataFrame, limit: int = 10, min_videos: int = 5
+) -> DataFrame:
     """Suggestions for every playlist of at least ``min_videos``, made with its last id hidden.
 
     ``hidden_video_id`` names that id, so the share of playlists that get it back measures the model.

@@ -27,7 +27,9 @@ WORDS_PER_BLOCK = 8
 _SKETCHES = ("videos", "channels", "tags")
 _WORDS = [f"word_{number}" for number in range(WORDS_PER_BLOCK)]
 
-COUNT_SUMMARY = table_schema(audio_language=StringType(), row_count=LongType(), **dict.fromkeys(_SKETCHES, BinaryType()))
+COUNT_SUMMARY = table_schema(
+    audio_language=StringType(), row_count=LongType(), **dict.fromkeys(_SKETCHES, BinaryType())
+)
 ID_SUMMARY = table_schema(**dict.fromkeys(["block", *_WORDS, "block_count"], LongType()))
 
 
@@ -105,7 +107,8 @@ def id_summary(videos: DataFrame) -> DataFrame:
     Being a table, it is built and consulted by ordinary aggregation and joins, and may outgrow any
     single machine.
     """
-    block_count = max(1, ceil(videos.count() * BITS_PER_ID / (64 * WORDS_PER_BLOCK)))
+    (id_count,) = videos.select(F.approx_count_distinct("video_id")).first()
+    block_count = max(1, ceil(id_count * BITS_PER_ID / (64 * WORDS_PER_BLOCK)))
     return (
         videos.where(F.col("video_id").isNotNull())
         .groupBy(_block_of_id(block_count))

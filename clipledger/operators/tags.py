@@ -3,53 +3,72 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.functions.values import distinct_terms, folded_terms
+from clipledger.functions.values import distinct_terms, folded_terms, or_default
 from clipledger.operators.channels import with_channel
 from clipledger.operators.dedup import unique_videos
 from clipledger.operators.similarity import similar_sets
-from clipledger.plans.joins import spread_join
-from clipledger.plans.scratch import materialize, materialize_counted
+from clipledger.plans.joins import spread_join, union_all
+from clipledger.plans.scratch import materialize, materialize_measured
 from clipledger.plans.top import top_per_group
 
-# A long tag list is paired piece by piece, so one row never yields more than this number squared of pairs.
+# A tag list is paired piece by piece, so one row never yields more than this number squared of pairs.
 TAGS_PER_PIECE = 64
 
+# From this length on, looking pairs up in a list is cheaper than forming all of the list's pairs.
+LONG_LIST = 256
+
 
 def tag_pairs(videos: DataFrame, min_videos: int = 5) -> DataFrame:
     """Pairs of tags that share at least ``min_videos`` videos, and how much that exceeds chance (``lift``).
 
     Each video counts once, and tags are compared without outer spaces and case. A pair cannot be more
-    frequent than either of its tags, so rare tags are removed before any pair is formed, and videos
-    that are then left with the same tags are paired only once.
+    frequent than either of its tags, so rare tags are removed before any pair is formed.
     """
-    tagged, tagged_count = materialize_counted(
-        unique_videos(videos)
-        .where(F.exists("tags", lambda tag: F.trim(tag) != ""))
-        .select("video_id", folded_terms("tags").alias("tags"))
+    tagged, (tagged_count, longest_list) = materialize_measured(
+        unique_videos(videos).select("video_id", folded_terms("tags").alias("tags")),
+        F.struct(F.count_if(F.size("tags") > 0), or_default(F.max(F.size("tags")), 0)),
     )
-    uses = tagged.select("video_id", F.explode("tags").alias("tag"))
+    uses = tagged.withColumn("list_length", F.size("tags")).withColumn("tag", F.explode("tags")).drop("tags")
     frequent = materialize(uses.groupBy("tag").count().where(F.col("count") >= min_videos))
-    tag_sets = (
-        spread_join(uses, frequent, "tag", "left_semi")
-        .groupBy("video_id")
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-        .where(F.size("tags") > 1)
-    )
-    pairs = _pair_counts(tag_sets).where(F.col("pair_videos") >= min_videos)
+    uses = spread_join(uses, frequent, "tag", "left_semi")
+
+    pairs = _pair_counts(uses) if longest_list < LONG_LIST else _pair_counts_with_long_lists(uses, min_videos)
+    pairs = pairs.where(F.col("pair_videos") >= min_videos)
     for side in "ab":
         pairs = spread_join(pairs, frequent.toDF(f"tag_{side}", f"{side}_videos"), f"tag_{side}")
     lift = F.col("pair_videos") * float(tagged_count) / (F.col("a_videos").cast("double") * F.col("b_videos"))
     return pairs.select("tag_a", "tag_b", "pair_videos", "a_videos", "b_videos", lift.alias("lift"))
 
 
-def _pair_counts(tag_sets: DataFrame) -> DataFrame:
-    """Count the rows in whose sorted ``tags`` each pair occurs."""
+def _pair_counts_with_long_lists(uses: DataFrame, min_videos: int) -> DataFrame:
+    """Exact counts of at least the pairs that reach ``min_videos``, without pairing up the longest lists.
+
+    Each tag is withheld from its ``min_videos - 1`` longest lists. A frequent pair still turns up in
+    the shortest list that holds it, and is then looked up in the few lists withheld from its tags.
+    """
+    long_uses = materialize(uses.where(F.col("list_length") >= LONG_LIST))
+    withheld = top_per_group(long_uses, ["tag"], [F.desc("list_length"), "video_id"], min_videos - 1)
+    pairs = materialize(_pair_counts(uses.join(withheld, ["video_id", "tag"], "left_anti")))
+
+    def found(own: str, other: str) -> DataFrame:
+        visits = spread_join(pairs, withheld.select("video_id", F.col("tag").alias(own)), own)
+        return visits.join(long_uses.withColumnRenamed("tag", other), ["video_id", other], "left_semi")
+
+    missed = union_all(found("tag_a", "tag_b"), found("tag_b", "tag_a")).distinct().withColumn("pair_videos", F.lit(1))
+    return union_all(pairs, missed).groupBy("tag_a", "tag_b").agg(F.sum("pair_videos").alias("pair_videos"))
+
+
+def _pair_counts(uses: DataFrame) -> DataFrame:
+    """Count the videos that use each pair of tags. Videos with the same tags are paired only once."""
 
     def piece_starts(first: Column) -> Column:
         return F.explode(F.sequence(first, F.size("tags"), F.lit(TAGS_PER_PIECE)))
 
     pieces = (
-        tag_sets.select("tags", piece_starts(F.lit(1)).alias("start_a"))
+        uses.groupBy("video_id")
+        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+        .where(F.size("tags") > 1)
+        .select("tags", piece_starts(F.lit(1)).alias("start_a"))
         .select("*", piece_starts(F.col("start_a")).alias("start_b"))
         .groupBy(*[F.slice("tags", F.col(f"start_{side}"), TAGS_PER_PIECE).alias(f"tags_{side}") for side in "ab"])
         .count()

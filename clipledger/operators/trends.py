@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clipledger.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, period_number, utc_date
 from clipledger.functions.values import (
@@ -15,13 +16,15 @@ from clipledger.functions.values import (
 )
 from clipledger.operators.channels import with_channel
 from clipledger.operators.dedup import unique_videos
+from clipledger.plans.constants import constant_table
 from clipledger.plans.joins import union_all
 from clipledger.plans.ordered import lower_median, previous, scan_groups
 from clipledger.plans.scratch import materialize
 from clipledger.plans.top import top_per_group
-from clipledger.schemas import UNKNOWN
+from clipledger.schemas import UNKNOWN, table_schema
 
-_SUBTOTAL = ["level", "audio_language", "category"]
+_SUBTOTAL_KEY = table_schema(level=StringType(), audio_language=StringType(), category=StringType())
+_SUBTOTAL = _SUBTOTAL_KEY.names
 
 
 def _at_every_level(pairs: DataFrame) -> DataFrame:
@@ -59,7 +62,8 @@ def language_category_totals(videos: DataFrame) -> DataFrame:
             F.sum("views").alias("views"),
         )
     )
-    cells = _at_every_level(cells)
+    grand_total = constant_table(videos.sparkSession, [("all", "", "")], _SUBTOTAL_KEY)
+    cells = union_all(_at_every_level(cells), grand_total)
     totals = cells.groupBy(*_SUBTOTAL).agg(
         total(F.when(F.col("in_histogram"), F.col("videos"))).alias("video_count"),
         F.count_distinct("channel_id").alias("channel_count"),
@@ -143,9 +147,11 @@ def upload_cadence(videos: DataFrame) -> DataFrame:
     )
     streak = F.col("day") - F.row_number().over(Window.partitionBy("channel_id").orderBy("day"))
     activity = [F.sum("video_count").alias("video_count"), F.max("last_published_at").alias("last_published_at")]
-    streaks = days.withColumn("streak", streak).groupBy("channel_id", "streak").agg(*activity, F.count("*").alias("days"))
     return (
-        streaks.groupBy("channel_id")
+        days.withColumn("streak", streak)
+        .groupBy("channel_id", "streak")
+        .agg(*activity, F.count("*").alias("days"))
+        .groupBy("channel_id")
         .agg(*activity, F.max("days").alias("longest_streak_days"))
         .join(gap_figures, "channel_id", "left")
         .select(

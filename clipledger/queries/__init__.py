@@ -6,18 +6,21 @@ as the Spark application. ``sql/`` states most results a second time, as plain S
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clipledger.queries import catalog, channels, estimates, files, listings, predictions, responses, seeds, streams
 
+MODULES = (catalog, channels, responses, listings, seeds, files, estimates, predictions, streams)
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query by its name."""
+
+def named_queries(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query that the modules define, by its name."""
     return {
         name: function
-        for module in (catalog, channels, responses, listings, seeds, files, estimates, predictions, streams)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
     }

@@ -15,7 +15,8 @@ from clipledger.sources.video_csv import is_batch_file, is_raw_file, with_joined
 def audit_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every handed-in file, whether the jobs would read it, skip it or find it incomplete."""
     files = read_table(spark, data_dir, "catalog_files")
-    return audit_files(parse_csv(files.where(is_batch_file()), VIDEO_HEADERS).summaries(), files.where(~is_batch_file()))
+    batches = parse_csv(files.where(is_batch_file()), VIDEO_HEADERS)
+    return audit_files(batches.summaries(), files.where(~is_batch_file()))
 
 
 def migrate_raw_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

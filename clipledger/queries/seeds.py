@@ -75,4 +75,6 @@ def bootstrap_catalog(spark: SparkSession, data_dir: str, output: str | None = N
         channel_table=f"{home}/channels",
         archive_folder=f"{home}/archive",
     )
-    return channels.select("channel_id", *PROFILE_COLUMNS, "ingested_rows", "catalog_videos", "total_views", "total_hours")
+    return channels.select(
+        "channel_id", *PROFILE_COLUMNS, "ingested_rows", "catalog_videos", "total_views", "total_hours"
+    )

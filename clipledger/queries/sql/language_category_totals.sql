@@ -10,4 +10,3 @@ SELECT ['pair', 'language', 'category', 'all'][grouping(l, c) + 1] AS level,
        quantile_disc(length_seconds, 0.5) AS median_seconds
 FROM named
 GROUP BY CUBE (l, c)
-HAVING count(*) > 0

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.filesystem import Location, time_stamp
+from clipledger.filesystem import time_stamp
 from clipledger.plans.ordered import row_number, scan_groups
 from clipledger.schemas import CATALOG_COLUMNS, STORED_ORDER, VIDEO_HEADERS, VIDEOS
 from clipledger.sources.csv_reader import read_csv_folder
@@ -27,27 +27,37 @@ def snapshot_name(stamp: str) -> str:
 
 
 class Catalog:
-    """A folder of batches, each named ``*.csv`` or ``*.parquet``, that grows by one batch at a time."""
+    """A folder of batches, each named ``*.csv`` or ``*.parquet``, that grows by one batch at a time.
+
+    A job that rewrites all rows publishes them as a version inside the folder. From then on the
+    latest version is the folder of batches. A single Parquet file is a catalog that cannot grow.
+    """
 
     def __init__(self, spark: SparkSession, path: object):
-        self.folder = Location(spark, path)
+        table = VersionedTable(spark, path)
+        self.folder = table.current() or table.folder
 
     def batches(self, file_format: str) -> list[str]:
         """The names of the batches of one format."""
         return [name for name in self.folder.names() if name.endswith(f".{file_format}")]
 
-    def read(self, columns: Sequence[str] = CATALOG_COLUMNS, strict: bool = False) -> DataFrame:
+    def read(
+        self, columns: Sequence[str] = CATALOG_COLUMNS, required: str | None = None, strict: bool = False
+    ) -> DataFrame:
         """The given catalog columns of all rows, with their stored order. A missing catalog is empty.
 
-        A broken CSV batch is skipped with a warning, or is an error with ``strict``.
+        A CSV batch that is broken or lacks the ``required`` column is skipped with a warning, or is an
+        error with ``strict``.
         """
-        rows = read_appended(self.folder, VIDEOS).select(*columns, *STORED_ORDER)
+        read = read_parquet if self.folder.is_file() else read_appended
+        rows = read(self.folder, VIDEOS).select(*columns, *STORED_ORDER)
         if not self.batches(CSV):
             return rows
-        files = read_csv_folder(self.folder, headers_for(columns)).loaded(strict)
+        files = read_csv_folder(self.folder, headers_for(columns))
+        records = video_records((files.requiring(required) if required else files).loaded(strict))
         # Without folder and suffix, batches of both formats sort together by name, and so by time.
         own_name = F.regexp_replace("batch_id", r"\A[^/]*/|\.csv\z", "")
-        return rows.unionByName(to_catalog_rows(video_records(files)).withColumn("batch_id", own_name))
+        return rows.unionByName(to_catalog_rows(records).withColumn("batch_id", own_name))
 
     def append(self, rows: DataFrame, order: Sequence[str], name: str, file_format: str) -> None:
         """Add rows that have the catalog columns as one batch, in the given order."""
@@ -65,8 +75,5 @@ class Catalog:
 
 
 def read_videos(spark: SparkSession, path: object, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
-    """Read videos from a catalog folder, a versioned table or a plain Parquet table."""
-    current = VersionedTable(spark, path).current()
-    if current and (current.is_file() or current.name.endswith(".parquet")):
-        return read_parquet(current, VIDEOS).select(*columns, *STORED_ORDER)
+    """The rows of the ``Catalog`` at a path."""
     return Catalog(spark, path).read(columns)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from clipledger.filesystem import Location
 from clipledger.functions.csv_text import cell_text, ends_inside_quotes, split_cells, split_records
 from clipledger.functions.values import LIST_SEPARATOR, computed_once, or_default
-from clipledger.plans.constants import empty_table
-from clipledger.plans.joins import spread_join
+from clipledger.plans.constants import constant_table, empty_table
+from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.ordered import previous, running_sum, scan_groups
-from clipledger.plans.scratch import materialize, materialize_measured
+from clipledger.plans.scratch import materialize
 from clipledger.schemas import CATALOG_FILES
 from clipledger.sources.text_lines import LINE_ORDER, read_lines, with_line_keys
 
@@ -43,6 +43,7 @@ class CsvFiles:
 
     records: DataFrame
     headers: Mapping[str, str]
+    folder: Location | None = None
 
     def rows(self) -> DataFrame:
         """``path``, ``row_seq`` (from 0 in each file) and one text column per wanted header."""
@@ -78,15 +79,24 @@ class CsvFiles:
 
         With ``strict``, a file that has content but cannot be read is an error instead.
         """
-        records, skipped_count = materialize_measured(self.records, F.count_if(F.col("status") != OK))
-        files = replace(self, records=records)
-        if skipped_count:
-            for path, reason in files.skipped().hint("rebalance").toLocalIterator():
-                if strict and reason != EMPTY:
-                    raise ValueError(f"cannot read {path}: {reason}")
-                log.warning("skipped %s: %s", path, reason)
+        files = replace(self, records=materialize(self.records))._with_zero_byte_files()
+        for path, reason in files.skipped().hint("rebalance").toLocalIterator():
+            if strict and reason != EMPTY:
+                raise ValueError(f"cannot read {path}: {reason}")
+            log.warning("skipped %s: %s", path, reason)
         return files
 
+    def _with_zero_byte_files(self) -> CsvFiles:
+        """Spark's scans pass over files without bytes, so these are found by comparing names with the listing."""
+        if self.folder is None:
+            return self
+        unseen = {f"{self.folder.name}/{name}" for name in self.folder.names() if name.endswith(".csv")}
+        batches = self.records.where(F.col("row_seq") == _FILE_ROW).select(F.substring_index("path", "/", 2))
+        unseen.difference_update(path for (path,) in batches.distinct().toLocalIterator())
+        rows = [(path, EMPTY, _FILE_ROW) for path in unseen]
+        empty_files = constant_table(self.folder.spark, rows, self.records.select("path", "status", "row_seq").schema)
+        return replace(self, records=union_all(self.records, empty_files))
+
     def _lacks(self, column: str) -> Column:
         return F.col("places")[list(self.headers).index(column)] < 0
 
@@ -98,7 +108,7 @@ def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> CsvFiles:
 
 def read_csv_folder(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
     """Parse the batches in a folder; paths start with the folder's name. A missing folder has none."""
-    return _read_files(folder, [folder.path], BATCH_FILE_PATTERN, headers)
+    return replace(_read_files(folder, [folder.path], BATCH_FILE_PATTERN, headers), folder=folder)
 
 
 def read_csv_tree(folder: Location, headers: Mapping[str, str]) -> CsvFiles:

@@ -7,7 +7,7 @@ from clipledger.filesystem import Location
 from clipledger.plans.constants import constant_table
 from clipledger.plans.ordered import row_number, scan_groups
 from clipledger.schemas import CATEGORIES, RESPONSES, SOURCE_URLS
-from clipledger.sources.parquet import holds_parquet
+from clipledger.sources.parquet import VersionedTable, holds_parquet
 from clipledger.sources.text_lines import LINE_ORDER, read_lines, with_line_keys
 
 # The API's category codes and their names, for when no dictionary is given.
@@ -45,13 +45,13 @@ def read_url_list(spark: SparkSession, path: object) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, path: object) -> DataFrame:
-    """Read saved responses from JSON-lines files or from Parquet.
+    """Read saved responses from JSON-lines files, or from a plain or versioned Parquet table.
 
     A damaged ``body`` is data like any other, but a line that is not a response at all is an error.
     """
-    location = Location(spark, path)
-    reader = spark.read.schema(RESPONSES)
-    return reader.parquet(location.path) if holds_parquet(location) else reader.json(location.path, mode="FAILFAST")
+    location = VersionedTable(spark, path).current() or Location(spark, path)
+    reader = spark.read.schema(RESPONSES).option("mode", "FAILFAST")
+    return reader.load(location.path, "parquet" if holds_parquet(location) else "json").select(*RESPONSES.names)
 
 
 def read_categories(spark: SparkSession, path: object | None = None) -> DataFrame:

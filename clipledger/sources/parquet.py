@@ -51,7 +51,7 @@ def read_appended(folder: Location, schema: StructType) -> DataFrame:
 class VersionedTable:
     """A table that is replaced as a whole: a folder of numbered versions, of which the last is current.
 
-    Versions are never changed, so a job can read the table it replaces, and a stopped job leaves
+    Earlier versions stay as they are, so a job can read the table it replaces, and a stopped job leaves
     the previous version in force. Plain files at the path stand in until there is a first version.
     """
 

@@ -54,7 +54,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Realistic tables with enough channels and playlists to judge the models that learn from them."""
+    """Realistic tables with enough channels and playlists to measure the models that learn from them."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

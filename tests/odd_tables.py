@@ -18,8 +18,22 @@ CHANNEL_IDS = [f"UC{number}" for number in range(24)]
 PLAYLIST_IDS = [f"PL{number}" for number in range(14)]
 HANDLES = ["ann", "Ann", "bo.b", "ann/videos", "nobody"]
 
-TEXTS = [None, "", " ", "NA", "null", "Same  title", " same\tTITLE\r\n", 'say "hi", \\ ok', "తెలుగు", "é", "é", "😀", "￮"]
-TAGS = [None, "", " a", "a", "A", "b, c", "b", "É", "é", "😀", "￮", "it's", *"defghijk"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "NA",
+    "null",
+    "Same  title",
+    " same\tTITLE\r\n",
+    'say "hi", \\ ok',
+    "తెలుగు",
+    "e\u0301",
+    "é",
+    "😀",
+    "\uffee",
+]
+TAGS = [None, "", " a", "a", "A", "b, c", "b", "É", "é", "😀", "\uffee", "it's", *"defghijk"]
 LANGUAGES = [None, "", "Unknown", "UNKNOWN", "te", "te", "te ", "TE", "en", "en-IN", "-x"]
 COUNTS = [None, "0", "7", "7", "120", "-3", "5000000000", "9223372036854775808", "1.2K", "", " 4", "4\n"]
 DURATIONS = [None, "", "PT", "PT1H2M3S", "PT1M1.5S", "P1W", "P1Y2M3DT4S", "PT0.1H", "pt5m", " PT5S", "PT5Sx", "PT5S\n"]
@@ -55,7 +69,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 def _video(dice: _Dice, row_seq: int) -> dict:
     channel_id = dice.sometimes([None, "", "uc1", "UC1 "], dice.skewed(CHANNEL_IDS))
     published = datetime(2023, 12, 30, 23, tzinfo=UTC) + timedelta(
-        days=dice.choice([0, 0, 0, 70, 335, 366]), hours=dice.randrange(0, 150, 13), microseconds=dice.choice([0, 999_999])
+        days=dice.choice([0, 0, 0, 70, 335, 366]),
+        hours=dice.randrange(0, 150, 13),
+        microseconds=dice.choice([0, 999_999]),
     )
     link = f"see {SITE}/channel/{dice.choice([*CHANNEL_IDS, 'UC-far', ''])}/about"
     return {
@@ -71,7 +87,7 @@ def _video(dice: _Dice, row_seq: int) -> dict:
         "audio_language": dice.choice(LANGUAGES if channel_id in CHANNEL_IDS[:4] else LANGUAGES[:4]),
         "views": dice.choice([None, -1, 0, 1, 7, 7, 5_000_000_000]),
         "tags": dice.terms(TAGS, 12),
-        "batch_id": dice.choice(["b1", "b10", "b2", "B3", "é", "😀", "￮", ""]),
+        "batch_id": dice.choice(["b1", "b10", "b2", "B3", "é", "😀", "\uffee", ""]),
         "row_seq": row_seq,
     }
 
@@ -104,8 +120,19 @@ def _url(dice: _Dice) -> str:
         f"{SITE}/channel/{dice.choice(CHANNEL_IDS[4:10])}",
         f"{SITE}/@{dice.choice(HANDLES)}",
     ]
-    odd = ["", "  ", "@ann", "a@b@c", "# note", f"{SITE}/watch?v=", f"{SITE}/playlist?list=&list=PL1", "rl.example", f" {SITE}/channel/"]
-    return dice.sometimes(odd, dice.choice(usual)) + dice.sometimes(["/videos", "&si=x", "?si=x", "#t=1", " "], "", 0.25)
+    odd = [
+        "",
+        "  ",
+        "@ann",
+        "a@b@c",
+        "# note",
+        f"{SITE}/watch?v=",
+        f"{SITE}/playlist?list=&list=PL1",
+        "rl.example",
+        f" {SITE}/channel/",
+    ]
+    suffixes = ["/videos", "&si=x", "?si=x", "#t=1", " "]
+    return dice.sometimes(odd, dice.choice(usual)) + dice.sometimes(suffixes, "", 0.25)
 
 
 def _responses(dice: _Dice) -> list[dict]:
@@ -154,7 +181,9 @@ def _items(dice: _Dice, endpoint: str, key: str) -> list:
     elif endpoint == "channel_uploads":
         items = [{"contentDetails": {"relatedPlaylists": {"uploads": dice.skewed(PLAYLIST_IDS)}}}]
     else:
-        counts = {name: dice.sometimes(COUNTS, str(dice.randrange(9)), 0.3) for name in ("subscriberCount", "videoCount")}
+        counts = {
+            name: dice.sometimes(COUNTS, str(dice.randrange(9)), 0.3) for name in ("subscriberCount", "videoCount")
+        }
         snippet = {"title": dice.choice(TEXTS), "publishedAt": dice.choice(INSTANTS)}
         items = [{"snippet": snippet, "statistics": dice.sometimes([None, {}], counts)}]
     return [dice.sometimes([None, {}, 5], entry, 0.05) for entry in items]
@@ -185,10 +214,12 @@ def _files(dice: _Dice) -> list[dict]:
     paths += ["metadata/x.CSV", "metadata/x.csv.bak", "metadata/old/x.csv", "other/metadata/x.csv"]
     files = {path: _file(dice, [None, "a", "a, b", "a, , a", " a,b", "t/C, 😀"]) for path in paths}
     raw_lists = [None, "[]", "['a']", "['a, b', \"it's\", '']", r"['x\'y', 'p\\', 'q\n']", "['a'", "['a','b']", "a"]
-    files |= {f"raw/{name}": _file(dice, raw_lists) for name in ["a/metadata.csv", "b/c/metadata.csv", "d.csv", "e.txt"]}
+    files |= {
+        f"raw/{name}": _file(dice, raw_lists) for name in ["a/metadata.csv", "b/c/metadata.csv", "d.csv", "e.txt"]
+    }
     files |= {
         "metadata/nothing.csv": "",
-        "metadata/blank.csv": "﻿\r\n\n",
+        "metadata/blank.csv": "\ufeff\r\n\n",
         "metadata/twice.csv": 'Video ID, Title ,Title,"Audio Language"\nv1,first,second,te\n""\n v2,5" disk,"a"b',
     }
     return [{"path": path, "content": content} for path, content in files.items()]
@@ -215,4 +246,4 @@ def _file(dice: _Dice, lists: list) -> str:
     columns = dice.sometimes([dice.sample([*VIDEO_HEADERS, "Notes"], 10)], list(VIDEO_HEADERS), 0.4)
     text = csv_text(*records, columns=columns, line_end=dice.choice(["\n", "\r\n"]))
     ending = dice.sometimes(["\r\n\n", "v99,short", '"cut, off\n', "," * 13], "", 0.4)
-    return dice.sometimes(["﻿", "\n"], "") + text + ending
+    return dice.sometimes(["\ufeff", "\n"], "") + text + ending

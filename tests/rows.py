@@ -49,7 +49,12 @@ def response(endpoint: str, key: str, body, minute: float = 0, page_no: int = 0,
 
 
 def item(video_id: str | None, views: str | None = "1", duration: str | None = "PT1M", **snippet) -> dict:
-    return {"id": video_id, "snippet": snippet, "contentDetails": {"duration": duration}, "statistics": {"viewCount": views}}
+    return {
+        "id": video_id,
+        "snippet": snippet,
+        "contentDetails": {"duration": duration},
+        "statistics": {"viewCount": views},
+    }
 
 
 def lookup(*items: dict, minute: float = 0) -> dict:

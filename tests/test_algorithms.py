@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clipledger.operators import graphs, quota
+from clipledger.operators import graphs, quota, tags
 from clipledger.operators.similarity import similar_sets
 from clipledger.plans import joins
 from clipledger.queries.channels import channel_link_rank
 from clipledger.queries.listings import best_sources
-from tests.comparing import dicts, sql_rows, tuples
-from tests.rows import stored_rows
+from clipledger.sources.dataset import read_table
+from tests.comparing import STATEMENTS, assert_matches_sql, dicts, sql_rows, tuples
+from tests.rows import stored_rows, table, video
 
 
 def _edges(spark, pairs):
@@ -64,7 +65,9 @@ def test_a_flood_follows_a_cycle_to_its_end(spark, monkeypatch):
     ring = [(f"n{n}", f"n{(n + 1) % 9}") for n in range(9)]
     seeds = spark.createDataFrame([("n0", "start")], "node STRING, label STRING")
     reached = graphs.flood(
-        seeds, _edges(spark, [*ring, ("outside", "n0")]), lambda offers: offers.groupBy("node").agg(F.min("label").alias("label"))
+        seeds, _edges(
+            spark, [*ring, ("outside", "n0")]
+        ), lambda offers: offers.groupBy("node").agg(F.min("label").alias("label"))
     )
     assert tuples(reached) == [(f"n{n}", "start", n) for n in range(9)]
 
@@ -111,6 +114,22 @@ def test_an_item_in_every_set_does_not_pair_them_all(spark):
     assert similar_sets(members, 0.5).count() == 0
 
 
+def test_tag_pairs_are_exact_when_most_lists_count_as_long(spark, monkeypatch, odd_dir, sample_dir):
+    monkeypatch.setattr(tags, "LONG_LIST", 4)
+    monkeypatch.setattr(tags, "TAGS_PER_PIECE", 3)
+    for data_dir in (odd_dir, sample_dir):
+        assert_matches_sql(tags.tag_pairs(read_table(spark, data_dir, "videos")), STATEMENTS["tag_pairs"], data_dir)
+
+
+def test_a_few_videos_with_every_tag_do_not_pair_them_all(spark):
+    # Every tag is frequent, and pairing up one of the four full lists would give 200 million pairs.
+    every = [f"t{n:05d}" for n in range(20_000)]
+    rows = [video(f"full{n}", tags=every) for n in range(4)]
+    rows += [video(f"two{n}", tags=every[n : n + 2]) for n in range(0, len(every), 2)]
+    pairs = tags.tag_pairs(table(spark, "videos", rows))
+    assert tuples(pairs, "tag_a", "tag_b", "pair_videos") == [(a, b, 5) for a, b in zip(every[::2], every[1::2])]
+
+
 def _plain_greedy(data_dir: str) -> list[tuple]:
     stored = {row["video_id"] for row in stored_rows(data_dir, "videos")}
     offers = defaultdict(set)
@@ -127,7 +146,9 @@ def _plain_greedy(data_dir: str) -> list[tuple]:
     return picks
 
 
-@pytest.mark.parametrize("tables, contenders", [("sample_dir", quota.CONTENDERS), ("odd_dir", quota.CONTENDERS), ("odd_dir", 2)])
+@pytest.mark.parametrize(
+    "tables, contenders", [("sample_dir", quota.CONTENDERS), ("odd_dir", quota.CONTENDERS), ("odd_dir", 2)]
+)
 def test_best_sources_are_those_of_the_plain_greedy_method(spark, request, monkeypatch, tables, contenders):
     monkeypatch.setattr(quota, "CONTENDERS", contenders)
     data_dir = request.getfixturevalue(tables)

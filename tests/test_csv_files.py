@@ -35,7 +35,7 @@ def test_each_file_is_read_by_its_own_header_or_skipped_whole(read):
     files = read(
         {
             "in/plain.csv": "A,B\n1,2\n",
-            "in/swapped.csv": "﻿ B ,Notes,A,A\r\n\r\n2,x,1,other\r\n",
+            "in/swapped.csv": "\ufeff B ,Notes,A,A\r\n\r\n2,x,1,other\r\n",
             "in/narrow.csv": "A\n1",
             "in/short.csv": "A,B\n1\n",
             "in/text.csv": 'A,B\n"x,""y""\r\n\n z ",5" \\ NA\r\n',
@@ -115,7 +115,7 @@ def test_a_missing_or_empty_folder_has_no_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_written_text_comes_back_unchanged(spark, tmp_path, partitions):
-    texts = [None, "", " x ", "NA", "#1", 'a"b', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "\t", "﻿😀"]
+    texts = [None, "", " x ", "NA", "#1", 'a"b', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "\t", "\ufeff😀"]
     rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "a STRING, b STRING").repartition(partitions)
     csv_writer.write_csv(rows, HEADERS, Location(spark, tmp_path / "out.csv"))
 

@@ -40,10 +40,12 @@ def test_distinct_counts(spark, data_dir):
 
 def test_summaries_of_overlapping_batches_merge_without_the_old_rows(spark, sample_dir, tmp_path):
     videos = stored_rows(sample_dir, "videos")
-    batches, batch_path = [videos[:2500], videos[1500:]], tmp_path / "batch.parquet"
-    for batch in batches:
-        estimated = reporting.add_count_summaries(spark, write_table(batch_path, "videos", batch), tmp_path / "summaries")
-    _assert_counts_are_close(estimated, batches[0] + batches[1])
+    batches = {"first.parquet": videos[:2500], "second.parquet": videos[1500:]}
+    for name in [*batches, "first.parquet"]:
+        batch = write_table(tmp_path / name, "videos", batches[name])
+        estimated = reporting.add_count_summaries(spark, batch, tmp_path / "summaries")
+        Path(batch).unlink()
+    _assert_counts_are_close(estimated, videos + videos[1500:2500])
 
 
 def test_length_quantiles(spark, data_dir):
@@ -94,7 +96,8 @@ def test_the_id_screen_never_calls_a_stored_video_new(spark, data_dir):
 def test_the_id_summary_takes_under_two_bytes_per_id(spark, tmp_path):
     ids = spark.range(400_000).select(F.md5(F.hex("id")).alias("video_id"), (F.col("id") < 200_000).alias("stored"))
     summary = publish(sketches.id_summary(ids.where("stored")), tmp_path)
-    shares = sketches.screen_ids(ids, summary).groupBy("stored").agg(F.avg(F.col("maybe_stored").cast("int")).alias("share"))
+    share = F.avg(F.col("maybe_stored").cast("int")).alias("share")
+    shares = sketches.screen_ids(ids, summary).groupBy("stored").agg(share)
     assert dict(tuples(shares)) == {True: 1.0, False: pytest.approx(0.005, abs=0.003)}
     assert sum(Path(name.removeprefix("file://")).stat().st_size for name in summary.inputFiles()) < 2 * 200_000
 

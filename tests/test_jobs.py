@@ -40,7 +40,9 @@ SAVED = [
     search_page("C", ["b", "c", "removed"]),
     playlist_page("broken", ["d"], token="more"),
     response("channel_uploads", "C", {"items": [{"contentDetails": {"relatedPlaylists": {"uploads": "P"}}}]}),
-    lookup(*[item(name, "10", channelId="C", categoryId="10", defaultAudioLanguage="te") for name in ("a", "b", "old")]),
+    lookup(
+        *[item(name, "10", channelId="C", categoryId="10", defaultAudioLanguage="te") for name in ("a", "b", "old")]
+    ),
     lookup(item("b", "20", channelId="C"), item("c", "30", channelId="C"), item("d", "40", channelId="D"), minute=60),
     profile("C", "Channel C"),
     quota_error(30),
@@ -135,11 +137,22 @@ def test_a_resumed_ingest_adds_what_is_missing_and_ignores_an_unfinished_write(s
 
 BATCHES = {
     "metadata_2.csv": csv_text(
-        {"video_id": "v1", "channel_id": "C", "length_seconds": 30, "audio_language": "te", "views": 15, "tags": "b, a"},
+        {
+            "video_id": "v1",
+            "channel_id": "C",
+            "length_seconds": 30,
+            "audio_language": "te",
+            "views": 15,
+            "tags": "b, a",
+        },
         {"video_id": "v2", "channel_id": "K", "length_seconds": 4050, "category": "News, live", "topics": "T1, T2"},
     ),
-    "deduplicated_1.csv": csv_text({"video_id": "v1", "channel_id": "C", "views": 12}, columns=["video_id", "channel_id", "views"]),
-    "deduplicated_0.csv": csv_text({"video_id": "v1", "audio_language": "te", "views": "10.0", "published": "05/06/2024"}),
+    "deduplicated_1.csv": csv_text(
+        {"video_id": "v1", "channel_id": "C", "views": 12}, columns=["video_id", "channel_id", "views"]
+    ),
+    "deduplicated_0.csv": csv_text(
+        {"video_id": "v1", "audio_language": "te", "views": "10.0", "published": "05/06/2024"}
+    ),
     "metadata_3.csv": csv_text({"video_id": "lost"}) + '"cut off',
     "notes.txt": "not a batch",
     "old/metadata_0.csv": csv_text({"video_id": "below"}),
@@ -267,13 +280,19 @@ def _refresh(spark, home: Path, catalog: str = "catalog", **options):
 
 def _assert_refreshed(spark, home: Path, catalog: str = "catalog") -> None:
     assert values(read_videos(spark, home / catalog), "video_id") == [*"abcd", "old"]
-    assert tuples(read_channels(spark, home / "channels"), "channel_id", "total_views") == [("C", 90), ("D", 40), ("O", 3)]
+    assert tuples(read_channels(spark, home / "channels"), "channel_id", "total_views") == [
+        ("C", 90),
+        ("D", 40),
+        ("O", 3),
+    ]
     assert "Total Videos: 8\n" in (home / "report.csv").read_text()
     assert len(list(home.glob("archive/*/metadata_*"))) == 1
 
 
 def test_a_refresh_of_a_csv_catalog_runs_all_stages_once(spark, home):
-    write_files(home / "csv", {"first.csv": csv_text(*[{"video_id": "old", "channel_id": "O", "views": n} for n in (1, 2)])})
+    write_files(
+        home / "csv", {"first.csv": csv_text(*[{"video_id": "old", "channel_id": "O", "views": n} for n in (1, 2)])}
+    )
     assert tuples(_refresh(spark, home, "csv", file_format="csv")) == REFRESH_TOTALS
     assert _refresh(spark, home, "csv", file_format="csv").isEmpty()
     _assert_refreshed(spark, home, "csv")
@@ -281,9 +300,12 @@ def test_a_refresh_of_a_csv_catalog_runs_all_stages_once(spark, home):
 
 def test_a_refresh_that_stops_after_the_work_of_every_stage_is_finished_by_restarts(spark, home, monkeypatch):
     make_folder = Location.make_folder
-    for stage, next_output in (("ingest", "report.csv"), ("report", "channels"), ("channels", "archive"), ("compact", "none")):
+    next_outputs = {"ingest": "report.csv", "report": "channels", "channels": "archive", "compact": "none"}
+    for stage, next_output in next_outputs.items():
         with monkeypatch.context() as patch, pytest.raises(Stop):
-            patch.setattr(Location, "make_folder", lambda path: _stop() if path.name == f"{stage}.done" else make_folder(path))
+            patch.setattr(
+                Location, "make_folder", lambda path: _stop() if path.name == f"{stage}.done" else make_folder(path)
+            )
             _refresh(spark, home)
         assert not (home / next_output).exists()
     assert tuples(_refresh(spark, home)) == REFRESH_TOTALS
@@ -302,14 +324,19 @@ def test_a_first_run_does_not_mistake_a_broken_table_for_a_missing_one(spark, ho
 def test_a_first_run_creates_both_tables(spark, home):
     built = refresh.bootstrap_catalog(spark, *_inputs(home, "new"), home / "channels", home / "archive")
     assert tuples(built, "channel_id", "ingested_rows", "catalog_videos") == [("C", 6, 4), ("D", 1, 1)]
-    assert tuples(read_channels(spark, home / "channels"), "channel_id", "channel_name") == [("C", "Channel C"), ("D", None)]
+    assert tuples(read_channels(spark, home / "channels"), "channel_id", "channel_name") == [
+        ("C", "Channel C"),
+        ("D", None),
+    ]
     assert values(read_videos(spark, home / "new"), "video_id") == [*"abcd", "old"]
 
 
 def test_an_import_lists_the_files_it_sets_aside(spark, home, live):
+    (live / "nothing.csv").touch()
     assert values(exchange.import_catalog_files(spark, live, home / "out"), "video_id") == ["v1", "v1", "v1", "v2"]
     assert _published(spark, home / "out/records").count() == 4
-    assert tuples(_published(spark, home / "out/skipped_files")) == [("live/metadata_3.csv", "open_quote")]
+    skipped = tuples(_published(spark, home / "out/skipped_files"))
+    assert skipped == [("live/metadata_3.csv", "open_quote"), ("live/nothing.csv", "empty")]
 
 
 def test_each_export_goes_to_a_path_of_its_own(spark, home):
@@ -325,17 +352,27 @@ def test_merging_the_same_files_again_inserts_nothing(spark, home, live):
     assert tuples(second, "video_id", "action") == [("old", "kept"), ("v1", "matched"), ("v2", "matched")]
     merged = _published(spark, home / "merged")
     assert merged.schema.simpleString() == VIDEOS.simpleString()
-    assert tuples(merged, "video_id", "views", "topics") == [("old", 1, None), ("v1", 10, None), ("v2", None, ["T1", "T2"])]
+    assert tuples(merged, "video_id", "views", "topics") == [
+        ("old", 1, None),
+        ("v1", 10, None),
+        ("v2", None, ["T1", "T2"]),
+    ]
 
 
 def test_a_migration_writes_real_lists_and_keeps_malformed_ones_aside(spark, home):
     records = [{"video_id": "x", "category": "10", "tags": "['a, b', \"it's\"]", "topics": "['cut"}, {"video_id": "y"}]
-    exchange.migrate_raw_files(spark, write_files(home / "raw", {"2024/a/metadata.csv": csv_text(*records)}), home / "out")
-    assert tuples(read_videos(spark, home / "out/videos"), "video_id", "category", "audio_language", "tags", "topics") == [
+    exchange.migrate_raw_files(
+        spark, write_files(home / "raw", {"2024/a/metadata.csv": csv_text(*records)}), home / "out"
+    )
+    assert tuples(
+        read_videos(spark, home / "out/videos"), "video_id", "category", "audio_language", "tags", "topics"
+    ) == [
         ("x", "Music", "Unknown", ["a, b", "it's"], []),
         ("y", "Unknown", "Unknown", [], []),
     ]
-    assert tuples(_published(spark, home / "out/malformed_lists")) == [("x", "raw/2024/a/metadata.csv", 0, "['cut", None)]
+    assert tuples(_published(spark, home / "out/malformed_lists")) == [
+        ("x", "raw/2024/a/metadata.csv", 0, "['cut", None)
+    ]
 
 
 def test_clean_and_quarantined_rows_together_are_the_catalog(spark, odd_dir, tmp_path):
@@ -354,11 +391,22 @@ def test_refreshing_views_twice_changes_them_once(spark, home):
     assert tuples(read_videos(spark, home / "current"), "video_id", "channel_id", "views") == [("old", "O", 10)]
 
 
+def test_one_catalog_serves_jobs_that_rewrite_it_and_jobs_that_append_to_it(spark, home, live):
+    exchange.merge_files_into_catalog(spark, home / "catalog", live)
+    ingest.ingest_videos(spark, *_inputs(home))
+    assert values(reporting.catalog_report(spark, home / "catalog", home / "report.csv"), "video_count")[-1] == 9
+    upkeep.refresh_video_views(spark, home / "catalog", home / "saved")
+    views = {"a": 10, "b": 20, "c": 30, "d": 40, "old": 10, "v1": 10, "v2": None}
+    assert tuples(read_videos(spark, home / "catalog"), "video_id", "views") == list(views.items())
+
+
 def test_loaded_responses_are_divided_by_endpoint_and_unreadable_ones_quarantined(spark, home):
     responses.load_responses(spark, home / "saved", home / "answers")
     version = home / "answers/v00000001.parquet"
     assert spark.read.parquet(str(version / "verdict=readable/endpoint=videos")).count() == 2
     assert values(spark.read.parquet(str(version / "verdict=quarantined")), "body") == ['{"items":[']
+    added = ingest.ingest_videos(spark, home / "urls.txt", home / "answers", home / "catalog")
+    assert values(added, "video_id") == [*"aabbcd"]
 
 
 def test_the_error_log_takes_each_failure_once(spark, home):

@@ -93,7 +93,9 @@ def test_held_out_labels_never_reach_a_model(spark, odd_dir):
     swapped = {"audio_language": "xx", "topics": ["t/Leak"], "views": 10**15}
     altered = [row if row["row_seq"] % 5 else {**row, **swapped} for row in rows]
     before, after = table(spark, "videos", rows), table(spark, "videos", altered)
-    for model, shown in ((classify.predict_audio_language, ["predicted"]), (classify.suggest_topics, ["place", "topic"])):
+    for model, shown in (
+        (classify.predict_audio_language, ["predicted"]), (classify.suggest_topics, ["place", "topic"])
+    ):
         assert tuples(model(before), "video_id", *shown) == tuples(model(after), "video_id", *shown)
     expected = dict(tuples(views.predict_views(before), "video_id", "predicted"))
     assert dict(tuples(views.predict_views(after), "video_id", "predicted")) == pytest.approx(expected)
@@ -185,7 +187,9 @@ def test_themes_add_up_to_the_catalog(spark, data_dir):
     assert len({row["theme_no"] for row in rows}) == len(rows)
     assert sum(row["video_count"] for row in rows) == len(videos)
     assert sum(row["total_views"] for row in rows) == sum(row["views"] or 0 for row in videos)
-    assert sum(row["total_hours"] for row in rows) == pytest.approx(sum(row["length_seconds"] or 0 for row in videos) / 3600)
+    assert sum(row["total_hours"] for row in rows) == pytest.approx(
+        sum(row["length_seconds"] or 0 for row in videos) / 3600
+    )
 
 
 @pytest.mark.parametrize("categories", ["AAABB", "AAAAA"])

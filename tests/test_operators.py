@@ -2,7 +2,19 @@
 
 import pytest
 
-from clipledger.operators import channels, dedup, history, ingest, listings, lookups, reports, responses, seeds, tags, trends
+from clipledger.operators import (
+    channels,
+    dedup,
+    history,
+    ingest,
+    listings,
+    lookups,
+    reports,
+    responses,
+    seeds,
+    tags,
+    trends,
+)
 from tests.comparing import dicts, tuples, values
 from tests.rows import (
     CATEGORY_ROWS,
@@ -20,7 +32,17 @@ from tests.rows import (
     video,
 )
 
-COLUMNS = ["batch_id", "row_seq", "video_id", "channel_id", "topics", "length_seconds", "audio_language", "views", "tags"]
+COLUMNS = [
+    "batch_id",
+    "row_seq",
+    "video_id",
+    "channel_id",
+    "topics",
+    "length_seconds",
+    "audio_language",
+    "views",
+    "tags",
+]
 CATALOG = [
     ("b2", 0, "v1", "c1", ["T1", "T2"], 30, "te", 15, ["a", "b"]),
     ("b1", 0, "v1", "c1", ["T1", "T2"], 30, "te", 10, ["a", "b"]),
@@ -81,7 +103,11 @@ def test_an_item_with_only_an_id_gets_the_defaults_of_each_format(spark):
 
 
 def test_only_a_403_that_says_so_is_a_quota_error(spark):
-    attempts = [quota_error(0), {**quota_error(1), "http_status": 500}, response("videos", "k", "denied", 2, status=403)]
+    attempts = [
+        quota_error(0),
+        {**quota_error(1), "http_status": 500},
+        response("videos", "k", "denied", 2, status=403),
+    ]
     errors = responses.fetch_errors(table(spark, "responses", [*attempts, attempts[0], lookup(item("a"))]))
     assert tuples(errors, "fetched_at", "is_quota", "reason") == [
         (at(0), True, "quotaExceeded"),
@@ -119,7 +145,8 @@ def test_a_listing_is_complete_only_if_its_pages_run_unbroken(spark):
 def test_every_kind_of_url_expands_and_repeats_are_kept(spark):
     urls = lines(f"{SITE}/watch?v=a", f"{SITE}/playlist?list=P", f"{SITE}/channel/C", f"{SITE}/@h", "nonsense")
     handle = response("search_channel", "h", {"items": [{"snippet": {"channelId": "C"}}]})
-    inputs = table(spark, "source_urls", urls), table(spark, "responses", [playlist_page("P", "aab"), search_page("C", "c"), handle])
+    saved = [playlist_page("P", "aab"), search_page("C", "c"), handle]
+    inputs = table(spark, "source_urls", urls), table(spark, "responses", saved)
     stored = table(spark, "videos", [video("b", length_seconds=1800)])
 
     expanded = [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (3, "c"), (4, "c")]
@@ -137,7 +164,9 @@ def test_every_kind_of_url_expands_and_repeats_are_kept(spark):
 def test_lookup_batches_hold_every_candidate_once_and_in_order(spark):
     sizes = {1: 50, 2: 51, 3: 120}
     candidates = [(line, n // 7, n % 7, f"v{n}") for line, size in sizes.items() for n in range(size)]
-    batches = ingest.lookup_batches(spark.createDataFrame(candidates, "line_id LONG, page_no INT, pos INT, video_id STRING"))
+    batches = ingest.lookup_batches(
+        spark.createDataFrame(candidates, "line_id LONG, page_no INT, pos INT, video_id STRING")
+    )
     rows = tuples(batches)
     assert [row[:3] for row in rows] == [(1, 0, 50), (2, 0, 50), (2, 1, 1), (3, 0, 50), (3, 1, 50), (3, 2, 20)]
     assert ",".join(row[3] for row in rows) == ",".join(candidate[3] for candidate in candidates)
@@ -157,7 +186,11 @@ def test_a_sighting_takes_the_subscribers_known_at_its_time(spark):
     sightings = [lookup(item("v", "100", channelId="c"), minute=minute) for minute in (0, 10, 25)]
     readings = [profile("c", "C", count, minute) for count, minute in (("4", 10), ("5", 10), (None, 20), ("50", 30))]
     related = history.views_per_subscriber(table(spark, "responses", sightings + readings))
-    assert tuples(related, "fetched_at", "subscribers", "ratio") == [(at(0), None, None), (at(10), 5, 20.0), (at(25), 5, 20.0)]
+    assert tuples(related, "fetched_at", "subscribers", "ratio") == [
+        (at(0), None, None),
+        (at(10), 5, 20.0),
+        (at(25), 5, 20.0),
+    ]
 
 
 def test_cadence_takes_the_lower_median_and_counts_utc_days(spark):

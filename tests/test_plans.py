@@ -76,7 +76,11 @@ def test_lower_median(spark):
         [("even", 1, 2), ("even", 9, 2), ("odd", 1, 1), ("odd", 5, 1), ("odd", 9, 1), ("heavy", 1, 1), ("heavy", 9, 5)],
         "key STRING, value INT, weight INT",
     )
-    assert tuples(ordered.lower_median(histogram, ["key"], "value", "weight")) == [("even", 1), ("heavy", 9), ("odd", 5)]
+    assert tuples(ordered.lower_median(histogram, ["key"], "value", "weight")) == [
+        ("even", 1),
+        ("heavy", 9),
+        ("odd", 5),
+    ]
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):

@@ -80,7 +80,9 @@ def test_shuffled_arrivals_with_a_crash_and_restarts(spark, odd_dir, tmp_path, m
 def test_a_late_error_joins_two_outages(spark, tmp_path):
     def outages_after(number: int, minutes: list[float]):
         _deliver(tmp_path / "in", "responses", number, [quota_error(minute) for minute in minutes])
-        return tuples(watch.watch_quota_outages(spark, tmp_path / "in", tmp_path / "state"), "started_at", "error_count")
+        return tuples(
+            watch.watch_quota_outages(spark, tmp_path / "in", tmp_path / "state"), "started_at", "error_count"
+        )
 
     just_too_late = 90 + 1 / 60_000_000
     assert outages_after(0, [0, 60, just_too_late]) == [(at(0), 1), (at(60), 1), (at(just_too_late), 1)]
@@ -142,4 +144,7 @@ def test_a_keyed_table_reads_the_same_across_merges_and_replays(spark, tmp_path)
         table.add(spark.createDataFrame([("all", 1), ("all", 1), (f"only{epoch}", 1)], schema), epoch)
     assert tuples(table.read()) == [("all", 6), ("only0", 1), ("only1", 1), ("only2", 1)]
     assert tuples(table.read(before=1)) == [("all", 2), ("only0", 1)]
-    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"000000000001.merged", "000000000002.changes"}
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {
+        "000000000001.merged",
+        "000000000002.changes",
+    }
