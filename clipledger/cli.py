@@ -34,6 +34,7 @@ JOBS = (
     upkeep.dedup_videos,
     upkeep.validate_videos,
     upkeep.refresh_video_views,
+    exchange.audit_catalog_files,
     exchange.import_catalog_files,
     exchange.export_catalog_csv,
     exchange.merge_files_into_catalog,

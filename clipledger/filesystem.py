@@ -42,7 +42,7 @@ class Location:
     def _absolute(self):
         return self._fs.makeQualified(self._hadoop_path)
 
-    @property
+    @cached_property
     def name(self) -> str:
         """The last part of the path."""
         return self._absolute.getName()

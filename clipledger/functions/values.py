@@ -68,6 +68,11 @@ def floor_divide(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
+def single_bit(number: Column | str) -> Column:
+    """A 64-bit word with only the bit set that a number's lowest six bits name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(number).bitwiseAND(63).cast("int"))
+
+
 def join_list(terms: Column | str) -> Column:
     """Write a list the way CSV files hold it. Null elements are left out and a null list stays null."""
     return F.array_join(terms, LIST_SEPARATOR)

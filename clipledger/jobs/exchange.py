@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.filesystem import Location, time_stamp
-from clipledger.operators.exchange import merge_videos, migrate_raw_records
+from clipledger.functions.values import or_default
+from clipledger.operators.exchange import match_offers, merge_videos, migrate_raw_records
+from clipledger.operators.quality import audit_files
+from clipledger.plans.constants import constant_table
 from clipledger.plans.scratch import materialize
-from clipledger.schemas import STORED_ORDER, VIDEO_HEADERS, VIDEOS
+from clipledger.schemas import CATALOG_FILES, STORED_ORDER, VIDEO_HEADERS, VIDEOS
 from clipledger.sources.catalog import read_videos
 from clipledger.sources.csv_reader import CsvFiles, read_csv_folder, read_csv_tree
 from clipledger.sources.csv_writer import write_csv
@@ -15,6 +18,14 @@ from clipledger.sources.parquet import publish
 from clipledger.sources.video_csv import to_catalog_rows, to_records, video_records
 
 
+def audit_catalog_files(spark: SparkSession, csv_folder: str, audit_table: str) -> DataFrame:
+    """Publish and return, for every entry of a folder, whether the jobs would read it, skip it or ignore it."""
+    folder = Location(spark, csv_folder)
+    others = [(f"{folder.name}/{name}",) for name in folder.names() if not name.endswith(".csv")]
+    summaries = read_csv_folder(folder, VIDEO_HEADERS).loaded().summaries()
+    return publish(audit_files(summaries, constant_table(spark, others, CATALOG_FILES)), audit_table)
+
+
 def import_catalog_files(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Read a folder of CSV batches into one table, and return it.
 
@@ -36,11 +47,11 @@ def export_catalog_csv(spark: SparkSession, catalog: str, export_folder: str) ->
 def publish_merged(videos: DataFrame, files: CsvFiles, table: str) -> DataFrame:
     """Publish the videos, plus those that only the files have, as the table's next version.
 
-    The merged rows are returned with their ``action``.
+    The merged rows are returned with their ``action``: ``inserted``, ``matched``, or ``kept`` if no file has them.
     """
-    merged = materialize(merge_videos(videos, to_catalog_rows(video_records(files))))
-    publish(merged.select(*VIDEOS.names), table)
-    return merged
+    offers = materialize(match_offers(to_catalog_rows(video_records(files)), videos))
+    merged = publish(merge_videos(videos, offers), table).join(offers.select("video_id", "action"), "video_id", "left")
+    return merged.withColumn("action", or_default("action", "kept"))
 
 
 def merge_files_into_catalog(

@@ -1,5 +1,7 @@
 """Proposing a language, a category and topics from a video's text, with multinomial naive Bayes."""
 
+from math import isqrt
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,9 +14,12 @@ from clipledger.operators.dedup import unique_videos
 from clipledger.plans.joins import spread_join
 from clipledger.plans.scratch import materialize_measured
 
-# Tokens are hashed into as many buckets as keep labels x buckets within this size (32 MB of weights).
+# Tokens are hashed into at most as many buckets as keep labels x buckets within this size (32 MB of weights).
 MAX_MODEL_WEIGHTS = 2**22
-MIN_BUCKETS = 2**8
+
+# Only the commonest labels are proposed, so that a long tail of mistyped ones cannot crowd out the buckets.
+MAX_LABELS = 256
+
 SMOOTHING = 0.05
 
 # A category or topic is assigned with care, so it counts as much as this many words.
@@ -48,14 +53,13 @@ def rank_labels(videos: DataFrame, labels: Column, tokens: Column, limit: int) -
         return examples.select("video_id", "role", "labels", no_ranking.alias("ranking"))
 
     train = examples.where(is_train()).select("tokens", F.explode("labels").alias("name"))
-    most_labels = MAX_MODEL_WEIGHTS // MIN_BUCKETS
-    names = sorted(row.name for row in train.select("name").distinct().take(most_labels + 1))
-    if len(names) > most_labels:
-        raise ValueError(f"more than {most_labels} different labels; this column is not a classification")
+    commonest = train.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_LABELS)
+    names = [row.name for row in commonest]
 
-    buckets = max(MIN_BUCKETS, min(train_tokens, MAX_MODEL_WEIGHTS // len(names)))
+    # A vocabulary grows with about the square root of the text (Heaps' law).
+    buckets = min(128 * (isqrt(train_tokens) + 1), MAX_MODEL_WEIGHTS // len(names))
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
-    numbered = train.withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1)
+    numbered = train.withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1).where("label >= 0")
     model = NaiveBayes(smoothing=SMOOTHING).fit(hasher.transform(numbered))
 
     scored = model.transform(hasher.transform(examples)).withColumns(

@@ -17,6 +17,7 @@ from clipledger.functions.values import (
 from clipledger.operators.listings import channel_search_videos, channel_upload_videos
 from clipledger.operators.responses import ATTEMPT_ORDER, CHANNEL_STATS, first_item, latest_per_group, successes
 from clipledger.plans.joins import spread_join, union_all
+from clipledger.plans.scratch import materialize
 from clipledger.schemas import CHANNELS
 
 # The catalog columns that a channel's row is computed from, and the columns that the API supplies.
@@ -100,8 +101,12 @@ def flatten_channels(responses: DataFrame) -> DataFrame:
 
 
 def of_new_channels(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """The video rows of channels that are not in the channel table."""
-    return spread_join(with_channel(videos), channels.select("channel_id"), "channel_id", "left_anti")
+    """The video rows of channels that are not in the channel table.
+
+    The new channels are found first. They are usually few, and the videos then need no shuffle.
+    """
+    new_channels = with_channel(videos).select("channel_id").distinct().join(channels, "channel_id", "left_anti")
+    return spread_join(videos, materialize(new_channels), "channel_id", "left_semi")
 
 
 def enrich_channels(videos: DataFrame, responses: DataFrame) -> DataFrame:

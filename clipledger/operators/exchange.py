@@ -28,19 +28,13 @@ def migrate_raw_records(records: DataFrame, categories: DataFrame) -> DataFrame:
     return rows.withColumns(columns).select(*VIDEOS.names, "malformed_topics", "malformed_tags")
 
 
-def merge_videos(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """One row per video of either table, the stored one winning, with its ``action``.
+def match_offers(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first offered row of each video, with the ``action`` ``matched`` if it is stored, else ``inserted``."""
+    matches = stored.select("video_id").distinct().withColumn("action", F.lit("matched"))
+    offers = unique_videos(offered).join(matches, "video_id", "left")
+    return offers.withColumn("action", or_default("action", "inserted"))
 
-    That is ``kept`` if only the catalog has the video, ``matched`` if both have, and else ``inserted``.
-    """
-
-    def packed(videos: DataFrame, name: str) -> DataFrame:
-        return unique_videos(videos).select("video_id", F.struct(*VIDEOS.names).alias(name))
 
-    action = F.when(F.col("offered").isNull(), "kept").when(F.col("stored").isNull(), "inserted")
-    return (
-        packed(stored, "stored")
-        .join(packed(offered, "offered"), "video_id", "full")
-        .select(F.coalesce("stored", "offered").alias("row"), action.otherwise("matched").alias("action"))
-        .select("row.*", "action")
-    )
+def merge_videos(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per video: the first stored one, or else the one among the ``match_offers``."""
+    return unique_videos(stored).unionByName(offers.where(F.col("action") == "inserted").drop("action"))

@@ -7,7 +7,7 @@ from clipledger.functions.urls import CHANNEL, DEFAULT_SITE, Site
 from clipledger.functions.values import floor_divide, or_default
 from clipledger.operators import seeds
 from clipledger.operators.listings import LISTING, listing_pages, page_entries, uploads_playlists
-from clipledger.operators.lookups import flatten_videos, flatten_videos_raw, lookup_videos
+from clipledger.operators.lookups import flatten_videos, flatten_videos_raw, latest_rows, lookup_videos
 from clipledger.operators.responses import PLAYLIST_ITEMS
 from clipledger.plans.joins import spread_join
 from clipledger.plans.ordered import row_number, scan_groups
@@ -26,11 +26,23 @@ def new_video_ids(candidates: DataFrame, videos: DataFrame) -> DataFrame:
     return spread_join(candidates, videos.select("video_id").distinct(), "video_id", "left_anti")
 
 
+def _new_distinct_ids(candidates: DataFrame, videos: DataFrame) -> DataFrame:
+    """``new_video_ids`` for one row per video: no key is hot, so the join reuses both sides' partitioning."""
+    return candidates.join(videos.select("video_id").distinct(), "video_id", "left_anti")
+
+
+def new_among_few(candidates: DataFrame, videos: DataFrame) -> DataFrame:
+    """``new_video_ids`` for candidates that are few next to the catalog, whose ids are then scanned, not shuffled."""
+    candidates = materialize(candidates)
+    wanted = candidates.select("video_id").distinct()
+    return new_video_ids(candidates, spread_join(videos.select("video_id"), wanted, "video_id", "left_semi"))
+
+
 def pending_video_ids(
     urls: DataFrame, responses: DataFrame, videos: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The distinct videos that the list reaches and the catalog lacks."""
-    return new_video_ids(seeds.reached_videos(urls, responses, site), videos)
+    return _new_distinct_ids(seeds.reached_videos(urls, responses, site), videos)
 
 
 def lookup_batches(candidates: DataFrame, size: int = IDS_PER_LOOKUP) -> DataFrame:
@@ -59,7 +71,7 @@ def missing_rows(
 ) -> DataFrame:
     """Like ``new_rows`` with each video once, and with the ``response_id`` that its row comes from."""
     pending = pending_video_ids(urls, responses, videos, site)
-    rows = lookup_videos(pending, flatten_videos(responses, categories))
+    rows = pending.join(latest_rows(flatten_videos(responses, categories)), "video_id")
     return rows.select("first_line_id", "response_id", *CATALOG_COLUMNS)
 
 
@@ -71,9 +83,9 @@ def new_raw_rows(urls: DataFrame, responses: DataFrame, videos: DataFrame, site:
     targets = sources.join(uploads, "identifier", "left").select(
         seeds.target_endpoint(channel_endpoint=PLAYLIST_ITEMS).alias("endpoint"), request_key.alias("request_key")
     )
-    reached = seeds.expand_targets(targets.distinct(), listing_pages(responses, [PLAYLIST_ITEMS]))
-    wanted = new_video_ids(reached.select("video_id").distinct(), videos)
-    return lookup_videos(wanted, flatten_videos_raw(responses)).select(*CATALOG_COLUMNS)
+    reached = seeds.expand_targets(materialize(targets.distinct()), listing_pages(responses, [PLAYLIST_ITEMS]))
+    wanted = _new_distinct_ids(reached.select("video_id").distinct(), videos)
+    return wanted.join(latest_rows(flatten_videos_raw(responses)), "video_id").select(*CATALOG_COLUMNS)
 
 
 def collection_targets(screened: DataFrame, progress: DataFrame) -> DataFrame:
@@ -102,5 +114,5 @@ def new_collection_rows(
     listed = page_entries(spread_join(listing_pages(responses), complete, LISTING))
     candidates = materialize(new_video_ids(listed.select(*CANDIDATE_ORDER, "video_id"), videos))
     finders = candidates.groupBy("video_id").agg(F.min("line_id").alias("line_id"))
-    found = lookup_videos(finders, flatten_videos(responses, categories))
+    found = finders.join(latest_rows(flatten_videos(responses, categories)), "video_id")
     return spread_join(candidates, found, ["video_id", "line_id"]).select(*CANDIDATE_ORDER, *CATALOG_COLUMNS)

@@ -98,9 +98,14 @@ def latest_sightings(rows: DataFrame) -> DataFrame:
     return latest_per_group(rows, ["video_id"], SIGHTING_ORDER)
 
 
+def latest_rows(flattened: DataFrame) -> DataFrame:
+    """Each video's latest catalog columns, and the ``response_id`` that they come from."""
+    return latest_sightings(flattened).select("response_id", *CATALOG_COLUMNS)
+
+
 def lookup_videos(wanted: DataFrame, flattened: DataFrame) -> DataFrame:
-    """Add the latest catalog columns, and their ``response_id``, to each wanted row; unseen videos drop out."""
-    return spread_join(wanted, latest_sightings(flattened).select("response_id", *CATALOG_COLUMNS), "video_id")
+    """Add the ``latest_rows`` to rows that may want a video any number of times; unseen videos drop out."""
+    return spread_join(wanted, latest_rows(flattened), "video_id")
 
 
 def normalize_durations(responses: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
+from clipledger.functions.values import single_bit
 from clipledger.operators.ingest import new_video_ids
 from clipledger.operators.listings import LISTING, listing_pages, page_entries
 from clipledger.plans.constants import constant_table
@@ -36,10 +37,6 @@ class _Offer(NamedTuple):
     def precedence(self) -> tuple[int, str, str]:
         return -self.gain, self.endpoint, self.request_key
 
-    @property
-    def is_its_row(self) -> Column:
-        return (F.col("endpoint") == self.endpoint) & (F.col("request_key") == self.request_key)
-
 
 def best_sources(responses: DataFrame, videos: DataFrame, picks: int = 20) -> DataFrame:
     """Pick, one by one, the listing that adds the most videos that neither the catalog nor earlier picks have.
@@ -64,7 +61,9 @@ def best_sources(responses: DataFrame, videos: DataFrame, picks: int = 20) -> Da
 
 def _bit_of(offers: list[_Offer]) -> Column:
     """A distinct bit for the rows of each given listing, and null for all other rows."""
-    return F.coalesce(*[F.when(offer.is_its_row, 1 << index) for index, offer in enumerate(offers)])
+    names = F.lit([f"{offer.endpoint}/{offer.request_key}" for offer in offers])
+    index = F.array_position(names, F.concat_ws("/", *LISTING)) - 1
+    return single_bit(F.nullif(index, F.lit(-1)))
 
 
 def _certain_picks(uncovered: DataFrame) -> list[_Offer]:

@@ -1,14 +1,16 @@
 """An exact join of sets by Jaccard similarity, without comparing all sets that share an item.
 
-It uses prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). With each set's items ordered rarest first, two similar sets must meet so early
-that enough items are left for the required overlap. Widely shared items come last and so propose
-no pairs. Sets stay one row per item throughout and can be of any size.
+With each set's items ordered rarest first, two similar sets must meet so early that enough items are
+left for the required overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+2008). Widely shared items come last and so propose no pairs. Chance meetings are then dismissed by
+comparing small bitmaps (Sandes et al., "Bitmap Filter", 2020), and only the rest are counted out.
+Sets stay one row per item throughout and can be of any size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipledger.functions.values import single_bit
 from clipledger.plans.joins import spread_join, tiled_join
 from clipledger.plans.ordered import group_size, row_number, scan_groups
 from clipledger.plans.scratch import materialize
@@ -16,6 +18,9 @@ from clipledger.plans.scratch import materialize
 # Keeps floating-point error in the filters from discarding a pair that lies exactly on the threshold.
 _TOLERANCE = 1e-9
 
+# 512 bits tell unrelated sets apart up to a few hundred items each.
+BITMAP_WORDS = 8
+
 
 def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
     """All pairs of sets whose Jaccard similarity reaches ``min_jaccard``, which must be positive.
@@ -29,7 +34,8 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> D
     items = materialize(_shareable_items(spread_join(members, models, "set_id").select("kind", "item")))
 
     # Each candidate is checked by looking up the items of its smaller set in the larger one.
-    probes = spread_join(items.select(F.col("kind").alias("small"), "item"), _candidates(items, min_jaccard), "small")
+    candidates = _candidates(items, models, min_jaccard)
+    probes = spread_join(items.select(F.col("kind").alias("small"), "item"), candidates, "small")
     overlaps = (
         spread_join(probes, items.select(F.col("kind").alias("large"), "item"), ["large", "item"])
         .groupBy("small", "large")
@@ -44,14 +50,24 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> D
 
 
 def _with_kinds(members: DataFrame, min_size: int) -> DataFrame:
-    """``set_id`` and its ``kind``, which equal sets share: its ``size``, one ``model`` set and its ``copies``."""
+    """``set_id``, its ``bitmap``, and the ``kind`` that equal sets share: ``size``, one ``model`` and ``copies``.
+
+    Sets are taken to be equal if their size and a 128-bit digest are. Each item flips one bit of the
+    bitmap, so two sets differ in at least as many items as their bitmaps differ in bits.
+    """
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(f"digest_{half}") for half in range(2)]
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *digest).where(F.col("size") >= min_size)
+    flips = [F.when(F.shiftright("bit", 6) == word, single_bit("bit")).otherwise(0) for word in range(BITMAP_WORDS)]
+    sets = (
+        members.withColumn("bit", F.pmod(F.xxhash64("item"), F.lit(64 * BITMAP_WORDS)))
+        .groupBy("set_id")
+        .agg(F.count("*").alias("size"), *digest, F.array(*map(F.bit_xor, flips)).alias("bitmap"))
+        .where(F.col("size") >= min_size)
+    )
     content = ["size", "digest_0", "digest_1"]
     kinds = sets.groupBy(*content).agg(
         F.struct("size", F.min("set_id").alias("model"), F.count("*").alias("copies")).alias("kind")
     )
-    return spread_join(sets, kinds, content).select("set_id", "kind")
+    return spread_join(sets, kinds, content).select("set_id", "kind", "bitmap")
 
 
 def _shareable_items(contents: DataFrame) -> DataFrame:
@@ -63,21 +79,25 @@ def _shareable_items(contents: DataFrame) -> DataFrame:
     return ranked.select("kind", "item", "frequency", (F.col("n") - F.col("rank") + 1).alias("left"))
 
 
-def _candidates(items: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs of kinds, ``small`` and ``large``, that meet early enough to be similar."""
+def _candidates(items: DataFrame, models: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs of kinds, ``small`` and ``large``, that no bound on their overlap rules out."""
 
-    def suffices(overlap: Column, small_size: Column, large_size: Column) -> Column:
-        return overlap * (1 + min_jaccard + _TOLERANCE) >= min_jaccard * (small_size + large_size)
+    def suffices(overlap: Column, both_sizes: Column) -> Column:
+        return overlap * (1 + min_jaccard + _TOLERANCE) >= min_jaccard * both_sizes
 
     def prefix(side: str, partner_size: Column) -> DataFrame:
-        early = items.where(suffices(F.col("left"), F.col("kind.size"), partner_size))
-        return early.select("item", "frequency", F.col("kind").alias(side), F.col("left").alias(f"left_in_{side}"))
+        early = spread_join(items.where(suffices(F.col("left"), F.col("kind.size") + partner_size)), models, "kind")
+        own = [F.col(name).alias(f"{side}_{name}") for name in ("left", "bitmap")]
+        return early.select("item", "frequency", F.col("kind").alias(side), *own)
 
     # Each side is cut for the smallest partner it can have, which demands the least overlap.
-    size = F.col("kind.size")
+    size, sizes = F.col("kind.size"), F.col("small.size") + F.col("large.size")
     meetings = tiled_join(prefix("small", size), prefix("large", size * min_jaccard), "item", "frequency")
-    reachable = suffices(F.least("left_in_small", "left_in_large"), F.col("small.size"), F.col("large.size"))
-    return meetings.where((F.col("small") < F.col("large")) & reachable).select("small", "large").distinct()
+    differing = sum(
+        F.bit_count(F.col("small_bitmap")[word].bitwiseXOR(F.col("large_bitmap")[word])) for word in range(BITMAP_WORDS)
+    )
+    possible = suffices(F.least("small_left", "large_left"), sizes) & suffices((sizes - differing) / 2, sizes)
+    return meetings.where(possible & (F.col("small") < F.col("large"))).select("small", "large").distinct()
 
 
 def _pairs_of_sets(similar: DataFrame, sets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType
 
-from clipledger.functions.values import distinct_terms, empty_to_null, is_filled, or_default, total
+from clipledger.functions.values import distinct_terms, empty_to_null, is_filled, or_default, single_bit, total
 from clipledger.plans.joins import spread_join
 from clipledger.schemas import table_schema
 
@@ -94,11 +94,8 @@ def _block_of_id(block_count: int) -> Column:
 
 def _bits_of_id() -> dict[str, Column]:
     """The one bit that an id sets in each word of its block, each chosen by six bits of a second hash."""
-    choices, one = F.xxhash64(F.lit(1), "video_id"), F.lit(1).cast("long")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(choices, 6 * number).bitwiseAND(63).cast("int"))
-        for number, word in enumerate(_WORDS)
-    }
+    choices = F.xxhash64(F.lit(1), "video_id")
+    return {word: single_bit(F.shiftright(choices, 6 * number)) for number, word in enumerate(_WORDS)}
 
 
 def id_summary(videos: DataFrame) -> DataFrame:

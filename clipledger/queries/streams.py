@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipledger.operators.channels import PROFILE_COLUMNS
 from clipledger.plans.scratch import scratch_path
-from clipledger.sources.dataset import read_table, read_tables, stream_table
+from clipledger.sources.dataset import read_table, read_tables
 from clipledger.sources.video_csv import with_joined_lists
+from clipledger.streaming.arrivals import arriving_table
 from clipledger.streaming.monitoring import ErrorRates, LookupDelay, QuotaOutages
 from clipledger.streaming.tables import ChannelProfiles, VideoIngest
 from clipledger.streaming.totals import ChannelTotals, LanguageTotals
@@ -14,37 +15,37 @@ from clipledger.streaming.totals import ChannelTotals, LanguageTotals
 def stream_ingest_videos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The new videos that arriving lookups add to the catalog, each exactly once."""
     stream = VideoIngest(spark, output or scratch_path(spark), *read_tables(spark, data_dir, "videos", "categories"))
-    return with_joined_lists(stream.run(stream_table(spark, data_dir, "responses")))
+    return with_joined_lists(stream.run(arriving_table(spark, data_dir, "responses")))
 
 
 def stream_channel_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The channel table with names and counts from arriving lookups; an older answer never replaces a newer one."""
     stream = ChannelProfiles(spark, output or scratch_path(spark), read_table(spark, data_dir, "channels"))
-    channels = stream.run(stream_table(spark, data_dir, "responses"))
+    channels = stream.run(arriving_table(spark, data_dir, "responses"))
     return channels.select("channel_id", *PROFILE_COLUMNS, "total_views", "updated_at")
 
 
 def stream_catalog_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every channel's totals, kept current as CSV batches are handed in."""
-    return ChannelTotals(spark, output or scratch_path(spark)).run(stream_table(spark, data_dir, "catalog_files"))
+    return ChannelTotals(spark, output or scratch_path(spark)).run(arriving_table(spark, data_dir, "catalog_files"))
 
 
 def stream_language_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Duplicate-free videos, hours and views per language, kept current as catalog rows arrive."""
-    return LanguageTotals(spark, output or scratch_path(spark)).run(stream_table(spark, data_dir, "videos"))
+    return LanguageTotals(spark, output or scratch_path(spark)).run(arriving_table(spark, data_dir, "videos"))
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Requests, failures and quota errors per endpoint and hour, kept current as responses arrive."""
-    return ErrorRates(spark, output or scratch_path(spark)).run(stream_table(spark, data_dir, "responses"))
+    return ErrorRates(spark, output or scratch_path(spark)).run(arriving_table(spark, data_dir, "responses"))
 
 
 def stream_quota_outages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The periods in which the request quota was exhausted."""
-    return QuotaOutages(spark, output or scratch_path(spark)).run(stream_table(spark, data_dir, "responses"))
+    return QuotaOutages(spark, output or scratch_path(spark)).run(arriving_table(spark, data_dir, "responses"))
 
 
 def stream_lookup_delay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Newly found videos with their lookup, which is null if none followed within an hour."""
     stream = LookupDelay(spark, output or scratch_path(spark), read_table(spark, data_dir, "videos"))
-    return stream.run(stream_table(spark, data_dir, "responses"))
+    return stream.run(arriving_table(spark, data_dir, "responses"))

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of one side is measured to be this small, a join hashes instead of sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams count late rows however late they are, so their state must not be bound to the heap.

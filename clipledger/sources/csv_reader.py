@@ -8,6 +8,7 @@ are read in splits and put together by line, so no task has to hold one.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,7 +28,7 @@ from clipledger.sources.text_lines import LINE_ORDER, read_lines, with_line_keys
 log = logging.getLogger(__name__)
 
 WHOLE_FILE_BYTES_SETTING = "spark.clipledger.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+DEFAULT_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 OK, EMPTY, OPEN_QUOTE, LONG_RECORD, MISSING_COLUMN = "ok", "empty", "open_quote", "long_record", "missing_column"
 
@@ -127,6 +128,8 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
     if not paths or not folder.exists():
         return parse_csv(empty_table(spark, CATALOG_FILES), headers)
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    # Spark would take brackets and wildcards in a file's name for a pattern.
+    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     above_folder = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{max(folder.depth - 1, 0)}}}/"
 

@@ -11,7 +11,7 @@ from clipledger.filesystem import Location, draft_of
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Keeps typical files below the size up to which they are read back without a shuffle.
-RECORDS_PER_FILE = 40_000
+RECORDS_PER_FILE = 20_000
 
 
 def write_csv(rows: DataFrame, headers: Mapping[str, str], target: Location) -> None:

@@ -27,9 +27,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table as a stream of its files."""
-    # A file stream takes a folder or a pattern, and as a pattern the path may also be a single file.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -18,9 +18,10 @@ def holds_parquet(location: Location) -> bool:
     return location.name.endswith(".parquet") or any(name.endswith(".parquet") for name in location.names())
 
 
-def read_parquet(location: Location, schema: StructType) -> DataFrame:
-    """Read a stored table. One that lacks a column is an error, not a column of nulls."""
-    return location.spark.read.parquet(location.path).select(*schema.names).to(schema)
+def read_parquet(location: Location, schema: StructType, entries: Sequence[str] = ()) -> DataFrame:
+    """Read a stored table, or the named entries of a folder. A missing column is an error, not a column of nulls."""
+    paths = [(location / name).path for name in entries] or [location.path]
+    return location.spark.read.parquet(*paths).select(*schema.names).to(schema)
 
 
 def write_parquet(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -43,9 +44,8 @@ def append_parquet(rows: DataFrame, folder: Location, name: str) -> int:
 
 def read_appended(folder: Location, schema: StructType) -> DataFrame:
     """Read every ``*.parquet`` entry of a folder. A folder that is missing or has none is empty."""
-    if not any(name.endswith(".parquet") for name in folder.names()):
-        return empty_table(folder.spark, schema)
-    return read_parquet(folder / "*.parquet", schema)
+    entries = [name for name in folder.names() if name.endswith(".parquet")]
+    return read_parquet(folder, schema, entries) if entries else empty_table(folder.spark, schema)
 
 
 class VersionedTable:
@@ -59,22 +59,20 @@ class VersionedTable:
         self.spark = spark
         self.folder = Location(spark, path)
 
-    def _versions(self) -> list[re.Match]:
-        return [match for match in map(_VERSION_NAME.fullmatch, self.folder.names()) if match]
-
     def current(self) -> Location | None:
         """Where the current rows are; None if the table does not exist."""
-        versions = self._versions()
+        names = self.folder.names()
+        versions = list(filter(_VERSION_NAME.fullmatch, names))
         if versions:
-            return self.folder / versions[-1].group()
-        return self.folder if self.folder.is_file() or self.folder.names() else None
+            return self.folder / versions[-1]
+        return self.folder if names or self.folder.is_file() else None
 
     def next_version(self, file_format: str) -> Location:
         """The path that the next version must be published under."""
         if self.folder.is_file():
             raise NotADirectoryError(f"{self.folder} is a file; put it in a folder to keep versions of it")
-        number = max((int(version.group(1)) for version in self._versions()), default=0) + 1
-        return self.folder / f"v{number:08d}.{file_format}"
+        numbers = [int(match.group(1)) for match in map(_VERSION_NAME.fullmatch, self.folder.names()) if match]
+        return self.folder / f"v{max(numbers, default=0) + 1:08d}.{file_format}"
 
     def read(self, schema: StructType) -> DataFrame:
         """The current rows. A missing table is empty; one that exists but cannot be read is an error."""

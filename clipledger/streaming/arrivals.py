@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from clipledger.schemas import RESPONSES, VIDEOS
+from clipledger.sources.dataset import TABLES
 
 # Bounds a micro-batch, so that a long backlog is worked off in steps that survive a stop.
 FILES_PER_BATCH = 10_000
@@ -28,3 +29,9 @@ def arriving_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each CSV file that lands in a folder. The files themselves are not opened."""
     reader = _reader(spark).schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
     return reader.load(str(folder), format="binaryFile", pathGlobFilter="*.csv").select("path")
+
+
+def arriving_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of one table of a data folder, file by file."""
+    # A file stream takes a folder or a pattern, and as a pattern the path may also be a single file.
+    return _reader(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from clipledger.functions.bodies import is_quota_error
 from clipledger.functions.times import period_number, period_start, seconds_between
 from clipledger.functions.values import SECONDS_PER_HOUR
-from clipledger.operators.ingest import new_video_ids
+from clipledger.operators.ingest import new_among_few
 from clipledger.operators.listings import listed_ids
 from clipledger.operators.lookups import sightings
 from clipledger.operators.responses import SEARCH_VIDEOS, VIDEO_LOOKUP, is_success, successes
@@ -24,9 +24,13 @@ HOURLY_ATTEMPTS = table_schema(
 OUTAGES = table_schema(
     started_at=TimestampType(), ended_at=TimestampType(), error_count=LongType(), lookup_errors=LongType()
 )
-LOOKUP_TIMES = table_schema(video_id=StringType(), fetched_at=TimestampType())
+LOOKUP_TIMES = table_schema(video_id=StringType(), fetched_at=TimestampType(), slot=LongType())
 MATCHES = table_schema(
-    response_id=LongType(), video_id=StringType(), found_at=TimestampType(), looked_up_at=TimestampType()
+    response_id=LongType(),
+    video_id=StringType(),
+    found_at=TimestampType(),
+    looked_up_at=TimestampType(),
+    slot=LongType(),
 )
 
 
@@ -108,30 +112,33 @@ class QuotaOutages(TableStream):
 class LookupDelay(TableStream):
     """Each new video that a search page finds, with its first lookup within ``patience_seconds``, if any.
 
-    Finds and lookups may arrive in either order, so both are stored. A micro-batch lines up the
-    finds and lookups of the videos it mentions in time, and gives each find the next lookup.
+    Finds and lookups may arrive in either order, so both are stored, by video and by time slot of
+    that length. A micro-batch lines up its own with the stored ones of the neighbouring slots, and
+    gives each find the next lookup. Of the lookups that a find gets over time, the earliest holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, videos: DataFrame, patience_seconds: int = SECONDS_PER_HOUR):
         super().__init__(spark, folder)
         self.videos, self.patience_seconds = videos, patience_seconds
-        self.lookups = KeyedTable(self.folder / "lookups", LOOKUP_TIMES, LOOKUP_TIMES.names)
-        self.matches = KeyedTable(self.folder / "matches", MATCHES, ["video_id", "response_id"])
+        self.lookups = KeyedTable(self.folder / "lookups", LOOKUP_TIMES, ["video_id", "fetched_at"])
+        earliest_first = [F.asc_nulls_last("looked_up_at")]
+        self.matches = KeyedTable(self.folder / "matches", MATCHES, ["video_id", "response_id"], earliest_first)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         finds = successes(arrivals, SEARCH_VIDEOS).select(
             F.explode(F.array_compact(listed_ids(SEARCH_VIDEOS))).alias("video_id"), "fetched_at", "response_id"
         )
-        return union_all(finds, sightings(arrivals).select(*LOOKUP_TIMES.names))
+        events = union_all(finds, sightings(arrivals).select("video_id", "fetched_at"))
+        return events.withColumn("slot", period_number("fetched_at", self.patience_seconds))
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        is_lookup = F.col("response_id").isNull()
-        events = materialize(new_video_ids(batch, self.videos).distinct())
-        mentioned = events.select("video_id").distinct()
+        is_lookup, slot = F.col("response_id").isNull(), F.col("slot")
+        events = materialize(new_among_few(batch.distinct(), self.videos))
+        nearby = events.select("video_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
         timeline = union_all(
             events,
-            self.lookups.read(before=epoch, matching=mentioned),
-            self.matches.read(before=epoch, matching=mentioned).withColumnRenamed("found_at", "fetched_at"),
+            self.lookups.read(before=epoch, matching=nearby),
+            self.matches.read(before=epoch, matching=nearby).withColumnRenamed("found_at", "fetched_at"),
         )
         timeline = scan_groups(
             timeline.select(*events.columns, is_lookup.alias("is_lookup")).distinct(),
@@ -145,4 +152,5 @@ class LookupDelay(TableStream):
         self.lookups.upsert(events.where(is_lookup), epoch)
 
     def result(self) -> DataFrame:
-        return self.matches.read().withColumn("delay_seconds", seconds_between("found_at", "looked_up_at"))
+        delay = seconds_between("found_at", "looked_up_at")
+        return self.matches.read().drop("slot").withColumn("delay_seconds", delay)

@@ -210,7 +210,9 @@ def _lookup_item(dice: _Dice, video_id: str) -> dict:
 
 
 def _files(dice: _Dice) -> list[dict]:
-    paths = [f"metadata/{dice.choice(['metadata', 'deduplicated', 'a b+c%20é'])}_{number}.csv" for number in range(24)]
+    paths = [
+        f"metadata/{dice.choice(['metadata', 'deduplicated', 'a b+c%20é[1]'])}_{number}.csv" for number in range(24)
+    ]
     paths += ["metadata/x.CSV", "metadata/x.csv.bak", "metadata/old/x.csv", "other/metadata/x.csv"]
     files = {path: _file(dice, [None, "a", "a, b", "a, , a", " a,b", "t/C, 😀"]) for path in paths}
     raw_lists = [None, "[]", "['a']", "['a, b', \"it's\", '']", r"['x\'y', 'p\\', 'q\n']", "['a'", "['a','b']", "a"]

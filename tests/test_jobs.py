@@ -331,6 +331,20 @@ def test_a_first_run_creates_both_tables(spark, home):
     assert values(read_videos(spark, home / "new"), "video_id") == [*"abcd", "old"]
 
 
+def test_an_audit_gives_every_entry_of_a_folder_a_verdict(spark, home, live):
+    (live / "nothing.csv").touch()
+    verdicts = exchange.audit_catalog_files(spark, live, home / "audit")
+    assert tuples(verdicts, "path", "status", "record_count", "in_report") == [
+        ("live/deduplicated_0.csv", "ok", 1, True),
+        ("live/deduplicated_1.csv", "ok", 1, False),
+        ("live/metadata_2.csv", "ok", 2, True),
+        ("live/metadata_3.csv", "open_quote", None, False),
+        ("live/notes.txt", "ignored", None, False),
+        ("live/nothing.csv", "empty", None, False),
+        ("live/old", "ignored", None, False),
+    ]
+
+
 def test_an_import_lists_the_files_it_sets_aside(spark, home, live):
     (live / "nothing.csv").touch()
     assert values(exchange.import_catalog_files(spark, live, home / "out"), "video_id") == ["v1", "v1", "v1", "v2"]

@@ -108,6 +108,15 @@ def test_one_train_video_without_text_is_enough_and_none_gives_nulls(spark, row_
     assert values(views.predict_views(videos), "predicted") == [log_views, log_views]
 
 
+def test_a_long_tail_of_mistyped_labels_does_not_spoil_the_model(spark):
+    words = {"en": "good morning", "de": "guten Morgen"}
+    rows = [video(f"{code}{n}", audio_language=code, title=title) for code, title in words.items() for n in range(50)]
+    rows += [video(f"odd{n}", audio_language=f"typo{n}") for n in range(4 * classify.MAX_LABELS)]
+    predicted = classify.predict_audio_language(table(spark, "videos", rows))
+    assert predicted.count() == len(rows)
+    assert set(tuples(predicted.where("label IN ('en', 'de')"), "label", "predicted")) == {("en", "en"), ("de", "de")}
+
+
 @pytest.mark.parametrize("tables", ["large_sample_dir", "odd_dir"])
 def test_upload_forecast(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -1,5 +1,7 @@
 """Every named query that SQL can state gives what its SQL statement gives."""
 
+import re
+
 import pytest
 
 from clipledger.plans.ordered import SLICE_ROWS_SETTING
@@ -22,9 +24,28 @@ def test_on_odd_tables_with_the_plans_of_large_data(spark, configure, odd_dir, n
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables_and_without_cross_joins_or_python_stages(spark, empty_dir, monkeypatch, capsys, name):
+    frame_type = type(spark.range(1))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: rows.explain() or write(rows)))
     result = QUERIES[name](spark, empty_dir)
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", capsys.readouterr().out)
+
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     else:
         assert result.collect() == ([("", 0, 0, 0, 0)] if name == "approx_catalog_counts" else [])
+
+
+@pytest.mark.parametrize(
+    "name, scan_detail",
+    [
+        ("language_distribution", "ReadSchema: struct<length_seconds:bigint,audio_language:string,views:bigint>"),
+        ("publishing_trend", "ReadSchema: struct<video_id:string,length_seconds:bigint,published_at:timestamp,"),
+        ("channel_search_videos", "EqualTo(endpoint,search_videos), EqualNullSafe(http_status,200)"),
+    ],
+)
+def test_columns_and_filters_reach_the_scan(spark, sample_dir, capsys, name, scan_detail):
+    QUERIES[name](spark, sample_dir).explain("formatted")
+    assert scan_detail in capsys.readouterr().out
