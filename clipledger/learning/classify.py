@@ -95,7 +95,10 @@ def predict_audio_language(videos: DataFrame) -> DataFrame:
 
 
 def predict_category(videos: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each video's listed category as ``label``, if any, and the ``predicted`` one with its ``confidence``."""
+    """Each video's listed category as ``label``, if any, and the ``predicted`` one with its ``confidence``.
+
+    Naive Bayes is too sure of itself, so use the confidence to rank proposals, not as their accuracy.
+    """
     names = categories.select("category", F.col("category").alias("listed_category")).distinct()
     labelled = spread_join(unique_videos(videos), names, "category", "left")
     tokens = F.concat(_text_tokens(), _marked(distinct_terms("topics"), "topic", CURATED_WEIGHT))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clipledger.functions.values import or_default
 from clipledger.operators.channels import with_channel
 from clipledger.operators.dedup import unique_videos
-from clipledger.plans.joins import spread_join
 from clipledger.plans.scratch import materialize_counted
 
 # A profile has one number per category, so the dictionary must stay a dictionary.
@@ -46,10 +45,10 @@ def cluster_channels(videos: DataFrame, categories: DataFrame, clusters: int = 8
 
     profiles = profiles.withColumn("features", array_to_vector("shares"))
     members = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(profiles).transform(profiles)
-    # The fitted centres lag one step behind the final assignment, so the means are computed anew.
+    # The fitted centres lag one step behind the final assignment, so the one mean per cluster is computed anew.
     means = members.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) * (share - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return spread_join(members, means, "cluster_no").select(
+    return members.join(F.broadcast(means), "cluster_no").select(
         "channel_id", "video_count", "cluster_no", distance.alias("distance")
     )

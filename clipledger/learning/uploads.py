@@ -7,7 +7,6 @@ from clipledger.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from clipledger.functions.values import or_default
 from clipledger.operators.channels import with_channel
 from clipledger.operators.dedup import unique_videos
-from clipledger.plans.joins import spread_join
 from clipledger.plans.scratch import materialize, materialize_measured
 
 # An upload's weight in a channel's pace falls to 1/e over this many forecast periods.
@@ -60,6 +59,6 @@ def forecast_channel_uploads(videos: DataFrame, period_days: int = 90) -> DataFr
         .agg(F.percentile_approx(outcome_ratio, 0.5).alias("correction"))
     )
     predicted = F.col("pace") * or_default("correction", 1)
-    return spread_join(channels.select("*", _pace_band("pace")), corrections, "band", "left").select(
-        "channel_id", "past_uploads", "actual_uploads", predicted.alias("predicted_uploads")
-    )
+    # Bands are powers of two, so there are fewer than a hundred at any scale.
+    banded = channels.select("*", _pace_band("pace")).join(F.broadcast(corrections), "band", "left")
+    return banded.select("channel_id", "past_uploads", "actual_uploads", predicted.alias("predicted_uploads"))

@@ -11,22 +11,22 @@ from clipledger.sources.video_csv import with_joined_lists
 
 
 def language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours, lengths, rows and views per audio language: the catalog's main question."""
+    """How much video there is in each audio language: one row per language, with lengths, rows and views."""
     return reports.distribution(read_table(spark, data_dir, "videos"), "audio_language")
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours, lengths, rows and views per category."""
+    """How much video there is in each category: one row per category, with lengths, rows and views."""
     return reports.distribution(read_table(spark, data_dir, "videos"), "category")
 
 
 def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours, lengths, rows and views per topic; a video counts in full under each of its topics."""
+    """How much video there is on each topic. Videos have several topics, so the rows overlap."""
     return reports.topic_distribution(read_table(spark, data_dir, "videos"))
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the catalog's length statistics and its counts of rows, channels and duplicates."""
+    """The catalog at a glance, in one row: its lengths, its size, and how much of it is duplicated."""
     return reports.catalog_summary(read_table(spark, data_dir, "videos")).drop("total_views")
 
 
@@ -36,18 +36,18 @@ def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every copy of each video that is stored more than once, and whether it differs from the first."""
+    """One row per stored copy of a repeated id, to see whether copies disagree before compacting them."""
     return dedup.duplicate_rows(read_table(spark, data_dir, "videos"))
 
 
 def dedup_videos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The first whole row of each video, written as a new snapshot."""
+    """The catalog with later copies dropped, which is also written as a snapshot."""
     snapshot = upkeep.dedup_videos(spark, table_path(data_dir, "videos"), output or scratch_path(spark))
     return with_joined_lists(snapshot)
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows deduplication removes, per batch and overall, and the channels and hours that remain."""
+    """A dry run of deduplication: what each batch, and the catalog as a whole, would lose and keep."""
     return dedup.dedup_audit(read_table(spark, data_dir, "videos"))
 
 
@@ -57,12 +57,12 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reupload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos uploaded again under a new id, which deduplication by id misses."""
+    """One row per video that has a twin under another id, and so is counted twice in the hours."""
     return dedup.reupload_groups(read_table(spark, data_dir, "videos"))
 
 
 def validate_videos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The rows that would drop out of reports or distort them; they and the clean rows are written apart."""
+    """One row per stored row with a missing or impossible value. Clean and faulty rows are written apart."""
     videos, categories = table_path(data_dir, "videos"), table_path(data_dir, "categories")
     quarantined = upkeep.validate_videos(spark, videos, output or scratch_path(spark), categories)
     return quarantined.select(*STORED_ORDER, "video_id", "problems")
@@ -76,25 +76,25 @@ def refresh_video_views(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def language_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicate-free totals and the median length by language and category, with subtotals and a grand total."""
+    """Distinct videos crossed by language and category; ``level`` tells cells from margins."""
     return trends.language_category_totals(read_table(spark, data_dir, "videos"))
 
 
 def publishing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos and hours published per language and month, with running and twelve-month totals."""
+    """One row per language and month, to see where the supply of video is growing or drying up."""
     return trends.publishing_trend(read_table(spark, data_dir, "videos"))
 
 
 def top_channels_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 channels that supply the most hours in each language, and their share of it."""
+    """Who each language depends on: its 20 largest channels by length of video, with their shares."""
     return trends.top_channels_by_language(*read_tables(spark, data_dir, "videos", "channels"))
 
 
 def top_videos_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's five most viewed videos, and how much of its audience they hold."""
+    """Up to five rows per channel, its biggest hits, with the part of its views that each accounts for."""
     return trends.top_videos_per_channel(read_table(spark, data_dir, "videos"))
 
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags that are used together on at least five videos, and how much more often than by chance."""
+    """One row per pair of tags on five or more common videos; a ``lift`` above 1 marks related tags."""
     return tags.tag_pairs(read_table(spark, data_dir, "videos"))

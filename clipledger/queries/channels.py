@@ -12,12 +12,12 @@ from clipledger.sources.video_csv import with_joined_lists
 
 
 def channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views, distinct videos and hours of every channel in the catalog."""
+    """One row per channel with what the catalog holds of it: views, distinct videos and hours."""
     return channels.channel_rollup(read_table(spark, data_dir, "videos")).drop("row_count")
 
 
 def channel_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The set of all tags and the set of all topics that each channel uses, with their sizes."""
+    """One row per channel with its whole vocabulary of tags and of topics, sorted and counted."""
     return channels.channel_term_sets(read_table(spark, data_dir, "videos")).select(
         "channel_id",
         join_list("tags").alias("tags"),
@@ -28,7 +28,7 @@ def channel_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current profile per channel, from the saved channel lookups."""
+    """What the API last said about each channel: its name, subscribers, video count and creation date."""
     return channels.flatten_channels(read_table(spark, data_dir, "responses"))
 
 
@@ -39,41 +39,41 @@ def enrich_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The channel table with every channel recomputed from the catalog, written as a new version."""
+    """The channel table brought up to date for all channels with videos; it is written as a new version."""
     inputs = [table_path(data_dir, name) for name in ("videos", "responses", "channels")]
     return with_joined_lists(channel_jobs.upsert_channels(spark, *inputs, output or scratch_path(spark)))
 
 
 def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored channel table, which a normal refresh never updates, against what the catalog holds now."""
+    """One row per channel, showing how stale its stored figures are and thus whether an upsert is due."""
     return channels.channel_drift(*read_tables(spark, data_dir, "videos", "channels"))
 
 
 def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's reported video count against its listings and the catalog, to find incomplete channels."""
+    """One row per channel with a profile, showing how many of its videos are still to be collected."""
     return channels.channel_coverage(*read_tables(spark, data_dir, "responses", "videos"))
 
 
 def upload_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how steadily each channel uploads, to decide how often to collect it again."""
+    """One row per channel with the gaps and streaks of its uploads, from which to set its revisit interval."""
     return trends.upload_cadence(read_table(spark, data_dir, "videos"))
 
 
 def distinctive_channel_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tags that best set each channel apart from the others."""
+    """Up to ten rows per channel: the tags that it uses a lot and others hardly do."""
     return tags.distinctive_channel_tags(read_table(spark, data_dir, "videos"))
 
 
 def channel_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels ranked by the links that descriptions give them, to find important ones not collected yet."""
+    """One row per channel with its PageRank; a high score outside the catalog marks one worth adding."""
     return links.channel_link_rank(read_table(spark, data_dir, "videos"))
 
 
 def channel_discovery_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channels that description links lead to from the listed ones, as proposals for the URL list."""
+    """One row per channel that can be reached by links from the URL list, with the length of the way."""
     return links.channel_discovery_hops(*read_tables(spark, data_dir, "videos", "source_urls"))
 
 
 def spread_channel_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A language for channels that declare none, taken from the channels they are linked with."""
+    """One row per channel with its own language or, failing that, the one around it in the link graph."""
     return links.spread_channel_language(read_table(spark, data_dir, "videos"))

@@ -9,27 +9,27 @@ from clipledger.sources.dataset import read_table, table_path
 
 
 def approx_catalog_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Distinct videos, channels and tags per language, from saved summaries that later batches are added to."""
+    """Per language, about how many different videos, channels and tags there are. The sketches are saved."""
     return reporting.add_count_summaries(spark, table_path(data_dir, "videos"), output or scratch_path(spark))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and the extreme video lengths per category, which the report's mean hides."""
+    """Six percentiles of length per category, since a few very long videos dominate the mean."""
     return sketches.length_quantiles(read_table(spark, data_dir, "videos"))
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most used tags with estimated counts, without counting the long tail."""
+    """One row per tag that makes up about a thousandth of all tag uses or more."""
     return sketches.frequent_tags(read_table(spark, data_dir, "videos"))
 
 
 def approx_known_id_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Which playlist videos are surely new, told from a saved compact summary of the stored ids."""
+    """One row per playlist video, checked against a saved Bloom filter instead of the catalog."""
     summary = output or scratch_path(spark)
     reporting.save_id_summary(spark, table_path(data_dir, "videos"), summary)
     return reporting.screen_listed_ids(spark, table_path(data_dir, "responses"), summary)
 
 
 def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of channels with largely the same tags, such as sister channels of one network. None is missed."""
+    """One row per pair of channels that agree in half their tags or more. No pair is missed."""
     return tags.similar_channels(read_table(spark, data_dir, "videos"))

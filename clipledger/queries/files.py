@@ -13,14 +13,14 @@ from clipledger.sources.video_csv import is_batch_file, is_raw_file, with_joined
 
 
 def audit_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every handed-in file, whether the jobs would read it, skip it or find it incomplete."""
+    """One row per handed-in file, saying what is wrong with it, if anything, before any job reads it."""
     files = read_table(spark, data_dir, "catalog_files")
     batches = parse_csv(files.where(is_batch_file()), VIDEO_HEADERS)
     return audit_files(batches.summaries(), files.where(~is_batch_file()))
 
 
 def migrate_raw_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The files of the older format as deduplicated standard rows, written with their malformed lists aside."""
+    """One row per video in files of the older format, converted and written in the standard one."""
     files, categories = read_tables(spark, data_dir, "catalog_files", "categories")
     raw_files = parse_csv(files.where(is_raw_file()), VIDEO_HEADERS)
     rows = exchange.publish_migrated(raw_files, categories, output or scratch_path(spark))
@@ -57,5 +57,5 @@ def merge_files_into_catalog(spark: SparkSession, data_dir: str, output: str | N
 
 
 def export_catalog_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored catalog as read back from a new export in its twelve-column CSV format."""
+    """Every stored row after a trip through a new CSV export, and so exactly what a recipient gets."""
     return exchange.export_catalog_csv(spark, table_path(data_dir, "videos"), output or scratch_path(spark))

@@ -9,40 +9,40 @@ from clipledger.sources.dataset import read_table, read_tables, table_path
 
 
 def playlist_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos of every saved playlist in order, across all its pages."""
+    """One row per playlist entry, numbered through from the first page to the last."""
     return listings.playlist_videos(read_table(spark, data_dir, "responses"))
 
 
 def channel_search_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos that the saved search pages give for each channel."""
+    """One row per video hit in a channel's search."""
     return listings.channel_search_videos(read_table(spark, data_dir, "responses"))
 
 
 def channel_upload_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's videos, found by following the channel to its uploads playlist."""
+    """One row per entry of a channel's uploads playlist."""
     return listings.channel_upload_videos(read_table(spark, data_dir, "responses"))
 
 
 def listing_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Whether each listing was fetched to its end; the others are written as a work list for a restart."""
+    """One row per listing with how far fetching it got. Unfinished ones are written as a work list."""
     return plan_listing_restarts(spark, table_path(data_dir, "responses"), output or scratch_path(spark))
 
 
 def playlist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each playlist's size, and the hours, views and main language of its stored videos."""
+    """One row per playlist: how long it is, and what the catalog knows of the videos in it."""
     return playlists.playlist_totals(*read_tables(spark, data_dir, "responses", "videos"))
 
 
 def playlist_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of playlists that hold mostly the same videos, so that only one needs collecting."""
+    """One row per pair of playlists that agree in half their videos or more, making one of them redundant."""
     return playlists.playlist_overlap(read_table(spark, data_dir, "responses"))
 
 
 def playlist_channel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of channels that are tied together, directly or through others, by shared playlists."""
+    """One row per channel with the community that shared playlists place it in."""
     return playlists.playlist_channel_groups(*read_tables(spark, data_dir, "responses", "videos"))
 
 
 def best_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 listings, chosen one by one, that together bring the most videos that are not stored yet."""
+    """Where to spend a small quota: up to 20 listings in order, each adding the most to those before it."""
     return quota.best_sources(*read_tables(spark, data_dir, "responses", "videos"))

@@ -7,22 +7,22 @@ from clipledger.sources.dataset import read_table, read_tables
 
 
 def predict_audio_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audio language for every video, learned from those that declare one."""
+    """One row per video with the language its text suggests, to break down the hours of unknown language."""
     return classify.predict_audio_language(read_table(spark, data_dir, "videos"))
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every video, learned from the text of those whose category is known."""
+    """One row per video with the category that its text and topics suggest."""
     return classify.predict_category(*read_tables(spark, data_dir, "videos", "categories"))
 
 
 def suggest_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three topics for every video, so that those without topics can appear in the topic report."""
+    """Three rows per video with its likeliest topics, which stand in where the site gave none."""
     return classify.suggest_topics(read_table(spark, data_dir, "videos"))
 
 
 def predict_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views to expect from each video's channel, age, length and category, on a log scale."""
+    """One row per video with its actual and its expected views, both on a log scale."""
     return views.predict_views(read_table(spark, data_dir, "videos"))
 
 
@@ -32,7 +32,7 @@ def forecast_channel_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels divided into eight segments by the mix of categories they publish."""
+    """One row per channel with the one of eight segments that its mix of categories puts it in."""
     return segments.cluster_channels(*read_tables(spark, data_dir, "videos", "categories"))
 
 

@@ -10,47 +10,47 @@ from clipledger.sources.video_csv import with_joined_lists
 
 
 def flatten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed catalog row, with category names and defaults, for every item of the saved video lookups."""
+    """One catalog row per looked-up item, exactly as an ingest would store it."""
     saved, categories = read_tables(spark, data_dir, "responses", "categories")
     return with_joined_lists(lookups.flatten_videos(lookups.delivered_once(saved), categories))
 
 
 def flatten_videos_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved video lookups in the older format: category codes, empty defaults and clock-only durations."""
+    """One row per looked-up item, as the distinct ingest would store it in the older format."""
     saved = read_table(spark, data_dir, "responses")
     return with_joined_lists(lookups.flatten_videos_raw(lookups.delivered_once(saved)))
 
 
 def normalize_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every duration in the lookups in seconds by both ingest rules, which shows where they disagree."""
+    """One row per duration text, to see which lengths the two formats would store differently."""
     return lookups.normalize_durations(read_table(spark, data_dir, "responses"))
 
 
 def unavailable_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos that were looked up but not returned, because they are private or removed."""
+    """One row per video that the site no longer shows, with the stored rows that this concerns."""
     return lookups.unavailable_videos(*read_tables(spark, data_dir, "responses", "videos"))
 
 
 def view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast videos gain views between successive lookups."""
+    """One row per step from one lookup of a video to the next, with the views it gained."""
     return history.view_growth(read_table(spark, data_dir, "responses"))
 
 
 def video_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The versions of each video's title, category and language across lookups, written as a history table."""
+    """One row per version of a video's metadata, valid from one edit to the next; it is written as a table."""
     return response_jobs.record_video_history(spark, table_path(data_dir, "responses"), output or scratch_path(spark))
 
 
 def views_per_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each looked-up view count against its channel's subscribers then, to spot videos that outgrow it."""
+    """One row per looked-up item; a high ``ratio`` means that it reached far beyond its channel's audience."""
     return history.views_per_subscriber(read_table(spark, data_dir, "responses"))
 
 
 def fetch_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The failed requests, with quota errors told from the rest; they are appended to an error log."""
+    """One row per failed attempt, with its reason. New ones are appended to the error log."""
     return response_jobs.log_fetch_errors(spark, table_path(data_dir, "responses"), output or scratch_path(spark))
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per endpoint and day, how many requests succeeded at once, recovered after failures or were given up."""
+    """Whether retrying pays: one row per endpoint and day, with how its requests ended and what they wasted."""
     return responses.retry_outcomes(read_table(spark, data_dir, "responses"))

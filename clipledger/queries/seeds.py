@@ -11,33 +11,33 @@ from clipledger.sources.dataset import read_table, read_tables, table_path
 
 
 def classify_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kind and identifier of every line, by the rules of the ingest that takes all four kinds."""
+    """One row per line, as ``ingest-videos`` understands it."""
     return seeds.classify_urls(read_table(spark, data_dir, "source_urls")).drop("url")
 
 
 def classify_urls_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kind and identifier of every line, by the host-aware rules of the distinct ingest."""
+    """One row per line, as ``ingest-videos-distinct`` understands it."""
     return seeds.classify_urls_by_host(read_table(spark, data_dir, "source_urls")).drop("url")
 
 
 def screen_urls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Which lines the collection ingest accepts; the rejected ones are written with their URL and kind."""
+    """One row per line, as ``ingest-collections`` understands it. The lines it would refuse are written out."""
     urls = table_path(data_dir, "source_urls")
     return ingest_jobs.screen_urls(spark, urls, output or scratch_path(spark)).drop("url")
 
 
 def canonical_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list's distinct sources, whatever form each was typed in, so that none is collected twice."""
+    """The list cleaned up: one row per source, however many lines spell it in however many ways."""
     return seeds.canonical_sources(read_table(spark, data_dir, "source_urls"))
 
 
 def resolve_handles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each handle in the list with the channel of its first search hit."""
+    """One row per listed handle, with the channel that an ingest would take it for."""
     return seeds.resolve_handles(*read_tables(spark, data_dir, "source_urls", "responses"))
 
 
 def expand_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The video ids that every video, playlist, channel and handle URL stands for."""
+    """One row per line and video that the line leads to, in listing order."""
     return seeds.expand_urls(*read_tables(spark, data_dir, "source_urls", "responses"))
 
 
@@ -48,18 +48,18 @@ def new_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct videos that the list reaches and the catalog does not hold yet."""
+    """The backlog: one row per listed video that is still missing from the catalog."""
     return ingest.pending_video_ids(*read_tables(spark, data_dir, "source_urls", "responses", "videos"))
 
 
 def lookup_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each line's unstored videos cut into lookup requests of at most 50 ids, written as a work list."""
+    """One row per lookup that the collector should make next; they are written as a work list."""
     inputs = [table_path(data_dir, name) for name in ("source_urls", "responses", "videos")]
     return ingest_jobs.plan_lookups(spark, *inputs, output or scratch_path(spark))
 
 
 def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each line brings in, to find the dead and the redundant ones."""
+    """One row per line with its contribution, so that lines that contribute nothing can be removed."""
     return seeds.source_yield(*read_tables(spark, data_dir, "source_urls", "responses", "videos"))
 
 

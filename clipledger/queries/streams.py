@@ -13,35 +13,35 @@ from clipledger.streaming.totals import ChannelTotals, LanguageTotals
 
 
 def stream_ingest_videos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The new videos that arriving lookups add to the catalog, each exactly once."""
+    """One row per video that the arriving lookups have added."""
     stream = VideoIngest(spark, output or scratch_path(spark), *read_tables(spark, data_dir, "videos", "categories"))
     return with_joined_lists(stream.run(arriving_table(spark, data_dir, "responses")))
 
 
 def stream_channel_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The channel table with names and counts from arriving lookups; an older answer never replaces a newer one."""
+    """One row per channel, with the most recently fetched of its profiles that have arrived."""
     stream = ChannelProfiles(spark, output or scratch_path(spark), read_table(spark, data_dir, "channels"))
     channels = stream.run(arriving_table(spark, data_dir, "responses"))
     return channels.select("channel_id", *PROFILE_COLUMNS, "total_views", "updated_at")
 
 
 def stream_catalog_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every channel's totals, kept current as CSV batches are handed in."""
+    """One row per channel with its totals over all CSV batches handed in so far."""
     return ChannelTotals(spark, output or scratch_path(spark)).run(arriving_table(spark, data_dir, "catalog_files"))
 
 
 def stream_language_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Duplicate-free videos, hours and views per language, kept current as catalog rows arrive."""
+    """One row per language with its totals over the distinct videos that have arrived."""
     return LanguageTotals(spark, output or scratch_path(spark)).run(arriving_table(spark, data_dir, "videos"))
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Requests, failures and quota errors per endpoint and hour, kept current as responses arrive."""
+    """One row per endpoint and hour with the share of its attempts that failed."""
     return ErrorRates(spark, output or scratch_path(spark)).run(arriving_table(spark, data_dir, "responses"))
 
 
 def stream_quota_outages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The periods in which the request quota was exhausted."""
+    """One row per run of quota errors, from its first error to its last."""
     return QuotaOutages(spark, output or scratch_path(spark)).run(arriving_table(spark, data_dir, "responses"))
 
 

@@ -20,10 +20,10 @@ from clipledger.functions.csv_text import cell_text, ends_inside_quotes, split_c
 from clipledger.functions.values import LIST_SEPARATOR, computed_once, or_default
 from clipledger.plans.constants import constant_table, empty_table
 from clipledger.plans.joins import spread_join, union_all
-from clipledger.plans.ordered import previous, running_sum, scan_groups
 from clipledger.plans.scratch import materialize
 from clipledger.schemas import CATALOG_FILES
-from clipledger.sources.text_lines import LINE_ORDER, read_lines, with_line_keys
+from clipledger.sources.csv_splits import assemble_records
+from clipledger.sources.text_lines import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,10 @@ _FILE_ROW = -1
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Parsed files: ``records`` has a row for every file and one for every record of a readable file."""
+    """Parsed files: ``records`` has a row for every file and one for every record of a readable file.
+
+    ``headers`` maps each wanted column to its header. ``folder`` is set if the files are all its batches.
+    """
 
     records: DataFrame
     headers: Mapping[str, str]
@@ -142,7 +145,7 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
     # Conditions on file metadata are settled while files are listed, so the others are never opened.
     small_files = (
         spark.read.options(**options)
-        .text(list(paths), wholetext=True)
+        .text(paths, wholetext=True)
         .where(F.col("_metadata.file_size") <= limit)
         .select(path_of("_metadata").alias("path"), F.col("value").alias("content"))
         .dropna(subset="path")
@@ -162,13 +165,12 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
 def _file_facts(header: Column, is_open: Column, widest: Column, headers: Mapping[str, str]) -> list[Column]:
     """A file's ``status``, its ``width``, and the ``places`` of the wanted headers in it (-1 if absent)."""
     names = F.transform(header, lambda cell: F.trim(cell_text(cell)))
-    wanted = F.lit(list(headers.values()))
-    places = F.transform(F.array(names), lambda found: F.transform(wanted, lambda h: F.array_position(found, h) - 1))
+    places = F.transform(F.lit(list(headers.values())), lambda wanted: F.array_position(names, wanted) - 1)
     status = F.when(is_open, OPEN_QUOTE).when(header.isNull(), EMPTY).when(widest > F.size(header), LONG_RECORD)
     return [
         status.otherwise(OK).alias("status"),
         F.size(header).alias("width"),
-        places[0].cast("array<int>").alias("places"),
+        places.cast("array<int>").alias("places"),
     ]
 
 
@@ -187,19 +189,7 @@ def _cut_whole_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def _cut_split_files(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The result of ``_cut_whole_files`` for files that are spread over many tasks, line by line."""
-    lines = materialize(with_line_keys(lines))
-    numbered = _number_records(lines)
-    files = numbered.groupBy("path").agg(F.max_by("ends_open", F.struct(*LINE_ORDER)).alias("is_open"))
-
-    # An unclosed quote makes one record of the rest of its file, so such files are not put together.
-    closed = spread_join(numbered.where("in_record"), files.where("is_open"), "path", "left_anti")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line")))["line"], "\n")
-    records = materialize(
-        closed.select("line_key", "record_no")
-        .join(lines, "line_key")
-        .groupBy("path", "record_no")
-        .agg(split_cells(F.regexp_replace(text, r"\r\z", "")).alias("cells"))
-    )
+    files, records = assemble_records(lines)
     shapes = records.groupBy("path").agg(
         F.min_by("cells", "record_no").alias("header"), F.max(F.size("cells")).alias("widest")
     )
@@ -210,39 +200,6 @@ def _cut_split_files(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return readable.unionByName(judged.where(~is_ok), allowMissingColumns=True)
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Tell which record each line belongs to, without going through a file from its start.
-
-    A line can be read as starting outside or inside a quoted cell. If both readings end in the same
-    state, the line settles the state. Otherwise it keeps or flips it. The state before any line is
-    thus the last settled one, flipped as often as lines have flipped it since.
-    """
-    line = F.col("line")
-    traits = lines.select(
-        "path",
-        *LINE_ORDER,
-        line.isin("", "\r").alias("is_blank"),
-        ends_inside_quotes(line).alias("open_from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), line)).alias("open_from_inside"),
-    )
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flip = (from_outside & ~from_inside).cast("int")
-    traits = scan_groups(traits, ["path"], LINE_ORDER, flips=running_sum(flip))
-    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
-    traits = scan_groups(traits, ["path"], LINE_ORDER, settled=previous(settled))
-
-    starts_inside = (or_default("settled", 0) + F.col("flips") - flip) % 2 == 1
-    states = traits.select(
-        "path",
-        *LINE_ORDER,
-        (starts_inside | ~F.col("is_blank")).alias("in_record"),
-        (~starts_inside & ~F.col("is_blank")).cast("int").alias("starts_record"),
-        F.when(starts_inside, from_inside).otherwise(from_outside).alias("ends_open"),
-    )
-    states = scan_groups(states, ["path"], LINE_ORDER, started=running_sum("starts_record"))
-    return states.withColumn("record_no", F.col("started") - 1)
-
-
 def _named_cells(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     texts = F.transform(F.transform("places", lambda place: F.get("cells", place)), cell_text)
     return records.withColumn("texts", computed_once(texts)).select(

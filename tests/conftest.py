@@ -20,6 +20,10 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Tests run thousands of tiny jobs, so they gain from less work per job.
+            "spark.default.parallelism": "2",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving and a half-hour offset exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
