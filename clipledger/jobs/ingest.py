@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipledger.functions.urls import DEFAULT_SITE, Site
 from clipledger.operators import ingest, seeds
-from clipledger.operators.dedup import dedup_keep_first, ingest_summary
+from clipledger.operators.dedup import drop_later_copies, ingest_summary
 from clipledger.operators.listings import listing_progress
 from clipledger.plans.scratch import materialize, materialize_counted
 from clipledger.sources.catalog import CSV, PARQUET, Catalog, batch_name, read_videos
@@ -80,7 +80,7 @@ def ingest_videos_distinct(
     store, name = Catalog(spark, catalog), batch_name()
     urls, saved = read_url_list(spark, url_list), read_responses(spark, responses)
     store.append(ingest.new_raw_rows(urls, saved, store.read(["video_id"]), site), ["video_id"], name, PARQUET)
-    current = publish(dedup_keep_first(store.read()), snapshot)
+    current = publish(drop_later_copies(store.read()), snapshot)
     log.info("the snapshot has %d videos, %d channels and %.2f hours", *ingest_summary(current).first())
     return current.withColumn("is_new", F.col("batch_id") == name)
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from clipledger.functions.values import is_filled, or_default, total, total_hours
 from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.ordered import group_first, group_size, row_number, scan_groups
-from clipledger.plans.scratch import materialize
+from clipledger.plans.scratch import materialize, materialize_counted
 from clipledger.plans.top import first_per_group
 from clipledger.schemas import CATALOG_COLUMNS, STORED_ORDER
 
+# The most repeated ids that are broadcast to pick their rows out of a table.
+MAX_BROADCAST_IDS = 500_000
+
 
 def dedup_keep_first(rows: DataFrame, key: str = "video_id", order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """Keep the first whole row per key; all null keys count as one. Without the key column, keep all."""
@@ -30,6 +33,27 @@ def _repeated_ids(videos: DataFrame) -> DataFrame:
     return videos.groupBy("video_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
+def _same_id() -> Column:
+    """The video id as a join key under which null equals null."""
+    return F.struct("video_id").alias("same_id")
+
+
+def drop_later_copies(videos: DataFrame) -> DataFrame:
+    """``dedup_keep_first`` for rewriting a stored table with all its columns.
+
+    A table that is compacted regularly repeats few ids. Then only their rows are shuffled, and all
+    others go straight from the scan to the writer.
+    """
+    repeated, repeated_count = materialize_counted(_repeated_ids(videos).select(_same_id()))
+    if repeated_count > MAX_BROADCAST_IDS:
+        return dedup_keep_first(videos)
+    single, copies = (
+        videos.select("*", _same_id()).join(F.broadcast(repeated), "same_id", how).drop("same_id")
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(dedup_keep_first(copies))
+
+
 def duplicate_summary(videos: DataFrame) -> DataFrame:
     """One row: how many rows share their id with another (nulls too), and how many such ids there are."""
     return _repeated_ids(videos).agg(
@@ -42,10 +66,9 @@ def duplicate_rows(videos: DataFrame) -> DataFrame:
     # Copies are compared by digest, so that descriptions and lists are never shuffled.
     content = [F.unix_micros(name).alias(name) if name == "published_at" else name for name in CATALOG_COLUMNS]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
-    same_id = F.struct("video_id").alias("same_id")
     shown = [*STORED_ORDER, "video_id", "title", "views"]
-    rows = videos.select(*shown, digest.alias("digest"), same_id)
-    repeated = spread_join(rows, _repeated_ids(videos).select(same_id), "same_id", "left_semi").drop("same_id")
+    rows = videos.select(*shown, digest.alias("digest"), _same_id())
+    repeated = spread_join(rows, _repeated_ids(videos).select(_same_id()), "same_id", "left_semi").drop("same_id")
     copies = scan_groups(
         repeated,
         ["video_id"],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipledger.functions.csv_text import bracketed_list
 from clipledger.functions.times import parse_utc_time
 from clipledger.functions.values import or_default, or_empty_list
-from clipledger.operators.dedup import unique_videos
+from clipledger.operators.dedup import drop_later_copies, unique_videos
 from clipledger.operators.lookups import label_categories
 from clipledger.schemas import UNKNOWN, VIDEOS
 
@@ -37,4 +37,5 @@ def match_offers(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_videos(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """One row per video: the first stored one, or else the one among the ``match_offers``."""
-    return unique_videos(stored).unionByName(offers.where(F.col("action") == "inserted").drop("action"))
+    kept = drop_later_copies(stored.where(F.col("video_id").isNotNull()))
+    return kept.unionByName(offers.where(F.col("action") == "inserted").drop("action"))

@@ -6,10 +6,9 @@ need no special care.
 """
 
 from collections.abc import Callable
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.plans.joins import spread_join, union_all
@@ -21,8 +20,8 @@ STEPS_PER_PASS = 6
 # The number of stored waves above which ``flood`` merges them, to keep its plans short.
 MAX_SEPARATE_WAVES = 16
 
-# How far a node follows leaders of leaders per pass. A hop joins only nodes, but saves passes over the edges.
-LEADER_HOPS = 3
+# How far a node walks to find its leader. A step joins only nodes, but saves passes over the edges.
+WALK_STEPS = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -95,8 +94,8 @@ def flood(seeds: DataFrame, edges: DataFrame, choose: Callable[[DataFrame], Data
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, an arbitrary but common member, for every node linked to another.
 
-    Each pass merges every node into the first of its neighbourhood, in an order that is shuffled anew.
-    That shrinks any graph by a constant factor on average, long chains included (Bögeholz et al.,
+    Each pass merges every node into a leader nearby, chosen by a random order that is drawn anew. That
+    shrinks any graph by a constant factor on average, long chains included (after Bögeholz et al.,
     "In-database connected component analysis", 2020).
     """
 
@@ -107,23 +106,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, edge_count = materialize_counted(tidied(edges))
     while edge_count:
-        priorities = [
-            F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in ("source", "target")
-        ]
-        leaders = both_directions(edges).groupBy("source").agg(F.min(F.least(*priorities))["node"])
-        leaders = materialize(leaders.toDF("node", "leader"))
-        merges.append(materialize(reduce(_followed, [leaders] * LEADER_HOPS)))
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         for end in ("source", "target"):
-            edges = spread_join(edges, merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+            edges = spread_join(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         edges, edge_count = materialize_counted(tidied(edges))
+        merges.append(leaders)
 
-    components = edges.toDF("node", "leader")
-    for merge in reversed(merges):
-        components = _followed(merge, components)
-    return components.withColumnRenamed("leader", "component")
+    components = edges.toDF("node", "component")
+    for leaders in reversed(merges):
+        traced = spread_join(leaders, components.toDF("leader", "component"), "leader", "left")
+        components = traced.select("node", F.coalesce("component", "leader").alias("component"))
+    return components
 
 
-def _followed(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Chain two tables of ``node`` and ``leader``; a leader that the second lacks stays."""
-    chained = spread_join(first, then.toDF("leader", "next_leader"), "leader", "left")
-    return chained.select("node", F.coalesce("next_leader", "leader").alias("leader"))
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` and its ``leader``, found by walking from first neighbour to first neighbour.
+
+    Such a walk ends up going back and forth between two nodes, so the first of its last two stops is
+    taken. A hub thereby merges with all its leaves at once, wherever it comes in the order.
+    """
+
+    def ordered(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node), F.col(node).alias("node"))
+
+    steps = materialize(both_directions(edges).groupBy("source").agg(F.min(ordered("target"))["node"].alias("stop")))
+    walks = steps.toDF("node", "stop")
+    for _ in range(WALK_STEPS - 1):
+        so_far = walks.select("node", F.col("stop").alias("source"))
+        walks = spread_join(so_far, steps, "source")
+    return walks.select("node", F.least(ordered("source"), ordered("stop"))["node"].alias("leader"))

@@ -6,6 +6,7 @@ the session's time zone.
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -32,6 +33,10 @@ SETTINGS = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; the master comes from ``spark-submit``."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("clipledger").config(map=settings).getOrCreate()
+    """Start a session with the recommended settings, except where ``spark-submit`` or ``overrides`` name others."""
+    overrides = dict(overrides or {})
+    # What was submitted can only be read once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(overrides.items())))
+    submitted = SparkConf()
+    defaults = {key: value for key, value in SETTINGS.items() if not submitted.contains(key)}
+    return SparkSession.builder.appName("clipledger").config(map=defaults | overrides).getOrCreate()

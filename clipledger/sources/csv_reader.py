@@ -12,7 +12,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.filesystem import Location
@@ -107,7 +107,10 @@ class CsvFiles:
 
 def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> CsvFiles:
     """Parse a table of ``path`` and ``content``. ``headers`` maps each wanted column to its header."""
-    return CsvFiles(_named_cells(_cut_whole_files(files, headers), headers), headers)
+    is_large = F.octet_length("content") > _whole_file_bytes(files.sparkSession)
+    line = F.explode(F.split(F.regexp_replace("content", r"\A\uFEFF", ""), "\n"))
+    large_file_lines = files.where(is_large).select("path", F.lit(0).alias("split_start"), line.alias("line"))
+    return _parsed(files.where(~is_large), large_file_lines, headers)
 
 
 def read_csv_folder(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
@@ -130,7 +133,7 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
     spark = folder.spark
     if not paths or not folder.exists():
         return parse_csv(empty_table(spark, CATALOG_FILES), headers)
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    limit = _whole_file_bytes(spark)
     # Spark would take brackets and wildcards in a file's name for a pattern.
     paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -156,6 +159,14 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
         .select(path_of("file").alias("path"), "split_start", "line")
         .dropna(subset="path")
     )
+    return _parsed(small_files, large_file_lines, headers)
+
+
+def _whole_file_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+
+
+def _parsed(small_files: DataFrame, large_file_lines: DataFrame, headers: Mapping[str, str]) -> CsvFiles:
     records = _cut_whole_files(small_files, headers)
     if not large_file_lines.isEmpty():
         records = records.unionByName(_cut_split_files(large_file_lines, headers))
@@ -182,9 +193,9 @@ def _cut_whole_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         F.transform("records", split_cells).alias("table"),
     )
     widest = F.array_max(F.transform("table", lambda cells: F.size(cells)))
-    judged = cut.select("path", "table", *_file_facts(F.get("table", 0), F.col("is_open"), widest, headers))
+    checked = cut.select("path", "table", *_file_facts(F.get("table", 0), F.col("is_open"), widest, headers))
     records = F.posexplode_outer(F.when(F.col("status") == OK, F.col("table")))
-    return judged.select("path", "status", "width", "places", records.alias("record_no", "cells"))
+    return checked.select("path", "status", "width", "places", records.alias("record_no", "cells"))
 
 
 def _cut_split_files(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -194,10 +205,10 @@ def _cut_split_files(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         F.min_by("cells", "record_no").alias("header"), F.max(F.size("cells")).alias("widest")
     )
     facts = _file_facts(F.col("header"), F.col("is_open"), F.col("widest"), headers)
-    judged = materialize(files.join(shapes, "path", "left").select("path", *facts))
+    checked = materialize(files.join(shapes, "path", "left").select("path", *facts))
     is_ok = F.col("status") == OK
-    readable = spread_join(records, judged.where(is_ok), "path")
-    return readable.unionByName(judged.where(~is_ok), allowMissingColumns=True)
+    readable = spread_join(records, checked.where(is_ok), "path")
+    return readable.unionByName(checked.where(~is_ok), allowMissingColumns=True)
 
 
 def _named_cells(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:

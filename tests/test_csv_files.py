@@ -8,6 +8,7 @@ import pytest
 
 from clipledger.filesystem import Location
 from clipledger.plans.ordered import SLICE_ROWS_SETTING
+from clipledger.queries.files import audit_catalog_files
 from clipledger.schemas import VIDEO_HEADERS
 from clipledger.sources import csv_writer
 from clipledger.sources.csv_reader import WHOLE_FILE_BYTES_SETTING, parse_csv, read_csv_folder
@@ -92,6 +93,11 @@ def test_a_folder_gives_the_records_that_sql_finds_in_its_files(read, odd_dir):
     assert_matches_sql(records, STATEMENTS["batch_file_rows"], odd_dir)
 
 
+def test_large_files_in_a_table_get_the_same_verdicts_as_small_ones(spark, configure, odd_dir):
+    configure({WHOLE_FILE_BYTES_SETTING: 3})
+    assert_matches_sql(audit_catalog_files(spark, odd_dir), STATEMENTS["audit_catalog_files"], odd_dir)
+
+
 def test_a_very_long_cell_is_read_whole(spark):
     cell = 'line, "quoted"\r\n' * 100_000
     content = 'A,B\n"' + cell.replace('"', '""') + '",end\n'

@@ -80,6 +80,14 @@ def test_deduplication_keeps_the_first_stored_row_and_is_idempotent(catalog):
     assert dedup.dedup_keep_first(catalog.drop("video_id")).count() == 5
 
 
+@pytest.mark.parametrize("broadcast_limit", [1, 2])
+def test_later_copies_are_dropped_on_either_side_of_the_broadcast_limit(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_IDS", broadcast_limit)
+    rows = [video(video_id, views=views) for views, video_id in enumerate(["a", None, "", "a", None, "A"])]
+    kept = dedup.drop_later_copies(table(spark, "videos", [*rows[::-1], rows[0]]))
+    assert tuples(kept, "video_id", "views") == [(None, 1), ("", 2), ("A", 5), ("a", 0)]
+
+
 def test_a_channel_row_sums_all_copies_and_survives_a_failed_lookup(spark, catalog):
     saved = table(spark, "responses", [profile("c1", "One"), profile("c2", "Old"), profile("c2", None, minute=1)])
     rows = channels.enrich_channels(catalog, saved)
