@@ -18,7 +18,7 @@ from clipledger.plans.scratch import materialize, materialize_counted, materiali
 STEPS_PER_PASS = 6
 
 # The number of stored waves above which ``flood`` merges them, to keep its plans short.
-MAX_SEPARATE_WAVES = 16
+MAX_SEPARATE_WAVES = 4
 
 # How far a node walks to find its leader. A step joins only nodes, but saves passes over the edges.
 WALK_STEPS = 4

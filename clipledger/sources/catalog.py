@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.filesystem import time_stamp
+from clipledger.plans.constants import empty_table
 from clipledger.plans.ordered import row_number, scan_groups
 from clipledger.schemas import CATALOG_COLUMNS, STORED_ORDER, VIDEO_HEADERS, VIDEOS
 from clipledger.sources.csv_reader import read_csv_folder
 from clipledger.sources.csv_writer import write_csv
-from clipledger.sources.parquet import VersionedTable, append_parquet, read_appended, read_parquet
+from clipledger.sources.parquet import VersionedTable, append_parquet, read_parquet
 from clipledger.sources.video_csv import headers_for, to_catalog_rows, to_records, video_records
 
 CSV, PARQUET = "csv", "parquet"
@@ -37,9 +38,9 @@ class Catalog:
         table = VersionedTable(spark, path)
         self.folder = table.current() or table.folder
 
-    def batches(self, file_format: str) -> list[str]:
-        """The names of the batches of one format."""
-        return [name for name in self.folder.names() if name.endswith(f".{file_format}")]
+    def holds(self, name: str, file_format: str) -> bool:
+        """Whether the batch of this name has been added."""
+        return (self.folder / f"{name}.{file_format}").exists()
 
     def read(
         self, columns: Sequence[str] = CATALOG_COLUMNS, required: str | None = None, strict: bool = False
@@ -49,10 +50,16 @@ class Catalog:
         A CSV batch that is broken or lacks the ``required`` column is skipped with a warning, or is an
         error with ``strict``.
         """
-        read = read_parquet if self.folder.is_file() else read_appended
-        rows = read(self.folder, VIDEOS).select(*columns, *STORED_ORDER)
-        if not self.batches(CSV):
+        names = self.folder.names()
+        parquet_batches = [name for name in names if name.endswith(".parquet")]
+        if parquet_batches or self.folder.is_file():
+            rows = read_parquet(self.folder, VIDEOS, parquet_batches)
+        else:
+            rows = empty_table(self.folder.spark, VIDEOS)
+        rows = rows.select(*columns, *STORED_ORDER)
+        if not any(name.endswith(".csv") for name in names):
             return rows
+
         files = read_csv_folder(self.folder, headers_for(columns))
         records = video_records((files.requiring(required) if required else files).loaded(strict))
         # Without folder and suffix, batches of both formats sort together by name, and so by time.

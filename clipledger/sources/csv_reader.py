@@ -1,7 +1,7 @@
 """CSV files from many hands, read as one table.
 
 Columns are matched by each file's own header, and a file is taken or skipped as a whole. Ordinary
-files are parsed where they are read, without a shuffle. Files above ``spark.clipledger.wholeFileBytes``
+files are parsed whole by the task that reads them. Files above ``spark.clipledger.wholeFileBytes``
 are read in splits and put together by line, so no task has to hold one.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,7 +83,8 @@ class CsvFiles:
 
         With ``strict``, a file that has content but cannot be read is an error instead.
         """
-        files = replace(self, records=materialize(self.records))._with_zero_byte_files()
+        # Batches are mostly tiny, and would otherwise be stored as many tiny files again.
+        files = replace(self, records=materialize(self.records.hint("rebalance")))._with_zero_byte_files()
         for path, reason in files.skipped().hint("rebalance").toLocalIterator():
             if strict and reason != EMPTY:
                 raise ValueError(f"cannot read {path}: {reason}")
@@ -107,10 +108,14 @@ class CsvFiles:
 
 def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> CsvFiles:
     """Parse a table of ``path`` and ``content``. ``headers`` maps each wanted column to its header."""
-    is_large = F.octet_length("content") > _whole_file_bytes(files.sparkSession)
-    line = F.explode(F.split(F.regexp_replace("content", r"\A\uFEFF", ""), "\n"))
-    large_file_lines = files.where(is_large).select("path", F.lit(0).alias("split_start"), line.alias("line"))
-    return _parsed(files.where(~is_large), large_file_lines, headers)
+    sized = files.withColumn("file_size", F.octet_length("content"))
+
+    def large_file_lines() -> DataFrame:
+        line = F.explode(F.split(F.regexp_replace("content", r"\A\uFEFF", ""), "\n"))
+        large = sized.where(F.col("file_size") > _whole_file_bytes(files.sparkSession))
+        return large.select("path", F.lit(0).alias("split_start"), line.alias("line"))
+
+    return _parsed(sized, large_file_lines, headers)
 
 
 def read_csv_folder(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
@@ -133,7 +138,6 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
     spark = folder.spark
     if not paths or not folder.exists():
         return parse_csv(empty_table(spark, CATALOG_FILES), headers)
-    limit = _whole_file_bytes(spark)
     # Spark would take brackets and wildcards in a file's name for a pattern.
     paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -145,31 +149,27 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
         path = F.regexp_replace(full_path, above_folder, "")
         return F.when(path.rlike(rf"\A[^/]+(/{pattern})?\z"), path)
 
-    # Conditions on file metadata are settled while files are listed, so the others are never opened.
-    small_files = (
-        spark.read.options(**options)
-        .text(paths, wholetext=True)
-        .where(F.col("_metadata.file_size") <= limit)
-        .select(path_of("_metadata").alias("path"), F.col("value").alias("content"))
-        .dropna(subset="path")
-    )
-    large_file_lines = (
-        read_lines(spark, paths, **options)
-        .where(F.col("file.file_size") > limit)
-        .select(path_of("file").alias("path"), "split_start", "line")
-        .dropna(subset="path")
+    def large_file_lines() -> DataFrame:
+        lines = read_lines(spark, paths, **options).where(F.col("file.file_size") > _whole_file_bytes(spark))
+        return lines.select(path_of("file").alias("path"), "split_start", "line").dropna(subset="path")
+
+    # Conditions on file metadata are settled while files are listed, so the other files are never opened.
+    files = spark.read.load(paths, "binaryFile", **options).select(
+        path_of("_metadata").alias("path"), "_metadata.file_size", F.col("content").cast("string")
     )
-    return _parsed(small_files, large_file_lines, headers)
+    return _parsed(files.dropna(subset="path"), large_file_lines, headers)
 
 
 def _whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
 
 
-def _parsed(small_files: DataFrame, large_file_lines: DataFrame, headers: Mapping[str, str]) -> CsvFiles:
-    records = _cut_whole_files(small_files, headers)
-    if not large_file_lines.isEmpty():
-        records = records.unionByName(_cut_split_files(large_file_lines, headers))
+def _parsed(files: DataFrame, large_file_lines: Callable[[], DataFrame], headers: Mapping[str, str]) -> CsvFiles:
+    """Parse ``files`` by their ``file_size``: the ordinary ones whole, and any others from their lines."""
+    is_large = F.col("file_size") > _whole_file_bytes(files.sparkSession)
+    records = _cut_whole_files(files.where(~is_large), headers)
+    if not files.where(is_large).isEmpty():
+        records = records.unionByName(_cut_split_files(large_file_lines(), headers))
     return CsvFiles(_named_cells(records, headers), headers)
 
 

@@ -10,7 +10,7 @@ from clipledger.filesystem import Location, draft_of
 # Inner quotes are doubled, and outer spaces are kept; Spark's defaults do neither.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Keeps typical files below the size up to which they are read back without a shuffle.
+# Keeps typical files below the size up to which they are read back whole.
 RECORDS_PER_FILE = 20_000
 
 

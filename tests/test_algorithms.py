@@ -60,8 +60,7 @@ def test_channel_link_rank(spark, request, tables):
         assert row["in_catalog"] == (row["channel_id"] in collected)
 
 
-def test_a_flood_follows_a_cycle_to_its_end(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "MAX_SEPARATE_WAVES", 3)
+def test_a_flood_follows_a_cycle_to_its_end(spark):
     ring = [(f"n{n}", f"n{(n + 1) % 9}") for n in range(9)]
     seeds = spark.createDataFrame([("n0", "start")], "node STRING, label STRING")
     reached = graphs.flood(
