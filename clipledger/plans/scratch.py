@@ -4,19 +4,28 @@ A written table outlives any executor, cuts the lineage of iterative jobs, can b
 column, and tells the optimizer its true size, so Spark broadcasts it only if it really is small.
 """
 
-import tempfile
+import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.filesystem import Location, WorkFolder
 
+# Environment variable: where a single-machine session without a checkpoint folder keeps its intermediate
+# tables. Without it they go to the session's warehouse.
+LOCAL_FOLDER_VARIABLE = "CLIPLEDGER_LOCAL_SCRATCH"
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], WorkFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 _scope_folder: ContextVar[WorkFolder | None] = ContextVar("scope_folder", default=None)
 
 
@@ -25,10 +34,9 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clipledger-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _application_folder(spark: SparkSession) -> WorkFolder:
@@ -40,9 +48,13 @@ def _application_folder(spark: SparkSession) -> WorkFolder:
     return _application_folders[key]
 
 
+def _current_folder(spark: SparkSession) -> WorkFolder:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused shared path that lasts until the application, or the enclosing ``scratch_scope``, ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid4().hex}"
 
 
 @contextmanager
@@ -57,11 +69,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the block's shuffle files when their query ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of an intermediate table."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = WorkFolder(_current_folder(spark), "table-")
+    with _freeing_shuffles(spark):
+        rows.write.mode("append").parquet(str(folder))
+    table = spark.read.schema(rows.schema).parquet(str(folder))
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -74,3 +101,10 @@ def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame,
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows while they are written."""
     return materialize_measured(rows, F.count("*"))
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.discard()
