@@ -105,10 +105,14 @@ class _Counts:
         keys = {"key": self.words, "context": self.words[:-1], "suffix": self.words[1:]}
         grams = self.table.select(*[_gram_key(words).alias(name) for name, words in keys.items()], count, "frequency")
         taken = sum(F.count_if(is_in) * discount for is_in, discount in zip(classes, self.discounts))
-        contexts = grams.groupBy("context").agg(F.sum(count).alias("total"), (taken / F.sum(count)).alias("passed"))
+        masses = F.struct(F.sum(count).alias("total"), (taken / F.sum(count)).alias("passed"))
+        if len(self.words) == 1:
+            grams = grams.withColumn("masses", grams.select(masses).scalar())
+        else:
+            grams = spread_join(grams, grams.groupBy("context").agg(masses.alias("masses")), "context")
         discount = F.coalesce(*[F.when(is_in, discount) for is_in, discount in zip(classes, self.discounts)])
-        kept = ((count - discount) / F.col("total")).alias("kept")
-        return spread_join(grams, contexts, "context").select(*keys, "frequency", kept, "passed")
+        kept = ((count - discount) / F.col("masses.total")).alias("kept")
+        return grams.select(*keys, "frequency", kept, "masses.passed")
 
 
 @dataclass(frozen=True)
@@ -168,7 +172,7 @@ class KneserNeyModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens`` (words and the end mark), ``log10_probability`` and ``perplexity``.
 
-        A null or empty text is just its end mark. Rows that are equal in id and text give one result.
+        A null or empty text is just its end mark. Rows that share a ``doc_id`` give one result, their mean.
         """
         head = most_frequent(self.weights, "frequency", FREQUENT_GRAMS)
         shared = documents.sparkSession.sparkContext.broadcast(

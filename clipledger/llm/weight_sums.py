@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import Columns
-from clipledger.llm.documents import DOCUMENT_KEY
 
 
 def summable(weight: Column) -> Column:
@@ -31,7 +30,7 @@ def most_frequent(table: DataFrame, frequency: str, limit: int) -> pa.Table:
 
 def parts_schema(key_type: str) -> str:
     """The schema of ``document_parts``."""
-    return f"doc_id long, version long, key {key_type}, known array<double>"
+    return f"doc_id long, key {key_type}, known array<double>"
 
 
 def document_parts(chunk: pa.RecordBatch, known: Sequence[np.ndarray], rows: np.ndarray, keys: pa.Array) -> Columns:
@@ -41,7 +40,6 @@ def document_parts(chunk: pa.RecordBatch, known: Sequence[np.ndarray], rows: np.
     sums = pa.ListArray.from_arrays(offsets, np.column_stack(known).astype(float).ravel())
     return {
         "doc_id": chunk["doc_id"].take(owners),
-        "version": chunk["version"].take(owners),
         "key": pa.concat_arrays([pa.nulls(len(chunk), keys.type), keys]),
         "known": pa.concat_arrays([sums, pa.nulls(len(keys), sums.type)]),
     }
@@ -50,7 +48,7 @@ def document_parts(chunk: pa.RecordBatch, known: Sequence[np.ndarray], rows: np.
 def complete_sums(parts: DataFrame, table: DataFrame, names: Sequence[str]) -> DataFrame:
     """``doc_id`` and one sum per name: what is known, plus that column of ``table`` for each ``key`` found there.
 
-    Rows that are equal in id and text give one result.
+    Rows that share a ``doc_id`` give one result, the mean of theirs.
     """
     is_summary = F.col("known").isNotNull()
     # Summaries look nothing up, but must not all meet in the partition of the null key.
@@ -62,4 +60,4 @@ def complete_sums(parts: DataFrame, table: DataFrame, names: Sequence[str]) -> D
         return (F.sum(F.when(is_summary, F.get("known", place)).otherwise(looked_up)) / F.count("known")).alias(name)
 
     sums = [total(place, name) for place, name in enumerate(names)]
-    return spread.join(weights, "key", "left").groupBy(*DOCUMENT_KEY).agg(*sums).drop("version")
+    return spread.join(weights, "key", "left").groupBy("doc_id").agg(*sums)
