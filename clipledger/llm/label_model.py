@@ -21,7 +21,7 @@ from clipledger.plans.scratch import materialize_counted
 
 # Up to this many different patterns, as counted, are fetched once. More are summed by Spark in every step.
 FETCHED_PATTERNS = 100_000
-MAX_STEPS, TOLERANCE = 100, 1e-5
+MAX_STEPS, TOLERANCE = 500, 1e-5
 
 # Imagined observations per label, silent and flagged: a voter is presumed better than chance.
 _PRESUMED = np.array([[1.0, 0.1], [1.0, 1.0]])

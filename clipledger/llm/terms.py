@@ -6,6 +6,7 @@ word that starts so. Stems carry what is known of a word over to its other forms
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,12 @@ from clipledger.plans.top import first_per_group
 
 STEM_LENGTHS = range(3, 9)
 
-# A telling term is in at least so many positive examples, which are at least this share of its examples.
-MIN_SUPPORT, MIN_PRECISION = 2.5, 0.7
+# The occurrences of a term that count as evidence in one example.
+COUNTED_REPEATS = 3
+
+# A telling term is in so many positive examples, with so many occurrences, which are this share of all its own.
+MIN_EXAMPLES, MIN_SUPPORT, MIN_PRECISION = 1.5, 3.5, 0.6
+HOLLOW_SHARE = 0.85
 
 # Examples are picked out of the corpus by a broadcast join up to this many, or 16 MB, and by a shuffle beyond.
 BROADCAST_EXAMPLES = 1_000_000
@@ -62,20 +67,17 @@ class TermCounts:
         cells, counts = np.unique((words.rows[matters, None] * width + terms)[terms >= 0], return_counts=True)
         return cls(vocabulary, cells // width, cells % width, counts, words.counts)
 
-    def without_synonyms(self) -> TermCounts:
-        """Drop each stem that occurs exactly like a whole word or a longer stem: nothing speaks for its reach."""
-        by_term = np.argsort(self.terms, kind="stable")
-        cuts = np.searchsorted(self.terms[by_term], np.arange(len(self.vocabulary) + 1))
-        spelled, taken, is_kept = self.vocabulary.tolist(), set(), np.zeros(len(self.vocabulary), bool)
-        for term in sorted(range(len(spelled)), key=lambda term: (spelled[term].endswith("*"), -len(spelled[term]))):
-            cells = by_term[cuts[term] : cuts[term + 1]]
-            column = self.rows[cells].tobytes(), self.counts[cells].tobytes()
-            is_kept[term] = column not in taken or not spelled[term].endswith("*")
-            taken.add(column)
-        kept, renumbered = is_kept[self.terms], np.cumsum(is_kept) - 1
-        return TermCounts(
-            self.vocabulary.filter(is_kept), self.rows[kept], renumbered[self.terms[kept]], self.counts[kept], self.lengths
-        )
+
+def without_hollow_stems(supports: Mapping[str, float]) -> list[str]:
+    """The terms, less each stem that owes nearly all its support to one word or longer stem.
+
+    ``wor*`` would flag every world and work, though only one of its words has given any reason to.
+    """
+    hollow = set()
+    for term, support in supports.items():
+        stems = {f"{term[:length]}*" for length in STEM_LENGTHS if length < len(term)} - {term}
+        hollow.update(stem for stem in stems if support >= HOLLOW_SHARE * supports.get(stem, 0))
+    return [term for term in supports if term not in hollow]
 
 
 def telling_examples(
@@ -90,24 +92,22 @@ def telling_examples(
 
     def tally(chunk: pa.RecordBatch) -> Columns:
         found = TermCounts.of(chunk["text"])
-        weights, size = chunk["target"].to_numpy()[found.rows], len(found.vocabulary)
-        return {
-            "term": found.vocabulary,
-            "examples": np.bincount(found.terms, minlength=size),
-            "support": np.bincount(found.terms, weights, size),
-        }
+        positive, repeats = chunk["target"].to_numpy()[found.rows], np.minimum(found.counts, COUNTED_REPEATS)
+        amounts = {"examples": positive, "support": positive * repeats, "occurrences": repeats}
+        sums = {name: np.bincount(found.terms, amount, len(found.vocabulary)) for name, amount in amounts.items()}
+        return {"term": found.vocabulary, **sums}
 
     support = F.col("support")
-    vocabulary = (
-        map_chunks(examples, tally, "term string, examples long, support double")
+    telling = (
+        map_chunks(examples, tally, "term string, examples double, support double, occurrences double")
         .groupBy("term")
-        .agg(F.sum("examples").alias("examples"), F.sum(support).alias("support"))
-        .where((support >= MIN_SUPPORT) & (support >= MIN_PRECISION * F.col("examples")))
+        .agg(*[F.sum(name).alias(name) for name in ("examples", "support", "occurrences")])
+        .where((F.col("examples") >= MIN_EXAMPLES) & (support >= MIN_SUPPORT))
+        .where(support >= MIN_PRECISION * F.col("occurrences"))
         .orderBy(F.desc("support"), "term")
         .limit(max_terms)
-        .toArrow()["term"]
-        .combine_chunks()
     )
+    vocabulary = pa.array(without_hollow_stems(dict(telling.select("term", "support").collect())), pa.string())
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         found = TermCounts.of(chunk["text"], vocabulary)
@@ -120,7 +120,7 @@ def telling_examples(
     release(examples)
     terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
     cells = (values.to_numpy() for values in (pc.list_parent_indices(terms), terms.flatten(), counts.flatten()))
-    return TermCounts(vocabulary, *cells, table["length"].to_numpy()).without_synonyms(), table["target"].to_numpy()
+    return TermCounts(vocabulary, *cells, table["length"].to_numpy()), table["target"].to_numpy()
 
 
 def _distinct_sample(documents: DataFrame, targets: DataFrame, size: int) -> DataFrame:

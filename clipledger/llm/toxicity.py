@@ -26,20 +26,22 @@ from clipledger.plans.scratch import materialize, release
 THRESHOLD = 0.7
 MAX_EXAMPLES, MAX_TERMS = 15_000, 4096
 
-# Penalties on the sum of the weights and on half the sum of their squares, against the summed log loss.
-L1_PENALTY, L2_PENALTY = 0.05, 0.005
-TRAINING_STEPS, STEP_SIZE = 1000, 1.0
+# The penalty on half the sum of the squared weights, against the summed log loss. It spreads the weight
+# over terms that come together, so that each of them counts when it comes alone.
+L2_PENALTY = 0.05
+TRAINING_STEPS = 500
+
+# Toxic examples are the rarer ones, so each counts as several.
+POSITIVE_WEIGHT = 3
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _features(found: TermCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values. A term has a column for being there, and one for its weight in the text's length."""
-    density = np.log2(1 + found.counts) / np.sqrt(1 + found.lengths[found.rows] / 100)
-    columns = np.append(found.terms, found.terms + len(found.vocabulary))
-    return np.tile(found.rows, 2), columns, np.append(np.full(len(density), 0.5), density)
+def _evidence(found: TermCounts) -> np.ndarray:
+    """The feature values: a term's count, worth less in a long text, where it may be chance, and never much."""
+    return np.minimum(found.counts / np.sqrt(1 + found.lengths[found.rows] / 100), 2)
 
 
 @dataclass(frozen=True)
@@ -52,28 +54,27 @@ class LinearClassifier:
 
     @classmethod
     def fit(cls, examples: TermCounts, targets: np.ndarray) -> LinearClassifier:
-        """Fit to probabilities of label 1, by projected gradient descent with AdaGrad's step sizes."""
-        rows, columns, values = _features(examples)
-        size = 2 * len(examples.vocabulary)
+        """Fit to probabilities of label 1, by projected gradient descent with shrinking RMSProp steps."""
+        rows, terms, values, size = examples.rows, examples.terms, _evidence(examples), len(examples.vocabulary)
         # The bias comes last. One imagined example without terms and of label 0 settles it if there are no others.
-        targets, parameters, squares = np.append(targets, 0.0), np.zeros(size + 1), np.full(size + 1, 1e-9)
+        targets, parameters, squares = np.append(targets, 0.0), np.zeros(size + 1), np.zeros(size + 1)
         parameters[-1] = np.log((targets.sum() + 0.1) / (len(targets) - targets.sum()))
-        for _ in range(TRAINING_STEPS):
+        for step_size in np.linspace(1, 0, TRAINING_STEPS):
             weights = parameters[:-1]
-            errors = _sigmoid(parameters[-1] + np.bincount(rows, weights[columns] * values, len(targets))) - targets
-            slopes = np.bincount(columns, errors[rows] * values, size) + L1_PENALTY + L2_PENALTY * weights
-            gradient = np.append(slopes, errors.sum())
+            fitted = _sigmoid(parameters[-1] + np.bincount(rows, weights[terms] * values, len(targets)))
+            errors = (1 - targets) * fitted - POSITIVE_WEIGHT * targets * (1 - fitted)
+            gradient = np.append(np.bincount(terms, errors[rows] * values, size) + L2_PENALTY * weights, errors.sum())
             squares = 0.98 * squares + gradient**2
-            parameters -= STEP_SIZE * gradient / np.sqrt(squares + 1e-9)
-            np.maximum(parameters[:-1], 0, out=parameters[:-1])
+            parameters -= step_size * gradient / np.sqrt(squares + 1e-9)
+            np.maximum(weights, 0, out=weights)
         return cls(examples.vocabulary, parameters[:-1], float(parameters[-1]))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Per never-null text: the probability of label 1."""
         margins = np.full(len(texts), self.bias)
         for slab in slabs(byte_lengths(texts), CHUNK_BYTES):
-            rows, columns, values = _features(TermCounts.of(texts[slab], self.vocabulary))
-            margins[slab] += np.bincount(rows, self.weights[columns] * values, slab.stop - slab.start)
+            found = TermCounts.of(texts[slab], self.vocabulary)
+            margins[slab] += np.bincount(found.rows, self.weights[found.terms] * _evidence(found), len(found.lengths))
         return _sigmoid(margins)
 
 

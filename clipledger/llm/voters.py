@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clipledger.llm.terms import TermCounts
+from clipledger.llm.terms import COUNTED_REPEATS, TermCounts
 
 # A mined term must bring this much: occurrences in toxic examples that its lexicon does not flag yet, up to
 # ``COUNTED_REPEATS`` in each, less ``FALSE_ALARM_COST`` for each clean example that has it.
-MIN_GAIN, COUNTED_REPEATS, FALSE_ALARM_COST = 5, 3, 3
+MIN_GAIN, FALSE_ALARM_COST = 5, 3
 LEXICONS_PER_KIND = 3
 
 
