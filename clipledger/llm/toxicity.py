@@ -26,11 +26,13 @@ from clipledger.plans.scratch import materialize, release
 THRESHOLD = 0.7
 MAX_EXAMPLES, MAX_TERMS = 15_000, 4096
 
-# The penalty on half the sum of the squared weights, against the summed log loss. It spreads the weight
-# over terms that come together, so that each of them counts when it comes alone.
-L2_PENALTY = 0.05
+# The penalty on half the sum of the squared weights, against the summed log loss.
+L2_PENALTY = 0.3
 TRAINING_STEPS = 500
 
+# The share of an example's terms that each step hides, so that terms which come together also count alone.
+DROPOUT = 0.5
+
 # Toxic examples are the rarer ones, so each counts as several.
 POSITIVE_WEIGHT = 3
 
@@ -55,12 +57,13 @@ class LinearClassifier:
     @classmethod
     def fit(cls, examples: TermCounts, targets: np.ndarray) -> LinearClassifier:
         """Fit to probabilities of label 1, by projected gradient descent with shrinking RMSProp steps."""
-        rows, terms, values, size = examples.rows, examples.terms, _evidence(examples), len(examples.vocabulary)
+        rows, terms, evidence, size = examples.rows, examples.terms, _evidence(examples), len(examples.vocabulary)
         # The bias comes last. One imagined example without terms and of label 0 settles it if there are no others.
         targets, parameters, squares = np.append(targets, 0.0), np.zeros(size + 1), np.zeros(size + 1)
         parameters[-1] = np.log((targets.sum() + 0.1) / (len(targets) - targets.sum()))
+        random = np.random.default_rng(0)
         for step_size in np.linspace(1, 0, TRAINING_STEPS):
-            weights = parameters[:-1]
+            weights, values = parameters[:-1], evidence * (random.random(len(evidence)) >= DROPOUT)
             fitted = _sigmoid(parameters[-1] + np.bincount(rows, weights[terms] * values, len(targets)))
             errors = (1 - targets) * fitted - POSITIVE_WEIGHT * targets * (1 - fitted)
             gradient = np.append(np.bincount(terms, errors[rows] * values, size) + L2_PENALTY * weights, errors.sum())
