@@ -1,26 +1,36 @@
 """Strict reading of the JSON bodies that the site's API returns.
 
 ``from_json`` alone is too forgiving for saved responses: it accepts text after the object and makes
-up partial results for damaged ones. A body is therefore parsed inside an envelope whose closing
-field is reached only if the body is one complete JSON value.
+up partial results for damaged ones. A body is therefore parsed as the first element of a list, with a
+seal as the second. The list and the seal have a random name, so no body can close the one or forge
+the other, and the seal is found in its place only if the body is exactly one JSON value.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clipledger.functions.values import or_default, or_empty_list
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal_{uuid4().hex}"
+
+
+def _parse_sealed(body: Column, *fields: str) -> Column:
+    """The list of the body and the seal, and ``misfit``, which is null if both were read without any trouble."""
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} ARRAY<STRUCT<{', '.join([f'{_SEAL} BOOLEAN', *fields])}>>, misfit STRING"
+    return F.from_json(sealed, schema, {**_STRICT, "columnNameOfCorruptRecord": "misfit"})
 
 
-def _enveloped(body: Column) -> Column:
-    return F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
+def _is_sealed(parsed: Column) -> Column:
+    return F.get(parsed[_SEAL], 1)[_SEAL]
 
 
 def is_json_object(body: Column) -> Column:
     """Whether the text is exactly one valid JSON object; never null."""
-    closed = F.from_json(_enveloped(body), "closed BOOLEAN", _STRICT)["closed"]
-    return or_default(body.rlike(r"\A\s*\{") & closed, False)
+    return or_default(body.rlike(r"\A\s*\{") & _is_sealed(_parse_sealed(body)), False)
 
 
 def parse_body(body: Column, fields: str) -> Column:
@@ -35,17 +45,14 @@ def body_items(body: Column, item_fields: str) -> Column:
     body is validated and read in one pass. Only one that does not fit the fields is read again item
     by item, so that an odd item neither hides nor shifts its neighbours.
     """
-    envelope = F.from_json(
-        _enveloped(body),
-        f"body STRUCT<items ARRAY<STRUCT<{item_fields}>>>, closed BOOLEAN, misfit STRING",
-        {**_STRICT, "columnNameOfCorruptRecord": "misfit"},
-    )
+    envelope = _parse_sealed(body, f"items ARRAY<STRUCT<{item_fields}>>")
     item_texts = or_empty_list(F.from_json(body, "items ARRAY<STRING>", _STRICT)["items"])
     one_by_one = F.transform(item_texts, lambda item: F.from_json(item, item_fields, _STRICT))
 
     def items_of(parsed: Column) -> Column:
-        regular = parsed["misfit"].isNull() & parsed["closed"] & parsed["body"].isNotNull()
-        return F.when(regular, or_empty_list(parsed["body"]["items"])).when(is_json_object(body), one_by_one)
+        value = F.get(parsed[_SEAL], 0)
+        regular = parsed["misfit"].isNull() & _is_sealed(parsed) & value.isNotNull()
+        return F.when(regular, or_empty_list(value["items"])).when(is_json_object(body), one_by_one)
 
     # Passing the envelope through a lambda evaluates it once, however often its fields are used.
     return F.transform(F.array(envelope), items_of)[0]

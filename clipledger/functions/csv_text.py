@@ -8,7 +8,7 @@ is possessive, so matching takes linear time and constant stack however long a c
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clipledger.functions.values import parse_integer
+from clipledger.functions.values import join_list, or_empty_list, parse_integer
 
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]+|\r(?!\n))*+"
@@ -56,3 +56,14 @@ def bracketed_list(text: Column) -> Column:
         return F.regexp_replace(F.substr(element, F.lit(2), F.length(element) - 2), r"""\\(['"\\])""", "$1")
 
     return F.when(well_formed, F.transform(elements, unquoted))
+
+
+def bracketed_text(terms: Column | str) -> Column:
+    """Write a list as the older format does, without its null elements; ``bracketed_list`` reads it back."""
+
+    def quoted(term: Column) -> Column:
+        quote = F.when(term.contains("'") & ~term.contains('"'), '"').otherwise("'")
+        escaped = F.replace(F.replace(term, F.lit("\\"), F.lit("\\\\")), quote, F.concat(F.lit("\\"), quote))
+        return F.concat(quote, escaped, quote)
+
+    return F.concat(F.lit("["), join_list(F.transform(or_empty_list(terms), quoted)), F.lit("]"))

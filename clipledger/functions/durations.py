@@ -1,12 +1,13 @@
 """Video lengths: from ISO 8601 text to seconds, and from seconds to a readable label."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clipledger.functions.values import as_column, or_default
+from clipledger.functions.values import as_column, floor_divide, or_default
 
-# Fractions are read to the ninth digit, which keeps the decimal arithmetic below exact.
-_AMOUNT = r"([0-9]+(?:\.[0-9]{1,9}+)?+)[0-9]*+"
+_AMOUNT = r"([0-9]++)(?:\.([0-9]++))?"
 _IGNORED_AMOUNT = r"[0-9]+(?:\.[0-9]+)?"
 
 _FULL_DURATION = (
@@ -17,14 +18,33 @@ _CLOCK_DURATION = r"\APT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?"
 
 _WEEK, _DAY, _HOUR, _MINUTE, _SECOND = 604_800, 86_400, 3600, 60, 1
 
+# Fractions are multiplied out so many digits at a time, which fits into 64 bits.
+_DIGITS = 12
+
 
-def _seconds(text: Column | str, pattern: str, group_units: list[int]) -> Column:
+def _whole_seconds(text: Column | str, pattern: str, units: Mapping[int, int]) -> Column:
+    """The sum of the pattern's groups, each times its unit."""
     # The leading zero makes a number of an absent unit; a cast that fails is many times slower.
-    amounts = [
-        F.concat(F.lit("0"), F.regexp_extract(text, pattern, group)).try_cast("decimal(27,9)") * unit
-        for group, unit in enumerate(group_units, start=1)
-    ]
-    return or_default(sum(amounts[1:], amounts[0]).try_cast("long"), 0)
+    return sum(
+        F.concat(F.lit("0"), F.regexp_extract(text, pattern, group)).try_cast("decimal(19,0)") * unit
+        for group, unit in units.items()
+    )
+
+
+def _seconds_of_fractions(text: Column | str, pattern: str, units: Mapping[int, int]) -> Column:
+    """Like ``_whole_seconds`` for groups of decimals, rounded down: a long multiplication over all their digits."""
+
+    def multiplied(decimals: Column) -> Column:
+        def carry_on(carry: Column, place: Column) -> Column:
+            digits = [F.substr(decimals[index], place * _DIGITS + 1, F.lit(_DIGITS)) for index in range(len(units))]
+            products = [F.rpad(some, _DIGITS, "0").cast("long") * unit for some, unit in zip(digits, units.values())]
+            return floor_divide(carry + sum(products), 10**_DIGITS)
+
+        last_place = F.floor(F.array_max(F.transform(decimals, lambda digits: F.length(digits))) / _DIGITS)
+        return F.aggregate(F.sequence(last_place, F.lit(0)), F.lit(0).cast("long"), carry_on)
+
+    # Passing the groups through a lambda extracts them once.
+    return F.transform(F.array(F.array(*[F.regexp_extract(text, pattern, group) for group in units])), multiplied)[0]
 
 
 def full_seconds(text: Column | str) -> Column:
@@ -32,7 +52,10 @@ def full_seconds(text: Column | str) -> Column:
 
     Years and months have no fixed length and add nothing. Missing or malformed text gives 0.
     """
-    return _seconds(text, _FULL_DURATION, [_WEEK, _DAY, _HOUR, _MINUTE, _SECOND])
+    units = {1: _WEEK, 3: _DAY, 5: _HOUR, 7: _MINUTE, 9: _SECOND}
+    fractions = _seconds_of_fractions(text, _FULL_DURATION, {group + 1: unit for group, unit in units.items()})
+    seconds = _whole_seconds(text, _FULL_DURATION, units) + F.when(as_column(text).contains("."), fractions).otherwise(0)
+    return or_default(seconds.try_cast("long"), 0)
 
 
 def clock_seconds(text: Column | str) -> Column:
@@ -40,7 +63,7 @@ def clock_seconds(text: Column | str) -> Column:
 
     Whatever follows is ignored, and a duration with a day part gives 0.
     """
-    return _seconds(text, _CLOCK_DURATION, [_HOUR, _MINUTE, _SECOND])
+    return or_default(_whole_seconds(text, _CLOCK_DURATION, {1: _HOUR, 2: _MINUTE, 3: _SECOND}).try_cast("long"), 0)
 
 
 def duration_label(seconds: Column | str) -> Column:

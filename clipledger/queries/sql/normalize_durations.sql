@@ -11,9 +11,9 @@ WITH parts AS (
     GROUP BY duration
 )
 SELECT duration, item_count,
-       floor(concat('0', f.w)::DECIMAL(27, 9) * 604800 + concat('0', f.d)::DECIMAL(27, 9) * 86400
-             + concat('0', f.h)::DECIMAL(27, 9) * 3600 + concat('0', f.m)::DECIMAL(27, 9) * 60
-             + concat('0', f.s)::DECIMAL(27, 9))::BIGINT AS full_seconds,
+       floor(concat('0', f.w)::DECIMAL(38, 18) * 604800 + concat('0', f.d)::DECIMAL(38, 18) * 86400
+             + concat('0', f.h)::DECIMAL(38, 18) * 3600 + concat('0', f.m)::DECIMAL(38, 18) * 60
+             + concat('0', f.s)::DECIMAL(38, 18))::BIGINT AS full_seconds,
        concat('0', c.h)::BIGINT * 3600 + concat('0', c.m)::BIGINT * 60 + concat('0', c.s)::BIGINT AS clock_seconds,
        CASE WHEN full_seconds < 1 THEN '0.00 milliseconds'
             WHEN full_seconds < 60 THEN printf('%.2f seconds', full_seconds::DOUBLE)

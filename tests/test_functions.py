@@ -34,6 +34,10 @@ def test_durations_by_both_rules(evaluate):
         "PT0.35M": (21, 0),
         "PT0.5M0.5S": (30, 0),
         "PT0.99999999999999S": (0, 0),
+        "PT0.0166666666667M": (1, 0),
+        "PT0.3333333333334H": (1200, 0),
+        f"PT0.{'3' * 200}H": (1199, 0),
+        f"PT0.{'3' * 200}H0.{'0' * 196}12S": (1200, 0),
         "PT5Sjunk": (0, 5),
         "PT5S\n": (0, 5),
         "PT3S2M": (0, 3),
@@ -154,6 +158,7 @@ def test_bodies_are_readable_exactly_if_python_reads_them(evaluate):
     texts += [whole[:place] + whole[place + 1 :] for place in range(len(whole))]
     texts += [whole + "}", whole + " x", whole * 2, f"[{whole}]", f" {whole}\n", whole.replace('"', "'"), None, "null"]
     texts += ['{"items":[5,"x",[],{"id":"c"}]}', '{"items":"none"}', '{"items":[oops]}', '{"a":NaN}', '{"items":[],}']
+    texts += [whole + tail for tail in (',"x":1', ',"closed":true}', ",{}", '],"x":[{}', "]}", ",")] + ['{"a":[{}']
 
     expected = {text: _python_ids(text) for text in texts}
     assert evaluate(lambda body: bodies.body_items(body, "id STRING")["id"], expected) == expected
@@ -169,3 +174,6 @@ def test_bracketed_lists_read_back_what_python_prints(evaluate):
     cases = {repr(terms): terms for terms in lists}
     cases |= {r"['a\nb']": [r"a\nb"]} | dict.fromkeys(["['a'", "['a','b']", "['a', ]", "[a]", " []", "a, b", None])
     assert evaluate(csv_text.bracketed_list, cases) == cases
+
+    printed = {json.dumps([None, *terms]): repr(terms) for terms in lists} | {None: "[]"}
+    assert evaluate(lambda text: csv_text.bracketed_text(F.from_json(text, "ARRAY<STRING>")), printed) == printed
