@@ -1,6 +1,6 @@
 """Proposing a language, a category and topics from a video's text, with multinomial naive Bayes."""
 
-from math import isqrt
+from math import isqrt, log
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -12,13 +12,14 @@ from clipledger.functions.values import base_language, computed_once, distinct_t
 from clipledger.learning.examples import is_train, role, video_words
 from clipledger.operators.dedup import unique_videos
 from clipledger.plans.joins import spread_join
-from clipledger.plans.scratch import materialize_measured
+from clipledger.plans.ordered import row_number, scan_groups
+from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured, release
 
-# Tokens are hashed into at most as many buckets as keep labels x buckets within this size (32 MB of weights).
-MAX_MODEL_WEIGHTS = 2**22
+# Tokens are hashed into at most this many buckets, however many labels there are.
+MAX_BUCKETS = 2**17
 
-# Only the commonest labels are proposed, so that a long tail of mistyped ones cannot crowd out the buckets.
-MAX_LABELS = 256
+# Labels are learned in blocks of as many as keep labels x buckets within this size (64 MB of weights).
+BLOCK_WEIGHTS = 2**23
 
 SMOOTHING = 0.05
 
@@ -48,31 +49,51 @@ def rank_labels(videos: DataFrame, labels: Column, tokens: Column, limit: int) -
         ),
         F.sum(F.when(is_train(), F.size("tokens"))),
     )
-    if train_tokens is None:
-        no_ranking = F.array().cast("array<struct<probability:double,label:string>>")
-        return examples.select("video_id", "role", "labels", no_ranking.alias("ranking"))
-
-    train = examples.where(is_train()).select("tokens", F.explode("labels").alias("name"))
-    commonest = train.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_LABELS)
-    names = [row.name for row in commonest]
-
-    # A vocabulary grows with about the square root of the text (Heaps' law).
-    buckets = min(128 * (isqrt(train_tokens) + 1), MAX_MODEL_WEIGHTS // len(names))
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
-    numbered = train.withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1).where("label >= 0")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(hasher.transform(numbered))
-
-    scored = model.transform(hasher.transform(examples)).withColumns(
-        {
-            "probability": vector_to_array("probability"),
-            "score": vector_to_array("rawPrediction"),
-            "label": F.lit(names),
-        }
-    )
+    no_ranking = F.array().cast("array<struct<score:double,label:string>>")
+    ranked = examples.withColumns({"best": no_ranking, "log_total": F.lit(float("-inf"))})
+    if train_tokens is not None:
+        train = examples.where(is_train()).select("tokens", F.explode("labels").alias("name"))
+        names, label_count = materialize_counted(
+            scan_groups(train.groupBy("name").count(), [], ["name"], label_no=row_number())
+        )
+        # A vocabulary grows with about the square root of the text (Heaps' law).
+        buckets = min(128 * (isqrt(train_tokens) + 1), MAX_BUCKETS)
+        hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
+        block_size, stored = max(BLOCK_WEIGHTS // buckets, 1), []
+        for done in range(0, label_count, block_size):
+            if done:
+                ranked = materialize(ranked)
+                release(*stored)
+                stored = [ranked]
+            block = names.where(F.col("label_no").between(done + 1, done + block_size))
+            ranked = _with_block(ranked, train, dict(sorted(block.select("name", "count").collect())), hasher, limit)
+
+    def with_probability(entry: Column) -> Column:
+        probability = F.least(F.exp(entry["score"] - F.col("log_total")), F.lit(1.0))
+        return F.struct(probability.alias("probability"), entry["label"].alias("label"))
+
+    return ranked.select("video_id", "role", "labels", F.transform("best", with_probability).alias("ranking"))
+
+
+def _with_block(ranked: DataFrame, train: DataFrame, examples_of: dict[str, int], hasher: HashingTF, limit: int) -> DataFrame:
+    """Learn one block of labels, and merge their scores into each video's ``best`` and ``log_total``.
+
+    A label's weights depend on its own examples alone, so the blocks together are one model.
+    """
+    names = F.lit(list(examples_of))
+    numbered = train.withColumn("label", F.array_position(names, F.col("name")) - 1).where("label >= 0")
+    model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", predictionCol="").fit(hasher.transform(numbered))
+
+    # The model divides its priors by the block's examples. Without that, all blocks are on one scale.
+    unscale = log(sum(examples_of.values()) + SMOOTHING * len(examples_of))
+    scores = F.transform(vector_to_array("rawPrediction"), lambda score: score + unscale)
+    scored = model.transform(hasher.transform(ranked)).withColumn("score", computed_once(scores))
+    scored = scored.withColumns({"label": names, "peak": F.greatest(F.array_max("score"), "log_total")})
     # Labels are ranked by log score, because the probabilities of the runners-up can all underflow to 0.
-    best = F.slice(F.sort_array(F.arrays_zip("score", "probability", "label"), asc=False), 1, limit)
-    ranking = F.transform(best, lambda entry: entry.dropFields("score"))
-    return scored.select("video_id", "role", "labels", ranking.alias("ranking"))
+    best = F.slice(F.sort_array(F.concat("best", F.arrays_zip("score", "label")), asc=False), 1, limit)
+    peak = F.col("peak")
+    mass = F.aggregate("score", F.exp(F.col("log_total") - peak), lambda so_far, score: so_far + F.exp(score - peak))
+    return scored.withColumns({"best": best, "log_total": peak + F.log(mass)}).select(*ranked.columns)
 
 
 def _classify(videos: DataFrame, label: Column, tokens: Column) -> DataFrame:

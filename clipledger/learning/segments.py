@@ -1,54 +1,49 @@
 """Segments of channels with a similar mix of categories, found by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.functions.values import or_default
+from clipledger.learning.vectors import sparse_vectors
 from clipledger.operators.channels import with_channel
 from clipledger.operators.dedup import unique_videos
-from clipledger.plans.scratch import materialize_counted
-
-# A profile has one number per category, so the dictionary must stay a dictionary.
-MAX_CATEGORIES = 1000
+from clipledger.plans.joins import spread_join
+from clipledger.plans.ordered import row_number, scan_groups
+from clipledger.plans.scratch import materialize, materialize_measured
 
 
 def cluster_channels(videos: DataFrame, categories: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Each channel's ``cluster_no``, and the squared ``distance`` of its category shares from the cluster's mean.
 
-    Only videos whose category is in the dictionary count, each once.
+    Only videos whose category is in the dictionary count, each once. Profiles are sparse, so the
+    dictionary can be of any size.
     """
-    names = sorted(row.category for row in categories.select("category").distinct().take(MAX_CATEGORIES + 1))
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"the dictionary has more than {MAX_CATEGORIES} categories")
-
-    shares = F.transform(
-        F.lit(names).cast("array<string>"),
-        lambda name: or_default(F.try_element_at("counts", name), 0) / F.col("video_count"),
-    )
-    profiles, channel_count = materialize_counted(
-        with_channel(unique_videos(videos))
-        .where(F.col("category").isin(names))
-        .groupBy("channel_id", "category")
-        .count()
-        .groupBy("channel_id")
-        .agg(
-            F.sum("count").alias("video_count"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
-        )
-        .select("channel_id", "video_count", shares.alias("shares"))
-    )
-    if not channel_count:
-        return profiles.select("channel_id", "video_count", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-
-    profiles = profiles.withColumn("features", array_to_vector("shares"))
-    members = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(profiles).transform(profiles)
-    # The fitted centres lag one step behind the final assignment, so the one mean per cluster is computed anew.
-    means = members.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return members.join(F.broadcast(means), "cluster_no").select(
+    numbered = scan_groups(categories.select("category").distinct(), [], ["category"], index=row_number())
+    uses = with_channel(unique_videos(videos)).groupBy("channel_id", "category").count()
+    counts, last_index = materialize_measured(spread_join(uses, numbered, "category"), F.max("index"))
+    sizes = counts.groupBy("channel_id").agg(F.sum("count").alias("video_count"))
+    if last_index is None:
+        return sizes.select("*", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+
+    shares = spread_join(counts, sizes, "channel_id").withColumn("value", F.col("count") / F.col("video_count"))
+    profiles = sparse_vectors(shares, ["channel_id", "video_count"], last_index + 1)
+    # The other solver fails if there are fewer different profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=0.01, solver="row", predictionCol="cluster_no").fit(profiles)
+    members = model.transform(profiles).withColumn("stored", F.unwrap_udt("features"))
+    members = materialize(members.select("channel_id", "video_count", "cluster_no", "stored.indices", "stored.values"))
+    entries = members.select("*", F.inline(F.arrays_zip("indices", "values")).alias("index", "share"))
+    entries = entries.drop("indices", "values")
+
+    # The fitted centres lag one step behind the final assignment, so the means are computed anew.
+    sums = entries.groupBy("cluster_no", "index").agg(F.sum("share").alias("sum"))
+    means = spread_join(sums, members.groupBy("cluster_no").count(), "cluster_no")
+    means = materialize(means.select("cluster_no", "index", (F.col("sum") / F.col("count")).alias("mean")))
+
+    # A profile of zeros would be as far away as the mean is long; each share corrects that for its category.
+    share, mean = F.col("share"), F.col("mean")
+    lengths = means.groupBy("cluster_no").agg(F.sum(mean * mean).alias("from_zero"))
+    corrected = spread_join(entries, means, ["cluster_no", "index"]).groupBy("channel_id", "video_count", "cluster_no")
+    distance = F.greatest(F.col("from_zero") + F.col("correction"), F.lit(0.0))
+    return spread_join(corrected.agg(F.sum(share * (share - 2 * mean)).alias("correction")), lengths, "cluster_no").select(
         "channel_id", "video_count", "cluster_no", distance.alias("distance")
     )

@@ -1,18 +1,22 @@
 """Themes that are finer than categories and topics, found by clustering the words of videos."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.functions.values import LIST_SEPARATOR, is_filled, or_default, total, total_hours
+from clipledger.functions.values import is_filled, join_list, or_default, total, total_hours
 from clipledger.learning.examples import video_words
+from clipledger.learning.vectors import sparse_vectors
 from clipledger.operators.dedup import unique_videos
-from clipledger.plans.joins import spread_join, union_all
+from clipledger.plans.joins import spread_join
 from clipledger.plans.scratch import materialize, materialize_counted
+from clipledger.plans.top import top_per_group
 
-# The vocabulary bounds the model, which holds one weight per theme and word.
-VOCABULARY_SIZE = 4096
+# All words are hashed into this many features, which bounds the model: one weight per theme and feature.
+FEATURES = 2**14
+
+# A word of a single video cannot tie it to another.
 MIN_WORD_VIDEOS = 2
 
 # The weight left to a word that all categories use alike, relative to one that sets categories apart.
@@ -20,10 +24,9 @@ FILLER_WEIGHT = 0.05
 
 MIN_VIDEOS_PER_THEME = 20
 KEYWORDS_PER_THEME = 8
-MAX_ITERATIONS = 10
 
 
-def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1) -> DataFrame:
+def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1, iterations: int = 10) -> DataFrame:
     """Divide the distinct videos into at most ``themes`` themes by their titles and descriptions.
 
     One row per theme: ``theme_no``, ``keywords``, ``video_count``, ``total_hours``, ``total_views``,
@@ -32,16 +35,28 @@ def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1) -> Data
     """
     worded, video_count = materialize_counted(
         unique_videos(videos).select(
-            video_words().alias("words"), or_default("category", "").alias("category"), "length_seconds", "views"
+            "video_id",
+            video_words().alias("words"),
+            or_default("category", "").alias("category"),
+            "length_seconds",
+            "views",
         )
     )
+    uses = worded.select("video_id", F.explode("words").alias("word"))
+    uses, use_count = materialize_counted(spread_join(uses, _word_weights(worded, video_count), "word"))
+    themes = min(themes, video_count // MIN_VIDEOS_PER_THEME)
+    if use_count and themes > 1:
+        members = _cluster(uses, themes, seed, iterations)
+    else:
+        members = uses.select("video_id", F.lit(0).alias("theme_no")).limit(0)
+
     cells = (
-        _with_themes(worded, video_count, min(themes, video_count // MIN_VIDEOS_PER_THEME), seed)
-        .groupBy("theme_no", "keywords", "category")
+        worded.join(members, "video_id", "left")
+        .groupBy("theme_no", "category")
         .agg(F.count("*").alias("videos"), F.sum("length_seconds").alias("seconds"), F.sum("views").alias("views"))
     )
     main = F.min(F.when(is_filled("category"), F.struct(-F.col("videos"), "category", "videos")))
-    return cells.groupBy("theme_no", "keywords").agg(
+    return cells.join(_keywords(uses, members), "theme_no", "left").groupBy("theme_no", "keywords").agg(
         F.sum("videos").alias("video_count"),
         total_hours("seconds").alias("total_hours"),
         total("views").alias("total_views"),
@@ -50,8 +65,8 @@ def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1) -> Data
     )
 
 
-def _word_weights(worded: DataFrame, video_count: int) -> dict[str, float]:
-    """The most telling words, each with its inverse document frequency, reduced if it looks like filler.
+def _word_weights(worded: DataFrame, video_count: int) -> DataFrame:
+    """Every telling ``word`` with a ``weight``: its inverse document frequency, reduced if it looks like filler.
 
     A catalog mixes too many languages for lists of stop words. Filler is recognised instead by being
     spread over the categories as the videos are, which the Kullback-Leibler divergence measures.
@@ -61,43 +76,36 @@ def _word_weights(worded: DataFrame, video_count: int) -> dict[str, float]:
     count, videos = F.col("count"), F.sum("count")
     divergence = F.sum(count * F.log(count / F.col("share"))) / videos - F.log(videos)
     weight = F.log(video_count / videos) * (FILLER_WEIGHT + F.least(divergence, F.lit(1)))
-    return dict(
+    return (
         spread_join(uses, shares, "category")
         .groupBy("word")
         .agg(videos.alias("videos"), weight.alias("weight"))
         .where((F.col("videos") >= MIN_WORD_VIDEOS) & (F.col("weight") > 0))
-        .orderBy((F.col("videos") * F.col("weight")).desc(), "word")
         .select("word", "weight")
-        .take(VOCABULARY_SIZE)
     )
 
 
-def _with_themes(worded: DataFrame, video_count: int, themes: int, seed: int) -> DataFrame:
-    """Add ``theme_no`` and ``keywords`` by spherical k-means on the weighted ``words``."""
-    weights = _word_weights(worded, video_count) if themes > 1 else {}
-    if not weights:
-        return worded.withColumns({"theme_no": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")})
-
-    vocabulary = list(weights)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(worded)
-    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="weights")
-    weighted = weigher.transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    vectors = materialize(vectors.withColumn("is_telling", is_telling).drop("words", "counts", "weights"))
-    telling = vectors.where("is_telling")
+def _cluster(uses: DataFrame, themes: int, seed: int, iterations: int) -> DataFrame:
+    """``video_id`` and ``theme_no``, by spherical k-means on the weighted words."""
+    index = F.pmod(F.xxhash64("word"), F.lit(FEATURES)).alias("index")
+    weights = sparse_vectors(uses.groupBy("video_id", index).agg(F.sum("weight").alias("value")), ["video_id"], FEATURES)
+    vectors = Normalizer(inputCol="features", outputCol="direction").transform(weights)
     model = KMeans(
         k=themes,
         seed=seed,
         initMode="random",
         distanceMeasure="cosine",
-        maxIter=MAX_ITERATIONS,
+        solver="row",
+        maxIter=iterations,
+        featuresCol="direction",
         predictionCol="theme_no",
-    ).fit(telling)
-
-    keywords = [
-        LIST_SEPARATOR.join(vocabulary[word] for word in (-centre).argsort()[:KEYWORDS_PER_THEME] if centre[word] > 0)
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(telling).withColumn("keywords", F.get(F.lit(keywords), "theme_no"))
-    return union_all(themed, vectors.where(~F.col("is_telling")))
+    ).fit(vectors)
+    return materialize(model.transform(vectors).select("video_id", "theme_no"))
+
+
+def _keywords(uses: DataFrame, members: DataFrame) -> DataFrame:
+    """``theme_no`` and ``keywords``: the words that weigh the most over the theme's videos."""
+    weights = uses.join(members, "video_id").groupBy("theme_no", "word").agg(F.sum("weight").alias("weight"))
+    best = top_per_group(weights, ["theme_no"], [F.round("weight", 6).desc(), "word"], KEYWORDS_PER_THEME)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("theme_no").agg(join_list(in_order).alias("keywords"))

@@ -8,10 +8,13 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from clipledger.learning import classify, recommend, themes, uploads, views
+from clipledger.functions.values import distinct_terms
+from clipledger.learning import classify, recommend, segments, themes, uploads, views
+from clipledger.learning.examples import video_words
+from clipledger.operators.dedup import unique_videos
 from clipledger.queries import predictions
 from tests.comparing import dicts, sql_rows, tuples, values
-from tests.rows import at, playlist_page, stored_rows, table, video
+from tests.rows import CATEGORY_ROWS, at, playlist_page, stored_rows, table, video
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -97,6 +100,10 @@ def test_held_out_labels_never_reach_a_model(spark, odd_dir):
         (classify.predict_audio_language, ["predicted"]), (classify.suggest_topics, ["place", "topic"])
     ):
         assert tuples(model(before), "video_id", *shown) == tuples(model(after), "video_id", *shown)
+    categories = table(spark, "categories", CATEGORY_ROWS)
+    relabelled = [row if row["row_seq"] % 5 else {**row, "category": CATEGORY_ROWS[0]["category"]} for row in rows]
+    results = [classify.predict_category(videos, categories) for videos in (before, table(spark, "videos", relabelled))]
+    assert tuples(results[0], "video_id", "predicted") == tuples(results[1], "video_id", "predicted")
     expected = dict(tuples(views.predict_views(before), "video_id", "predicted"))
     assert dict(tuples(views.predict_views(after), "video_id", "predicted")) == pytest.approx(expected)
 
@@ -111,12 +118,37 @@ def test_one_train_video_without_text_is_enough_and_none_gives_nulls(spark, row_
 def test_a_long_tail_of_mistyped_labels_does_not_spoil_the_model(spark):
     words = {"en": "good morning", "de": "guten Morgen"}
     rows = [video(f"{code}{n}", audio_language=code, title=title) for code, title in words.items() for n in range(50)]
-    rows += [video(f"odd{n}", audio_language=f"typo{n}") for n in range(4 * classify.MAX_LABELS)]
+    rows += [video(f"odd{n}", audio_language=f"typo{n}") for n in range(1024)]
     predicted = classify.predict_audio_language(table(spark, "videos", rows))
     assert predicted.count() == len(rows)
     assert set(tuples(predicted.where("label IN ('en', 'de')"), "label", "predicted")) == {("en", "en"), ("de", "de")}
 
 
+def _word(number: int) -> str:
+    return "".join("abcdefghij"[int(digit)] for digit in f"{number:05d}")
+
+
+def test_every_one_of_600_labels_is_learned(spark):
+    rows = [
+        video(f"{n}-{copy}", row_seq=5 * n + copy, title=f"x{_word(n)} y{_word(n)}", audio_language=_word(n))
+        for n in range(600)
+        for copy in range(5)
+    ]
+    predicted = classify.predict_audio_language(table(spark, "videos", rows)).where("role = 'test'")
+    assert tuples(predicted, "label", "predicted") == [(_word(n), _word(n)) for n in range(600)]
+
+
+def test_blocks_of_labels_rank_like_one_model(spark, odd_dir, monkeypatch):
+    def rankings() -> dict:
+        videos = unique_videos(table(spark, "videos", stored_rows(odd_dir, "videos")))
+        ranked = dicts(classify.rank_labels(videos, distinct_terms("topics"), video_words(), limit=9))
+        return {(row["video_id"], entry["label"]): entry["probability"] for row in ranked for entry in row["ranking"]}
+
+    expected = rankings()
+    monkeypatch.setattr(classify, "BLOCK_WEIGHTS", 1)
+    assert rankings() == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("tables", ["large_sample_dir", "odd_dir"])
 def test_upload_forecast(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -162,6 +194,14 @@ def test_channel_clusters(spark, data_dir):
     assert sum(distances) <= 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_channels_are_clustered_over_more_than_a_thousand_categories(spark):
+    categories = table(spark, "categories", [{"category_id": str(n), "category": _word(n)} for n in range(1200)])
+    rows = [video(f"{copy}{n}", channel_id=f"{n // 600}{copy}", category=_word(n)) for n in range(1200) for copy in "ab"]
+    found = tuples(segments.cluster_channels(table(spark, "videos", rows), categories))
+    assert [(count, pytest.approx(distance)) for _, count, _, distance in found] == [(600, 0)] * 4
+    assert found[0][2] == found[1][2] != found[2][2] == found[3][2]
+
+
 @pytest.mark.parametrize("tables", ["large_sample_dir", "odd_dir"])
 def test_playlist_recommendations(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -216,3 +256,10 @@ def test_themes_recover_subjects_that_are_finer_than_the_categories(spark, categ
         sizes[subject] += row["video_count"]
         assert row["main_category"] == subjects.get(subject)
     assert sizes == {"": 1, **dict.fromkeys(subjects, 80)}
+
+
+def test_a_subject_whose_words_are_rarer_than_5000_others_still_gets_a_theme(spark):
+    rows = [video(f"big{n}", title=" ".join(map(_word, range(n % 10, 5000, 10))), category="A") for n in range(100)]
+    rows += [video(f"small{n}", title=f"rare{_word(n // 2)}", category="A") for n in range(20)]
+    found = dicts(themes.discover_themes(table(spark, "videos", rows), iterations=2))
+    assert sum(row["video_count"] for row in found if row["keywords"]) == len(rows)
