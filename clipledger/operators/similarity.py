@@ -1,17 +1,21 @@
-"""An exact join of sets by Jaccard similarity, without comparing all sets that share an item.
-
-With each set's items ordered rarest first, two similar sets must meet so early that enough items are
-left for the required overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
-2008). Widely shared items come last and so propose no pairs. Chance meetings are then dismissed by
-comparing small bitmaps (Sandes et al., "Bitmap Filter", 2020), and only the rest are counted out.
-Sets stay one row per item throughout and can be of any size.
+"""Joining sets by Jaccard similarity, without comparing all sets that share an item.
+
+Candidates come from one of two searches. The exact one orders each set's items rarest first: two
+similar sets must meet so early that enough items are left for the required overlap (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). It suits items that stay rare as the
+data grows. Where they do not, bands of MinHash values make sets meet only if they share several items
+at once, at the price of a few misses. Chance meetings are dismissed by comparing small bitmaps (Sandes
+et al., "Bitmap Filter", 2020), and the rest are counted out exactly. Sets stay one row per item
+throughout and can be of any size.
 """
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.functions.values import single_bit
-from clipledger.plans.joins import spread_join, tiled_join
+from clipledger.plans.joins import many_to_many_join, spread_join, tiled_join
 from clipledger.plans.ordered import group_size, row_number, scan_groups
 from clipledger.plans.scratch import materialize
 
@@ -21,21 +25,31 @@ _TOLERANCE = 1e-9
 # 512 bits tell unrelated sets apart up to a few hundred items each.
 BITMAP_WORDS = 8
 
+# Sets meet in a band with their similarity to this power. An aggregation computes so many bands per row.
+HASHES_PER_BAND, BANDS_PER_ROW = 5, 8
 
-def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
+
+def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1, recall: float = 1) -> DataFrame:
     """All pairs of sets whose Jaccard similarity reaches ``min_jaccard``, which must be positive.
 
     ``members`` has ``set_id`` and ``item``, possibly repeated. The result has ``set_a`` < ``set_b``,
-    ``size_a``, ``size_b``, ``shared`` and ``jaccard``.
+    ``size_a``, ``size_b``, ``shared`` and ``jaccard``. With a ``recall`` below 1, a pair on the threshold is
+    found with that probability, more similar ones more surely, and equal sets always.
     """
     members = materialize(members.select("set_id", "item").distinct())
     sets = materialize(_with_kinds(members, min_size))
     models = sets.where(F.col("set_id") == F.col("kind.model"))
-    items = materialize(_shareable_items(spread_join(members, models, "set_id").select("kind", "item")))
+    contents = spread_join(members, models, "set_id").select("kind", "item")
+    if recall < 1 and min_jaccard < 1:
+        items = materialize(contents)
+        meetings = band_meetings(items, models, ceil(log(1 - recall) / log(1 - min_jaccard**HASHES_PER_BAND)))
+    else:
+        items = materialize(_shareable_items(contents))
+        meetings = _prefix_meetings(items, models, min_jaccard)
 
     # Each candidate is checked by looking up the items of its smaller set in the larger one.
-    candidates = _candidates(items, models, min_jaccard)
-    probes = spread_join(items.select(F.col("kind").alias("small"), "item"), candidates, "small")
+    candidates = materialize(_plausible(meetings, min_jaccard))
+    probes = many_to_many_join(items.select(F.col("kind").alias("small"), "item"), candidates, "small")
     overlaps = (
         spread_join(probes, items.select(F.col("kind").alias("large"), "item"), ["large", "item"])
         .groupBy("small", "large")
@@ -46,7 +60,7 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> D
     )
     jaccard = F.col("shared") / (F.col("small.size") + F.col("large.size") - F.col("shared"))
     similar = overlaps.unionByName(equal).withColumn("jaccard", jaccard).where(F.col("jaccard") >= min_jaccard)
-    return _pairs_of_sets(similar, sets)
+    return _pairs_of_sets(materialize(similar), sets)
 
 
 def _with_kinds(members: DataFrame, min_size: int) -> DataFrame:
@@ -79,24 +93,50 @@ def _shareable_items(contents: DataFrame) -> DataFrame:
     return ranked.select("kind", "item", "frequency", (F.col("n") - F.col("rank") + 1).alias("left"))
 
 
-def _candidates(items: DataFrame, models: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs of kinds, ``small`` and ``large``, that no bound on their overlap rules out."""
+def _suffices(overlap: Column, both_sizes: Column, min_jaccard: float) -> Column:
+    return overlap * (1 + min_jaccard + _TOLERANCE) >= min_jaccard * both_sizes
+
 
-    def suffices(overlap: Column, both_sizes: Column) -> Column:
-        return overlap * (1 + min_jaccard + _TOLERANCE) >= min_jaccard * both_sizes
+def _prefix_meetings(items: DataFrame, models: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs of kinds, ``small`` and ``large``, that share an item early enough, with their bitmaps."""
 
     def prefix(side: str, partner_size: Column) -> DataFrame:
-        early = spread_join(items.where(suffices(F.col("left"), F.col("kind.size") + partner_size)), models, "kind")
+        early = items.where(_suffices(F.col("left"), F.col("kind.size") + partner_size, min_jaccard))
         own = [F.col(name).alias(f"{side}_{name}") for name in ("left", "bitmap")]
-        return early.select("item", "frequency", F.col("kind").alias(side), *own)
+        return spread_join(early, models, "kind").select("item", "frequency", F.col("kind").alias(side), *own)
 
     # Each side is cut for the smallest partner it can have, which demands the least overlap.
     size, sizes = F.col("kind.size"), F.col("small.size") + F.col("large.size")
     meetings = tiled_join(prefix("small", size), prefix("large", size * min_jaccard), "item", "frequency")
+    return meetings.where(_suffices(F.least("small_left", "large_left"), sizes, min_jaccard))
+
+
+def band_meetings(items: DataFrame, models: DataFrame, bands: int) -> DataFrame:
+    """Pairs of kinds, ``small`` and ``large``, with their bitmaps, once for each MinHash band that they agree in."""
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(ceil(bands / BANDS_PER_ROW))))
+    seeded = items.withColumn("row_no", numbers).withColumn("seed", F.xxhash64("item", "row_no"))
+    keys = [
+        F.xxhash64(*[F.min(F.xxhash64("seed", F.lit(first + step))) for step in range(HASHES_PER_BAND)])
+        for first in range(0, BANDS_PER_ROW * HASHES_PER_BAND, HASHES_PER_BAND)
+    ]
+    signatures = seeded.groupBy("kind", "row_no").agg(F.array(*keys).alias("bands"))
+    entries = materialize(signatures.select("kind", F.explode("bands").alias("band")))
+    sizes = entries.groupBy("band").agg(F.count("*").alias("kinds")).where(F.col("kinds") > 1)
+    shared = materialize(spread_join(spread_join(entries, sizes, "band"), models, "kind"))
+    small, large = (
+        shared.select("band", "kinds", F.col("kind").alias(side), F.col("bitmap").alias(f"{side}_bitmap"))
+        for side in ("small", "large")
+    )
+    return tiled_join(small, large, "band", "kinds")
+
+
+def _plausible(meetings: DataFrame, min_jaccard: float) -> DataFrame:
+    """The distinct pairs that neither their sizes nor their bitmaps rule out."""
+    sizes = F.col("small.size") + F.col("large.size")
     differing = sum(
         F.bit_count(F.col("small_bitmap")[word].bitwiseXOR(F.col("large_bitmap")[word])) for word in range(BITMAP_WORDS)
     )
-    possible = suffices(F.least("small_left", "large_left"), sizes) & suffices((sizes - differing) / 2, sizes)
+    possible = _suffices(F.least("small.size", (sizes - differing) / 2), sizes, min_jaccard)
     return meetings.where(possible & (F.col("small") < F.col("large"))).select("small", "large").distinct()
 
 
@@ -106,7 +146,7 @@ def _pairs_of_sets(similar: DataFrame, sets: DataFrame) -> DataFrame:
     def sets_as(side: str) -> DataFrame:
         return sets.select(F.col("kind").alias(side), F.struct("set_id", "kind.size").alias(f"{side}_set"))
 
-    half_named = spread_join(sets_as("small"), similar, "small")
+    half_named = many_to_many_join(sets_as("small"), similar, "small")
     left, right = (side.withColumn("copies", F.col("large.copies")) for side in (half_named, sets_as("large")))
     first, second = F.least("small_set", "large_set"), F.greatest("small_set", "large_set")
     return (

@@ -103,8 +103,14 @@ def distinctive_channel_tags(videos: DataFrame, limit: int = 10) -> DataFrame:
     return best.select("channel_id", "place", "tag", "video_count", "channel_count", "score")
 
 
-def similar_channels(videos: DataFrame, min_jaccard: float = 0.5, min_tags: int = 10) -> DataFrame:
-    """Pairs of channels with largely the same set of tags, compared exactly. Smaller sets say too little."""
+def similar_channels(
+    videos: DataFrame, min_jaccard: float = 0.5, min_tags: int = 10, recall: float = 0.98
+) -> DataFrame:
+    """Pairs of channels with largely the same set of tags. Smaller sets say too little.
+
+    Tags get commoner as a catalog grows, so the search is by MinHash: the figures are exact and equal sets
+    are always found, but a pair right on the threshold only with the probability ``recall``.
+    """
     uses = with_channel(videos).select("channel_id", F.explode(distinct_terms("tags"))).toDF("set_id", "item")
-    pairs = similar_sets(uses, min_jaccard, min_tags).select("set_a", "set_b", "shared", "jaccard")
+    pairs = similar_sets(uses, min_jaccard, min_tags, recall).select("set_a", "set_b", "shared", "jaccard")
     return pairs.toDF("channel_a", "channel_b", "shared_tags", "jaccard")

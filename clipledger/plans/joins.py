@@ -45,6 +45,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, key_rows: str) -> Da
     return joined.drop("_left_band", "_right_band")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``tiled_join`` for two stored tables whose rows per key are not known yet."""
+    sides = union_all(left.select(key, F.lit(True).alias("_is_left")), right.select(key))
+    most = F.greatest(F.count("_is_left"), F.count("*") - F.count("_is_left"))
+    sizes = sides.groupBy(key).agg(most.alias("_key_rows"), F.count("*").alias("_all")).where("_key_rows < _all")
+    left, right = (spread_join(side, sizes.drop("_all"), key) for side in (left, right))
+    return tiled_join(left, right, key, "_key_rows").drop("_key_rows")
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -83,6 +83,14 @@ def test_frequent_tags_under_a_tail_far_longer_than_the_sketch(spark):
     _assert_frequent_tags_are_close(sketches.frequent_tags(videos), exact)
 
 
+def test_similar_channels_miss_few_pairs_and_no_equal_sets(spark, data_dir):
+    exact = {tuple(row.values()) for row in sql_rows("similar_channels", data_dir)}
+    found = tuples(estimates.approx_similar_channels(spark, data_dir))
+    missed = exact - set(found)
+    assert exact and len(found) == len(exact) - len(missed)
+    assert len(missed) <= len(exact) / 10 and all(jaccard < 1 for *_, jaccard in missed)
+
+
 def test_the_id_screen_never_calls_a_stored_video_new(spark, data_dir):
     stored = {row["video_id"] for row in stored_rows(data_dir, "videos")}
     mentions = Counter(entry["video_id"] for entry in sql_rows("playlist_videos", data_dir))
