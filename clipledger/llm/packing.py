@@ -6,10 +6,12 @@ those counts: the longest piece left starts one, and a subset-sum search fills i
 (Gupta and Ho, 1999; Fleszar and Hindi, 2002). Pieces then find their places by a join with the plan.
 """
 
+import re
+import struct
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -25,45 +27,64 @@ from clipledger.plans.scratch import materialize
 
 TOKEN = np.dtype("<u4")
 
-# The words whose ids a task remembers, and the words given to the tokenizer in one call.
-REMEMBERED_WORDS, WORDS_PER_CALL = 500_000, 256
+# The words whose ids a task remembers.
+REMEMBERED_WORDS = 500_000
+
+# Most words are Latin letters with perhaps some punctuation after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!-&(-/:;=?@]*)")
 
 _PLACE = ["sequence_id", "offset"]
 _SLOTS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
-class _Encoder:
-    """Token ids of texts: all in a row, and each text's number of them."""
+class _Encoder(dict):
+    """Token ids of texts. As a mapping, it holds the ids of words, and works them out when first asked."""
 
-    def __init__(self, tokenizer_path: str, by_word: bool):
+    def __init__(self, tokenizer_path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = by_word
-        self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self.by_word:
-            ids = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN) for text in texts.tolist()]
-            return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
+    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and each text's number of them."""
+        ids = [self._encode(text) for text in texts.tolist()]
+        return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
 
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``whole``, put together from the ids of words."""
         words = Words.of(texts)
         distinct = words.distinct.to_numpy(zero_copy_only=False)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {word: self.known[word] for word in distinct if word in self.known}
-        self._learn([word for word in distinct if word not in self.known])
-        spelled = pa.array(list(map(self.known.get, distinct)), pa.large_binary()).take(words.codes)
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        spelled = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(words.codes)
         ids_before = np.append(0, np.cumsum(byte_lengths(spelled))) // TOKEN.itemsize
         ids = np.frombuffer(spelled.buffers()[2], TOKEN, ids_before[-1])
         return ids, np.diff(ids_before[np.cumsum(words.counts)], prepend=0)
 
-    def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN).tobytes()
-            cuts = TOKEN.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            self.known.update(zip(some, [ids[first:end] for first, end in pairwise(cuts.tolist())]))
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self._encode(word).tobytes()
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            # Normalising and splitting take most of a tokenizer's time, and letters alone need neither.
+            tokens = self.tokenizer.model.tokenize(word.translate(self._spellings))
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        self[word] = ids
+        return ids
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How the tokenizer presents each letter to its model."""
+        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN)
 
 
 def cut_documents(
@@ -74,12 +95,12 @@ def cut_documents(
     A piece has ``doc_id``, ``start``, ``length``, its document's ``doc_tokens``, and its ``ids`` as
     little-endian 32-bit numbers. A null or empty text is the end id alone, and a repeated row gives its
     pieces again. ``by_word`` encodes each distinct word once, which is many times faster, and is exact
-    for tokenizers that drop white space and never form a token across it.
+    for tokenizers that drop white space, and split at it and between letters and punctuation.
     """
-    encode = _Encoder(tokenizer_path, by_word)
+    encoder = _Encoder(tokenizer_path)
 
     def cut(chunk: pa.RecordBatch) -> Columns:
-        ids, counts = encode(chunk["text"])
+        ids, counts = (encoder.by_word if by_word else encoder.whole)(chunk["text"])
         ids, sizes = np.insert(ids, np.cumsum(counts), end_id), counts + 1
         pieces = -(-sizes // capacity)
         rows, starts = np.repeat(np.arange(len(chunk)), pieces), places(pieces) * capacity
