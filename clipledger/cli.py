@@ -3,12 +3,15 @@
 import argparse
 import inspect
 import logging
+import os
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clipledger.functions.urls import DEFAULT_SITE, Site
 from clipledger.jobs import channels, compaction, exchange, ingest, refresh, reporting, responses, upkeep, watch
+from clipledger.plans.scratch import LOCAL_FOLDER_VARIABLE
 from clipledger.queries import named_queries
 from clipledger.session import build_session
 from clipledger.sources.catalog import CSV, PARQUET
@@ -20,20 +23,25 @@ JOBS = (
     ingest.ingest_videos,
     ingest.ingest_collections,
     ingest.ingest_videos_distinct,
+    ingest.extend_raw_catalog,
     ingest.resume_ingest,
     ingest.screen_urls,
     ingest.plan_lookups,
+    ingest.plan_next_requests,
     reporting.catalog_report,
     reporting.add_count_summaries,
     reporting.save_id_summary,
     reporting.screen_listed_ids,
     channels.refresh_channels,
     channels.upsert_channels,
+    channels.update_channel_file,
     compaction.compact_catalog,
     compaction.compact_to_parquet,
     upkeep.dedup_videos,
     upkeep.validate_videos,
     upkeep.refresh_video_views,
+    upkeep.purge_unavailable_videos,
+    upkeep.repair_catalog,
     exchange.audit_catalog_files,
     exchange.import_catalog_files,
     exchange.export_catalog_csv,
@@ -71,6 +79,7 @@ def _add_command(commands, job: Callable[..., DataFrame]) -> None:
     special = {
         "name": {"choices": sorted(named_queries())},
         "file_format": {"choices": [CSV, PARQUET], "help": "default: %(default)s"},
+        "max_stages": {"type": int},
         "site": {
             "type": _site,
             "help": f"host and short-link host; default: {DEFAULT_SITE.host},{DEFAULT_SITE.short_host}",
@@ -103,6 +112,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, shown_rows, table = arguments.pop("job"), arguments.pop("show"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clipledger").setLevel(logging.INFO)
+    os.environ.setdefault(LOCAL_FOLDER_VARIABLE, tempfile.gettempdir())
 
     result = job(SparkSession.getActiveSession() or build_session(), **arguments)
     if table:

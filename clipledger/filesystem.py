@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -10,6 +11,11 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = "_draft_"
+
+# The names that Spark takes for data.
+VISIBLE = "[!_.]*"
+
 
 class Location:
     """A file or folder, which need not exist."""
@@ -70,19 +76,41 @@ class Location:
         """Whether a file, not a folder, is at this path."""
         return self._fs.isFile(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The sorted names directly in this folder; none if there is no such folder.
-
-        As in Spark, names that start with ``_`` or ``.`` are not data and are left out.
-        """
+    def _entries(self, pattern: str):
         if not self._fs.isDirectory(self._hadoop_path):
             return []
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._fs.listStatus(self._hadoop_path, matches)
+
+    def has(self, pattern: str) -> bool:
+        """Whether this is a folder in which a name matches the glob pattern. No name is fetched."""
+        return len(self._entries(pattern)) > 0
+
+    def find(self, pattern: str) -> Iterator[Location]:
+        """What is directly in this folder and matches the glob pattern, fetched one by one."""
+        return (self / entry.getPath().getName() for entry in self._entries(pattern))
+
+    def names(self, pattern: str = VISIBLE) -> list[str]:
+        """The sorted names that ``find`` gives, where they are few. Large folders are listed as tables."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def write_listing(self, target: Location) -> None:
+        """Write the status of each of this folder's entries to a new file, as JSON lines, without fetching any."""
         jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
-        # Joined in the JVM, because a call per entry would take minutes on a large folder.
-        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        accessor = getattr(jvm, "com.fasterxml.jackson.annotation.PropertyAccessor")
+        visibility = getattr(jvm, "com.fasterxml.jackson.annotation.JsonAutoDetect$Visibility")
+        # Fields are written, not getters, some of which ask the operating system about each file.
+        mapper = getattr(jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+        mapper.setVisibility(accessor.ALL, visibility.NONE).setVisibility(accessor.FIELD, visibility.ANY)
+        writer = mapper.writerFor(getattr(jvm, "org.apache.hadoop.fs.FileStatus")._java_lang_class)
+        lines = writer.withRootValueSeparator("\n").writeValues(
+            jvm.java.io.OutputStreamWriter(target._fs.create(target._hadoop_path, False), "UTF-8")
+        )
+        try:
+            entries = getattr(jvm, "scala.Predef").genericWrapArray(self._fs.listStatus(self._hadoop_path))
+            lines.writeAll(getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(entries))
+        finally:
+            lines.close()
 
     def make_folder(self) -> Location:
         """Create this folder and its parents if they are missing."""
@@ -120,13 +148,18 @@ def draft_of(target: Location) -> Iterator[Location]:
 
     Readers skip hidden names, so a write that is cut short is never taken for data.
     """
-    folder = WorkFolder(target.parent, "_draft_")
+    folder = WorkFolder(target.parent, DRAFT_PREFIX)
     try:
         yield folder / "data"
     finally:
         folder.discard()
 
 
+def glob_escaped(path: object) -> str:
+    """A path as a pattern in which its own brackets and wildcards stand for themselves."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", str(path))
+
+
 def time_stamp() -> str:
     """The current UTC time as a name that sorts in time order."""
     return datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.filesystem import Location, time_stamp
-from clipledger.functions.values import or_default
 from clipledger.operators.exchange import match_offers, merge_videos, migrate_raw_records
 from clipledger.operators.quality import audit_files
-from clipledger.plans.constants import constant_table
+from clipledger.plans.constants import empty_table
 from clipledger.plans.scratch import materialize
 from clipledger.schemas import CATALOG_FILES, STORED_ORDER, VIDEO_HEADERS, VIDEOS
-from clipledger.sources.catalog import read_videos
+from clipledger.sources.catalog import Catalog, Rewrite, read_videos
 from clipledger.sources.csv_reader import CsvFiles, read_csv_folder, read_csv_tree
-from clipledger.sources.csv_writer import write_csv
+from clipledger.sources.csv_writer import write_csv_folder
+from clipledger.sources.folders import list_folder
 from clipledger.sources.inputs import read_categories
 from clipledger.sources.parquet import publish
 from clipledger.sources.video_csv import to_catalog_rows, to_records, video_records
@@ -21,9 +21,12 @@ from clipledger.sources.video_csv import to_catalog_rows, to_records, video_reco
 def audit_catalog_files(spark: SparkSession, csv_folder: str, audit_table: str) -> DataFrame:
     """Publish and return, for every entry of a folder, whether the jobs would read it, skip it or ignore it."""
     folder = Location(spark, csv_folder)
-    others = [(f"{folder.name}/{name}",) for name in folder.names() if not name.endswith(".csv")]
+    ignored = empty_table(spark, CATALOG_FILES)
+    if folder.has("*"):
+        others = list_folder(folder).where(~(F.col("is_file") & F.col("name").endswith(".csv")))
+        ignored = others.select(F.concat(F.lit(f"{folder.name}/"), "name").alias("path"))
     summaries = read_csv_folder(folder, VIDEO_HEADERS).loaded().summaries()
-    return publish(audit_files(summaries, constant_table(spark, others, CATALOG_FILES)), audit_table)
+    return publish(audit_files(summaries, ignored), audit_table)
 
 
 def import_catalog_files(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
@@ -38,28 +41,29 @@ def import_catalog_files(spark: SparkSession, csv_folder: str, output: str) -> D
 
 
 def export_catalog_csv(spark: SparkSession, catalog: str, export_folder: str) -> DataFrame:
-    """Write every catalog row to a new time-stamped CSV export; return the records as read back from it."""
-    export = Location(spark, export_folder) / f"catalog_{time_stamp()}.csv"
-    write_csv(to_records(read_videos(spark, catalog)), VIDEO_HEADERS, export)
+    """Write every catalog row to a new time-stamped folder of CSV files; return the records as read back from it."""
+    export = Location(spark, export_folder) / f"catalog_{time_stamp()}"
+    write_csv_folder(to_records(read_videos(spark, catalog)), VIDEO_HEADERS, export, "catalog")
     return video_records(read_csv_folder(export, VIDEO_HEADERS)).select(*VIDEO_HEADERS)
 
 
-def publish_merged(videos: DataFrame, files: CsvFiles, table: str) -> DataFrame:
-    """Publish the videos, plus those that only the files have, as the table's next version.
+def publish_merged(videos: DataFrame, files: CsvFiles, rewrite: Rewrite) -> DataFrame:
+    """Publish the videos, plus those that only the files have, as the rewrite's snapshot.
 
     The merged rows are returned with their ``action``: ``inserted``, ``matched``, or ``kept`` if no file has them.
     """
     offers = materialize(match_offers(to_catalog_rows(video_records(files)), videos))
-    merged = publish(merge_videos(videos, offers), table).join(offers.select("video_id", "action"), "video_id", "left")
-    return merged.withColumn("action", or_default("action", "kept"))
+    merged = rewrite.publish_rows(merge_videos(videos, offers))
+    return merged.join(offers.select("video_id", "action"), "video_id", "left").fillna("kept", "action")
 
 
 def merge_files_into_catalog(
     spark: SparkSession, catalog: str, csv_folder: str, output: str | None = None
 ) -> DataFrame:
-    """Merge a folder of CSV batches into the catalog, as its next version or as that of ``output``."""
+    """Merge a folder of CSV batches into the catalog, or into a copy of it that replaces ``output``."""
+    rewrite = Rewrite(Catalog(spark, output or catalog))
     files = read_csv_folder(Location(spark, csv_folder), VIDEO_HEADERS).loaded()
-    return publish_merged(read_videos(spark, catalog), files, output or catalog)
+    return publish_merged(read_videos(spark, catalog), files, rewrite)
 
 
 def publish_migrated(files: CsvFiles, categories: DataFrame, output: str) -> DataFrame:
@@ -71,7 +75,7 @@ def publish_migrated(files: CsvFiles, categories: DataFrame, output: str) -> Dat
     rows = materialize(migrate_raw_records(video_records(files), categories))
     malformed = rows.where(bad_list).select("video_id", *STORED_ORDER, "malformed_topics", "malformed_tags")
     publish(malformed, f"{output}/malformed_lists")
-    publish(rows.select(*VIDEOS.names), f"{output}/videos")
+    Rewrite(Catalog(rows.sparkSession, f"{output}/videos")).publish_rows(rows)
     return rows.select(*VIDEOS.names, bad_list.alias("bad_list"))
 
 

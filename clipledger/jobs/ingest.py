@@ -5,18 +5,30 @@ written, and a second run adds nothing.
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipledger.filesystem import Location
+from clipledger.functions.csv_text import bracketed_text
 from clipledger.functions.urls import DEFAULT_SITE, Site
+from clipledger.functions.values import empty_to_null
 from clipledger.operators import ingest, seeds
-from clipledger.operators.dedup import drop_later_copies, ingest_summary
+from clipledger.operators.dedup import dedup_keep_first, drop_later_copies, ingest_summary
 from clipledger.operators.listings import listing_progress
+from clipledger.operators.requests import bundle_lookups, open_requests
+from clipledger.plans.constants import empty_table
+from clipledger.plans.joins import union_all
 from clipledger.plans.scratch import materialize, materialize_counted
-from clipledger.sources.catalog import CSV, PARQUET, Catalog, batch_name, read_videos
+from clipledger.schemas import RESPONSES, VIDEO_HEADERS
+from clipledger.sources.catalog import CSV, PARQUET, Catalog, Rewrite, batch_name, read_videos
+from clipledger.sources.channel_table import read_channels
+from clipledger.sources.csv_reader import read_csv_folder, read_csv_tree
+from clipledger.sources.csv_writer import write_csv
 from clipledger.sources.inputs import read_categories, read_responses, read_url_list
 from clipledger.sources.parquet import publish
+from clipledger.sources.video_csv import to_records, video_records
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +48,7 @@ def ingest_videos(
         ingest.new_rows(
             read_url_list(spark, url_list),
             read_responses(spark, responses),
-            store.read(["video_id"]),
+            store.ids(),
             read_categories(spark, categories),
             site,
         )
@@ -61,7 +73,7 @@ def ingest_collections(
     publish(targets.where(~F.col("complete")).drop("complete"), f"{log_folder}/broken_listings")
 
     rows, row_count = materialize_counted(
-        ingest.new_collection_rows(targets, saved, store.read(["video_id"]), read_categories(spark, categories))
+        ingest.new_collection_rows(targets, saved, store.ids(), read_categories(spark, categories))
     )
     if row_count:
         batches = rows.withColumn("batch_id", F.format_string(f"{name}_%019d", "line_id"))
@@ -79,12 +91,52 @@ def ingest_videos_distinct(
     """
     store, name = Catalog(spark, catalog), batch_name()
     urls, saved = read_url_list(spark, url_list), read_responses(spark, responses)
-    store.append(ingest.new_raw_rows(urls, saved, store.read(["video_id"]), site), ["video_id"], name, PARQUET)
-    current = publish(drop_later_copies(store.read()), snapshot)
-    log.info("the snapshot has %d videos, %d channels and %.2f hours", *ingest_summary(current).first())
+    store.append(materialize(ingest.new_raw_rows(urls, saved, store.ids(), site)), ["video_id"], name, PARQUET)
+    current = Rewrite(Catalog(spark, snapshot)).publish_rows(drop_later_copies(store.read()))
+    _log_summary(current)
     return current.withColumn("is_new", F.col("batch_id") == name)
 
 
+def extend_raw_catalog(
+    spark: SparkSession, url_list: str, responses: str, raw_table: str, snapshot: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The distinct ingest for a catalog kept as CSV in the older format, with category codes and bracketed lists.
+
+    ``raw_table`` is a folder with CSV files at any depth, or one file. Stored files are never changed: new
+    records go to its subfolder ``appended``, or to ``<file>.appended``. The CSV snapshot replaces the previous
+    one, and its records are returned as read back, with ``is_new`` on those that this run appended.
+    """
+    table, rewrite = Location(spark, raw_table), Rewrite(Catalog(spark, snapshot))
+    additions = Location(spark, f"{table}.appended") if table.is_file() else table / "appended"
+    files = read_csv_tree(table, VIDEO_HEADERS)
+    if table.is_file():
+        files = replace(files, records=files.records.unionByName(read_csv_tree(additions, VIDEO_HEADERS).records))
+    files = files.finished(additions).loaded()
+
+    rows = ingest.new_raw_rows(read_url_list(spark, url_list), read_responses(spark, responses), files.rows(), site)
+    added, added_count = materialize_counted(to_records(rows, keep_empty_id=True, list_text=bracketed_text))
+    if added_count:
+        write_csv(added, VIDEO_HEADERS, additions, batch_name())
+
+    was_appended = F.col("path").startswith(f"{additions.name}/" if table.is_file() else f"{table.name}/appended/")
+    records = union_all(
+        video_records(files).withColumns({"is_new": F.lit(False), "was_appended": was_appended}),
+        added.withColumns({"is_new": F.lit(True), "video_id": empty_to_null("video_id")}),
+    )
+    kept = materialize(dedup_keep_first(records, order=["is_new", "was_appended", "path", "row_seq"]))
+    rewrite.publish_records(kept)
+    _log_summary(kept)
+
+    same_id = F.struct("video_id").alias("same_id")
+    written = video_records(read_csv_folder(rewrite.live, VIDEO_HEADERS)).select(*VIDEO_HEADERS, same_id)
+    flagged = written.join(kept.where("is_new").select(same_id, "is_new"), "same_id", "left")
+    return flagged.drop("same_id").fillna(False, "is_new")
+
+
+def _log_summary(snapshot: DataFrame) -> None:
+    log.info("the snapshot has %d videos, %d channels and %.2f hours", *ingest_summary(snapshot).first())
+
+
 def resume_ingest(
     spark: SparkSession,
     url_list: str,
@@ -104,7 +156,7 @@ def resume_ingest(
         saved = saved.where(F.col("fetched_at") <= F.lit(fetched_until).cast("timestamp"))
     rows, row_count = materialize_counted(
         ingest.missing_rows(
-            read_url_list(spark, url_list), saved, store.read(["video_id"]), read_categories(spark, categories), site
+            read_url_list(spark, url_list), saved, store.ids(), read_categories(spark, categories), site
         )
     )
     if row_count:
@@ -125,5 +177,26 @@ def plan_lookups(
 ) -> DataFrame:
     """Publish and return the lookup requests that would fetch the listed videos that are not stored yet."""
     listed = seeds.expand_urls(read_url_list(spark, url_list), read_responses(spark, responses), site)
-    candidates = ingest.new_video_ids(listed, read_videos(spark, catalog, ["video_id"]))
+    candidates = ingest.new_video_ids(listed, Catalog(spark, catalog).ids())
     return publish(ingest.lookup_batches(candidates), work_list)
+
+
+def plan_next_requests(
+    spark: SparkSession,
+    url_list: str,
+    responses: str,
+    catalog: str,
+    channel_table: str,
+    work_list: str,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """Publish every call that the next collection run has to make; return them with one row per target.
+
+    In the work list, videos are bundled into lookups of at most 50. Missing responses and tables are empty,
+    so this also plans the very first run.
+    """
+    saved = read_responses(spark, responses) if Location(spark, responses).exists() else empty_table(spark, RESPONSES)
+    videos, channels = read_videos(spark, catalog, ["video_id", "channel_id"]), read_channels(spark, channel_table)
+    requests = materialize(open_requests(read_url_list(spark, url_list), saved, videos, channels, site))
+    publish(bundle_lookups(requests), work_list)
+    return requests

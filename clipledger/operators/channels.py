@@ -7,6 +7,7 @@ from clipledger.functions.times import parse_leading_date
 from clipledger.functions.values import (
     computed_once,
     is_filled,
+    join_list,
     or_default,
     or_empty_list,
     parse_count,
@@ -20,9 +21,8 @@ from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.scratch import materialize
 from clipledger.schemas import CHANNELS
 
-# The catalog columns that a channel's row is computed from, and the columns that the API supplies.
+# The catalog columns that a channel's row is computed from.
 ROLLUP_COLUMNS = ["video_id", "channel_id", "topics", "length_seconds", "views", "tags"]
-PROFILE_COLUMNS = ["channel_name", "subscribers", "reported_videos", "created_date"]
 
 _PROFILE_FIELDS = """
     snippet STRUCT<title STRING, publishedAt STRING>,
@@ -49,13 +49,15 @@ def channel_rollup(videos: DataFrame) -> DataFrame:
     )
 
 
-def channel_term_sets(videos: DataFrame) -> DataFrame:
+def channel_term_sets(videos: DataFrame, untrimmed: bool = False) -> DataFrame:
     """Per channel: the sorted sets of all its ``tags`` and all its ``topics``, possibly empty.
 
     Terms are made distinct across the cluster first. The task that assembles a channel's set thus
-    receives exactly that set, however many videos the channel has.
+    receives exactly that set, however many videos the channel has. ``untrimmed`` terms, which older
+    channel files have, are the pieces of the lists' text between bare commas, even empty ones.
     """
-    tags, topics = or_empty_list("tags"), or_empty_list("topics")
+    tags, topics = (or_empty_list(F.split(join_list(name), ",") if untrimmed else name) for name in ("tags", "topics"))
+    is_term = F.lit(True) if untrimmed else is_filled("term")
     terms = (
         with_channel(videos)
         .select("channel_id", F.size(tags).alias("tag_count"), F.concat(tags, topics).alias("terms"))
@@ -63,7 +65,7 @@ def channel_term_sets(videos: DataFrame) -> DataFrame:
         .select("channel_id", (F.col("index") < F.col("tag_count")).alias("is_tag"), "term")
     )
     sets = [
-        F.sort_array(F.collect_list(F.when(belongs & is_filled("term"), F.col("term")))).alias(name)
+        F.sort_array(F.collect_list(F.when(belongs & is_term, F.col("term")))).alias(name)
         for name, belongs in (("tags", F.col("is_tag")), ("topics", ~F.col("is_tag")))
     ]
     return terms.distinct().groupBy("channel_id").agg(*sets)
@@ -109,9 +111,9 @@ def of_new_channels(videos: DataFrame, channels: DataFrame) -> DataFrame:
     return spread_join(videos, materialize(new_channels), "channel_id", "left_semi")
 
 
-def enrich_channels(videos: DataFrame, responses: DataFrame) -> DataFrame:
+def enrich_channels(videos: DataFrame, responses: DataFrame, untrimmed: bool = False) -> DataFrame:
     """A channel-table row for each channel of the videos; the API's columns are null without a profile."""
-    totals = channel_rollup(videos).join(channel_term_sets(videos), "channel_id")
+    totals = channel_rollup(videos).join(channel_term_sets(videos, untrimmed), "channel_id")
     return totals.join(flatten_channels(responses), "channel_id", "left").select(*CHANNELS.names)
 
 

@@ -38,7 +38,7 @@ def _same_id() -> Column:
     return F.struct("video_id").alias("same_id")
 
 
-def drop_later_copies(videos: DataFrame) -> DataFrame:
+def drop_later_copies(videos: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """``dedup_keep_first`` for rewriting a stored table with all its columns.
 
     A table that is compacted regularly repeats few ids. Then only their rows are shuffled, and all
@@ -46,12 +46,12 @@ def drop_later_copies(videos: DataFrame) -> DataFrame:
     """
     repeated, repeated_count = materialize_counted(_repeated_ids(videos).select(_same_id()))
     if repeated_count > MAX_BROADCAST_IDS:
-        return dedup_keep_first(videos)
+        return dedup_keep_first(videos, order=order)
     single, copies = (
         videos.select("*", _same_id()).join(F.broadcast(repeated), "same_id", how).drop("same_id")
         for how in ("left_anti", "left_semi")
     )
-    return single.unionByName(dedup_keep_first(copies))
+    return single.unionByName(dedup_keep_first(copies, order=order))
 
 
 def duplicate_summary(videos: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.plans.joins import spread_join, union_all
-from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured
+from clipledger.plans.buckets import ScratchBuckets, read_together
+from clipledger.plans.joins import spread_join
+from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured, release
 
 # PageRank steps between two stored states. Six is a multiple of the common cycle lengths two and three.
 STEPS_PER_PASS = 6
 
-# The number of stored waves above which ``flood`` merges them, to keep its plans short.
+# The number of stored waves above which ``flood`` merges the smallest, to keep its plans short.
 MAX_SEPARATE_WAVES = 4
 
 # How far a node walks to find its leader. A step joins only nodes, but saves passes over the edges.
@@ -44,7 +45,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     links = materialize(spread_join(edges, shares, "source").unionByName(loops))
     is_loop = F.col("source") == F.col("target")
 
-    ranks = nodes.select("node", F.lit(1.0).alias("rank"))
+    state = ranks = nodes.select("node", F.lit(1.0).alias("rank"))
     for pass_no in count(1):
         ranks = ranks.withColumn("before_pass", F.col("rank"))
         for _ in range(STEPS_PER_PASS):
@@ -57,7 +58,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                     F.max(F.when(is_loop, F.col("before_pass"))).alias("before_pass"),
                 )
             )
+        superseded = state
         state, change = materialize_measured(ranks, F.max(F.abs(F.col("rank") - F.col("before_step"))))
+        release(superseded)
         # Scaling divides by a sum that is off by up to the same fraction, hence the margin.
         if change is None or change <= tolerance / (2 + tolerance):
             return state.select("node", (F.col("rank") / state.select(F.sum("rank")).scalar()).alias("score"))
@@ -76,19 +79,34 @@ def flood(seeds: DataFrame, edges: DataFrame, choose: Callable[[DataFrame], Data
 
     ``seeds`` has ``node`` and ``label``. In each wave, the nodes reached last offer their labels along
     their edges. ``choose`` reduces the offers (``node``, ``source``, ``label``) to one ``label`` per ``node``.
+    Edges and reached nodes are stored in buckets, so a small wave reads only a small part of them.
     """
-    front, size = materialize_counted(seeds.select("node", "label", F.lit(0).alias("wave")))
-    reached, wave = [front], 0
-    while size:
-        wave += 1
-        offers = spread_join(edges, front.select(F.col("node").alias("source"), "label"), "source")
+    links = ScratchBuckets.store(edges.select("source", "target"), ["source"])
+    front = ScratchBuckets.store(seeds.select("node", "label", F.lit(0).alias("wave")), ["node"])
+    earlier: list[ScratchBuckets] = []
+    for wave in count(1):
+        if not front.size:
+            links.folder.discard()
+            return read_together([front, *earlier])
+        senders = read_together([front]).select(F.col("node").alias("source"), "label")
+        offers = spread_join(read_together([links], senders.select("source")), senders, "source")
         chosen = choose(offers.withColumnRenamed("target", "node"))
-        fresh = chosen.join(union_all(*reached).select("node"), "node", "left_anti")
-        front, size = materialize_counted(fresh.select("node", "label", F.lit(wave).alias("wave")))
-        reached.append(front)
-        if len(reached) > MAX_SEPARATE_WAVES:
-            reached = [materialize(union_all(*reached))]
-    return union_all(*reached)
+        known = read_together([front, *earlier], offers.select("target")).select("node")
+        fresh = chosen.join(known, "node", "left_anti").select("node", "label", F.lit(wave).alias("wave"))
+        front, earlier = ScratchBuckets.store(fresh, ["node"]), _fewer_waves([front, *earlier])
+
+
+def _fewer_waves(waves: list[ScratchBuckets]) -> list[ScratchBuckets]:
+    """Merge the smallest waves if there are too many. A larger one joins them only once they are its equal."""
+    if len(waves) <= MAX_SEPARATE_WAVES:
+        return waves
+    waves, taken = sorted(waves, key=lambda wave: wave.size), 3
+    while taken < len(waves) and waves[taken].size <= sum(wave.size for wave in waves[:taken]):
+        taken += 1
+    merged = ScratchBuckets.store(read_together(waves[:taken]), ["node"])
+    for wave in waves[:taken]:
+        wave.folder.discard()
+    return [merged, *waves[taken:]]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -106,10 +124,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, edge_count = materialize_counted(tidied(edges))
     while edge_count:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+        leaders, superseded = _leaders(edges, seed=len(merges)), edges
         for end in ("source", "target"):
             edges = spread_join(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         edges, edge_count = materialize_counted(tidied(edges))
+        release(superseded)
         merges.append(leaders)
 
     components = edges.toDF("node", "component")
@@ -134,4 +153,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     for _ in range(WALK_STEPS - 1):
         so_far = walks.select("node", F.col("stop").alias("source"))
         walks = spread_join(so_far, steps, "source")
-    return walks.select("node", F.least(ordered("source"), ordered("stop"))["node"].alias("leader"))
+    leaders = materialize(walks.select("node", F.least(ordered("source"), ordered("stop"))["node"].alias("leader")))
+    release(steps)
+    return leaders

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from clipledger.functions.times import SECONDS_PER_DAY, seconds_between
 from clipledger.functions.values import parse_integer
-from clipledger.operators.lookups import SIGHTING_ORDER, latest_sightings, sightings
+from clipledger.operators.lookups import latest_sightings, sightings
 from clipledger.operators.responses import ATTEMPT_ORDER, CHANNEL_STATS, first_item, latest_per_group, successes
 from clipledger.plans.joins import union_all
 from clipledger.plans.ordered import following, group_size, previous, row_number, scan_groups
+from clipledger.schemas import SIGHTING_ORDER
 
 _VIEW_COUNT = "statistics STRUCT<viewCount STRING>"
 

@@ -7,7 +7,7 @@ from clipledger.functions.urls import CHANNEL, DEFAULT_SITE, Site
 from clipledger.functions.values import floor_divide, or_default
 from clipledger.operators import seeds
 from clipledger.operators.listings import LISTING, listing_pages, page_entries, uploads_playlists
-from clipledger.operators.lookups import flatten_videos, flatten_videos_raw, latest_rows, lookup_videos
+from clipledger.operators.lookups import flatten_videos, flatten_videos_raw, lookup_distinct_videos, lookup_videos
 from clipledger.operators.responses import PLAYLIST_ITEMS
 from clipledger.plans.joins import spread_join
 from clipledger.plans.ordered import row_number, scan_groups
@@ -31,13 +31,6 @@ def _new_distinct_ids(candidates: DataFrame, videos: DataFrame) -> DataFrame:
     return candidates.join(videos.select("video_id").distinct(), "video_id", "left_anti")
 
 
-def new_among_few(candidates: DataFrame, videos: DataFrame) -> DataFrame:
-    """``new_video_ids`` for candidates that are few next to the catalog, whose ids are then scanned, not shuffled."""
-    candidates = materialize(candidates)
-    wanted = candidates.select("video_id").distinct()
-    return new_video_ids(candidates, spread_join(videos.select("video_id"), wanted, "video_id", "left_semi"))
-
-
 def pending_video_ids(
     urls: DataFrame, responses: DataFrame, videos: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
@@ -71,7 +64,7 @@ def missing_rows(
 ) -> DataFrame:
     """Like ``new_rows`` with each video once, and with the ``response_id`` that its row comes from."""
     pending = pending_video_ids(urls, responses, videos, site)
-    rows = pending.join(latest_rows(flatten_videos(responses, categories)), "video_id")
+    rows = lookup_distinct_videos(pending, flatten_videos(responses, categories))
     return rows.select("first_line_id", "response_id", *CATALOG_COLUMNS)
 
 
@@ -85,17 +78,21 @@ def new_raw_rows(urls: DataFrame, responses: DataFrame, videos: DataFrame, site:
     )
     reached = seeds.expand_targets(materialize(targets.distinct()), listing_pages(responses, [PLAYLIST_ITEMS]))
     wanted = _new_distinct_ids(reached.select("video_id").distinct(), videos)
-    return wanted.join(latest_rows(flatten_videos_raw(responses)), "video_id").select(*CATALOG_COLUMNS)
+    return lookup_distinct_videos(wanted, flatten_videos_raw(responses)).select(*CATALOG_COLUMNS)
 
 
 def collection_targets(screened: DataFrame, progress: DataFrame) -> DataFrame:
-    """The distinct listings of the accepted lines, with their progress; one never requested is incomplete."""
+    """The distinct listings of the accepted lines, with their progress."""
     targets = screened.where("accepted").select(
         "line_id", seeds.target_endpoint().alias("endpoint"), F.col("identifier").alias("request_key")
     )
+    return with_progress(seeds.distinct_targets(targets), progress)
+
+
+def with_progress(targets: DataFrame, progress: DataFrame) -> DataFrame:
+    """Add to distinct targets whether they are ``complete`` and where to resume; one never requested is not."""
     return (
-        seeds.distinct_targets(targets)
-        .join(progress, LISTING, "left")
+        targets.join(progress, LISTING, "left")
         .withColumn("complete", or_default("complete", False))
         .withColumn("resume_page_no", F.when(~F.col("complete"), or_default("resume_page_no", 0)))
         .select(*LISTING, "first_line_id", "complete", "resume_page_no", "resume_token")
@@ -114,5 +111,5 @@ def new_collection_rows(
     listed = page_entries(spread_join(listing_pages(responses), complete, LISTING))
     candidates = materialize(new_video_ids(listed.select(*CANDIDATE_ORDER, "video_id"), videos))
     finders = candidates.groupBy("video_id").agg(F.min("line_id").alias("line_id"))
-    found = finders.join(latest_rows(flatten_videos(responses, categories)), "video_id")
+    found = lookup_distinct_videos(finders, flatten_videos(responses, categories))
     return spread_join(candidates, found, ["video_id", "line_id"]).select(*CANDIDATE_ORDER, *CATALOG_COLUMNS)

@@ -12,10 +12,9 @@ from clipledger.functions.times import parse_instant
 from clipledger.functions.values import or_default, or_empty_list, parse_count
 from clipledger.operators.responses import ATTEMPT_ORDER, VIDEO_LOOKUP, latest_per_group, successes
 from clipledger.plans.joins import spread_join
+from clipledger.plans.scratch import materialize
 from clipledger.plans.top import first_per_group
-from clipledger.schemas import CATALOG_COLUMNS, UNKNOWN
-
-SIGHTING_ORDER = [*ATTEMPT_ORDER, "pos"]
+from clipledger.schemas import CATALOG_COLUMNS, SIGHTING_ORDER, UNKNOWN
 
 # The fields of an item that make a catalog row. The API sends counts as text.
 _CATALOG_FIELDS = """
@@ -98,14 +97,26 @@ def latest_sightings(rows: DataFrame) -> DataFrame:
     return latest_per_group(rows, ["video_id"], SIGHTING_ORDER)
 
 
-def latest_rows(flattened: DataFrame) -> DataFrame:
-    """Each video's latest catalog columns, and the ``response_id`` that they come from."""
-    return latest_sightings(flattened).select("response_id", *CATALOG_COLUMNS)
+def latest_wanted(sighted: DataFrame, wanted_ids: DataFrame) -> DataFrame:
+    """The latest sighting of each video in a stored table of distinct ids.
+
+    The others are dropped first. Spark knows the table's size, so a day's ids filter the whole history of
+    responses without a shuffle.
+    """
+    return latest_sightings(spread_join(sighted, wanted_ids.select("video_id"), "video_id", "left_semi"))
+
+
+def lookup_distinct_videos(wanted: DataFrame, flattened: DataFrame) -> DataFrame:
+    """Add its latest catalog columns and their ``response_id`` to one row per video; unseen videos drop out."""
+    wanted = materialize(wanted)
+    return wanted.join(latest_wanted(flattened, wanted).select("response_id", *CATALOG_COLUMNS), "video_id")
 
 
 def lookup_videos(wanted: DataFrame, flattened: DataFrame) -> DataFrame:
-    """Add the ``latest_rows`` to rows that may want a video any number of times; unseen videos drop out."""
-    return spread_join(wanted, latest_rows(flattened), "video_id")
+    """``lookup_distinct_videos`` for rows that may want a video any number of times."""
+    wanted = materialize(wanted)
+    latest = latest_wanted(flattened, materialize(wanted.select("video_id").distinct()))
+    return spread_join(wanted, latest.select("response_id", *CATALOG_COLUMNS), "video_id")
 
 
 def normalize_durations(responses: DataFrame) -> DataFrame:
@@ -122,8 +133,8 @@ def normalize_durations(responses: DataFrame) -> DataFrame:
     )
 
 
-def unavailable_videos(responses: DataFrame, videos: DataFrame) -> DataFrame:
-    """Videos that the latest readable lookup asking for them did not return: private or removed ones."""
+def lookup_mentions(responses: DataFrame) -> DataFrame:
+    """One row per readable lookup and ``video_id`` that it names, with ``was_asked`` and ``was_returned``."""
     lookups = successes(responses, VIDEO_LOOKUP).select(
         *ATTEMPT_ORDER,
         F.array_remove(F.split("request_key", ","), "").alias("asked"),
@@ -138,9 +149,14 @@ def unavailable_videos(responses: DataFrame, videos: DataFrame) -> DataFrame:
         )
 
     # An unreadable body has a null list, which makes the union null, so it mentions no video.
-    mentions = lookups.select(*ATTEMPT_ORDER, F.inline(F.transform(F.array_union("asked", "returned"), mention)))
+    return lookups.select(*ATTEMPT_ORDER, F.inline(F.transform(F.array_union("asked", "returned"), mention)))
+
+
+def unavailable_videos(responses: DataFrame, videos: DataFrame) -> DataFrame:
+    """Videos that the latest readable lookup asking for them did not return: private or removed ones."""
     missing = (
-        mentions.groupBy("video_id")
+        lookup_mentions(responses)
+        .groupBy("video_id")
         .agg(
             F.max(F.when(F.col("was_asked"), F.struct(*ATTEMPT_ORDER, "was_returned"))).alias("last_check"),
             F.max(F.when(F.col("was_returned"), F.col("fetched_at"))).alias("last_seen_at"),

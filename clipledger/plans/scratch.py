@@ -57,6 +57,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_current_folder(spark)}/{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> WorkFolder:
+    """A new shared folder that lasts like a ``scratch_path``, but can be discarded sooner."""
+    return WorkFolder(_current_folder(spark), "table-")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate tables made inside the block at its end, for applications that never stop."""
@@ -83,7 +88,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of an intermediate table."""
     spark = rows.sparkSession
-    folder = WorkFolder(_current_folder(spark), "table-")
+    folder = scratch_folder(spark)
     with _freeing_shuffles(spark):
         rows.write.mode("append").parquet(str(folder))
     table = spark.read.schema(rows.schema).parquet(str(folder))

@@ -7,6 +7,7 @@ from clipledger.jobs import exchange
 from clipledger.operators.quality import audit_files
 from clipledger.plans.scratch import scratch_path
 from clipledger.schemas import VIDEO_HEADERS
+from clipledger.sources.catalog import Catalog, Rewrite
 from clipledger.sources.csv_reader import parse_csv
 from clipledger.sources.dataset import read_table, read_tables, table_path
 from clipledger.sources.video_csv import is_batch_file, is_raw_file, with_joined_lists
@@ -43,7 +44,8 @@ def merge_files_into_catalog(spark: SparkSession, data_dir: str, output: str | N
     """Where each video comes from once the handed-in batches are merged in; the merged catalog is written."""
     videos, files = read_tables(spark, data_dir, "videos", "catalog_files")
     batches = parse_csv(files.where(is_batch_file()), VIDEO_HEADERS)
-    return exchange.publish_merged(videos, batches, output or scratch_path(spark)).select(
+    rewrite = Rewrite(Catalog(spark, output or scratch_path(spark)))
+    return exchange.publish_merged(videos, batches, rewrite).select(
         "video_id",
         "action",
         F.col("batch_id").alias("source"),

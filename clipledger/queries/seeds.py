@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clipledger.jobs import ingest as ingest_jobs
 from clipledger.jobs import refresh
 from clipledger.operators import ingest, seeds
-from clipledger.operators.channels import PROFILE_COLUMNS
 from clipledger.plans.scratch import scratch_path
+from clipledger.schemas import PROFILE_COLUMNS
 from clipledger.sources.dataset import read_table, read_tables, table_path
 
 
@@ -58,6 +58,12 @@ def lookup_batches(spark: SparkSession, data_dir: str, output: str | None = None
     return ingest_jobs.plan_lookups(spark, *inputs, output or scratch_path(spark))
 
 
+def plan_next_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per handle, listing, video or channel that is still to be requested; the calls become a work list."""
+    inputs = [table_path(data_dir, name) for name in ("source_urls", "responses", "videos", "channels")]
+    return ingest_jobs.plan_next_requests(spark, *inputs, output or scratch_path(spark))
+
+
 def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line with its contribution, so that lines that contribute nothing can be removed."""
     return seeds.source_yield(*read_tables(spark, data_dir, "source_urls", "responses", "videos"))

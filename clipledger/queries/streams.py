@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipledger.operators.channels import PROFILE_COLUMNS
 from clipledger.plans.scratch import scratch_path
+from clipledger.schemas import PROFILE_COLUMNS
 from clipledger.sources.dataset import read_table, read_tables
 from clipledger.sources.video_csv import with_joined_lists
 from clipledger.streaming.arrivals import arriving_table

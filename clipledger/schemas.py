@@ -98,5 +98,17 @@ STORED_ORDER = ["batch_id", "row_seq"]
 
 CATALOG_COLUMNS = [name for name in VIDEOS.names if name not in STORED_ORDER]
 
+# A video as a lookup showed it, and the order of such sightings.
+SIGHTED_VIDEOS = StructType(
+    [
+        *[VIDEOS[name] for name in CATALOG_COLUMNS],
+        *table_schema(response_id=LongType(), fetched_at=TimestampType(), pos=IntegerType()),
+    ]
+)
+SIGHTING_ORDER = ["fetched_at", "response_id", "pos"]
+
+# The columns of the channel table that the API supplies.
+PROFILE_COLUMNS = ["channel_name", "subscribers", "reported_videos", "created_date"]
+
 # What the catalog stores for a category or language that the site did not give.
 UNKNOWN = "Unknown"

@@ -1,86 +1,162 @@
 """The stored video catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.filesystem import time_stamp
+from clipledger.filesystem import DRAFT_PREFIX, Location, time_stamp
 from clipledger.plans.constants import empty_table
+from clipledger.plans.joins import union_all
 from clipledger.plans.ordered import row_number, scan_groups
-from clipledger.schemas import CATALOG_COLUMNS, STORED_ORDER, VIDEO_HEADERS, VIDEOS
-from clipledger.sources.csv_reader import read_csv_folder
-from clipledger.sources.csv_writer import write_csv
-from clipledger.sources.parquet import VersionedTable, append_parquet, read_parquet
+from clipledger.schemas import CATALOG_COLUMNS, SIGHTED_VIDEOS, SIGHTING_ORDER, STORED_ORDER, VIDEO_HEADERS, VIDEOS
+from clipledger.sources.csv_reader import CsvFiles, read_csv_folder
+from clipledger.sources.csv_writer import holds_batch, write_csv
+from clipledger.sources.folders import finish_replacement, list_folder, replace_entries
+from clipledger.sources.keyed_table import KeyedTable
+from clipledger.sources.parquet import append_parquet, read_appended, read_parquet, write_parquet
 from clipledger.sources.video_csv import headers_for, to_catalog_rows, to_records, video_records
 
 CSV, PARQUET = "csv", "parquet"
 
+# The order of rows across formats: where a Parquet and a CSV row have the same place, Parquet comes first.
+MIXED_ORDER = [*STORED_ORDER, "is_csv"]
+
+_STREAMED = "_streamed"
+
 
 def batch_name(stamp: str | None = None) -> str:
     """The name of a batch ingested at the given time, by default now."""
     return f"metadata_{stamp or time_stamp()}"
 
 
-def snapshot_name(stamp: str) -> str:
-    """The name of a compacted snapshot. It sorts before all batches, so its rows are the first copies."""
-    return f"deduplicated_{stamp}"
+def archive_name(stamp: str) -> str:
+    """The name of the folder that holds what a rewrite replaced."""
+    return f"archive_{stamp}"
 
 
 class Catalog:
-    """A folder of batches, each named ``*.csv`` or ``*.parquet``, that grows by one batch at a time.
+    """The one live folder that all jobs and collectors share.
 
-    A job that rewrites all rows publishes them as a version inside the folder. From then on the
-    latest version is the folder of batches. A single Parquet file is a catalog that cannot grow.
+    It holds ``*.csv`` files, ``*.parquet`` batches and the table of the lookup stream. It grows by a
+    batch at a time, and a ``Rewrite`` replaces exactly what it has read. Opening it completes a rewrite
+    that was stopped. A single Parquet file is a catalog that cannot change.
     """
 
     def __init__(self, spark: SparkSession, path: object):
-        table = VersionedTable(spark, path)
-        self.folder = table.current() or table.folder
+        self.folder = Location(spark, path)
+        self.streamed = KeyedTable(self.folder / _STREAMED, SIGHTED_VIDEOS, ["video_id"], SIGHTING_ORDER)
+        finish_replacement(self.folder)
+
+    def check_writable(self) -> None:
+        """Fail now if the catalog cannot change."""
+        if self.folder.is_file():
+            raise NotADirectoryError(f"{self.folder} is a file; put it in a folder, or name another output")
 
     def holds(self, name: str, file_format: str) -> bool:
         """Whether the batch of this name has been added."""
-        return (self.folder / f"{name}.{file_format}").exists()
+        return holds_batch(self.folder, name) if file_format == CSV else (self.folder / f"{name}.parquet").exists()
 
     def read(
         self, columns: Sequence[str] = CATALOG_COLUMNS, required: str | None = None, strict: bool = False
     ) -> DataFrame:
         """The given catalog columns of all rows, with their stored order. A missing catalog is empty.
 
-        A CSV batch that is broken or lacks the ``required`` column is skipped with a warning, or is an
+        A CSV file that is broken or lacks the ``required`` column is skipped with a warning, or is an
         error with ``strict``.
         """
-        names = self.folder.names()
-        parquet_batches = [name for name in names if name.endswith(".parquet")]
-        if parquet_batches or self.folder.is_file():
-            rows = read_parquet(self.folder, VIDEOS, parquet_batches)
-        else:
-            rows = empty_table(self.folder.spark, VIDEOS)
-        rows = rows.select(*columns, *STORED_ORDER)
-        if not any(name.endswith(".csv") for name in names):
+        return self.read_mixed(columns, required, strict).drop("is_csv")
+
+    def read_mixed(
+        self, columns: Sequence[str] = CATALOG_COLUMNS, required: str | None = None, strict: bool = False
+    ) -> DataFrame:
+        """Like ``read``, with all of ``MIXED_ORDER``. A CSV file is a batch under its own name."""
+        rows = self.typed_rows().select(*columns, *STORED_ORDER, F.lit(False).alias("is_csv"))
+        if files := self.csv_files(columns, required, strict):
+            own_name = F.substring_index("batch_id", "/", -1)
+            imported = to_catalog_rows(video_records(files)).withColumns({"batch_id": own_name, "is_csv": F.lit(True)})
+            return rows.unionByName(imported)
+        return rows
+
+    def ids(self, streamed: bool = True) -> DataFrame:
+        """Every row's ``video_id``, for telling what is new. An empty id that was written as such is not null."""
+        ids, files = self.typed_rows(streamed).select("video_id"), self.csv_files(["video_id"])
+        return ids.unionByName(files.rows().select("video_id")) if files else ids
+
+    def typed_rows(self, streamed: bool = True) -> DataFrame:
+        """The rows of the Parquet batches and of the stream, in which each lookup counts as a batch."""
+        rows = read_parquet(self.folder, VIDEOS) if self.folder.is_file() else read_appended(self.folder, VIDEOS)
+        if not (streamed and self.streamed.folder.exists()):
             return rows
+        place = {"batch_id": F.format_string("streamed_%019d", "response_id"), "row_seq": F.col("pos").cast("long")}
+        return rows.unionByName(self.streamed.read().withColumns(place).select(*VIDEOS.names))
 
+    def csv_files(
+        self, columns: Sequence[str] = CATALOG_COLUMNS, required: str | None = None, strict: bool = False
+    ) -> CsvFiles | None:
+        """The parsed CSV files; None if there are none."""
+        if not self.folder.has("*.csv"):
+            return None
         files = read_csv_folder(self.folder, headers_for(columns))
-        records = video_records((files.requiring(required) if required else files).loaded(strict))
-        # Without folder and suffix, batches of both formats sort together by name, and so by time.
-        own_name = F.regexp_replace("batch_id", r"\A[^/]*/|\.csv\z", "")
-        return rows.unionByName(to_catalog_rows(records).withColumn("batch_id", own_name))
+        return (files.requiring(required) if required else files).loaded(strict)
 
     def append(self, rows: DataFrame, order: Sequence[str], name: str, file_format: str) -> None:
-        """Add rows that have the catalog columns as one batch, in the given order."""
+        """Add stored rows that have the catalog columns as one batch, in an ``order`` that has no ties."""
         if file_format == CSV:
-            write_csv(to_records(rows.orderBy(*order)), VIDEO_HEADERS, self.folder / f"{name}.csv")
+            write_csv(to_records(rows.orderBy(*order), keep_empty_id=True), VIDEO_HEADERS, self.folder, name)
         elif file_format == PARQUET:
             self.append_batches(rows.withColumn("batch_id", F.lit(name)), order, name)
         else:
             raise ValueError(f"a catalog is stored as {CSV!r} or {PARQUET!r}, not as {file_format!r}")
 
     def append_batches(self, rows: DataFrame, order: Sequence[str], name: str) -> None:
-        """Add rows that carry their ``batch_id``. Any number of batches share one set of Parquet files."""
-        numbered = scan_groups(rows, ["batch_id"], order, row_no=row_number())
-        append_parquet(numbered.withColumn("row_seq", F.col("row_no") - 1).select(*VIDEOS.names), self.folder, name)
+        """Like ``append``, for rows that carry their ``batch_id``. All batches share one set of Parquet files."""
+        # Only the keys are numbered, so the wide rows are not stored once more on the way.
+        place = F.struct("batch_id", *order).alias("place")
+        numbered = scan_groups(rows.select("batch_id", *order), ["batch_id"], order, row_no=row_number())
+        numbers = numbered.select(place, (F.col("row_no") - 1).alias("row_seq"))
+        placed = rows.select(*CATALOG_COLUMNS, "batch_id", place).join(numbers, "place")
+        append_parquet(placed.select(*VIDEOS.names), self.folder, name)
+
+
+class Rewrite:
+    """Replaces all that a catalog holds at this moment by one snapshot. Begin it before reading the catalog.
+
+    Batches that arrive later stay live beside the snapshot, whose name sorts before theirs. The replaced
+    files, readable or not, go to a time-stamped folder in ``archive``, by default ``<catalog>.history``.
+    """
+
+    def __init__(self, catalog: Catalog, archive: object | None = None, stamp: str | None = None):
+        catalog.check_writable()
+        self.live, stamp = catalog.folder, stamp or time_stamp()
+        self.name = f"deduplicated_{stamp}"
+        self.archive = Location(self.live.spark, archive or f"{self.live}.history") / archive_name(stamp)
+        is_data = F.col("is_file") | F.col("name").rlike(rf"\.parquet\z|\A{_STREAMED}\z|\A{DRAFT_PREFIX}")
+        self._replaced = list_folder(self.live).where(is_data) if self.live.has("*") else None
+
+    def publish_rows(self, rows: DataFrame) -> DataFrame:
+        """Make catalog rows the snapshot, as Parquet, and return a scan of it that lasts until the next rewrite."""
+        rows, entry = rows.select(*VIDEOS.names), f"{self.name}.parquet"
+        self._publish(lambda folder: write_parquet(rows, folder / entry))
+        return self.live.spark.read.schema(rows.schema).parquet((self.live / entry).path)
+
+    def publish_records(self, records: DataFrame) -> None:
+        """Make records the snapshot, as CSV."""
+        self._publish(lambda folder: write_csv(records, VIDEO_HEADERS, folder, self.name))
+
+    def _publish(self, write: Callable[[Location], object]) -> None:
+        if self._replaced is None or self._replaced.isEmpty():
+            write(self.live)
+        else:
+            replace_entries(self.live, self._replaced, self.archive, write)
 
 
 def read_videos(spark: SparkSession, path: object, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
     """The rows of the ``Catalog`` at a path."""
     return Catalog(spark, path).read(columns)
+
+
+def read_archive(spark: SparkSession, path: object, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
+    """The rows of all the catalogs that rewrites have moved to an archive folder."""
+    archived = [read_videos(spark, folder, columns) for folder in Location(spark, path).find(archive_name("*"))]
+    return union_all(empty_table(spark, VIDEOS).select(*columns, *STORED_ORDER), *archived)

@@ -8,21 +8,23 @@ are read in splits and put together by line, so no task has to hold one.
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem, copy_files
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.filesystem import Location
+from clipledger.filesystem import Location, glob_escaped
 from clipledger.functions.csv_text import cell_text, ends_inside_quotes, split_cells, split_records
 from clipledger.functions.values import LIST_SEPARATOR, computed_once, or_default
-from clipledger.plans.constants import constant_table, empty_table
+from clipledger.plans.constants import empty_table
 from clipledger.plans.joins import spread_join, union_all
-from clipledger.plans.scratch import materialize
+from clipledger.plans.scratch import materialize, scratch_folder
 from clipledger.schemas import CATALOG_FILES
 from clipledger.sources.csv_splits import assemble_records
+from clipledger.sources.csv_writer import PART_SUFFIX_PATTERN, unfinished_batches
+from clipledger.sources.folders import decoded_path, list_folder
 from clipledger.sources.text_lines import read_lines
 
 log = logging.getLogger(__name__)
@@ -32,8 +34,8 @@ DEFAULT_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 OK, EMPTY, OPEN_QUOTE, LONG_RECORD, MISSING_COLUMN = "ok", "empty", "open_quote", "long_record", "missing_column"
 
-# A batch is a file directly in its folder. One that took several tasks to write is a folder of parts.
-BATCH_FILE_PATTERN = r"[^/]*\.csv(/part-[0-9]+-[^/]+\.csv)?"
+# A batch file lies directly in its folder.
+BATCH_FILE_PATTERN = r"[^/]*\.csv"
 
 _FILE_ROW = -1
 
@@ -42,12 +44,11 @@ _FILE_ROW = -1
 class CsvFiles:
     """Parsed files: ``records`` has a row for every file and one for every record of a readable file.
 
-    ``headers`` maps each wanted column to its header. ``folder`` is set if the files are all its batches.
+    ``headers`` maps each wanted column to its header.
     """
 
     records: DataFrame
     headers: Mapping[str, str]
-    folder: Location | None = None
 
     def rows(self) -> DataFrame:
         """``path``, ``row_seq`` (from 0 in each file) and one text column per wanted header."""
@@ -83,24 +84,21 @@ class CsvFiles:
 
         With ``strict``, a file that has content but cannot be read is an error instead.
         """
-        # Batches are mostly tiny, and would otherwise be stored as many tiny files again.
-        files = replace(self, records=materialize(self.records.hint("rebalance")))._with_zero_byte_files()
+        # Batches are mostly tiny. Fewer tasks that each read more of them store them in fewer files.
+        spark = self.records.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        files = replace(self, records=materialize(self.records.coalesce(tasks)))
         for path, reason in files.skipped().hint("rebalance").toLocalIterator():
             if strict and reason != EMPTY:
                 raise ValueError(f"cannot read {path}: {reason}")
             log.warning("skipped %s: %s", path, reason)
         return files
 
-    def _with_zero_byte_files(self) -> CsvFiles:
-        """Spark's scans pass over files without bytes, so these are found by comparing names with the listing."""
-        if self.folder is None:
-            return self
-        unseen = {f"{self.folder.name}/{name}" for name in self.folder.names() if name.endswith(".csv")}
-        batches = self.records.where(F.col("row_seq") == _FILE_ROW).select(F.substring_index("path", "/", 2))
-        unseen.difference_update(path for (path,) in batches.distinct().toLocalIterator())
-        rows = [(path, EMPTY, _FILE_ROW) for path in unseen]
-        empty_files = constant_table(self.folder.spark, rows, self.records.select("path", "status", "row_seq").schema)
-        return replace(self, records=union_all(self.records, empty_files))
+    def finished(self, folder: Location) -> CsvFiles:
+        """Leave out the files of the batches that are not completely published in the folder."""
+        batch = F.regexp_extract("path", rf"([^/]*){PART_SUFFIX_PATTERN}\z", 1)
+        unfinished = list(unfinished_batches(folder))
+        return replace(self, records=self.records.where(~batch.isin(unfinished))) if unfinished else self
 
     def _lacks(self, column: str) -> Column:
         return F.col("places")[list(self.headers).index(column)] < 0
@@ -111,16 +109,46 @@ def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> CsvFiles:
     sized = files.withColumn("file_size", F.octet_length("content"))
 
     def large_file_lines() -> DataFrame:
-        line = F.explode(F.split(F.regexp_replace("content", r"\A\uFEFF", ""), "\n"))
+        text = F.regexp_replace("content", r"\A\uFEFF|\n\z", "")
         large = sized.where(F.col("file_size") > _whole_file_bytes(files.sparkSession))
-        return large.select("path", F.lit(0).alias("split_start"), line.alias("line"))
+        return large.select("path", "file_size", F.lit(0).alias("split_start"), F.explode(F.split(text, "\n")).alias("line"))
 
     return _parsed(sized, large_file_lines, headers)
 
 
 def read_csv_folder(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
-    """Parse the batches in a folder; paths start with the folder's name. A missing folder has none."""
-    return replace(_read_files(folder, [folder.path], BATCH_FILE_PATTERN, headers), folder=folder)
+    """Parse the ``*.csv`` files directly in a folder, except those of an unfinished batch.
+
+    Paths start with the folder's name. A missing folder has no files, and a file stands for itself.
+    """
+    files = _read_files(folder, [folder.path], f"(?![_.]){BATCH_FILE_PATTERN}", headers)
+    if not folder.has("*.csv"):
+        return files
+
+    # Spark's scans pass over files without bytes and over hidden names, so these come from the listing.
+    listed = list_folder(folder).where(F.col("is_file") & F.col("name").endswith(".csv"))
+    path = F.concat(F.lit(f"{folder.name}/"), "name").alias("path")
+    blank = listed.where(F.col("size") == 0).select(path, F.lit(EMPTY).alias("status"), F.lit(_FILE_ROW).alias("row_seq"))
+    records = union_all(files.records, blank)
+    if folder.has("[_.]*csv"):
+        hidden = listed.where((F.col("size") > 0) & F.col("name").rlike(r"\A[_.]"))
+        records = records.unionByName(_read_hidden_files(folder, hidden, headers))
+    return replace(files, records=records).finished(folder)
+
+
+def _read_hidden_files(folder: Location, listed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The records of files whose names Spark refuses to open. Executors copy them to names that it accepts."""
+    copies = (scratch_folder(folder.spark) / "visible").make_folder()
+    source_uri, target_uri = folder.uri, copies.uri
+
+    def copy(entries: Iterable[Row]) -> None:
+        (source, origin), (target, base) = map(FileSystem.from_uri, (source_uri, target_uri))
+        for (name,) in entries:
+            copy_files(f"{origin}/{name}", f"{base}/copy{name}", source_filesystem=source, destination_filesystem=target)
+
+    listed.select("name").hint("rebalance").foreachPartition(copy)
+    records = _read_files(copies, [copies.path], BATCH_FILE_PATTERN, headers).records
+    return records.withColumn("path", F.concat(F.lit(f"{folder.name}/"), F.regexp_replace("path", r"\Avisible/copy", "")))
 
 
 def read_csv_tree(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
@@ -138,20 +166,17 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
     spark = folder.spark
     if not paths or not folder.exists():
         return parse_csv(empty_table(spark, CATALOG_FILES), headers)
-    # Spark would take brackets and wildcards in a file's name for a pattern.
-    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
+    paths = list(map(glob_escaped, paths))
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     above_folder = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{max(folder.depth - 1, 0)}}}/"
 
     def path_of(file: str) -> Column:
-        # File metadata holds a URI, in which a plus sign is not a space.
-        full_path = F.url_decode(F.replace(F.col(file)["file_path"], F.lit("+"), F.lit("%2B")))
-        path = F.regexp_replace(full_path, above_folder, "")
+        path = F.regexp_replace(decoded_path(F.col(file)["file_path"]), above_folder, "")
         return F.when(path.rlike(rf"\A[^/]+(/{pattern})?\z"), path)
 
     def large_file_lines() -> DataFrame:
         lines = read_lines(spark, paths, **options).where(F.col("file.file_size") > _whole_file_bytes(spark))
-        return lines.select(path_of("file").alias("path"), "split_start", "line").dropna(subset="path")
+        return lines.select(path_of("file").alias("path"), "file.file_size", "split_start", "line").dropna(subset="path")
 
     # Conditions on file metadata are settled while files are listed, so the other files are never opened.
     files = spark.read.load(paths, "binaryFile", **options).select(

@@ -10,6 +10,8 @@ from clipledger.plans.ordered import previous, running_sum, scan_groups
 from clipledger.plans.scratch import materialize
 from clipledger.sources.text_lines import LINE_ORDER, with_line_keys
 
+_MARK_BYTES = len("\ufeff".encode())
+
 
 def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From the lines of files: the files as ``path`` and ``is_open``, and their records.
@@ -19,16 +21,27 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     lines = materialize(with_line_keys(lines))
     numbered = materialize(_number_records(lines))
-    files = numbered.groupBy("path").agg(F.max_by("ends_open", F.struct(*LINE_ORDER)).alias("is_open"))
+    # The lines and an LF after each add up to the file, short of a byte-order mark, unless the last has no LF.
+    lacks_last_lf = ~(F.max("file_size") - F.sum(F.col("line_size") + 1)).isin(0, _MARK_BYTES)
+    files = numbered.groupBy("path").agg(
+        F.max_by("ends_open", F.struct(*LINE_ORDER)).alias("is_open"),
+        F.when(lacks_last_lf, F.max(F.struct(*LINE_ORDER))["line_key"]).alias("unended_line"),
+    )
+
+    # A CR ends a record only together with an LF. At the very end of a file it is text, even all alone.
+    is_unended = F.col("line_key").eqNullSafe(F.col("unended_line"))
+    record_no = F.col("record_no") + (~F.col("in_record")).cast("int")
     text = F.array_join(F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line")))["line"], "\n")
+    record = F.when(F.bool_or("is_unended"), text).otherwise(F.regexp_replace(text, r"\r\z", ""))
     records = (
-        spread_join(numbered.where("in_record"), files.where("is_open"), "path", "left_anti")
-        .select("line_key", "record_no")
+        spread_join(numbered, files.where(~F.col("is_open")), "path")
+        .where(F.col("in_record") | (is_unended & (F.col("line_size") > 0)))
+        .select("line_key", record_no.alias("record_no"), is_unended.alias("is_unended"))
         .join(lines, "line_key")
         .groupBy("path", "record_no")
-        .agg(split_cells(F.regexp_replace(text, r"\r\z", "")).alias("cells"))
+        .agg(split_cells(record).alias("cells"))
     )
-    return files, materialize(records)
+    return files.drop("unended_line"), materialize(records)
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
@@ -42,6 +55,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
     traits = lines.select(
         "path",
         *LINE_ORDER,
+        "file_size",
+        F.octet_length(line).alias("line_size"),
         line.isin("", "\r").alias("is_blank"),
         ends_inside_quotes(line).alias("open_from_outside"),
         ends_inside_quotes(F.concat(F.lit('"'), line)).alias("open_from_inside"),
@@ -56,6 +71,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
     states = traits.select(
         "path",
         *LINE_ORDER,
+        "file_size",
+        "line_size",
         (starts_inside | ~F.col("is_blank")).alias("in_record"),
         (~starts_inside & ~F.col("is_blank")).cast("int").alias("starts_record"),
         F.when(starts_inside, from_inside).otherwise(from_outside).alias("ends_open"),

@@ -1,11 +1,17 @@
-"""CSV output that leaves free text exactly as it is."""
+"""CSV output that leaves free text exactly as it is.
 
+Whatever its size, a batch is a row of plain files ``<name>_<n>.csv``, each with the header. They are
+written in a hidden folder and moved out one by one. While any is still in there, the batch is
+unfinished and readers skip the others, so the last move publishes it.
+"""
+
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.filesystem import Location, draft_of
+from clipledger.filesystem import DRAFT_PREFIX, Location, WorkFolder, draft_of, glob_escaped
 
 # Inner quotes are doubled, and outer spaces are kept; Spark's defaults do neither.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -13,15 +19,59 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 # Keeps typical files below the size up to which they are read back whole.
 RECORDS_PER_FILE = 20_000
 
+# What follows a batch's name in the names of its files.
+PART_SUFFIX_PATTERN = r"_[0-9]+\.csv"
+
+_WAITING = ".parts"
+_SPARK_PART = re.compile(r"part-([0-9]+)-.*-c([0-9]+)\.csv")
 
-def write_csv(rows: DataFrame, headers: Mapping[str, str], target: Location) -> None:
-    """Write the columns in ``headers`` as one UTF-8 batch, under a name that is not taken yet.
 
-    Output that fits one file becomes a plain file. Larger output becomes a folder of parts, each
-    with the header, so that it still appears in a single rename.
+def write_csv(rows: DataFrame, headers: Mapping[str, str], folder: Location, name: str) -> None:
+    """Write the columns in ``headers`` as one UTF-8 batch, whose files by name hold the rows in order.
+
+    The name must not be taken. If a stopped run left this very batch unfinished, that one is completed.
     """
+    if waiting := unfinished_batches(folder).get(name):
+        _move_out(waiting, folder, name)
+        return
+    if _has_parts(folder, name):
+        raise FileExistsError(f"{folder} already holds the batch {name}")
+
     named = rows.select(*[F.col(column).alias(header) for column, header in headers.items()])
+    draft = WorkFolder(folder, DRAFT_PREFIX)
+    written, waiting = draft / "data", draft / f"{name}{_WAITING}"
+    try:
+        named.write.options(header=True, maxRecordsPerFile=RECORDS_PER_FILE, **CSV_DIALECT).csv(written.path)
+        written.move_to(waiting)
+        _move_out(waiting, folder, name)
+    finally:
+        if not (waiting.has("part-*") and _has_parts(folder, name)):
+            draft.discard()
+
+
+def write_csv_folder(rows: DataFrame, headers: Mapping[str, str], target: Location, name: str) -> None:
+    """Publish a new folder that holds just one batch."""
     with draft_of(target) as draft:
-        named.write.options(header=True, maxRecordsPerFile=RECORDS_PER_FILE, **CSV_DIALECT).csv(draft.path)
-        parts = draft.names()
-        (draft / parts[0] if len(parts) == 1 else draft).move_to(target)
+        write_csv(rows, headers, draft, name)
+        draft.move_to(target)
+
+
+def unfinished_batches(folder: Location) -> dict[str, Location]:
+    """The batches that are being published, or were when a run stopped, each with where its other files wait."""
+    waiting = [parts for draft in folder.find(f"{DRAFT_PREFIX}*") for parts in draft.find(f"*{_WAITING}")]
+    return {parts.name.removesuffix(_WAITING): parts for parts in waiting if parts.has("part-*")}
+
+
+def holds_batch(folder: Location, name: str) -> bool:
+    """Whether the batch of this name has been published completely."""
+    return _has_parts(folder, name) and name not in unfinished_batches(folder)
+
+
+def _has_parts(folder: Location, name: str) -> bool:
+    return folder.has(f"{glob_escaped(name)}_{'[0-9]' * 11}.csv")
+
+
+def _move_out(waiting: Location, folder: Location, name: str) -> None:
+    for part in waiting.find("part-*"):
+        task, file = map(int, _SPARK_PART.fullmatch(part.name).groups())
+        part.move_to(folder / f"{name}_{task:07d}{file:04d}.csv")

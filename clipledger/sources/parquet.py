@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipledger.filesystem import Location, draft_of
+from clipledger.filesystem import VISIBLE, Location, draft_of, glob_escaped
 from clipledger.plans.constants import empty_table
 
-_VERSION_NAME = re.compile(r"v([0-9]{8})\.(parquet|csv)")
+_VERSION_NAME = re.compile(r"v([0-9]{8})(\.parquet)?")
+_ENTRIES = f"{VISIBLE}.parquet"
 
 
 def holds_parquet(location: Location) -> bool:
     """Whether a path is a Parquet file or a folder of them, judging by names."""
-    return location.name.endswith(".parquet") or any(name.endswith(".parquet") for name in location.names())
+    return location.name.endswith(".parquet") or location.has(_ENTRIES)
 
 
-def read_parquet(location: Location, schema: StructType, entries: Sequence[str] = ()) -> DataFrame:
-    """Read a stored table, or the named entries of a folder. A missing column is an error, not a column of nulls."""
-    paths = [(location / name).path for name in entries] or [location.path]
-    return location.spark.read.parquet(*paths).select(*schema.names).to(schema)
+def read_parquet(location: Location, schema: StructType, entries: str | None = None) -> DataFrame:
+    """Read a stored table, or a folder's entries that match a pattern. A missing column is an error, not nulls."""
+    path = f"{glob_escaped(location)}/{entries}" if entries else glob_escaped(location)
+    return location.spark.read.parquet(path).select(*schema.names).to(schema)
 
 
 def write_parquet(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,8 +45,7 @@ def append_parquet(rows: DataFrame, folder: Location, name: str) -> int:
 
 def read_appended(folder: Location, schema: StructType) -> DataFrame:
     """Read every ``*.parquet`` entry of a folder. A folder that is missing or has none is empty."""
-    entries = [name for name in folder.names() if name.endswith(".parquet")]
-    return read_parquet(folder, schema, entries) if entries else empty_table(folder.spark, schema)
+    return read_parquet(folder, schema, _ENTRIES) if folder.has(_ENTRIES) else empty_table(folder.spark, schema)
 
 
 class VersionedTable:
@@ -59,20 +59,28 @@ class VersionedTable:
         self.spark = spark
         self.folder = Location(spark, path)
 
+    def _versions(self) -> list[re.Match]:
+        return list(filter(None, map(_VERSION_NAME.fullmatch, self.folder.names("v[0-9]*"))))
+
+    def version_no(self) -> int:
+        """The number of the current version; 0 before the first."""
+        return max((int(version.group(1)) for version in self._versions()), default=0)
+
     def current(self) -> Location | None:
         """Where the current rows are; None if the table does not exist."""
-        names = self.folder.names()
-        versions = list(filter(_VERSION_NAME.fullmatch, names))
-        if versions:
-            return self.folder / versions[-1]
-        return self.folder if names or self.folder.is_file() else None
+        if versions := self._versions():
+            return self.folder / versions[-1].group()
+        return self.folder if self.folder.has(VISIBLE) or self.folder.is_file() else None
 
-    def next_version(self, file_format: str) -> Location:
-        """The path that the next version must be published under."""
+    def check_writable(self) -> None:
+        """Fail now if no version could be published here."""
         if self.folder.is_file():
-            raise NotADirectoryError(f"{self.folder} is a file; put it in a folder to keep versions of it")
-        numbers = [int(match.group(1)) for match in map(_VERSION_NAME.fullmatch, self.folder.names()) if match]
-        return self.folder / f"v{max(numbers, default=0) + 1:08d}.{file_format}"
+            raise NotADirectoryError(f"{self.folder} is a file; put it in a folder, or name another output")
+
+    def next_version(self, suffix: str) -> Location:
+        """The path that the next version must be published under."""
+        self.check_writable()
+        return self.folder / f"v{self.version_no() + 1:08d}{suffix}"
 
     def read(self, schema: StructType) -> DataFrame:
         """The current rows. A missing table is empty; one that exists but cannot be read is an error."""
@@ -82,4 +90,4 @@ class VersionedTable:
 
 def publish(rows: DataFrame, path: object, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as the next version of the versioned table at ``path``, and return them."""
-    return write_parquet(rows, VersionedTable(rows.sparkSession, path).next_version("parquet"), partition_by)
+    return write_parquet(rows, VersionedTable(rows.sparkSession, path).next_version(".parquet"), partition_by)

@@ -4,13 +4,13 @@ A *record* is a video as a file holds it: lists and the publication time are tex
 is the typed form of ``schemas.VIDEOS``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.functions.csv_text import cell_integer
-from clipledger.functions.times import parse_utc_time, utc_text
+from clipledger.functions.times import parse_instant, utc_text
 from clipledger.functions.values import empty_to_null, join_list, split_list
 from clipledger.schemas import VIDEO_HEADERS
 from clipledger.sources.csv_reader import BATCH_FILE_PATTERN, CsvFiles
@@ -47,22 +47,27 @@ def video_records(files: CsvFiles) -> DataFrame:
 def to_catalog_rows(records: DataFrame) -> DataFrame:
     """Type the lists and the publication time of records. Each file becomes a batch named by its path."""
     typed = {column: split_list(column) for column in _LISTS}
-    typed["published"] = parse_utc_time(F.col("published"))
+    typed["published"] = parse_instant(F.col("published"))
     present = {column: value for column, value in typed.items() if column in records.columns}
     return records.withColumns(present).withColumnsRenamed({"path": "batch_id", "published": "published_at"})
 
 
-def to_records(videos: DataFrame) -> DataFrame:
-    """Turn catalog rows into records, in which null and empty text are both an empty cell."""
+def to_records(
+    videos: DataFrame, *leading: Column | str, keep_empty_id: bool = False, list_text: Callable[[str], Column] = join_list
+) -> DataFrame:
+    """Turn catalog rows into records, after any ``leading`` columns. Null and empty text are both an empty cell.
+
+    With ``keep_empty_id``, an empty id is written as ``""``, so that an ingest can see that it is stored.
+    """
 
     def cell(column: str) -> Column:
         if column == "published":
             return utc_text("published_at")
-        if column in _NUMBERS:
+        if column in _NUMBERS or (keep_empty_id and column == "video_id"):
             return F.col(column)
-        return empty_to_null(join_list(column) if column in _LISTS else column)
+        return empty_to_null(list_text(column) if column in _LISTS else column)
 
-    return videos.select(*[cell(column).alias(column) for column in VIDEO_HEADERS])
+    return videos.select(*leading, *[cell(column).alias(column) for column in VIDEO_HEADERS])
 
 
 def with_joined_lists(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from clipledger.functions.bodies import is_quota_error
 from clipledger.functions.times import period_number, period_start, seconds_between
 from clipledger.functions.values import SECONDS_PER_HOUR
-from clipledger.operators.ingest import new_among_few
 from clipledger.operators.listings import listed_ids
 from clipledger.operators.lookups import sightings
 from clipledger.operators.responses import SEARCH_VIDEOS, VIDEO_LOOKUP, is_success, successes
@@ -15,8 +14,10 @@ from clipledger.plans.joins import union_all
 from clipledger.plans.ordered import following, scan_groups
 from clipledger.plans.scratch import materialize
 from clipledger.schemas import table_schema
+from clipledger.sources.keyed_table import KeyedTable
 from clipledger.sources.parquet import VersionedTable, publish
-from clipledger.streaming.base import KeyedTable, TableStream
+from clipledger.streaming.base import TableStream
+from clipledger.streaming.known_ids import KnownIds
 
 HOURLY_ATTEMPTS = table_schema(
     endpoint=StringType(), hour_start=TimestampType(), attempts=LongType(), failures=LongType(), quota_errors=LongType()
@@ -119,10 +120,10 @@ class LookupDelay(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str, videos: DataFrame, patience_seconds: int = SECONDS_PER_HOUR):
         super().__init__(spark, folder)
-        self.videos, self.patience_seconds = videos, patience_seconds
-        self.lookups = KeyedTable(self.folder / "lookups", LOOKUP_TIMES, ["video_id", "fetched_at"])
-        earliest_first = [F.asc_nulls_last("looked_up_at")]
-        self.matches = KeyedTable(self.folder / "matches", MATCHES, ["video_id", "response_id"], earliest_first)
+        self.known, self.patience_seconds = KnownIds(videos), patience_seconds
+        earliest_first, nearby = [F.asc_nulls_last("looked_up_at")], ["video_id", "slot"]
+        self.lookups = KeyedTable(self.folder / "lookups", LOOKUP_TIMES, ["video_id", "fetched_at"], found_by=nearby)
+        self.matches = KeyedTable(self.folder / "matches", MATCHES, ["video_id", "response_id"], earliest_first, nearby)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         finds = successes(arrivals, SEARCH_VIDEOS).select(
@@ -133,7 +134,7 @@ class LookupDelay(TableStream):
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         is_lookup, slot = F.col("response_id").isNull(), F.col("slot")
-        events = materialize(new_among_few(batch.distinct(), self.videos))
+        events = materialize(self.known.unknown(batch.distinct()))
         nearby = events.select("video_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
         timeline = union_all(
             events,

@@ -12,8 +12,9 @@ from clipledger.plans.joins import union_all
 from clipledger.plans.scratch import materialize
 from clipledger.schemas import STORED_ORDER, VIDEOS, table_schema
 from clipledger.sources.csv_reader import CsvFiles, parse_csv, read_csv_files
+from clipledger.sources.keyed_table import KeyedTable
 from clipledger.sources.video_csv import headers_for, is_batch_file, video_records
-from clipledger.streaming.base import KeyedTable, TableStream
+from clipledger.streaming.base import TableStream
 
 COUNTED_VIDEOS = StructType(
     [VIDEOS[name] for name in ("video_id", *STORED_ORDER, "audio_language", "length_seconds", "views")]

@@ -13,11 +13,12 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Tests run thousands of tiny jobs, so they gain from less work per job.
@@ -50,6 +51,15 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch, capsys):
+    """A function that returns the physical plans of a result and of everything stored on the way to it."""
+    frame_type = type(spark.range(1))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: rows.explain() or write(rows)))
+    return lambda result: result.explain() or capsys.readouterr().out
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with a few thousand videos."""

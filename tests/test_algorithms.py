@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clipledger.operators import graphs, quota, tags
+from clipledger.operators import graphs, quota, similarity, tags
 from clipledger.operators.similarity import similar_sets
 from clipledger.plans import joins
+from clipledger.plans.buckets import BUCKET_ROWS_SETTING
 from clipledger.queries.channels import channel_link_rank
 from clipledger.queries.listings import best_sources
 from clipledger.sources.dataset import read_table
@@ -60,15 +61,26 @@ def test_channel_link_rank(spark, request, tables):
         assert row["in_catalog"] == (row["channel_id"] in collected)
 
 
-def test_a_flood_follows_a_cycle_to_its_end(spark):
-    ring = [(f"n{n}", f"n{(n + 1) % 9}") for n in range(9)]
-    seeds = spark.createDataFrame([("n0", "start")], "node STRING, label STRING")
-    reached = graphs.flood(
-        seeds, _edges(
-            spark, [*ring, ("outside", "n0")]
-        ), lambda offers: offers.groupBy("node").agg(F.min("label").alias("label"))
+def test_a_flood_follows_a_long_cycle_with_few_tables_and_reads_few_edges(spark, configure, tmp_path):
+    configure(
+        {
+            "spark.sql.legacy.setCommandRejectsSparkCoreConfs": False,
+            "spark.checkpoint.dir": tmp_path,
+            BUCKET_ROWS_SETTING: 100,
+        }
     )
-    assert tuples(reached) == [(f"n{n}", "start", n) for n in range(9)]
+    ring = [(f"n{n:02d}", f"n{(n + 1) % 40:02d}") for n in range(40)]
+    edges = _edges(spark, ring + [(f"outside{n}", "n00") for n in range(3000)])
+    live_tables, buckets_read = [], []
+
+    def choose(offers):
+        live_tables.append(len(list(tmp_path.glob("*/table-*"))))
+        buckets_read.append(sum("bucket=" in name for name in offers.inputFiles()))
+        return offers.groupBy("node").agg(F.min("label").alias("label"))
+
+    reached = graphs.flood(spark.createDataFrame([("n00", "start")], "node STRING, label STRING"), edges, choose)
+    assert tuples(reached) == [(f"n{n:02d}", "start", n) for n in range(40)]
+    assert (max(live_tables), set(buckets_read)) == (graphs.MAX_SEPARATE_WAVES + 2, {1})
 
 
 def test_connected_components_of_a_long_chain_a_star_and_random_edges(spark):
@@ -113,6 +125,24 @@ def test_an_item_in_every_set_does_not_pair_them_all(spark):
     assert similar_sets(members, 0.5).count() == 0
 
 
+def test_banded_candidates_grow_in_step_with_the_sets_of_a_fixed_vocabulary(spark, monkeypatch):
+    meet, meetings = similarity.band_meetings, []
+
+    def counted(*arguments):
+        pairs = meet(*arguments)
+        meetings.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "band_meetings", counted)
+    for size in (400, 4000):
+        # Sets of 20 among 1,000 items, of which every two neighbours share 15.
+        owner = F.when(F.col("n") < 15, F.floor(F.col("id") / 2)).otherwise(-1 - F.col("id"))
+        members = spark.range(size).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(19))))
+        members = members.select(F.col("id").alias("set_id"), F.pmod(F.xxhash64(owner, "n"), F.lit(1000)).alias("item"))
+        assert 0.98 * size / 2 <= similar_sets(members, 0.5, recall=0.98).count() <= size / 2
+    assert meetings[1] < 11 * meetings[0]
+
+
 def test_tag_pairs_are_exact_when_most_lists_count_as_long(spark, monkeypatch, odd_dir, sample_dir):
     monkeypatch.setattr(tags, "LONG_LIST", 4)
     monkeypatch.setattr(tags, "TAGS_PER_PIECE", 3)

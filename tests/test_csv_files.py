@@ -46,16 +46,35 @@ def test_each_file_is_read_by_its_own_header_or_skipped_whole(read):
             "in/blank.csv": "\n\r\n",
             "in/other.CSV": "A,B\n8,8\n",
             "in/below/deep.csv": "A,B\n9,9\n",
+            "in/sub.csv/part-0-x.csv": "A,B\n9,9\n",
+            "in/_b.csv": "A,B\n3,4\n",
+            "in/_b=1 %20+é.csv": "A,B\n5,6\n",
+            "in/.c.csv": "A,B\n7,8\n",
+            "in/.no [bytes] %é+.csv": "",
+            "in/lone_cr.csv": "A,B\r\n1,\r2\r\n3,4\r",
+            "in/only_cr.csv": "\ufeffA,B\r\n1,2\r\n\r",
         }
     )
     assert tuples(files.rows()) == [
+        ("in/.c.csv", 0, "7", "8"),
+        ("in/_b.csv", 0, "3", "4"),
+        ("in/_b=1 %20+é.csv", 0, "5", "6"),
+        ("in/lone_cr.csv", 0, "1", "\r2"),
+        ("in/lone_cr.csv", 1, "3", "4\r"),
         ("in/narrow.csv", 0, "1", None),
+        ("in/only_cr.csv", 0, "1", "2"),
+        ("in/only_cr.csv", 1, "\r", None),
         ("in/plain.csv", 0, "1", "2"),
         ("in/short.csv", 0, "1", None),
         ("in/swapped.csv", 0, "1", "2"),
         ("in/text.csv", 0, 'x,"y"\r\n\n z ', '5" \\ NA'),
     ]
-    broken = [("in/blank.csv", "empty"), ("in/long.csv", "long_record"), ("in/open.csv", "open_quote")]
+    broken = [
+        ("in/.no [bytes] %é+.csv", "empty"),
+        ("in/blank.csv", "empty"),
+        ("in/long.csv", "long_record"),
+        ("in/open.csv", "open_quote"),
+    ]
     assert tuples(files.skipped()) == broken
     assert tuples(files.requiring("b").skipped()) == sorted([*broken, ("in/narrow.csv", "missing_column")])
     assert "in/narrow.csv" not in values(files.requiring("b").rows(), "path")
@@ -123,13 +142,26 @@ def test_a_missing_or_empty_folder_has_no_rows(spark, tmp_path):
 def test_written_text_comes_back_unchanged(spark, tmp_path, partitions):
     texts = [None, "", " x ", "NA", "#1", 'a"b', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "\t", "\ufeff😀"]
     rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "a STRING, b STRING").repartition(partitions)
-    csv_writer.write_csv(rows, HEADERS, Location(spark, tmp_path / "out.csv"))
+    csv_writer.write_csv(rows, HEADERS, Location(spark, tmp_path), "out")
 
-    assert (tmp_path / "out.csv").is_file() == (partitions == 1)
+    assert [file.is_file() for file in tmp_path.glob("[!.]*")] == [True] * partitions
     assert tuples(read_csv_folder(Location(spark, tmp_path), HEADERS).rows(), "a", "b") == tuples(rows)
     by_python = []
-    for file in filter(lambda path: path.is_file(), tmp_path.rglob("*.csv")):
+    for file in tmp_path.glob("out_*.csv"):
         header, *records = csv.reader(io.StringIO(file.read_bytes().decode(), newline=""))
         assert header == ["A", "B"]
         by_python += map(tuple, records)
     assert sorted(by_python) == tuples(rows.fillna(""))
+
+
+def test_a_batch_that_is_stopped_between_its_files_is_skipped_until_it_is_completed(spark, tmp_path, monkeypatch):
+    rows, folder = spark.range(9, numPartitions=3).selectExpr("id AS a", "id AS b"), Location(spark, tmp_path)
+    moves = [Location.move_to] * 3
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Location, "move_to", lambda source, target: moves.pop()(source, target))
+        csv_writer.write_csv(rows, HEADERS, folder, "out")
+    assert len(list(tmp_path.glob("out_*.csv"))) == 2
+    assert read_csv_folder(folder, HEADERS).rows().isEmpty() and not csv_writer.holds_batch(folder, "out")
+
+    csv_writer.write_csv(rows, HEADERS, folder, "out")
+    assert values(read_csv_folder(folder, HEADERS).rows(), "a") == list("012345678")

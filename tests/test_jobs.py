@@ -14,7 +14,7 @@ from clipledger.cli import JOBS, build_parser, main
 from clipledger.filesystem import Location
 from clipledger.jobs import channels, compaction, exchange, ingest, refresh, reporting, responses, upkeep
 from clipledger.schemas import CHANNEL_HEADERS, VIDEO_HEADERS, VIDEOS
-from clipledger.sources.catalog import read_videos
+from clipledger.sources.catalog import read_archive, read_videos
 from clipledger.sources.channel_table import read_channels
 from tests.comparing import tuples, values
 from tests.rows import (
@@ -215,8 +215,10 @@ def test_the_channel_refresh_only_adds_channels(spark, home, live):
     for is_new in ([False, True], [False, False]):
         refreshed = channels.refresh_channels(spark, live, home / "saved", table)
         assert (tuples(refreshed, *shown), values(refreshed, "is_new")) == (expected, is_new)
-        assert _names(table) == ["earlier.csv", "v00000001.csv"]
-    assert (table / "v00000001.csv").read_text().splitlines()[0] == ",".join(CHANNEL_HEADERS.values())
+        assert _names(table) == ["earlier.csv", "v00000001"]
+    assert {file.read_text().splitlines()[0] for file in table.glob("v00000001/*.csv")} == {
+        ",".join(CHANNEL_HEADERS.values())
+    }
 
 
 def test_a_channel_upsert_replaces_its_own_input_and_is_idempotent(spark, home, live):
@@ -251,7 +253,7 @@ def test_compaction_changes_nothing_without_rows(spark, tmp_path, compact):
 
 
 @pytest.mark.parametrize("compact", [compaction.compact_catalog, compaction.compact_to_parquet])
-@pytest.mark.parametrize("moves_before_stop", [0, 1, 3, 5])
+@pytest.mark.parametrize("moves_before_stop", [0, 2, 3, 4, 5, 6])
 def test_compaction_gives_the_same_rows_after_a_stop(spark, home, live, monkeypatch, compact, moves_before_stop):
     moves = iter([Location.move_to] * moves_before_stop)
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -310,6 +312,7 @@ def test_a_refresh_that_stops_after_the_work_of_every_stage_is_finished_by_resta
         assert not (home / next_output).exists()
     assert tuples(_refresh(spark, home)) == REFRESH_TOTALS
     _assert_refreshed(spark, home)
+    assert read_archive(spark, home / "archive").count() == 8
 
 
 @pytest.mark.parametrize("broken, error", [("new/a.csv", ValueError), ("channels/a.parquet", Py4JJavaError)])
@@ -361,8 +364,8 @@ def test_each_export_goes_to_a_path_of_its_own(spark, home):
 
 def test_merging_the_same_files_again_inserts_nothing(spark, home, live):
     first = exchange.merge_files_into_catalog(spark, home / "catalog", live, home / "merged")
-    second = exchange.merge_files_into_catalog(spark, home / "merged", live, home / "merged")
     assert tuples(first, "video_id", "action") == [("old", "kept"), ("v1", "inserted"), ("v2", "inserted")]
+    second = exchange.merge_files_into_catalog(spark, home / "merged", live, home / "merged")
     assert tuples(second, "video_id", "action") == [("old", "kept"), ("v1", "matched"), ("v2", "matched")]
     merged = _published(spark, home / "merged")
     assert merged.schema.simpleString() == VIDEOS.simpleString()
@@ -400,8 +403,9 @@ def test_clean_and_quarantined_rows_together_are_the_catalog(spark, odd_dir, tmp
 
 def test_refreshing_views_twice_changes_them_once(spark, home):
     first = upkeep.refresh_video_views(spark, home / "catalog", home / "saved", home / "current")
+    assert tuples(first, "old_views", "views") == [(1, 10)]
     second = upkeep.refresh_video_views(spark, home / "current", home / "saved", home / "current")
-    assert [tuples(run, "old_views", "views") for run in (first, second)] == [[(1, 10)], [(10, 10)]]
+    assert tuples(second, "old_views", "views") == [(10, 10)]
     assert tuples(read_videos(spark, home / "current"), "video_id", "channel_id", "views") == [("old", "O", 10)]
 
 

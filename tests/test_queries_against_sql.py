@@ -17,21 +17,18 @@ def test_on_realistic_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_with_the_plans_of_large_data(spark, configure, odd_dir, name):
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_on_odd_tables_with_the_plans_of_large_data(spark, configure, odd_dir, plans, name):
     configure({SLICE_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1})
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    result = QUERIES[name](spark, odd_dir)
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plans(result))
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables_and_without_cross_joins_or_python_stages(spark, empty_dir, monkeypatch, capsys, name):
-    frame_type = type(spark.range(1))
-    write = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: rows.explain() or write(rows)))
+def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
-    result.explain()
-    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", capsys.readouterr().out)
-
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     else:

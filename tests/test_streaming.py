@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,14 @@ from pyspark.sql.types import LongType, StringType
 
 from clipledger.filesystem import Location
 from clipledger.jobs import watch
-from clipledger.schemas import table_schema
+from clipledger.plans.buckets import BUCKET_ROWS_SETTING
+from clipledger.schemas import CHANNELS, table_schema
+from clipledger.sources.catalog import read_videos
+from clipledger.sources.channel_table import read_channels
+from clipledger.sources.keyed_table import KeyedTable
 from clipledger.sources.video_csv import with_joined_lists
-from clipledger.streaming.base import KeyedTable, TableStream
+from clipledger.streaming.base import TableStream
+from clipledger.streaming.known_ids import KnownIds
 from tests.comparing import STATEMENTS, assert_matches_sql, run_sql, tuples, values
 from tests.rows import (
     at,
@@ -50,11 +56,15 @@ def _deliver(inbox, table_name: str, number: int, rows: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrivals_with_a_crash_and_restarts(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_shuffled_arrivals_with_a_crash_and_restarts(spark, configure, odd_dir, tmp_path, monkeypatch, name):
     job, table_name, others = STREAMS[name]
     inbox, rows = tmp_path / "metadata", stored_rows(odd_dir, table_name)
     random.Random(name).shuffle(rows)
-    paths = {parameter: f"{odd_dir}/{table}.parquet" for parameter, table in others.items()}
+    configure({BUCKET_ROWS_SETTING: 20})
+    paths = {parameter: tmp_path / table for parameter, table in others.items()}
+    for folder in paths.values():
+        folder.mkdir()
+        shutil.copy(f"{odd_dir}/{folder.name}.parquet", folder)
 
     def run():
         return job(spark, inbox, state_folder=tmp_path / "state", **paths)
@@ -72,6 +82,10 @@ def test_shuffled_arrivals_with_a_crash_and_restarts(spark, odd_dir, tmp_path, m
     _deliver(inbox, table_name, 2, rows[2::3])
     result = run()
 
+    if job is watch.watch_lookups:
+        assert read_videos(spark, paths["catalog"]).count() == len(stored_rows(odd_dir, "videos")) + result.count()
+    if job is watch.watch_channel_profiles:
+        assert tuples(read_channels(spark, paths["channel_table"])) == tuples(result, *CHANNELS.names)
     if "tags" in result.columns:
         result = with_joined_lists(result)
     assert_matches_sql(result.select(run_sql(STATEMENTS[name], odd_dir).column_names), STATEMENTS[name], odd_dir)
@@ -148,3 +162,28 @@ def test_a_keyed_table_reads_the_same_across_merges_and_replays(spark, tmp_path)
         "000000000001.merged",
         "000000000002.changes",
     }
+
+
+def test_a_lookup_of_one_key_reads_a_small_part_of_a_keyed_table(spark, configure, tmp_path):
+    configure({BUCKET_ROWS_SETTING: 200})
+    schema = table_schema(key=LongType(), amount=LongType())
+    table = KeyedTable(Location(spark, tmp_path), schema, ["key"], merge_every=2)
+    table.upsert(spark.range(5000).selectExpr("id AS key", "id AS amount"), 0)
+    one = spark.createDataFrame([(77, 1)], schema)
+    for epoch in range(1, 6):
+        table.add(one, epoch)
+
+    found = table.read(matching=one)
+    assert tuples(found) == [(77, 82)]
+    assert spark.read.parquet(*[name for name in found.inputFiles() if str(tmp_path) in name]).count() < 250
+    # The latest merge took only the two epochs since the one before.
+    assert (spark.read.parquet(str(tmp_path / "000000000005.merged")).count(), table.read().count()) == (1, 5000)
+
+
+def test_later_micro_batches_read_a_small_part_of_the_catalogs_ids(spark, configure):
+    configure({BUCKET_ROWS_SETTING: 200})
+    known = KnownIds(spark.range(5000).selectExpr("string(id) AS video_id"))
+    for _ in range(2):
+        unknown = known.unknown(spark.createDataFrame([("77",), ("new",)], "video_id STRING"))
+        assert values(unknown, "video_id") == ["new"]
+    assert 1 <= sum("bucket=" in name for name in unknown.inputFiles()) <= 2
