@@ -1,20 +1,54 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_FOLDER OUTPUT``.
 
-Each stage is called as ``stage(spark, docs, sf_dir)`` on all that the one before it kept. All but the
-last return documents; the last returns their pieces with token ids and places in sequences.
+Each stage works on all that the one before it kept. All but the last return documents with the columns
+that they came with; the last returns their pieces with token ids and places in sequences. Odd rows are
+treated as ``clipledger.llm`` and the stage's operator say: rows without ``doc_id`` go, null texts are
+empty, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clipledger.llm import recipe
+from clipledger.llm import mixing, packing, recipe, simhash
+from clipledger.llm.documents import text
+from clipledger.llm.line_dedup import LineIndex
 from clipledger.plans.scratch import materialize, release
+from clipledger.session import build_session
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that the toxicity classifier rejects. Null and empty texts stay, and so do repeats."""
+    return recipe.toxicity_model(spark, sf_dir).drop_toxic(docs)
+
+
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave each shared line only in its first document. Every document stays, even if it ends up empty."""
+    return LineIndex.build(docs).deduplicate(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the smallest id of each SimHash group, once. Null and empty texts are in one group."""
+    return simhash.drop_near_duplicates(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sample to the standard shares of sources, languages and topics; null is a source or language of its own."""
+    margins = recipe.mixture_margins(mixing.keyword_topic(text()))
+    return mixing.calibrate(docs, margins, mixing.word_count(text()), recipe.MIXTURE_SHARE).sample(docs)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row per piece of a document, with its token ids and its place in a sequence."""
+    return packing.pack_pieces(recipe.token_pieces(docs), recipe.SEQUENCE_TOKENS)
+
 
 STAGES = [
-    ("toxicity", recipe.drop_toxic),
-    ("line_dedup", recipe.drop_shared_lines),
-    ("simhash_near_dedup", recipe.drop_near_duplicates),
-    ("mixing", recipe.mix_sources),
-    ("packing", recipe.pack),
+    ("toxicity", drop_toxic),
+    ("line_dedup", drop_shared_lines),
+    ("simhash_near_dedup", drop_near_duplicates),
+    ("mixing", mix_sources),
+    ("packing", pack),
 ]
 
 
@@ -25,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.data_dir)
+    packing.assemble_sequences(pieces, recipe.SEQUENCE_TOKENS).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
