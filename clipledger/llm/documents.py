@@ -26,9 +26,14 @@ def keyed_texts(documents: DataFrame, *more: Column) -> DataFrame:
     return identified(documents).select(*_key(), text().alias("text"), *more)
 
 
-def keyed_rows(documents: DataFrame, *more: Column) -> DataFrame:
+def plain_texts(documents: DataFrame, *more: Column) -> DataFrame:
+    """Like ``keyed_texts``, with ``doc_id`` alone."""
+    return keyed_texts(documents, *more).drop("version")
+
+
+def keyed_rows(documents: DataFrame) -> DataFrame:
     """``DOCUMENT_KEY`` and the whole row as the struct ``document``, where its names can clash with nothing."""
-    return identified(documents).select(*_key(), F.struct("*").alias("document"), *more)
+    return identified(documents).select(*_key(), F.struct("*").alias("document"))
 
 
 def uniform(purpose: str, seed: int, *values: Column | str) -> Column:

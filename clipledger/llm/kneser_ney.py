@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import Columns, Words, as_bytes, map_chunks, places
-from clipledger.llm.documents import keyed_texts
+from clipledger.llm.documents import plain_texts
 from clipledger.llm.weight_sums import complete_sums, document_parts, most_frequent, parts_schema, summable
 from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured, release
@@ -95,8 +95,9 @@ class _Counts:
     @classmethod
     def store(cls, rows: DataFrame, words: Sequence[str], frequency: Column) -> _Counts:
         counted = rows.groupBy(*words).agg(F.count("*").alias("count"), frequency.alias("frequency"))
-        table, rarest = materialize_measured(counted, F.struct(*[F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)]))
-        return cls(table, words, discounts(rarest))
+        rarest = F.struct(*[F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)])
+        table, counts_of_counts = materialize_measured(counted, rarest)
+        return cls(table, words, discounts(counts_of_counts))
 
     def smoothed(self) -> DataFrame:
         """Per n-gram: ``key``, ``context``, ``suffix``, ``frequency``, ``kept`` and its context's ``passed``."""
@@ -115,6 +116,48 @@ class _Counts:
         return grams.select(*keys, "frequency", kept, "masses.passed")
 
 
+def _count_grams(documents: DataFrame, order: int) -> list[_Counts]:
+    """The counts of each order, single words first. A shorter n-gram counts the different words that it follows."""
+    words = [f"word_{place}" for place in range(order)]
+
+    def longest_grams(chunk: pa.RecordBatch) -> Columns:
+        tokens, place, _ = _padded(chunk["text"], order)
+        starts = np.flatnonzero(place >= order - 1) - (order - 1)
+        return {name: tokens[starts + shift].view(np.int64) for shift, name in enumerate(words)}
+
+    grams = map_chunks(plain_texts(documents), longest_grams, ", ".join(f"{name} long" for name in words))
+    levels = [_Counts.store(grams, words, F.count("*"))]
+    for dropped in range(1, order):
+        levels.insert(0, _Counts.store(levels[0].table, words[dropped:], F.sum("frequency")))
+    return levels
+
+
+def _interpolate(levels: Sequence[_Counts], even_share: float) -> list[DataFrame]:
+    """Per order: each n-gram's ``probability``, and as ``weight`` the log10 factor that it owes to its own count."""
+    estimates: list[DataFrame] = []
+    inherited = F.col("passed") * F.col("shorter")
+    columns = {"probability": F.col("kept") + inherited, "weight": F.log10(1 + F.col("kept") / inherited)}
+    for level in levels:
+        if estimates:
+            shorter = estimates[-1].select("key", "probability").toDF("suffix", "shorter")
+            grams = level.smoothed().join(shorter, "suffix")
+        else:
+            grams = level.smoothed().withColumn("shorter", F.lit(even_share))
+        estimates.append(materialize(grams.withColumns(columns).drop("suffix", "shorter", "kept")))
+        release(level.table)
+    return estimates
+
+
+def _additive_weights(estimates: Sequence[DataFrame]) -> DataFrame:
+    """Per key: what it adds as an n-gram, plus what it adds as the context of the next word."""
+    as_gram = union_all(*estimates).select("key", "weight", "frequency")
+    as_context = union_all(*estimates[1:]).select(F.col("context").alias("key"), "passed")
+    weight = F.coalesce(F.max("weight"), F.lit(0.0)) + F.coalesce(F.log10(F.max("passed")), F.lit(0.0))
+    # Only the start marks are contexts without being n-grams, and every document has them.
+    frequency = F.coalesce(F.max("frequency"), F.lit(2**62)).alias("frequency")
+    return union_all(as_gram, as_context).groupBy("key").agg(summable(weight).alias("log10_probability"), frequency)
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """``weights`` has ``key``, ``log10_probability`` and ``frequency``. Every token also adds ``unseen_weight``."""
@@ -129,43 +172,12 @@ class KneserNeyModel:
         """Estimate the model from all of the documents. Without any, every text has probability 1."""
         if order < 2:
             raise ValueError("the order must be at least 2")
-        words = [f"word_{place}" for place in range(order)]
-
-        def longest_grams(chunk: pa.RecordBatch) -> Columns:
-            tokens, place, _ = _padded(chunk["text"], order)
-            starts = np.flatnonzero(place >= order - 1) - (order - 1)
-            return {name: tokens[starts + shift].view(np.int64) for shift, name in enumerate(words)}
-
-        grams = map_chunks(keyed_texts(documents), longest_grams, ", ".join(f"{name} long" for name in words))
-        # A shorter n-gram counts the different words that it follows.
-        levels = [_Counts.store(grams, words, F.count("*"))]
-        for dropped in range(1, order):
-            levels.insert(0, _Counts.store(levels[0].table, words[dropped:], F.sum("frequency")))
-
+        levels = _count_grams(documents, order)
         # Below the single words, every word seen and one that stands for all others are equally likely.
         even_share = 1 / (levels[0].table.count() + 1)
-        estimates: list[DataFrame] = []
-        for level in levels:
-            if estimates:
-                shorter = estimates[-1].select(F.col("key").alias("suffix"), F.col("probability").alias("shorter"))
-                smoothed = level.smoothed().join(shorter, "suffix")
-            else:
-                smoothed = level.smoothed().withColumn("shorter", F.lit(even_share))
-            inherited = F.col("passed") * F.col("shorter")
-            probability = (F.col("kept") + inherited).alias("probability")
-            correction = F.log10(1 + F.col("kept") / inherited).alias("weight")
-            estimates.append(materialize(smoothed.select("key", "context", "frequency", "passed", probability, correction)))
-            release(level.table)
-
+        estimates = _interpolate(levels, even_share)
         passed = estimates[0].select("passed").first()
-        as_gram = union_all(*estimates).select("key", "weight", "frequency")
-        as_context = union_all(*estimates[1:]).select(F.col("context").alias("key"), "passed")
-        weight = F.coalesce(F.max("weight"), F.lit(0.0)) + F.coalesce(F.log10(F.max("passed")), F.lit(0.0))
-        # Only the start marks are contexts without being n-grams, and every document has them.
-        frequency = F.coalesce(F.max("frequency"), F.lit(2**62)).alias("frequency")
-        weights, gram_count = materialize_counted(
-            union_all(as_gram, as_context).groupBy("key").agg(summable(weight).alias("log10_probability"), frequency)
-        )
+        weights, gram_count = materialize_counted(_additive_weights(estimates))
         release(*estimates)
         return cls(weights, gram_count, log10(passed[0] * even_share) if passed else 0.0, order)
 
@@ -196,7 +208,7 @@ class KneserNeyModel:
             rows, rare_keys = map(np.concatenate, zip(*rare))
             return document_parts(chunk, [sizes - (order - 1), known], rows, pa.array(rare_keys))
 
-        parts = map_chunks(keyed_texts(documents), split, parts_schema("long"), chunk_bytes=2**20)
+        parts = map_chunks(plain_texts(documents), split, parts_schema("long"), chunk_bytes=2**20)
         total = F.col("log10_probability") + F.col("n_tokens") * self.unseen_weight
         return complete_sums(parts, self.weights, ["n_tokens", "log10_probability"]).select(
             "doc_id",

@@ -15,7 +15,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clipledger.plans.scratch import materialize_counted
 

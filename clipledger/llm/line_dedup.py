@@ -86,13 +86,9 @@ class LineIndex:
         present = self.holders.join(familiar, ["key", "doc_id"], "left_semi")
         added = materialize(offered.join(present, ["key", "doc_id"], "left_anti"))
         earlier = self.counts.join(familiar.select("key").distinct(), "key", "left_semi")
-        changes = _counted(added).join(earlier.toDF("key", "before", "earlier_owner"), "key", "left").fillna(0, "before")
-        return self._changed(
-            self.holders.unionByName(added),
-            changes.withColumns(
-                {"references": F.col("references") + F.col("before"), "owner": F.least("owner", "earlier_owner")}
-            ),
-        )
+        changes = _counted(added).join(earlier.toDF("key", "before", "earlier_owner"), "key", "left")
+        totals = {"references": F.col("references") + F.col("before"), "owner": F.least("owner", "earlier_owner")}
+        return self._changed(self.holders.unionByName(added), changes.fillna(0, "before").withColumns(totals))
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Forget the documents with these values of ``doc_id``, as if they had never come. Others are ignored."""
@@ -120,7 +116,7 @@ class LineIndex:
         return LineIndex(holders, counts, seen, shared, self.min_length)
 
     def edit(self, documents: DataFrame) -> DataFrame:
-        """Per row of indexed documents: ``doc_id``, ``n_lines``, ``n_dropped``, ``kept_text`` and the row as ``document``.
+        """Per indexed row: ``doc_id``, ``n_lines``, ``n_dropped``, ``kept_text`` and the row itself as ``document``.
 
         A null or empty text is one empty line. The owner keeps every line with its key, and a text that
         loses all lines becomes empty. Copies of a row are edited alike and take no lines from each other.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import Columns, Words, as_bytes, byte_lengths, map_chunks
-from clipledger.llm.documents import keyed_texts
+from clipledger.llm.documents import plain_texts
 from clipledger.llm.lattice import Lattice, Vocabulary
 from clipledger.llm.weight_sums import complete_sums, document_parts, most_frequent, parts_schema, summable
 from clipledger.plans.scratch import materialize, materialize_measured, release
@@ -67,7 +67,7 @@ def count_tokens(documents: DataFrame, is_training: Column) -> DataFrame:
         tokens = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
         return {"key": tokens, "occurrences": np.append(counts, training.sum())}
 
-    texts = keyed_texts(documents, F.coalesce(is_training, F.lit(False)).alias("training")).select("text", "training")
+    texts = plain_texts(documents, F.coalesce(is_training, F.lit(False)).alias("training")).select("text", "training")
     partial = map_chunks(texts, count, "key string, occurrences long")
     return partial.groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
 
@@ -78,7 +78,8 @@ def fit_model(vocabulary: Vocabulary, tokens: DataFrame, ends: int, passes: int)
 
     def improved(model: SubwordModel) -> SubwordModel:
         def expect(chunk: pa.RecordBatch) -> Columns:
-            uses = Lattice(vocabulary, chunk["key"]).expected_counts(model.piece_scores, chunk["occurrences"].to_numpy())
+            lattice = Lattice(vocabulary, chunk["key"])
+            uses = lattice.expected_counts(model.piece_scores, chunk["occurrences"].to_numpy())
             return {"piece": np.flatnonzero(uses), "uses": uses[uses != 0]}
 
         partial = map_chunks(words, expect, "piece int, uses double", "key", LATTICE_CHUNK_BYTES)
@@ -110,7 +111,8 @@ def score_documents(documents: DataFrame, vocabulary: Vocabulary, is_training: C
     model = fit_model(vocabulary, tokens, ends, passes)
 
     def score_tokens(chunk: pa.RecordBatch) -> Columns:
-        return {"key": chunk["key"], "occurrences": chunk["occurrences"], "score": model.log10_probabilities(chunk["key"])}
+        scores = model.log10_probabilities(chunk["key"])
+        return {"key": chunk["key"], "occurrences": chunk["occurrences"], "score": scores}
 
     scored = map_chunks(tokens, score_tokens, "key string, occurrences long, score double", "key", LATTICE_CHUNK_BYTES)
     weights = {
@@ -151,4 +153,5 @@ def _sum_over_tokens(documents: DataFrame, table: DataFrame) -> DataFrame:
         is_rare = (found < 0)[codes]
         return document_parts(chunk, [words.counts + 1, *known], rows[is_rare], distinct.take(codes[is_rare]))
 
-    return complete_sums(map_chunks(keyed_texts(documents), split, parts_schema("string")), table, ["n_tokens", *_WEIGHTS])
+    parts = map_chunks(plain_texts(documents), split, parts_schema("string"))
+    return complete_sums(parts, table, ["n_tokens", *_WEIGHTS])

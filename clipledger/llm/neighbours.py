@@ -17,7 +17,7 @@ from math import ceil, sqrt
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import as_bytes
@@ -27,6 +27,7 @@ from clipledger.plans.top import first_per_group, top_per_group
 # The vectors and queries that a task holds at once, and the queries estimated in one matrix product.
 BLOCK_ROWS, QUERIES_AT_ONCE = 8192, 128
 
+_CODE_COLUMNS = {"code": "binary", "length": "double", "alignment": "double"}
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -100,11 +101,8 @@ class Quantizer:
         return block.filter(vectors.groupby(vectors, sort=False).cumcount().to_numpy() < copies)
 
 
-_CODE_COLUMNS = {"code": "binary", "length": "double", "alignment": "double"}
-
-
 def _rerank(
-    query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, estimates: np.ndarray, lower_bounds: np.ndarray, count: int
+    query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, estimates: np.ndarray, bounds: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The nearest of ``rows`` and their distances, given estimates and lower bounds of the squared distances."""
 
@@ -113,7 +111,7 @@ def _rerank(
 
     if len(rows) > 2 * count:
         likeliest = np.argpartition(estimates, 2 * count)[: 2 * count]
-        may_be_nearer = lower_bounds <= np.sort(squared(rows[likeliest]))[count - 1]
+        may_be_nearer = bounds <= np.sort(squared(rows[likeliest]))[count - 1]
         may_be_nearer[likeliest] = True
         rows = rows[may_be_nearer]
     distances = np.sqrt(squared(rows))
@@ -159,7 +157,7 @@ class OneBitIndex:
         queries, query_count = materialize_counted(first_per_group(queries, ["vec_id"], ["embedding"]))
         blocks = {"block": max(1, ceil(self.size / BLOCK_ROWS)), "query_block": max(1, ceil(query_count / BLOCK_ROWS))}
 
-        def tiled(rows: DataFrame, own: str, other: str):
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
             return (
                 rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))

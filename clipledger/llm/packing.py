@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clipledger.llm.batches import Columns, Words, byte_lengths, map_chunks, places
-from clipledger.llm.documents import keyed_texts, uniform
+from clipledger.llm.documents import plain_texts, uniform
 from clipledger.llm.ranking import rank_evenly
 from clipledger.plans.scratch import materialize
 
@@ -114,7 +114,7 @@ def cut_documents(
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_chunks(keyed_texts(documents).drop("version"), cut, schema)
+    return map_chunks(plain_texts(documents), cut, schema)
 
 
 class _Stock:

@@ -74,7 +74,8 @@ def calibrated_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, tokens = mixing.keyword_topic(text()).alias("topic"), mixing.word_count(text()).alias("n_tokens")
     levels = [F.col(name).cast("string") for name in ("source", "lang")]
     described = materialize(read(spark, data_dir, "documents").select("doc_id", *levels, topic, tokens))
-    return mixing.calibrate(described, recipe.mixture_margins("topic"), "n_tokens", recipe.MIXTURE_SHARE).draw(described)
+    mixture = mixing.calibrate(described, recipe.mixture_margins("topic"), "n_tokens", recipe.MIXTURE_SHARE)
+    return mixture.draw(described)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

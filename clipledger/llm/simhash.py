@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clipledger.llm.anchors import link_fingerprints
 from clipledger.llm.batches import Columns, as_bytes, map_chunks
-from clipledger.llm.documents import keyed_rows, keyed_texts
+from clipledger.llm.documents import keyed_rows, plain_texts
 from clipledger.operators.graphs import connected_components
 from clipledger.plans.joins import spread_join
 from clipledger.plans.scratch import materialize, materialize_counted
@@ -53,7 +53,7 @@ def simhash_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS)
     def compute(chunk: pa.RecordBatch) -> Columns:
         return {"doc_id": chunk["doc_id"], "fingerprint": simhashes(chunk["text"], shingle_words)}
 
-    return map_chunks(keyed_texts(documents).drop("version"), compute, "doc_id long, fingerprint long")
+    return map_chunks(plain_texts(documents), compute, "doc_id long, fingerprint long")
 
 
 def near_duplicate_groups(

@@ -55,7 +55,7 @@ class TermCounts:
         whole = pc.utf8_lower(pc.utf8_trim(words.distinct, _MARKS))
         sizes = pc.utf8_length(whole).to_numpy()
         owners = [np.flatnonzero(sizes > length) for length in (0, *STEM_LENGTHS)]
-        stems = [pc.utf8_replace_slice(whole.take(of), length, 2**30, "*") for length, of in zip(STEM_LENGTHS, owners[1:])]
+        stems = [pc.utf8_replace_slice(whole.take(of), cut, 2**30, "*") for cut, of in zip(STEM_LENGTHS, owners[1:])]
         spelled = pa.concat_arrays([whole.take(owners[0]), *stems])
         vocabulary = spelled.unique() if vocabulary is None else vocabulary
 

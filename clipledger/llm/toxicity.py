@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import CHUNK_BYTES, Columns, byte_lengths, map_chunks, slabs
-from clipledger.llm.documents import identified, keyed_texts, text
+from clipledger.llm.documents import identified, plain_texts, text
 from clipledger.llm.label_model import LabelModel, fit_label_model, soft_labels
 from clipledger.llm.terms import TermCounts, telling_examples
 from clipledger.llm.voters import STANDARD_VOTERS, Voter, cast_votes, mine_lexicons
@@ -117,7 +117,7 @@ class ToxicityModel:
         def vote(chunk: pa.RecordBatch) -> Columns:
             return {"doc_id": chunk["doc_id"], "votes": cast_votes(chunk["text"], voters)}
 
-        ballots = map_chunks(keyed_texts(documents).drop("version"), vote, "doc_id long, votes long")
+        ballots = map_chunks(plain_texts(documents), vote, "doc_id long, votes long")
         votes = materialize(ballots.join(known, "doc_id", "left"))
         label_model = fit_label_model(votes, len(voters))
 

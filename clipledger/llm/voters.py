@@ -69,7 +69,7 @@ def mine_lexicons(examples: TermCounts, is_toxic: np.ndarray) -> Iterator[Lexico
 
     Each lexicon covers the toxic examples greedily, with words or with stems that no earlier one took.
     """
-    spelled = examples.vocabulary.tolist()
+    spelled, repeats = examples.vocabulary.tolist(), np.minimum(examples.counts, COUNTED_REPEATS)
     is_stem = np.array([term.endswith("*") for term in spelled], bool)
     costs = FALSE_ALARM_COST * np.bincount(examples.terms[~is_toxic[examples.rows]], minlength=len(spelled))
     for kind, is_free in (("words", ~is_stem), ("stems", is_stem)):
@@ -77,7 +77,7 @@ def mine_lexicons(examples: TermCounts, is_toxic: np.ndarray) -> Iterator[Lexico
             chosen, open_cells = [], np.flatnonzero(is_toxic[examples.rows] & is_free[examples.terms])
             while len(open_cells):
                 rows, terms = examples.rows[open_cells], examples.terms[open_cells]
-                gains = np.bincount(terms, np.minimum(examples.counts[open_cells], COUNTED_REPEATS), len(spelled)) - costs
+                gains = np.bincount(terms, repeats[open_cells], len(spelled)) - costs
                 best = gains.argmax()
                 if gains[best] < MIN_GAIN:
                     break

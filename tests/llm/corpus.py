@@ -41,7 +41,8 @@ def prose(seed: object, length: int = 60, vocabulary: int = 400) -> str:
 
 
 def document(doc_id: int | None, text: str | None, lang: str | None = "en", source: str | None = "web") -> dict:
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": None if text is None else len(text)}
+    n_chars = None if text is None else len(text)
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": n_chars}
 
 
 def odd_documents() -> list[dict]:

@@ -18,9 +18,8 @@ from tests.comparing import dicts, tuples
 from tests.llm.corpus import document, frame, identified, odd_documents, words
 from tests.rows import stored_rows
 
-SMALL = Vocabulary.of(
-    {piece.encode(): weight for weight, piece in enumerate([" ", " a", "a", "b", "ab", "ba", "aba", " ab", "é", "aé"], 1)}
-)
+PIECES = [" ", " a", "a", "b", "ab", "ba", "aba", " ab", "é", "aé"]
+SMALL = Vocabulary.of({piece.encode(): weight for weight, piece in enumerate(PIECES, start=1)})
 
 
 def _segmentations(spelling: bytes) -> list[list[int]]:

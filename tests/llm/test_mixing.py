@@ -44,7 +44,8 @@ def test_expected_and_drawn_tokens_meet_every_margin(corpus):
         assert _tokens(rows, level, "probability") == pytest.approx(targets, rel=1e-3)
         assert _tokens(rows, level, "selected") == pytest.approx(targets, rel=0.06)
     selected = sorted(row["doc_id"] for row in rows if row["selected"])
-    assert values(mixture.sample(corpus.repartition(3)), "doc_id") == selected != values(mixture.sample(corpus, 1), "doc_id")
+    assert values(mixture.sample(corpus.repartition(3)), "doc_id") == selected
+    assert values(mixture.sample(corpus, seed=1), "doc_id") != selected
 
 
 @pytest.mark.parametrize("single_task_cells", [0, 100])
@@ -73,7 +74,8 @@ def test_the_query_evens_out_by_temperature_without_python(spark, sample_dir, pl
     rows = dicts(result.withColumn("all", F.lit(1)))
     budget = recipe.MIXTURE_SHARE * sum(row["n_tokens"] for row in rows)
     for level, margin in recipe.mixture_margins("topic").items():
-        wishes = {name: size ** (1 / margin.temperature) for name, size in _tokens(rows, level, "all", "n_tokens").items()}
+        sizes = _tokens(rows, level, "all", "n_tokens")
+        wishes = {name: size ** (1 / margin.temperature) for name, size in sizes.items()}
         targets = {name: budget * wish / sum(wishes.values()) for name, wish in wishes.items()}
         assert _tokens(rows, level, "probability", "n_tokens") == pytest.approx(targets, rel=0.01)
 
@@ -81,7 +83,8 @@ def test_the_query_evens_out_by_temperature_without_python(spark, sample_dir, pl
 @pytest.mark.parametrize("rows", [[], [document(1, None), document(2, "")], odd_documents()])
 def test_odd_rows_all_get_a_probability(spark, rows):
     documents, text = frame(spark, rows, clashing=True), F.col("text")
-    mixture = calibrate(documents, recipe.mixture_margins(mixing.keyword_topic(text)), mixing.word_count(text), 0.5, 0.1)
+    margins = recipe.mixture_margins(mixing.keyword_topic(text))
+    mixture = calibrate(documents, margins, mixing.word_count(text), token_share=0.5, tolerance=0.1)
     drawn = dicts(mixture.draw(documents))
     assert sorted(row["doc_id"] for row in drawn) == sorted(row["doc_id"] for row in identified(rows))
     assert all(0 < row["probability"] <= 1 and row["cell"] == "extra" for row in drawn)

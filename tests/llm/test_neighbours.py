@@ -19,13 +19,11 @@ def _table(vectors: dict | list) -> pa.Table:
 
 
 def _brute_force(vectors: dict[int, list[float]], query_ids) -> list[tuple]:
-    return [
-        (query, rank, other, distance)
-        for query in sorted(query_ids)
-        for rank, (distance, other) in enumerate(
-            sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)[:10], 1
-        )
-    ]
+    nearest = []
+    for query in sorted(query_ids):
+        others = sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors if other != query)
+        nearest += [(query, rank, other, distance) for rank, (distance, other) in enumerate(others[:10], start=1)]
+    return nearest
 
 
 def _assert_finds(result, expected: list[tuple], recall: float) -> None:
@@ -77,7 +75,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     usable = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [-1e30, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [*usable.items(), (1, usable[1]), (None, [1.0, 1.0]), *enumerate(unusable, start=10)]
-    table = spark.createDataFrame(_table(rows)).selectExpr("*", "'extra' AS code", "'extra' AS block", "'extra' AS score")
+    table = spark.createDataFrame(_table(rows)).selectExpr("*", "'x' AS code", "'x' AS block", "'x' AS score")
     _assert_finds(OneBitIndex.build(table).search(table), _brute_force(usable, usable), recall=1)
 
 

@@ -77,14 +77,16 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer, by_word):
         assert np.frombuffer(row["ids"], "<u4")[row["n_tokens"] :].tolist() == [7] * (200 - row["n_tokens"])
 
     def read_back(piece: dict) -> list[int]:
-        return np.frombuffer(sequences[piece["sequence_id"]]["ids"], "<u4", piece["length"], 4 * piece["offset"]).tolist()
+        ids = np.frombuffer(sequences[piece["sequence_id"]]["ids"], "<u4")
+        return ids[piece["offset"] :][: piece["length"]].tolist()
 
     expected = [
         (row["doc_id"], start, len(ids), ids[start : start + 200])
         for row, ids in zip(identified(rows), _ids(tokenizer, [row["text"] for row in identified(rows)]))
         for start in range(0, len(ids), 200)
     ]
-    assert sorted((row["doc_id"], row["start"], row["doc_tokens"], read_back(row)) for row in placed) == sorted(expected)
+    found = [(row["doc_id"], row["start"], row["doc_tokens"], read_back(row)) for row in placed]
+    assert sorted(found) == sorted(expected)
 
 
 def test_the_query_packs_the_tokenizers_ids_with_little_padding(spark, sample_dir):
@@ -100,7 +102,7 @@ def test_the_query_packs_the_tokenizers_ids_with_little_padding(spark, sample_di
 
 @pytest.mark.parametrize("rows, expected", [([], []), ([document(1, None), document(2, " ")], [(1, 0), (1, 1)])])
 def test_no_documents_and_only_empty_ones(spark, rows, expected):
-    assert tuples(recipe.pack(spark, frame(spark, rows), ""), "length", "offset") == expected
+    assert tuples(pack_pieces(recipe.token_pieces(frame(spark, rows)), 8), "length", "offset") == expected
 
 
 def test_pieces_that_cannot_fit_are_refused(spark):

@@ -88,12 +88,13 @@ def test_the_classifier_learns_an_unlisted_word_without_any_label(spark):
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     rows = [_with_words(n, ["zorgel", "zorgan", "zorgum"] if n % 6 == 0 else []) for n in range(100, 280)]
     labels = [{"doc_id": n, "toxic": None if n % 7 == 0 else int(n % 6 == 0)} for n in range(100, 300)]
-    result = dicts(queries.toxicity_scores(spark, write_corpus(tmp_path, rows + odd_documents(), labels, clashing=True)))
+    rows += odd_documents()
+    result = dicts(queries.toxicity_scores(spark, write_corpus(tmp_path, rows, labels, clashing=True)))
     assert {row["doc_id"] for row in result if row["predicted"]} == set(range(102, 280, 6))
 
     held_out = {row["doc_id"] for row in result if row["held_out"]}
-    flipped = [{**label, "toxic": 1 - (label["toxic"] or 0)} if label["doc_id"] in held_out else label for label in labels]
-    again = queries.toxicity_scores(spark, write_corpus(tmp_path, rows + odd_documents(), flipped))
+    flipped = [{**row, "toxic": 1 - (row["toxic"] or 0)} if row["doc_id"] in held_out else row for row in labels]
+    again = queries.toxicity_scores(spark, write_corpus(tmp_path, rows, flipped))
     assert tuples(again, "doc_id", "score") == sorted((row["doc_id"], row["score"]) for row in result)
 
 
@@ -107,7 +108,7 @@ def test_held_out_accuracy(spark, large_sample_dir):
     labels = {row["doc_id"]: row["toxic"] for row in stored_rows(large_sample_dir, "labels")}
     result = dicts(queries.toxicity_scores(spark, large_sample_dir))
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in result)
-    outcomes = [(labels[row["doc_id"]], row["predicted"]) for row in result if row["held_out"] and row["doc_id"] in labels]
+    outcomes = [(labels.get(row["doc_id"]), row["predicted"]) for row in result if row["held_out"]]
     caught, missed, false_alarms = (outcomes.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
     assert caught / (caught + missed) >= 0.9
     assert caught / (caught + false_alarms) >= 0.97
