@@ -54,8 +54,8 @@ def full_seconds(text: Column | str) -> Column:
     """
     units = {1: _WEEK, 3: _DAY, 5: _HOUR, 7: _MINUTE, 9: _SECOND}
     fractions = _seconds_of_fractions(text, _FULL_DURATION, {group + 1: unit for group, unit in units.items()})
-    seconds = _whole_seconds(text, _FULL_DURATION, units) + F.when(as_column(text).contains("."), fractions).otherwise(0)
-    return or_default(seconds.try_cast("long"), 0)
+    carried = F.when(as_column(text).contains("."), fractions).otherwise(0)
+    return or_default((_whole_seconds(text, _FULL_DURATION, units) + carried).try_cast("long"), 0)
 
 
 def clock_seconds(text: Column | str) -> Column:

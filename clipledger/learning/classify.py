@@ -75,7 +75,9 @@ def rank_labels(videos: DataFrame, labels: Column, tokens: Column, limit: int) -
     return ranked.select("video_id", "role", "labels", F.transform("best", with_probability).alias("ranking"))
 
 
-def _with_block(ranked: DataFrame, train: DataFrame, examples_of: dict[str, int], hasher: HashingTF, limit: int) -> DataFrame:
+def _with_block(
+    ranked: DataFrame, train: DataFrame, examples_of: dict[str, int], hasher: HashingTF, limit: int
+) -> DataFrame:
     """Learn one block of labels, and merge their scores into each video's ``best`` and ``log_total``.
 
     A label's weights depend on its own examples alone, so the blocks together are one model.

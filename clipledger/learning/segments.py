@@ -43,7 +43,6 @@ def cluster_channels(videos: DataFrame, categories: DataFrame, clusters: int = 8
     share, mean = F.col("share"), F.col("mean")
     lengths = means.groupBy("cluster_no").agg(F.sum(mean * mean).alias("from_zero"))
     corrected = spread_join(entries, means, ["cluster_no", "index"]).groupBy("channel_id", "video_count", "cluster_no")
-    distance = F.greatest(F.col("from_zero") + F.col("correction"), F.lit(0.0))
-    return spread_join(corrected.agg(F.sum(share * (share - 2 * mean)).alias("correction")), lengths, "cluster_no").select(
-        "channel_id", "video_count", "cluster_no", distance.alias("distance")
-    )
+    corrections = corrected.agg(F.sum(share * (share - 2 * mean)).alias("correction"))
+    distance = F.greatest(F.col("from_zero") + F.col("correction"), F.lit(0.0)).alias("distance")
+    return spread_join(corrections, lengths, "cluster_no").select("channel_id", "video_count", "cluster_no", distance)

@@ -88,7 +88,8 @@ def _word_weights(worded: DataFrame, video_count: int) -> DataFrame:
 def _cluster(uses: DataFrame, themes: int, seed: int, iterations: int) -> DataFrame:
     """``video_id`` and ``theme_no``, by spherical k-means on the weighted words."""
     index = F.pmod(F.xxhash64("word"), F.lit(FEATURES)).alias("index")
-    weights = sparse_vectors(uses.groupBy("video_id", index).agg(F.sum("weight").alias("value")), ["video_id"], FEATURES)
+    entries = uses.groupBy("video_id", index).agg(F.sum("weight").alias("value"))
+    weights = sparse_vectors(entries, ["video_id"], FEATURES)
     vectors = Normalizer(inputCol="features", outputCol="direction").transform(weights)
     model = KMeans(
         k=themes,

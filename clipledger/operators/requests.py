@@ -63,7 +63,8 @@ def bundle_lookups(requests: DataFrame, size: int = IDS_PER_LOOKUP) -> DataFrame
         bundles.agg(F.sort_array(F.collect_list("target")).alias("targets")),
         requests.where(~is_video).withColumn("targets", F.array("target")),
     )
-    return calls.select("endpoint", F.array_join("targets", ",").alias("request_key"), "page_no", "page_token", "targets")
+    request_key = F.array_join("targets", ",").alias("request_key")
+    return calls.select("endpoint", request_key, "page_no", "page_token", "targets")
 
 
 def _at(endpoint: str, keys: DataFrame) -> DataFrame:

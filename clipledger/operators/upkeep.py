@@ -30,13 +30,14 @@ def channels_after_removal(channels: DataFrame, kept: DataFrame, removed: DataFr
     action = F.when(F.col("is_stored").isNull(), "not_stored").when(F.col("removed_rows") > 0, "updated")
     recomputed = {name: or_default(f"fresh.{name}", 0) for name in ("total_views", "total_hours")}
     recomputed |= {name: or_empty_list(f"fresh.{name}") for name in ("tags", "topics")}
+    figures = {name: F.when(action == "updated", new).otherwise(F.col(name)) for name, new in recomputed.items()}
     return (
         channels.withColumn("is_stored", F.lit(True))
         .join(counts, "channel_id", "full")
         .join(fresh.select("channel_id", F.struct(*recomputed).alias("fresh")), "channel_id", "left")
         .fillna(0, ["removed_rows", "kept_rows"])
         .withColumn("action", action.otherwise("kept"))
-        .withColumns({name: F.when(action == "updated", new).otherwise(F.col(name)) for name, new in recomputed.items()})
+        .withColumns(figures)
         .select(*CHANNELS.names, "action", "removed_rows", "kept_rows")
     )
 
@@ -61,9 +62,10 @@ def find_repairs(videos: DataFrame, sighted: DataFrame, records: DataFrame, cate
     then other collectors' records. A fix is that ``value`` and its ``source``, or null if there is none.
     """
     has_gap = {name: F.col(name).isNull() for name in REPAIRED_COLUMNS}
+    gap_names = F.array_compact(F.array(*[F.when(gap, name) for name, gap in has_gap.items()]))
     gaps = materialize(
         _sound_values(unique_videos(videos), categories)
-        .select("video_id", F.array_compact(F.array(*[F.when(gap, name) for name, gap in has_gap.items()])).alias("gaps"))
+        .select("video_id", gap_names.alias("gaps"))
         .where(F.size("gaps") > 0)
     )
 

@@ -109,9 +109,9 @@ def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> CsvFiles:
     sized = files.withColumn("file_size", F.octet_length("content"))
 
     def large_file_lines() -> DataFrame:
-        text = F.regexp_replace("content", r"\A\uFEFF|\n\z", "")
+        line = F.explode(F.split(F.regexp_replace("content", r"\A\uFEFF|\n\z", ""), "\n"))
         large = sized.where(F.col("file_size") > _whole_file_bytes(files.sparkSession))
-        return large.select("path", "file_size", F.lit(0).alias("split_start"), F.explode(F.split(text, "\n")).alias("line"))
+        return large.select("path", "file_size", F.lit(0).alias("split_start"), line.alias("line"))
 
     return _parsed(sized, large_file_lines, headers)
 
@@ -128,8 +128,8 @@ def read_csv_folder(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
     # Spark's scans pass over files without bytes and over hidden names, so these come from the listing.
     listed = list_folder(folder).where(F.col("is_file") & F.col("name").endswith(".csv"))
     path = F.concat(F.lit(f"{folder.name}/"), "name").alias("path")
-    blank = listed.where(F.col("size") == 0).select(path, F.lit(EMPTY).alias("status"), F.lit(_FILE_ROW).alias("row_seq"))
-    records = union_all(files.records, blank)
+    file_row = [path, F.lit(EMPTY).alias("status"), F.lit(_FILE_ROW).alias("row_seq")]
+    records = union_all(files.records, listed.where(F.col("size") == 0).select(*file_row))
     if folder.has("[_.]*csv"):
         hidden = listed.where((F.col("size") > 0) & F.col("name").rlike(r"\A[_.]"))
         records = records.unionByName(_read_hidden_files(folder, hidden, headers))
@@ -144,11 +144,12 @@ def _read_hidden_files(folder: Location, listed: DataFrame, headers: Mapping[str
     def copy(entries: Iterable[Row]) -> None:
         (source, origin), (target, base) = map(FileSystem.from_uri, (source_uri, target_uri))
         for (name,) in entries:
-            copy_files(f"{origin}/{name}", f"{base}/copy{name}", source_filesystem=source, destination_filesystem=target)
+            copy_files(f"{origin}/{name}", f"{base}/copy{name}", source, target)
 
     listed.select("name").hint("rebalance").foreachPartition(copy)
     records = _read_files(copies, [copies.path], BATCH_FILE_PATTERN, headers).records
-    return records.withColumn("path", F.concat(F.lit(f"{folder.name}/"), F.regexp_replace("path", r"\Avisible/copy", "")))
+    own_name = F.regexp_replace("path", r"\Avisible/copy", "")
+    return records.withColumn("path", F.concat(F.lit(f"{folder.name}/"), own_name))
 
 
 def read_csv_tree(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
@@ -176,7 +177,8 @@ def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: M
 
     def large_file_lines() -> DataFrame:
         lines = read_lines(spark, paths, **options).where(F.col("file.file_size") > _whole_file_bytes(spark))
-        return lines.select(path_of("file").alias("path"), "file.file_size", "split_start", "line").dropna(subset="path")
+        lines = lines.select(path_of("file").alias("path"), "file.file_size", "split_start", "line")
+        return lines.dropna(subset="path")
 
     # Conditions on file metadata are settled while files are listed, so the other files are never opened.
     files = spark.read.load(paths, "binaryFile", **options).select(

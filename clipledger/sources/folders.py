@@ -23,7 +23,9 @@ def list_folder(folder: Location) -> DataFrame:
     return entries.select(name.alias("name"), F.col("length").alias("size"), (~F.col("isdir")).alias("is_file"))
 
 
-def replace_entries(live: Location, replaced: DataFrame, archive: Location, write: Callable[[Location], object]) -> None:
+def replace_entries(
+    live: Location, replaced: DataFrame, archive: Location, write: Callable[[Location], object]
+) -> None:
     """Put what ``write`` makes in a folder in place of the entries with a ``name`` in ``replaced``.
 
     The new content is prepared beside the live folder, which then becomes ``archive`` by renames whose

@@ -53,7 +53,10 @@ def to_catalog_rows(records: DataFrame) -> DataFrame:
 
 
 def to_records(
-    videos: DataFrame, *leading: Column | str, keep_empty_id: bool = False, list_text: Callable[[str], Column] = join_list
+    videos: DataFrame,
+    *leading: Column | str,
+    keep_empty_id: bool = False,
+    list_text: Callable[[str], Column] = join_list,
 ) -> DataFrame:
     """Turn catalog rows into records, after any ``leading`` columns. Null and empty text are both an empty cell.
 

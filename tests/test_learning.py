@@ -196,7 +196,7 @@ def test_channel_clusters(spark, data_dir):
 
 def test_channels_are_clustered_over_more_than_a_thousand_categories(spark):
     categories = table(spark, "categories", [{"category_id": str(n), "category": _word(n)} for n in range(1200)])
-    rows = [video(f"{copy}{n}", channel_id=f"{n // 600}{copy}", category=_word(n)) for n in range(1200) for copy in "ab"]
+    rows = [video(f"{c}{n}", channel_id=f"{n // 600}{c}", category=_word(n)) for n in range(1200) for c in "ab"]
     found = tuples(segments.cluster_channels(table(spark, "videos", rows), categories))
     assert [(count, pytest.approx(distance)) for _, count, _, distance in found] == [(600, 0)] * 4
     assert found[0][2] == found[1][2] != found[2][2] == found[3][2]

@@ -5,12 +5,15 @@ The broken files and lists in here are made up for the tests.
 
 import csv
 import io
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clipledger.filesystem import Location
 from clipledger.jobs import channels, compaction, ingest, refresh, upkeep, watch
+from clipledger.plans.scratch import scratch_path, scratch_scope
 from clipledger.sources import csv_writer
 from clipledger.sources.catalog import Catalog, Rewrite, read_archive, read_videos
 from clipledger.sources.channel_table import read_channels
@@ -109,9 +112,27 @@ def test_the_empty_id_is_ingested_only_once(spark, tmp_path):
     assert [ingest.ingest_videos(spark, *inputs, tmp_path / "catalog").count() for _ in range(2)] == [1, 0]
 
 
+@pytest.mark.parametrize(
+    "job", [ingest.ingest_videos, ingest.ingest_collections, ingest.ingest_videos_distinct, ingest.resume_ingest]
+)
+def test_ingests_drop_unwanted_videos_before_any_shuffle_and_store_wide_rows_once(spark, tmp_path, plans, job):
+    saved = [playlist_page("P", "a"), lookup(item("a"), item("unwanted"))]
+    write_files(tmp_path, {"urls.txt": f"{SITE}/playlist?list=P", "saved/day.jsonl": json_lines(saved)})
+    more = [tmp_path / "output"] if job in (ingest.ingest_collections, ingest.ingest_videos_distinct) else []
+    with scratch_scope(spark):
+        shown = plans(job(spark, tmp_path / "urls.txt", tmp_path / "saved", tmp_path / "catalog", *more))
+        stored = Path(scratch_path(spark)).parent.glob("*/*.parquet")
+        assert len({file.parent for file in stored if "description" in pq.read_schema(file).names}) == 1
+
+    (plan,) = [plan for plan in shown.split("== Physical Plan ==") if "snippet.description" in plan]
+    below_window = plan.rpartition("WindowGroupLimit [video_id")[2].partition("Generate posexplode")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_window) and "Exchange" not in below_window
+
+
 def test_a_growing_file_of_the_older_format_is_continued_untouched(spark, tmp_path):
     stored = csv_text({"video_id": "old", "tags": "['cut", "category": "10"}, {"video_id": "old"})
-    inputs = _collected(tmp_path, ["old", "new"], [lookup(item("old"), item("new", categoryId="27", tags=["it's", "a"]))])
+    saved = [lookup(item("old"), item("new", categoryId="27", tags=["it's", "a"]))]
+    inputs = _collected(tmp_path, ["old", "new"], saved)
     table = Path(write_files(tmp_path, {"metadata.csv": stored})) / "metadata.csv"
     for is_new in (True, False):
         snapshot = ingest.extend_raw_catalog(spark, *inputs, table, tmp_path / "snapshot")
@@ -152,7 +173,8 @@ def test_a_purge_that_stops_before_the_catalog_changes_is_completed_by_a_rerun(s
         upkeep.purge_unavailable_videos(spark, *paths)
 
     for expected in (("updated", 1, 1), ("kept", 0, 1)):
-        assert tuples(upkeep.purge_unavailable_videos(spark, *paths), "action", "removed_rows", "kept_rows") == [expected]
+        corrected = upkeep.purge_unavailable_videos(spark, *paths)
+        assert tuples(corrected, "action", "removed_rows", "kept_rows") == [expected]
     assert values(read_videos(spark, paths[0]), "video_id") == [None, "kept"]
     assert tuples(read_channels(spark, paths[1]), "subscribers", "total_views", "tags") == [(3, 2, [])]
     assert tuples(read_videos(spark, paths[3]).distinct(), "video_id", "views") == [("gone", None), ("gone", 5)]

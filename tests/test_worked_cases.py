@@ -49,7 +49,11 @@ def test_reupload_groups(run):
         *[video(f"zero{n}", title="x", length_seconds=0) for n in range(2)],
         *[video(f"blank{n}", title=" ", length_seconds=5) for n in range(2)],
     ]
-    assert run(catalog.reupload_groups, videos=videos) == [("a", None, 5, "b", 3), ("b", None, 5, "b", 3), ("c", "C", 5, "b", 3)]
+    assert run(catalog.reupload_groups, videos=videos) == [
+        ("a", None, 5, "b", 3),
+        ("b", None, 5, "b", 3),
+        ("c", "C", 5, "b", 3),
+    ]
 
 
 def test_language_category_totals(run):
@@ -88,8 +92,10 @@ def test_publishing_trend(run):
 def test_top_channels_by_language(run):
     videos = [video(f"v{n}", audio_language="te", channel_id=f"c{n:02d}", length_seconds=1) for n in range(22)]
     videos += [video("big", audio_language="te", channel_id="c21", length_seconds=3)]
-    videos += [video("none", audio_language="en", channel_id="c00"), video("stray", audio_language="te", length_seconds=9)]
-    assert run(catalog.top_channels_by_language, videos=videos, channels=[{"channel_id": "c21", "channel_name": "N"}]) == [
+    videos += [video("none", audio_language="en", channel_id="c00")]
+    videos += [video("stray", audio_language="te", length_seconds=9)]
+    stored = [{"channel_id": "c21", "channel_name": "N"}]
+    assert run(catalog.top_channels_by_language, videos=videos, channels=stored) == [
         ("en", 1, "c00", None, 1, 0, None),
         ("te", 1, "c21", "N", 2, 4, 0.16),
         *[("te", n + 2, f"c{n:02d}", None, 1, 1, 0.04) for n in range(19)],
@@ -98,7 +104,8 @@ def test_top_channels_by_language(run):
 
 def test_top_videos_per_channel(run):
     videos = [video(name, channel_id="C", views=1) for name in "edcbaZ"] + [video("top", channel_id="C", views=4)]
-    videos += [video("a", channel_id="C", views=99), video("unseen", channel_id="D"), video("zero", channel_id="D", views=0)]
+    videos += [video("a", channel_id="C", views=99)]
+    videos += [video("unseen", channel_id="D"), video("zero", channel_id="D", views=0)]
     assert run(catalog.top_videos_per_channel, videos=videos) == [
         ("C", 1, "top", None, 4, 0.4),
         *[("C", place, name, None, 1, 0.1) for place, name in enumerate("Zabc", start=2)],
@@ -142,7 +149,8 @@ def test_distinctive_channel_tags(run):
 
 def test_channel_discovery_hops(run):
     videos = [_linking("S", "bBS"), _linking("b", "D"), _linking("B", "DS"), _linking("X", "S")]
-    assert run(channels.channel_discovery_hops, videos=videos, source_urls=lines("/channel/S?x", "/channel/T", "@X")) == [
+    urls = lines("/channel/S?x", "/channel/T", "@X")
+    assert run(channels.channel_discovery_hops, videos=videos, source_urls=urls) == [
         ("B", 1, "S", True),
         ("D", 2, "B", False),
         ("S", 0, None, True),
@@ -176,7 +184,8 @@ def test_unavailable_videos(run):
         response("videos", "back,failed", {}, minute=6, status=500),
         response("videos", "back,cut", "{", minute=7),
     ]
-    assert run(responses.unavailable_videos, responses=saved, videos=[video("gone"), video("gone"), video("Never")]) == [
+    videos = [video("gone"), video("gone"), video("Never")]
+    assert run(responses.unavailable_videos, responses=saved, videos=videos) == [
         ("gone", at(5), at(0), 2),
         ("never", at(0), None, 0),
     ]
@@ -197,7 +206,11 @@ def test_view_growth(run):
 
 
 def test_retry_outcomes(run):
-    attempts = {"at once": [(0, 200), (1, 500)], "later": [(1439, None), (1440, 403), (1440.5, 200)], "never": [(1440, 404)]}
+    attempts = {
+        "at once": [(0, 200), (1, 500)],
+        "later": [(1439, None), (1440, 403), (1440.5, 200)],
+        "never": [(1440, 404)],
+    }
     saved = [response("videos", key, None, minute, status=code) for key in attempts for minute, code in attempts[key]]
     assert run(responses.retry_outcomes, responses=saved * 2) == [
         ("videos", date(2025, 1, 1), 2, 1, 1, 0, 2, 90.0),
@@ -250,11 +263,13 @@ def test_canonical_sources(run):
 
 def test_resolve_handles(run):
     def search(handle: str, *channel_ids: str | None, **details) -> dict:
-        return response("search_channel", handle, {"items": [{"snippet": {"channelId": c}} for c in channel_ids]}, **details)
+        hits = [{"snippet": {"channelId": channel_id}} for channel_id in channel_ids]
+        return response("search_channel", handle, {"items": hits}, **details)
 
     saved = [search("a", "old"), search("a", "C", "D"), search("b", None, "D"), search("c", "C", status=403)]
     saved += [search("d", "C"), response("search_channel", "d", "{", minute=1), search("A", "C", page_no=1)]
-    assert run(seeds.resolve_handles, responses=saved, source_urls=lines(*[f"{SITE}/@{name}" for name in "aabcdA"])) == [
+    urls = lines(*[f"{SITE}/@{name}" for name in "aabcdA"])
+    assert run(seeds.resolve_handles, responses=saved, source_urls=urls) == [
         ("A", None, "not_fetched"),
         ("a", "C", "resolved"),
         ("b", None, "no_hit"),
