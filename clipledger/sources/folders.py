@@ -1,6 +1,7 @@
 """Folders with very many files: listing them as a table, and replacing their content by a few renames."""
 
 from collections.abc import Callable
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,11 @@ def replace_entries(
     number does not depend on its files. Entries that are not replaced, such as batches that arrived
     meanwhile, move back. After a stop, ``finish_replacement`` carries on from what was prepared.
     """
-    if archive.uri.startswith(f"{live.uri}/"):
-        raise ValueError(f"the archive {archive} must lie outside {live}")
+    if archive.uri.startswith(f"{live.uri}/") or urlsplit(archive.uri)[:2] != urlsplit(live.uri)[:2]:
+        raise ValueError(f"the archive {archive} must lie outside {live}, on the same file system")
+    if archive.exists():
+        raise FileExistsError(f"{archive} already exists")
+    archive.parent.make_folder()
     with draft_of(_prepared(live)) as draft:
         write((draft / "next").make_folder())
         replaced.select("name", F.lit(archive.uri).alias("archive")).write.parquet((draft / "replaced").path)
@@ -60,7 +64,6 @@ def finish_replacement(live: Location) -> None:
     if previous.exists():
         for (name,) in list_folder(previous).join(replaced, "name", "left_anti").select("name").toLocalIterator():
             (previous / name).move_to(live / name)
-        archive.parent.make_folder()
         previous.move_to(archive)
     prepared.move_to(archive / "_replacement")
 

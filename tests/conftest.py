@@ -25,6 +25,9 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "2",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             # A zone with daylight saving and a half-hour offset exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         }

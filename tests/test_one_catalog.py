@@ -96,6 +96,15 @@ def test_files_that_arrive_during_a_rewrite_stay_live(spark, tmp_path, monkeypat
     assert values(read_archive(spark, tmp_path / "old files"), "video_id") == ["read"]
 
 
+@pytest.mark.parametrize("archive", ["{}/live/inside", "viewfs://other/mount/archive"])
+def test_an_archive_that_no_rename_can_reach_is_refused_before_anything_moves(spark, tmp_path, archive):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.other.link./mount", tmp_path.as_uri())
+    write_table(tmp_path / "live/rows.parquet", "videos", [video("v")])
+    with pytest.raises(ValueError, match="must lie outside"):
+        compaction.compact_to_parquet(spark, tmp_path / "live", archive.format(tmp_path))
+    assert [path.name for path in tmp_path.rglob("*")] == ["live", "rows.parquet"]
+
+
 def test_parquet_wins_a_tie_with_csv_and_only_instants_are_times(spark, tmp_path):
     records = [{"video_id": "tied", "title": "csv"}, {"video_id": "dated", "published": "2024-05-06", "tags": "a, , b"}]
     live = Path(write_files(tmp_path / "live", {"b.csv": csv_text(*records)}))
