@@ -38,9 +38,9 @@ START, END = 0x243F6A8885A308D3, 0x13198A2E03707344
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# What every task gets: the most frequent n-grams (8 MB) and a Bloom filter of all (up to 32 MB). A larger
+# What every task gets: the most frequent n-grams (16 MB) and a Bloom filter of all (up to 32 MB). A larger
 # model only sends more lookups through the join.
-FREQUENT_GRAMS = 2**19
+FREQUENT_GRAMS = 2**20
 GRAMS_PER_SCREEN_WORD, MAX_SCREEN_WORDS = 4, 2**22
 
 _ROTATION = 21
@@ -100,11 +100,13 @@ class _Counts:
         return cls(table, words, discounts(counts_of_counts))
 
     def smoothed(self) -> DataFrame:
-        """Per n-gram: ``key``, ``context``, ``suffix``, ``frequency``, ``kept`` and its context's ``passed``."""
+        """Per n-gram: ``key``, ``context``, ``suffix``, ``demand``, ``kept`` and its context's ``passed``."""
         count = F.col("count")
         classes = [count == 1, count == 2, count >= 3]
         keys = {"key": self.words, "context": self.words[:-1], "suffix": self.words[1:]}
-        grams = self.table.select(*[_gram_key(words).alias(name) for name, words in keys.items()], count, "frequency")
+        # Of n-grams that were seen equally often, the shorter ones recur more in other text.
+        demand = (8 * F.col("frequency") - min(len(self.words), 7)).alias("demand")
+        grams = self.table.select(*[_gram_key(words).alias(name) for name, words in keys.items()], count, demand)
         taken = sum(F.count_if(is_in) * discount for is_in, discount in zip(classes, self.discounts))
         masses = F.struct(F.sum(count).alias("total"), (taken / F.sum(count)).alias("passed"))
         if len(self.words) == 1:
@@ -113,7 +115,7 @@ class _Counts:
             grams = spread_join(grams, grams.groupBy("context").agg(masses.alias("masses")), "context")
         discount = F.coalesce(*[F.when(is_in, discount) for is_in, discount in zip(classes, self.discounts)])
         kept = ((count - discount) / F.col("masses.total")).alias("kept")
-        return grams.select(*keys, "frequency", kept, "masses.passed")
+        return grams.select(*keys, "demand", kept, "masses.passed")
 
 
 def _count_grams(documents: DataFrame, order: int) -> list[_Counts]:
@@ -150,17 +152,17 @@ def _interpolate(levels: Sequence[_Counts], even_share: float) -> list[DataFrame
 
 def _additive_weights(estimates: Sequence[DataFrame]) -> DataFrame:
     """Per key: what it adds as an n-gram, plus what it adds as the context of the next word."""
-    as_gram = union_all(*estimates).select("key", "weight", "frequency")
+    as_gram = union_all(*estimates).select("key", "weight", "demand")
     as_context = union_all(*estimates[1:]).select(F.col("context").alias("key"), "passed")
     weight = F.coalesce(F.max("weight"), F.lit(0.0)) + F.coalesce(F.log10(F.max("passed")), F.lit(0.0))
     # Only the start marks are contexts without being n-grams, and every document has them.
-    frequency = F.coalesce(F.max("frequency"), F.lit(2**62)).alias("frequency")
-    return union_all(as_gram, as_context).groupBy("key").agg(summable(weight).alias("log10_probability"), frequency)
+    demand = F.coalesce(F.max("demand"), F.lit(2**56)).alias("demand")
+    return union_all(as_gram, as_context).groupBy("key").agg(summable(weight).alias("log10_probability"), demand)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``weights`` has ``key``, ``log10_probability`` and ``frequency``. Every token also adds ``unseen_weight``."""
+    """``weights`` has ``key``, ``log10_probability`` and ``demand``. Every token also adds ``unseen_weight``."""
 
     weights: DataFrame
     gram_count: int
@@ -186,7 +188,7 @@ class KneserNeyModel:
 
         A null or empty text is just its end mark. Rows that share a ``doc_id`` give one result, their mean.
         """
-        head = most_frequent(self.weights, "frequency", FREQUENT_GRAMS)
+        head = most_frequent(self.weights, "demand", FREQUENT_GRAMS)
         shared = documents.sparkSession.sparkContext.broadcast(
             (pd.Index(head["key"].to_numpy()), np.append(head["log10_probability"].to_numpy(), 0.0), self._screen())
         )
@@ -221,8 +223,11 @@ class KneserNeyModel:
         """A Bloom filter of the model's keys, each with four bits in one word. Most n-grams of new text fail it."""
         size = min(1 << (self.gram_count // GRAMS_PER_SCREEN_WORD).bit_length(), MAX_SCREEN_WORDS)
         bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(key, {shift}) & 63))" for shift in _SCREEN_SHIFTS)
-        filled = self.weights.groupBy(F.col("key").bitwiseAND(size - 1).cast("int")).agg(F.bit_or(F.expr(bits)))
+        position = F.col("key").bitwiseAND(size - 1).cast("int").alias("position")
+        # Storing the result first frees its shuffle before the much larger one of scoring begins.
+        filled = materialize(self.weights.groupBy(position).agg(F.bit_or(F.expr(bits)).alias("bits")))
         positions, values = filled.toArrow().columns
+        release(filled)
         screen = np.zeros(size, np.int64)
         screen[positions.to_numpy()] = values.to_numpy()
         return screen.view(np.uint64)

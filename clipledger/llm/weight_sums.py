@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from clipledger.llm.batches import Columns
 
+# Keys of equal frequency are admitted in this many slices, so that a large tie does not stay out whole.
+TIE_SLICES = 16
+
 
 def summable(weight: Column) -> Column:
     """Round to a multiple of 2^-32, so that sums below a million are the same in any order."""
@@ -20,12 +23,13 @@ def summable(weight: Column) -> Column:
 
 
 def most_frequent(table: DataFrame, frequency: str, limit: int) -> pa.Table:
-    """Fetch the rows from the lowest ``frequency`` up at which there are no more than ``limit``."""
-    # There are at most sqrt(2 n) different frequencies among n occurrences, and only the highest matter.
-    histogram = table.groupBy(frequency).agg(F.count("*")).orderBy(F.desc(frequency)).limit(limit).toArrow()
-    frequencies, rows = (column.to_numpy() for column in histogram.columns)
-    admitted = frequencies[np.cumsum(rows) <= limit]
-    return table.where(F.col(frequency) >= int(admitted[-1]) if len(admitted) else F.lit(False)).toArrow()
+    """Fetch the rows with the highest whole-number ``frequency``: nearly ``limit`` of them, and never more."""
+    # There are at most sqrt(2 n) different frequencies among n occurrences, so their histogram is small.
+    grade = F.col(frequency) * TIE_SLICES + F.pmod(F.xxhash64("key"), F.lit(TIE_SLICES))
+    histogram = table.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).limit(limit).toArrow()
+    grades, rows = (column.to_numpy() for column in histogram.columns)
+    admitted = grades[np.cumsum(rows) <= limit]
+    return table.where(grade >= int(admitted[-1]) if len(admitted) else F.lit(False)).toArrow()
 
 
 def parts_schema(key_type: str) -> str:
