@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from clipledger.llm.batches import Columns, Words, as_bytes, map_chunks, places
 from clipledger.llm.documents import plain_texts
 from clipledger.llm.weight_sums import complete_sums, document_parts, most_frequent, parts_schema, summable
-from clipledger.plans.joins import spread_join, union_all
+from clipledger.plans.joins import union_all
 from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured, release
 
 # Arbitrary hash values for the marks before and after a text.
@@ -100,22 +100,20 @@ class _Counts:
         return cls(table, words, discounts(counts_of_counts))
 
     def smoothed(self) -> DataFrame:
-        """Per n-gram: ``key``, ``context``, ``suffix``, ``demand``, ``kept`` and its context's ``passed``."""
-        count = F.col("count")
+        """Per n-gram: its words, ``frequency``, ``kept`` and its context's ``passed``."""
+        count, context = F.col("count"), self.words[:-1]
         classes = [count == 1, count == 2, count >= 3]
-        keys = {"key": self.words, "context": self.words[:-1], "suffix": self.words[1:]}
-        # Of n-grams that were seen equally often, the shorter ones recur more in other text.
-        demand = (8 * F.col("frequency") - min(len(self.words), 7)).alias("demand")
-        grams = self.table.select(*[_gram_key(words).alias(name) for name, words in keys.items()], count, demand)
         taken = sum(F.count_if(is_in) * discount for is_in, discount in zip(classes, self.discounts))
-        masses = F.struct(F.sum(count).alias("total"), (taken / F.sum(count)).alias("passed"))
-        if len(self.words) == 1:
-            grams = grams.withColumn("masses", grams.select(masses).scalar())
+        masses = F.struct(F.sum(count).alias("total"), (taken / F.sum(count)).alias("passed")).alias("masses")
+        if context:
+            # Joining on the hash, not on the grouped words, lets Spark split a context with very many followers.
+            totals = self.table.groupBy(*context).agg(masses).select(_gram_key(context).alias("context"), "masses")
+            grams = self.table.join(totals, _gram_key(context) == F.col("context"))
         else:
-            grams = spread_join(grams, grams.groupBy("context").agg(masses.alias("masses")), "context")
+            grams = self.table.withColumn("masses", self.table.select(masses).scalar())
         discount = F.coalesce(*[F.when(is_in, discount) for is_in, discount in zip(classes, self.discounts)])
         kept = ((count - discount) / F.col("masses.total")).alias("kept")
-        return grams.select(*keys, "demand", kept, "masses.passed")
+        return grams.select(*self.words, "frequency", kept, "masses.passed")
 
 
 def _count_grams(documents: DataFrame, order: int) -> list[_Counts]:
@@ -138,14 +136,22 @@ def _interpolate(levels: Sequence[_Counts], even_share: float) -> list[DataFrame
     """Per order: each n-gram's ``probability``, and as ``weight`` the log10 factor that it owes to its own count."""
     estimates: list[DataFrame] = []
     inherited = F.col("passed") * F.col("shorter")
-    columns = {"probability": F.col("kept") + inherited, "weight": F.log10(1 + F.col("kept") / inherited)}
     for level in levels:
         if estimates:
             shorter = estimates[-1].select("key", "probability").toDF("suffix", "shorter")
-            grams = level.smoothed().join(shorter, "suffix")
+            grams = level.smoothed().join(shorter, _gram_key(level.words[1:]) == F.col("suffix"))
         else:
             grams = level.smoothed().withColumn("shorter", F.lit(even_share))
-        estimates.append(materialize(grams.withColumns(columns).drop("suffix", "shorter", "kept")))
+        estimate = grams.select(
+            _gram_key(level.words).alias("key"),
+            _gram_key(level.words[:-1]).alias("context"),
+            "passed",
+            (F.col("kept") + inherited).alias("probability"),
+            F.log10(1 + F.col("kept") / inherited).alias("weight"),
+            # Of n-grams that were seen equally often, the shorter ones recur more in other text.
+            (8 * F.col("frequency") - min(len(level.words), 7)).alias("demand"),
+        )
+        estimates.append(materialize(estimate.drop("probability") if level is levels[-1] else estimate))
         release(level.table)
     return estimates
 
@@ -210,7 +216,7 @@ class KneserNeyModel:
             rows, rare_keys = map(np.concatenate, zip(*rare))
             return document_parts(chunk, [sizes - (order - 1), known], rows, pa.array(rare_keys))
 
-        parts = map_chunks(plain_texts(documents), split, parts_schema("long"), chunk_bytes=2**20)
+        parts = map_chunks(plain_texts(documents), split, parts_schema("long"))
         total = F.col("log10_probability") + F.col("n_tokens") * self.unseen_weight
         return complete_sums(parts, self.weights, ["n_tokens", "log10_probability"]).select(
             "doc_id",
