@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # The text that a task works on at once. Its working memory is a small multiple of this, or of one longer text.
-CHUNK_BYTES = 2**22
+CHUNK_BYTES = 2**20
 
 Columns = Mapping[str, Any]
 
@@ -56,6 +56,8 @@ def map_chunks(
         for batch in batches:
             for slab in slabs(byte_lengths(batch[sized_by]), chunk_bytes):
                 yield pa.RecordBatch.from_pydict(compute(batch[slab]), schema=arrow_schema)
+        # The worker lives on for other tasks, and Arrow would keep all that it has ever allocated.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

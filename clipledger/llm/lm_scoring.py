@@ -31,6 +31,9 @@ PRIOR_WEIGHT = 1000.0
 # The words that every task gets: at most 16 MB of them.
 FREQUENT_WORDS, FREQUENT_WORD_BYTES = 2**18, 64
 
+# Work per distinct word repeats in every chunk of text, so these are larger than usual.
+TEXT_CHUNK_BYTES = 2**22
+
 # A lattice takes about 300 bytes for each byte of its words.
 LATTICE_CHUNK_BYTES = 2**17
 
@@ -68,7 +71,7 @@ def count_tokens(documents: DataFrame, is_training: Column) -> DataFrame:
         return {"key": tokens, "occurrences": np.append(counts, training.sum())}
 
     texts = plain_texts(documents, F.coalesce(is_training, F.lit(False)).alias("training")).select("text", "training")
-    partial = map_chunks(texts, count, "key string, occurrences long")
+    partial = map_chunks(texts, count, "key string, occurrences long", chunk_bytes=TEXT_CHUNK_BYTES)
     return partial.groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
 
 
@@ -153,5 +156,5 @@ def _sum_over_tokens(documents: DataFrame, table: DataFrame) -> DataFrame:
         is_rare = (found < 0)[codes]
         return document_parts(chunk, [words.counts + 1, *known], rows[is_rare], distinct.take(codes[is_rare]))
 
-    parts = map_chunks(plain_texts(documents), split, parts_schema("string"))
+    parts = map_chunks(plain_texts(documents), split, parts_schema("string"), chunk_bytes=TEXT_CHUNK_BYTES)
     return complete_sums(parts, table, ["n_tokens", *_WEIGHTS])
