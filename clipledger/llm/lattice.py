@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -12,7 +12,10 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from clipledger.llm.batches import as_bytes, byte_lengths, places
+from clipledger.llm.batches import as_bytes, byte_lengths, places, slabs
+
+# The text whose edges are held at once. They take about 300 bytes for each of its bytes.
+BYTES_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -23,14 +26,17 @@ class Vocabulary:
     prior: np.ndarray  # per piece: its probability by the vocabulary's own scores
     branches: pd.Index  # ``256 * node + byte`` at place n leads to node n + 1; the root is node 0
     piece_at: np.ndarray  # per node: the piece that it spells, or -1
+    joins: np.ndarray  # per pair of bytes: whether some piece has them side by side
 
     @classmethod
     def of(cls, weights: Mapping[bytes, float]) -> Vocabulary:
         """From pieces with positive weights. Missing single bytes are added, so any text can be spelled."""
         weights = dict.fromkeys((bytes([byte]) for byte in range(256)), min(weights.values())) | dict(weights)
         branches: dict[int, int] = {}
-        ends = []
+        ends, joins = [], np.zeros((256, 256), bool)
         for piece in weights:
+            for pair in pairwise(piece):
+                joins[pair] = True
             node = 0
             for byte in reversed(piece):
                 node = branches.setdefault(256 * node + byte, len(branches) + 1)
@@ -38,7 +44,7 @@ class Vocabulary:
         piece_at = np.full(len(branches) + 1, -1)
         piece_at[ends] = np.arange(len(ends))
         prior = np.array(list(weights.values()))
-        return cls(list(weights), prior / prior.sum(), pd.Index(list(branches)), piece_at)
+        return cls(list(weights), prior / prior.sum(), pd.Index(list(branches)), piece_at, joins)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -61,14 +67,47 @@ class Vocabulary:
 class Lattice:
     """The segmentations of a batch of words, each word led by a space.
 
-    State n lies after the batch's n-th byte, and state 0 is the start of every word. An edge is an
-    occurrence of a piece. Edges are grouped by how deep in their word they end, so one step of a
-    recursion advances all words at once.
+    Every segmentation has a break between two bytes that no piece joins. So words are cut there into
+    stretches whose probabilities multiply. These stay short even in scripts that have no white space.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         lengths = byte_lengths(words).astype(np.int64) + 1
         data = np.frombuffer(b" " + b" ".join(as_bytes(words)), np.uint8)
+        is_bound = np.concatenate([[True], ~vocabulary.joins[data[:-1], data[1:]], [True]])
+        self._word_ends = np.cumsum(lengths)
+        is_bound[self._word_ends] = True
+        self._vocabulary, self._data, self._bounds = vocabulary, data, np.flatnonzero(is_bound)
+
+    def _parts(self) -> Iterator[tuple[_Stretches, np.ndarray]]:
+        """Some stretches at a time, with the word that each is in."""
+        lengths = np.diff(self._bounds)
+        for slab in slabs(lengths, BYTES_AT_ONCE):
+            data = self._data[self._bounds[slab.start] : self._bounds[slab.stop]]
+            words = np.searchsorted(self._word_ends, self._bounds[slab], side="right")
+            yield _Stretches(self._vocabulary, data, lengths[slab]), words
+
+    def log_probabilities(self, piece_scores: np.ndarray) -> np.ndarray:
+        """Per word: the natural log of its probability, summed over all its segmentations."""
+        totals = np.zeros(len(self._word_ends))
+        for stretches, words in self._parts():
+            np.add.at(totals, words, stretches.log_probabilities(piece_scores))
+        return totals
+
+    def expected_counts(self, piece_scores: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """Per piece: how often it is used, if each word's count is shared among its segmentations by probability."""
+        return sum(stretches.expected_counts(piece_scores, word_counts[words]) for stretches, words in self._parts())
+
+
+class _Stretches:
+    """The edges within consecutive runs of bytes, and the recursions along them.
+
+    State n lies after the n-th byte, and state 0 is the start of every stretch. An edge is an occurrence
+    of a piece. Edges are grouped by how deep in their stretch they end, so one step of a recursion
+    advances all stretches at once.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, lengths: np.ndarray):
         depths = places(lengths) + 1
 
         found = []
@@ -86,7 +125,7 @@ class Lattice:
         origins, targets, pieces = map(np.concatenate, zip(*found))
         order = np.argsort(depths[targets - 1] * (len(data) + 1) + targets, kind="stable")
         self.origins, self.targets, self.pieces = origins[order], targets[order], pieces[order]
-        self.word_ends = np.cumsum(lengths)
+        self.ends = np.cumsum(lengths)
         self._first_edges = np.flatnonzero(np.diff(self.targets, prepend=0))
         self._state_steps = np.cumsum(np.bincount(depths))
         self._edge_steps = np.append(self._first_edges, len(order))[self._state_steps].tolist()
@@ -101,16 +140,16 @@ class Lattice:
         return reached
 
     def log_probabilities(self, piece_scores: np.ndarray) -> np.ndarray:
-        """Per word: the natural log of its probability, summed over all its segmentations."""
-        return self._forward(piece_scores[self.pieces])[self.word_ends]
+        """Per stretch: where the forward recursion ends."""
+        return self._forward(piece_scores[self.pieces])[self.ends]
 
-    def expected_counts(self, piece_scores: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """Per piece: how often it is used, if each word's count is shared among its segmentations by probability."""
+    def expected_counts(self, piece_scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Per piece: its uses, found by letting each stretch's count flow backward from its end."""
         edge_scores = piece_scores[self.pieces]
         reached = self._forward(edge_scores)
         uses = np.exp(reached[self.origins] + edge_scores - reached[self.targets])
         visits = np.zeros_like(reached)
-        visits[self.word_ends] = word_counts
+        visits[self.ends] = counts
         for end, start in pairwise(reversed(self._edge_steps)):
             uses[start:end] *= visits[self.targets[start:end]]
             visits[self.origins[start:end]] += uses[start:end]

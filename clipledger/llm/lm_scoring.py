@@ -34,9 +34,6 @@ FREQUENT_WORDS, FREQUENT_WORD_BYTES = 2**18, 64
 # Work per distinct word repeats in every chunk of text, so these are larger than usual.
 TEXT_CHUNK_BYTES = 2**22
 
-# A lattice takes about 300 bytes for each byte of its words.
-LATTICE_CHUNK_BYTES = 2**17
-
 _WEIGHTS = ["n_known", "base_score", "score"]
 
 
@@ -85,7 +82,7 @@ def fit_model(vocabulary: Vocabulary, tokens: DataFrame, ends: int, passes: int)
             uses = lattice.expected_counts(model.piece_scores, chunk["occurrences"].to_numpy())
             return {"piece": np.flatnonzero(uses), "uses": uses[uses != 0]}
 
-        partial = map_chunks(words, expect, "piece int, uses double", "key", LATTICE_CHUNK_BYTES)
+        partial = map_chunks(words, expect, "piece int, uses double", sized_by="key")
         pieces, uses = partial.groupBy("piece").agg(F.sum("uses")).toArrow().columns
         counts = np.bincount(pieces.to_numpy(), uses.to_numpy(), len(vocabulary.pieces))
         return SubwordModel.estimate(vocabulary, counts, ends)
@@ -117,7 +114,7 @@ def score_documents(documents: DataFrame, vocabulary: Vocabulary, is_training: C
         scores = model.log10_probabilities(chunk["key"])
         return {"key": chunk["key"], "occurrences": chunk["occurrences"], "score": scores}
 
-    scored = map_chunks(tokens, score_tokens, "key string, occurrences long, score double", "key", LATTICE_CHUNK_BYTES)
+    scored = map_chunks(tokens, score_tokens, "key string, occurrences long, score double", sized_by="key")
     weights = {
         "n_known": (occurrences > 0).cast("double"),
         "base_score": summable(F.log10((occurrences + 0.5) / (train_tokens + 0.5 * (distinct + 1)))),

@@ -1,6 +1,7 @@
 """The lattice against an enumeration of all segmentations, and the scores against plain Python."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -43,6 +44,19 @@ def test_the_lattice_sums_over_all_segmentations(spellings):
     assert lattice.expected_counts(scores, np.arange(len(spellings)) + 1) == pytest.approx(uses)
 
 
+def test_a_text_without_white_space_is_scored_whole_in_little_memory():
+    repeats, scores = 400_000, np.log(SMALL.prior)
+    first, further = (sum(SMALL.prior[way].prod() for way in _segmentations(part)) for part in (b" abaz", b"abaz"))
+    tracemalloc.start()
+    lattice = Lattice(SMALL, pa.array(["abaz", "abaz" * repeats, "abaz"]))
+    found, uses = lattice.log_probabilities(scores), lattice.expected_counts(scores, np.array([1, 2, 4]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == pytest.approx(math.log(first) + np.array([0, repeats - 1, 0]) * math.log(further))
+    assert uses[SMALL.pieces.index(b"z")] == pytest.approx(5 + 2 * repeats)
+    assert peak < 100 * 2**20
+
+
 def _word_figures(rows: list[dict], is_training) -> dict[int, tuple]:
     counts = Counter(token for row in rows if is_training(row["doc_id"]) for token in [*words(row["text"]), None])
     total, figures = counts.total(), {}
