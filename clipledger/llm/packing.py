@@ -27,8 +27,8 @@ from clipledger.plans.scratch import materialize
 
 TOKEN = np.dtype("<u4")
 
-# The words whose ids a task remembers.
-REMEMBERED_WORDS = 500_000
+# The words whose ids a task remembers, and their characters and bytes of ids in all.
+REMEMBERED_WORDS, REMEMBERED_SIZE = 500_000, 2**24
 
 # Most words are Latin letters with perhaps some punctuation after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x100)])))
@@ -46,6 +46,7 @@ class _Encoder(dict):
         self.tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.size = 0
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and each text's number of them."""
@@ -56,8 +57,9 @@ class _Encoder(dict):
         """Like ``whole``, put together from the ids of words."""
         words = Words.of(texts)
         distinct = words.distinct.to_numpy(zero_copy_only=False)
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS or self.size > REMEMBERED_SIZE:
             self.clear()
+            self.size = 0
         spelled = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(words.codes)
         ids_before = np.append(0, np.cumsum(byte_lengths(spelled))) // TOKEN.itemsize
         ids = np.frombuffer(spelled.buffers()[2], TOKEN, ids_before[-1])
@@ -74,6 +76,7 @@ class _Encoder(dict):
             tokens = self.tokenizer.model.tokenize(word.translate(self._spellings))
             ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         self[word] = ids
+        self.size += len(word) + len(ids)
         return ids
 
     @cached_property

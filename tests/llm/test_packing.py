@@ -65,6 +65,15 @@ def test_words_give_the_ids_of_whole_texts():
         assert np.array_equal(by_word, whole)
 
 
+def test_long_words_do_not_pile_up_in_a_task(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_SIZE", 50_000)
+    encoder = packing._Encoder(recipe.tokenizer_file(recipe.PACKING_TOKENIZER))
+    for number in range(100):
+        texts = pa.array([f"{number}," * 500])
+        assert np.array_equal(encoder.by_word(texts)[0], encoder.whole(texts)[0])
+        assert sum(map(len, encoder.values())) < 60_000
+
+
 @pytest.mark.parametrize("tokenizer, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_from_their_sequences(spark, tokenizer, by_word):
     rows = [*odd_documents(), document(50, "It's  ΟΔΟΣ ́a b 's 12,5   ")]
