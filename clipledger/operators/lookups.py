@@ -28,27 +28,26 @@ _CATALOG_FIELDS = """
 """
 
 
-def delivered_once(responses: DataFrame) -> DataFrame:
-    """The successful lookups without repeated deliveries.
+def sightings(responses: DataFrame, item_fields: str | None = None, once: bool = False) -> DataFrame:
+    """``response_id``, ``pos``, ``fetched_at``, ``video_id`` and the named item fields of every sighting.
 
-    This shuffles the bodies. Operators that keep one sighting per video anyway do without it.
+    With ``once``, repeated deliveries of a response are dropped. That shuffles the named fields, though
+    never the bodies, so operators that keep one sighting per video anyway do without it.
     """
-    return first_per_group(successes(responses, VIDEO_LOOKUP), ["response_id"], ["fetched_at"])
-
-
-def sightings(responses: DataFrame, item_fields: str | None = None) -> DataFrame:
-    """``response_id``, ``pos``, ``fetched_at``, ``video_id`` and the named item fields of every sighting."""
     items = body_items(F.col("body"), f"id STRING, {item_fields}" if item_fields else "id STRING")
+    parsed = successes(responses, VIDEO_LOOKUP).select(*ATTEMPT_ORDER, items.alias("items"))
+    if once:
+        parsed = first_per_group(parsed, ["response_id"], ["fetched_at"])
+    # From an inner explode Spark would derive a filter on the list, which parses each body again.
     return (
-        successes(responses, VIDEO_LOOKUP)
-        .select(*ATTEMPT_ORDER, F.posexplode(items).alias("pos", "item"))
+        parsed.select(*ATTEMPT_ORDER, F.posexplode_outer("items").alias("pos", "item"))
         .select("response_id", "pos", "fetched_at", "item.*")
         .withColumnRenamed("id", "video_id")
         .where(F.col("video_id").isNotNull())
     )
 
 
-def _catalog_rows(responses: DataFrame, **format_columns: Column) -> DataFrame:
+def _catalog_rows(responses: DataFrame, once: bool, **format_columns: Column) -> DataFrame:
     columns = {
         "title": F.col("snippet.title"),
         "channel_id": F.col("snippet.channelId"),
@@ -59,7 +58,7 @@ def _catalog_rows(responses: DataFrame, **format_columns: Column) -> DataFrame:
         "tags": or_empty_list("snippet.tags"),
         **format_columns,
     }
-    rows = sightings(responses, _CATALOG_FIELDS).withColumns(columns)
+    rows = sightings(responses, _CATALOG_FIELDS, once).withColumns(columns)
     return rows.select("response_id", "pos", "fetched_at", *CATALOG_COLUMNS)
 
 
@@ -69,10 +68,11 @@ def label_categories(rows: DataFrame, categories: DataFrame) -> DataFrame:
     return named.withColumn("category", or_default("category", UNKNOWN)).select(*rows.columns)
 
 
-def flatten_videos(responses: DataFrame, categories: DataFrame) -> DataFrame:
-    """A catalog row for every sighting, with category names and ``Unknown`` for a missing language."""
+def flatten_videos(responses: DataFrame, categories: DataFrame, once: bool = False) -> DataFrame:
+    """A catalog row for each of the ``sightings``, with category names and ``Unknown`` for a missing language."""
     rows = _catalog_rows(
         responses,
+        once,
         description=F.col("snippet.description"),
         category=F.col("snippet.categoryId"),
         length_seconds=full_seconds("contentDetails.duration"),
@@ -81,10 +81,11 @@ def flatten_videos(responses: DataFrame, categories: DataFrame) -> DataFrame:
     return label_categories(rows, categories)
 
 
-def flatten_videos_raw(responses: DataFrame) -> DataFrame:
-    """A row of the older format for every sighting: category codes, empty defaults, clock-only lengths."""
+def flatten_videos_raw(responses: DataFrame, once: bool = False) -> DataFrame:
+    """A row of the older format for each of the ``sightings``: category codes, empty defaults, clock-only lengths."""
     return _catalog_rows(
         responses,
+        once,
         description=or_default("snippet.description", ""),
         category=or_default("snippet.categoryId", ""),
         length_seconds=clock_seconds("contentDetails.duration"),

@@ -12,13 +12,13 @@ from clipledger.sources.video_csv import with_joined_lists
 def flatten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalog row per looked-up item, exactly as an ingest would store it."""
     saved, categories = read_tables(spark, data_dir, "responses", "categories")
-    return with_joined_lists(lookups.flatten_videos(lookups.delivered_once(saved), categories))
+    return with_joined_lists(lookups.flatten_videos(saved, categories, once=True))
 
 
 def flatten_videos_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per looked-up item, as the distinct ingest would store it in the older format."""
     saved = read_table(spark, data_dir, "responses")
-    return with_joined_lists(lookups.flatten_videos_raw(lookups.delivered_once(saved)))
+    return with_joined_lists(lookups.flatten_videos_raw(saved, once=True))
 
 
 def normalize_durations(spark: SparkSession, data_dir: str) -> DataFrame:
