@@ -75,7 +75,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the block's shuffle files when their query ends, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -89,7 +89,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of an intermediate table."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    with _freeing_shuffles(spark):
+    with freeing_shuffles(spark):
         rows.write.mode("append").parquet(str(folder))
     table = spark.read.schema(rows.schema).parquet(str(folder))
     _table_folders[table] = folder
