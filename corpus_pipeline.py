@@ -9,11 +9,13 @@ empty, and an empty table stays empty.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clipledger.filesystem import Location, WorkFolder, draft_of, glob_escaped
 from clipledger.llm import mixing, packing, recipe, simhash
 from clipledger.llm.documents import text
 from clipledger.llm.line_dedup import LineIndex
-from clipledger.plans.scratch import materialize, release
+from clipledger.plans.scratch import freeing_shuffles, scratch_folder, scratch_scope
 from clipledger.session import build_session
 
 
@@ -52,12 +54,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet in the shared checkpoint folder."""
-    docs = recipe.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(before)
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes when a file of documents or labels is added, removed or rewritten."""
+    described = [f"_metadata.file_{name}" for name in ("path", "size", "modification_time")]
+    documents, labels = (recipe.read(spark, sf_dir, name).select(*described) for name in ("documents", "labels"))
+    files = documents.union(labels).select(F.xxhash64("*").alias("file")).distinct()
+    return files.agg(F.format_string("input_%016x", F.coalesce(F.bit_xor("file"), F.lit(0)))).first()[0]
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next stage to read.
+
+    Results go to the shared checkpoint folder and are freed once they are used. With a ``work_dir`` they
+    stay there instead, and a run on unchanged input files goes on after the last stage that was finished.
+    """
+    kept = Location(spark, work_dir) / _input_version(spark, sf_dir) if work_dir else None
+    docs, folder = recipe.read(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        used, folder = folder, kept or scratch_folder(spark)
+        result = folder / name
+        if not result.exists():
+            with scratch_scope(spark), freeing_shuffles(spark), draft_of(result) as draft:
+                stage(spark, docs, sf_dir).write.parquet(str(draft))
+                draft.move_to(result)
+        docs = spark.read.parquet(glob_escaped(result))
+        if isinstance(used, WorkFolder):
+            used.discard()
     return docs
 
 
@@ -66,8 +88,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--work-dir", help="a shared folder that keeps the stages' results, so a stopped run can go on")
     arguments = parser.parse_args()
-    pieces = run(build_session(), arguments.data_dir)
+    pieces = run(build_session(), arguments.data_dir, arguments.work_dir)
     packing.assemble_sequences(pieces, recipe.SEQUENCE_TOKENS).write.parquet(arguments.output)
 
 

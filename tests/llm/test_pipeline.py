@@ -1,12 +1,15 @@
 """The pipeline removes what is planted in a clean corpus, and nothing else. The insults are made up for the test."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clipledger.plans.scratch import materialize
-from tests.comparing import dicts
+from clipledger.plans.scratch import materialize, scratch_path, scratch_scope
+from tests.comparing import dicts, tuples
 from tests.llm.corpus import document, odd_documents, prose, write_corpus
 
 PASSAGE = prose("passage", vocabulary=10**5)
@@ -58,3 +61,40 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, stage_result
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path, stage_results):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()
     assert list(stage_results.values()) == [[]] * 5
+
+
+class _Stages:
+    """Stand-in stages that append their name to every text. The one that is ``broken`` fails while it is written."""
+
+    def __init__(self, monkeypatch):
+        self.started, self.broken = [], None
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, self._appending(name)) for name in "abc"])
+
+    def _appending(self, name):
+        def stage(spark, docs, data_dir):
+            self.started.append(name)
+            suffix = F.raise_error("stopped") if name == self.broken else F.lit(name)
+            return materialize(docs).withColumn("text", F.concat("text", suffix))
+
+        return stage
+
+
+def test_a_stopped_run_goes_on_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    stages, work_dir = _Stages(monkeypatch), str(tmp_path / "work [1]")
+    data_dir = write_corpus(tmp_path, [document(1, "-")], [])
+    stages.broken = "b"
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+    stages.broken = None
+    assert tuples(corpus_pipeline.run(spark, data_dir, work_dir), "text") == [("-abc",)]
+    assert stages.started == ["a", "b", "b", "c"]
+
+    write_corpus(tmp_path, [document(1, "new-")], [])
+    assert tuples(corpus_pipeline.run(spark, data_dir, work_dir), "text") == [("new-abc",)]
+
+
+def test_only_the_last_result_stays_in_the_checkpoint_folder(spark, tmp_path, monkeypatch):
+    _Stages(monkeypatch)
+    with scratch_scope(spark):
+        corpus_pipeline.run(spark, write_corpus(tmp_path, [document(1, "-")], []))
+        assert {file.parent.name for file in Path(scratch_path(spark)).parent.rglob("*.parquet")} == {"c"}
