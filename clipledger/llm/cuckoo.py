@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,14 +119,13 @@ class CuckooFilter:
         is_held = (F.col("_shard") == F.col("_stored_shard")) & tag.isin(candidates)
         return rows.withColumns(self._address()).join(shards, is_held, "left_semi").select(*rows.columns)
 
-    def save(self, path: str) -> None:
-        """Write the filter to a new folder."""
-        self.shards.withColumn("shard_count", F.lit(self.shard_count).cast("long")).write.parquet(path)
+    def as_table(self) -> DataFrame:
+        """The whole filter, to be saved."""
+        return self.shards.withColumn("shard_count", F.lit(self.shard_count).cast("long"))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> CuckooFilter:
-        """Read a saved filter."""
-        stored = spark.read.parquet(path)
+    def from_table(cls, stored: DataFrame) -> CuckooFilter:
+        """The reverse of ``as_table``."""
         some_row = stored.select("shard_count").first()
         return cls(stored.drop("shard_count"), some_row[0] if some_row else 1)
 

@@ -23,11 +23,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import Columns, Words, as_bytes, map_chunks, places
 from clipledger.llm.documents import plain_texts
+from clipledger.llm.saving import load_tables, save_tables
 from clipledger.llm.weight_sums import complete_sums, document_parts, most_frequent, parts_schema, summable
 from clipledger.plans.joins import union_all
 from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured, release
@@ -189,6 +190,17 @@ class KneserNeyModel:
         release(*estimates)
         return cls(weights, gram_count, log10(passed[0] * even_share) if passed else 0.0, order)
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, which appears whole or not at all."""
+        settings = {"gram_count": self.gram_count, "unseen_weight": self.unseen_weight, "order": self.order}
+        save_tables(path, settings, weights=self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KneserNeyModel:
+        """Open a saved model."""
+        settings, (weights,) = load_tables(spark, path, "weights")
+        return cls(weights, **settings)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens`` (words and the end mark), ``log10_probability`` and ``perplexity``.
 

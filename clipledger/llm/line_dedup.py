@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.filesystem import Location, draft_of
 from clipledger.llm.batches import Columns, as_bytes, map_chunks, places
 from clipledger.llm.cuckoo import CuckooFilter
 from clipledger.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts
+from clipledger.llm.saving import load_tables, save_tables
 from clipledger.plans.joins import spread_join
 from clipledger.plans.scratch import materialize, materialize_measured
 
@@ -152,21 +152,11 @@ class LineIndex:
 
     def save(self, path: str) -> None:
         """Write the index to a new folder, which appears whole or not at all."""
-        spark = self.counts.sparkSession
-        target = Location(spark, path)
-        with draft_of(target) as draft:
-            self.holders.write.parquet(f"{draft}/holders")
-            self.counts.write.parquet(f"{draft}/counts")
-            self.seen.save(f"{draft}/seen")
-            self.shared.save(f"{draft}/shared")
-            spark.range(1, numPartitions=1).select(F.lit(self.min_length).alias("min_length")).write.parquet(
-                f"{draft}/settings"
-            )
-            draft.move_to(target)
+        filters = {"seen": self.seen.as_table(), "shared": self.shared.as_table()}
+        save_tables(path, {"min_length": self.min_length}, holders=self.holders, counts=self.counts, **filters)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LineIndex:
         """Open a saved index."""
-        holders, counts, settings = (spark.read.parquet(f"{path}/{name}") for name in ("holders", "counts", "settings"))
-        seen, shared = (CuckooFilter.load(spark, f"{path}/{name}") for name in ("seen", "shared"))
-        return cls(holders, counts, seen, shared, settings.first()["min_length"])
+        settings, (holders, counts, *filters) = load_tables(spark, path, "holders", "counts", "seen", "shared")
+        return cls(holders, counts, *map(CuckooFilter.from_table, filters), **settings)

@@ -17,10 +17,11 @@ from math import ceil, sqrt
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import as_bytes
+from clipledger.llm.saving import load_tables, save_tables
 from clipledger.plans.scratch import materialize_counted
 from clipledger.plans.top import first_per_group, top_per_group
 
@@ -171,3 +172,19 @@ class OneBitIndex:
         )
         best = top_per_group(found, ["query_id"], ["score", "vec_id"], count)
         return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, which appears whole or not at all."""
+        centre, rotation = self.quantizer.centre, self.quantizer.rotation
+        axes = pa.array(list(rotation), pa.list_(pa.float64()))
+        quantizer = pa.table({"dimension": np.arange(len(centre)), "centre": centre, "axis": axes})
+        tables = {"entries": self.entries, "quantizer": self.entries.sparkSession.createDataFrame(quantizer)}
+        save_tables(path, {"size": self.size, "bits": rotation.shape[1]}, **tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> OneBitIndex:
+        """Open a saved index."""
+        settings, (entries, stored) = load_tables(spark, path, "entries", "quantizer")
+        quantizer = stored.toArrow().sort_by("dimension")
+        rotation = _matrix(quantizer["axis"].combine_chunks(), settings["bits"])
+        return cls(Quantizer(quantizer["centre"].to_numpy(), rotation), entries, settings["size"])
