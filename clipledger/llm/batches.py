@@ -31,6 +31,21 @@ def places(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    return np.repeat(starts, sizes) + places(sizes)
+
+
+def as_lists(items: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Cut items into consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), items)
+
+
+def list_sizes(lists: pa.Array) -> np.ndarray:
+    """The number of items in each never-null list."""
+    return pc.list_value_length(lists).to_numpy()
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The UTF-8 size of each never-null text."""
     return pc.binary_length(texts).to_numpy()
@@ -41,6 +56,11 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
+def _row_bytes(column: pa.Array) -> np.ndarray:
+    is_list = pa.types.is_list(column.type)
+    return list_sizes(column) * np.int64(column.type.value_type.byte_width) if is_list else byte_lengths(column)
+
+
 def map_chunks(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
@@ -48,13 +68,16 @@ def map_chunks(
     sized_by: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Turn each chunk of whole rows into the columns of ``schema``. No chunk is empty."""
+    """Turn each chunk of whole rows into the columns of ``schema``. No chunk is empty.
+
+    ``sized_by`` is a never-null column of texts or of lists of numbers.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab in slabs(byte_lengths(batch[sized_by]), chunk_bytes):
+            for slab in slabs(_row_bytes(batch[sized_by]), chunk_bytes):
                 yield pa.RecordBatch.from_pydict(compute(batch[slab]), schema=arrow_schema)
         # The worker lives on for other tasks, and Arrow would keep all that it has ever allocated.
         pa.default_memory_pool().release_unused()

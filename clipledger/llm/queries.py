@@ -6,12 +6,14 @@ Large outputs, such as edited texts and token ids, are returned as checksums.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.llm import lm_scoring, mixing, packing, quality, recipe, sharding, simhash
+from clipledger.llm import alignment, exact_search, lm_scoring, mixing, packing, quality, recipe, sharding, simhash
+from clipledger.llm.collocations import mine_collocations
 from clipledger.llm.documents import held_out, text
 from clipledger.llm.lattice import Vocabulary
 from clipledger.llm.line_dedup import LineIndex
 from clipledger.llm.neighbours import OneBitIndex
 from clipledger.llm.recipe import read
+from clipledger.llm.tokenizing import ByteLevelTokenizer, PieceTokenizer
 from clipledger.plans.scratch import materialize
 
 
@@ -82,3 +84,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its tokens under two tokenizers, a digest of their groups, and how usual its links are."""
+    byte_level, pieces = map(recipe.tokenizer_file, recipe.ALIGNED_TOKENIZERS)
+    tokenizers = ByteLevelTokenizer(byte_level), PieceTokenizer(pieces)
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents"), *tokenizers, ["links", "groups"], by_word=True)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    supported = alignment.link_support(aligned, alignment.count_links(aligned))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two to five words that belong together most strongly."""
+    return mine_collocations(read(spark, data_dir, "documents"))
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other quantized embeddings that score highest with each one whose id is divisible by 50."""
+    vectors = exact_search.quantized(read(spark, data_dir, "embeddings"), recipe.EMBEDDING_SCALE)
+    return exact_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), count=5)

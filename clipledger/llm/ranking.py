@@ -1,4 +1,4 @@
-"""Row numbers in groups of any size, for orders whose sort key is spread evenly."""
+"""Row numbers in groups of any size."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipledger.llm.documents import shuffle_partitions
+from clipledger.plans.top import top_per_group
 
 RANGES_PER_PARTITION = 8
 
+# The shortlists that one task merges.
+SHORTLISTS_AT_ONCE = 256
+
 
 def rank_evenly(rows: DataFrame, group: Column, position: Column, ties: Sequence[Column | str]) -> DataFrame:
     """Add ``rank`` from 0 and ``group_rows``, going through each group by ``position``, then ``ties``.
@@ -27,3 +31,16 @@ def rank_evenly(rows: DataFrame, group: Column, position: Column, ties: Sequence
     offsets = sizes.select(*keys, before.alias("_before"), F.sum("count").over(whole).alias("group_rows"))
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*keys).orderBy(position, *ties)) - 1
     return placed.join(offsets, keys).select(*rows.columns, rank.alias("rank"), "group_rows")
+
+
+def long_top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], limit: int, salt: str) -> DataFrame:
+    """``top_per_group`` for limits over 1,000, which Spark does not apply before the shuffle.
+
+    Each group is spread by the column ``salt`` into shortlists, which are merged in a tree.
+    """
+    shortlists = shuffle_partitions(rows)
+    while shortlists > 1:
+        salted = rows.withColumn("_shortlist", F.pmod(F.xxhash64(salt), F.lit(shortlists)))
+        rows = top_per_group(salted, [key, "_shortlist"], order, limit).drop("_shortlist", "place")
+        shortlists //= SHORTLISTS_AT_ONCE
+    return top_per_group(rows, [key], order, limit)

@@ -87,3 +87,10 @@ def write_corpus(folder: Path, rows: list[dict], labels: list[dict], clashing: b
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     pq.write_table(pa.Table.from_pylist(labels, schema), folder / "labels.parquet")
     return str(folder)
+
+
+def vector_table(vectors: dict | list) -> pa.Table:
+    """From vectors by id, or from pairs of id and vector."""
+    pairs = list(vectors.items() if isinstance(vectors, dict) else vectors)
+    ids, embeddings = [pair[0] for pair in pairs], [pair[1] for pair in pairs]
+    return pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(embeddings, pa.list_(pa.float64()))})
