@@ -14,8 +14,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from clipledger.llm.batches import as_lists
 from clipledger.plans.scratch import materialize_counted
 
 # Up to this many different patterns, as counted, are fetched once. More are summed by Spark in every step.
@@ -28,24 +30,32 @@ _PRESUMED = np.array([[1.0, 0.1], [1.0, 1.0]])
 Posterior = Callable[[np.ndarray], np.ndarray]
 
 
-def _flags(votes: np.ndarray, voters: int) -> np.ndarray:
-    return votes[:, None] >> np.arange(voters) & 1
+def as_votes(flags: np.ndarray) -> pa.ListArray:
+    """From a matrix of rows by voters, the numbers of the voters that flag each row."""
+    return as_lists(np.nonzero(flags)[1].astype(np.int32), np.count_nonzero(flags, axis=1))
 
 
-def _first_guess(votes: np.ndarray) -> np.ndarray:
-    return 1 - 0.99 * 0.2 ** np.bitwise_count(votes).astype(float)
+def as_flags(votes: pa.ListArray, voters: int) -> np.ndarray:
+    """The reverse of ``as_votes``, with 0 and 1."""
+    flags = np.zeros((len(votes), voters), np.int8)
+    flags[pc.list_parent_indices(votes).to_numpy(), votes.flatten().to_numpy()] = 1
+    return flags
 
 
-def soft_labels(rows: pa.RecordBatch | pa.Table, posterior: Posterior) -> np.ndarray:
+def _first_guess(flags: np.ndarray) -> np.ndarray:
+    return 1 - 0.99 * 0.2 ** flags.sum(axis=1)
+
+
+def soft_labels(rows: pa.RecordBatch, voters: int, posterior: Posterior) -> np.ndarray:
     """Per row of ``votes`` and ``label``: the label where it is known, or else the probability that it is 1."""
     known = rows["label"].fill_null(-1).to_numpy()
-    return np.where(known >= 0, known, posterior(rows["votes"].to_numpy()))
+    return np.where(known >= 0, known, posterior(as_flags(rows["votes"], voters)))
 
 
-def _moments(patterns: pa.RecordBatch | pa.Table, voters: int, posterior: Posterior) -> np.ndarray:
+def _moments(patterns: pa.RecordBatch, voters: int, posterior: Posterior) -> np.ndarray:
     """Per label: the expected rows that each two voters both flag. A last, imagined voter flags every row."""
-    flags = np.column_stack([_flags(patterns["votes"].to_numpy(), voters), np.ones(len(patterns))])
-    positive, rows = soft_labels(patterns, posterior), patterns["count"].to_numpy()
+    flags = np.column_stack([as_flags(patterns["votes"], voters), np.ones(len(patterns))])
+    positive, rows = soft_labels(patterns, voters, posterior), patterns["count"].to_numpy()
     return np.stack([flags.T * (rows * share) @ flags for share in (1 - positive, positive)])
 
 
@@ -65,9 +75,8 @@ class LabelModel:
         joint = self.prior[:, None] * self.flag_rates
         return joint[1] / joint.sum(axis=0)
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Per pattern of votes: the probability of label 1."""
-        flags = _flags(votes, len(self.parents))
+    def posterior(self, flags: np.ndarray) -> np.ndarray:
+        """Per row of 0 or 1 for each voter: the probability of label 1."""
         likelihoods = np.log(self.behaviour)[:, np.arange(len(self.parents)), flags[:, self.parents], flags]
         negative, positive = np.log(self.prior)[:, None] + likelihoods.sum(axis=2)
         return np.exp(positive - np.logaddexp(negative, positive))
@@ -112,14 +121,15 @@ def _strongest_forest(gains: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(votes: DataFrame, voters: int) -> LabelModel:
-    """Fit to all rows of ``votes`` (bit n is voter n's flag) and ``label`` (0, 1, or null where unknown)."""
+    """Fit to all rows of ``votes`` (the voters that flag it) and ``label`` (0, 1, or null where unknown)."""
     patterns, pattern_count = materialize_counted(votes.groupBy("votes", "label").count())
     is_small = pattern_count <= FETCHED_PATTERNS
-    fetched = patterns.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")]) if is_small else None
+    fetched = patterns.orderBy("votes", "label").toArrow().combine_chunks().to_batches(10_000) if is_small else None
+    shape = 2, voters + 1, voters + 1
 
     def expect(posterior: Posterior) -> np.ndarray:
         if is_small:
-            return _moments(fetched, voters, posterior)
+            return sum((_moments(batch, voters, posterior) for batch in fetched), np.zeros(shape))
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -127,7 +137,7 @@ def fit_label_model(votes: DataFrame, voters: int) -> LabelModel:
                 yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
         sums = patterns.mapInArrow(partial, "cell long, value double").groupBy("cell").sum("value").collect()
-        return np.array([value for _, value in sorted(sums)]).reshape(2, voters + 1, voters + 1)
+        return np.array([value for _, value in sorted(sums)]).reshape(shape)
 
     moments = expect(_first_guess)
     for _ in range(MAX_STEPS):

@@ -1,7 +1,8 @@
-"""Counting words and word stems in texts, and finding those that tell two classes apart.
+"""Counting words, word stems and phrases in texts.
 
-A term is a word of letters in lower case, or a stem such as ``idio*``, which stands for every longer
-word that starts so. Stems carry what is known of a word over to its other forms.
+A term is a word of letters and digits in lower case; a stem such as ``idio*``, which stands for every
+longer word that starts so and carries what is known of a word over to its other forms; or a phrase of
+two words with a space between them.
 """
 
 from __future__ import annotations
@@ -12,29 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clipledger.llm.batches import Columns, Words, as_bytes, map_chunks
-from clipledger.llm.documents import keyed_texts, uniform
-from clipledger.plans.scratch import materialize, release
-from clipledger.plans.top import first_per_group
+from clipledger.llm.batches import Words, as_bytes
 
 STEM_LENGTHS = range(3, 9)
 
 # The occurrences of a term that count as evidence in one example.
 COUNTED_REPEATS = 3
 
-# A telling term is in so many positive examples, with so many occurrences, which are this share of all its own.
-MIN_EXAMPLES, MIN_SUPPORT, MIN_PRECISION = 1.5, 3.5, 0.6
 HOLLOW_SHARE = 0.85
 
-# Examples are picked out of the corpus by a broadcast join up to this many, or 16 MB, and by a shuffle beyond.
-BROADCAST_EXAMPLES = 1_000_000
-
 # Punctuation beyond ASCII that clings to words.
 _MARKS = "¡¿«»‹›‘’‚“”„…–—·、。！？，"
-_LETTERS = bytes(byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
+_WORD_BYTES = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -47,93 +38,58 @@ class TermCounts:
     counts: np.ndarray
     lengths: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
-        """Count the terms of ``vocabulary``, or all, in never-null texts."""
-        letters = pa.array([text.translate(_LETTERS) for text in as_bytes(texts)], pa.binary())
-        words = Words.of(letters.view(pa.string()))
-        whole = pc.utf8_lower(pc.utf8_trim(words.distinct, _MARKS))
+
+class Wording:
+    """Never-null texts, split into words once, so that the terms of several vocabularies can be counted."""
+
+    def __init__(self, texts: pa.Array):
+        folded = pa.array([text.translate(_WORD_BYTES) for text in as_bytes(texts)], pa.binary())
+        self.texts, self._words = texts, Words.of(folded.view(pa.string()))
+        self._rows = self._words.rows
+        self._whole = whole = pc.utf8_lower(pc.utf8_trim(self._words.distinct, _MARKS))
         sizes = pc.utf8_length(whole).to_numpy()
         owners = [np.flatnonzero(sizes > length) for length in (0, *STEM_LENGTHS)]
         stems = [pc.utf8_replace_slice(whole.take(of), cut, 2**30, "*") for cut, of in zip(STEM_LENGTHS, owners[1:])]
-        spelled = pa.concat_arrays([whole.take(owners[0]), *stems])
-        vocabulary = spelled.unique() if vocabulary is None else vocabulary
-
-        terms_of_word = np.full((len(whole), len(owners)), -1, np.int32)
-        kinds = np.repeat(np.arange(len(owners)), [len(of) for of in owners])
-        terms_of_word[np.concatenate(owners), kinds] = pc.index_in(spelled, vocabulary).fill_null(-1).to_numpy()
-        matters = (terms_of_word >= 0).any(axis=1)[words.codes]
-        terms, width = terms_of_word[words.codes[matters]], max(len(vocabulary), 1)
-        cells, counts = np.unique((words.rows[matters, None] * width + terms)[terms >= 0], return_counts=True)
-        return cls(vocabulary, cells // width, cells % width, counts, words.counts)
-
-
-def without_hollow_stems(supports: Mapping[str, float]) -> list[str]:
-    """The terms, less each stem that owes nearly all its support to one word or longer stem.
+        self._forms = pa.concat_arrays([whole.take(owners[0]), *stems])
+        self._form_places = np.concatenate(owners), np.repeat(np.arange(len(owners)), list(map(len, owners)))
+
+    def count(self, vocabulary: pa.Array | None = None) -> TermCounts:
+        """Count the terms of ``vocabulary``, or all."""
+        starts, phrases = self._phrases(vocabulary)
+        vocabulary = pa.concat_arrays([self._forms, phrases]).unique() if vocabulary is None else vocabulary
+        numbers = pc.index_in(pa.concat_arrays([self._forms, phrases]), vocabulary).fill_null(-1).to_numpy()
+        terms_of_word = np.full((len(self._whole), len(STEM_LENGTHS) + 1), -1, np.int32)
+        terms_of_word[self._form_places], phrase_terms = np.split(numbers, [len(self._forms)])
+
+        matters, width = (terms_of_word >= 0).any(axis=1)[self._words.codes], max(len(vocabulary), 1)
+        word_terms = terms_of_word[self._words.codes[matters]]
+        found = ((self._rows[matters, None], word_terms), (self._rows[starts], phrase_terms))
+        occurrences = np.concatenate([(rows * width + terms)[terms >= 0] for rows, terms in found])
+        cells, counts = np.unique(occurrences, return_counts=True)
+        return TermCounts(vocabulary, cells // width, cells % width, counts, self._words.counts)
+
+    def _phrases(self, vocabulary: pa.Array | None) -> tuple[np.ndarray, pa.Array]:
+        """Where the pairs of words start that may be in the vocabulary, and their spellings."""
+        codes, is_wanted = self._words.codes, pc.not_equal(self._whole, "")
+        if vocabulary is not None:
+            listed = pc.split_pattern(vocabulary.filter(pc.match_substring(vocabulary, " ")), " ").flatten()
+            is_wanted = pc.is_in(self._whole, listed)
+        is_wanted = is_wanted.to_numpy(zero_copy_only=False)[codes]
+        starts = np.flatnonzero(is_wanted[:-1] & is_wanted[1:] & (self._rows[:-1] == self._rows[1:]))
+        first, second = (self._whole.take(codes[starts + place]) for place in (0, 1))
+        return starts, pc.binary_join_element_wise(first, second, " ")
+
+
+def without_hollow_terms(supports: Mapping[str, float]) -> list[str]:
+    """The terms, less the phrases with a word among them and the stems that owe nearly all to one longer form.
 
     ``wor*`` would flag every world and work, though only one of its words has given any reason to.
     """
     hollow = set()
     for term, support in supports.items():
-        stems = {f"{term[:length]}*" for length in STEM_LENGTHS if length < len(term)} - {term}
-        hollow.update(stem for stem in stems if support >= HOLLOW_SHARE * supports.get(stem, 0))
+        if " " not in term:
+            stems = {f"{term[:length]}*" for length in STEM_LENGTHS if length < len(term)} - {term}
+            hollow.update(stem for stem in stems if support >= HOLLOW_SHARE * supports.get(stem, 0))
+        elif any(word in supports for word in term.split(" ")):
+            hollow.add(term)
     return [term for term in supports if term not in hollow]
-
-
-def telling_examples(
-    documents: DataFrame, targets: DataFrame, max_examples: int, max_terms: int
-) -> tuple[TermCounts, np.ndarray]:
-    """Fetch a seeded sample of documents as counts of the terms that speak for the positive class, and its targets.
-
-    ``targets`` has ``doc_id`` and ``target``, the probability of that class. What is fetched is bounded by
-    ``max_examples`` times ``max_terms``, and is very sparse.
-    """
-    examples = _distinct_sample(documents, targets, max_examples)
-
-    def tally(chunk: pa.RecordBatch) -> Columns:
-        found = TermCounts.of(chunk["text"])
-        positive, repeats = chunk["target"].to_numpy()[found.rows], np.minimum(found.counts, COUNTED_REPEATS)
-        amounts = {"examples": positive, "support": positive * repeats, "occurrences": repeats}
-        sums = {name: np.bincount(found.terms, amount, len(found.vocabulary)) for name, amount in amounts.items()}
-        return {"term": found.vocabulary, **sums}
-
-    support = F.col("support")
-    telling = (
-        map_chunks(examples, tally, "term string, examples double, support double, occurrences double")
-        .groupBy("term")
-        .agg(*[F.sum(name).alias(name) for name in ("examples", "support", "occurrences")])
-        .where((F.col("examples") >= MIN_EXAMPLES) & (support >= MIN_SUPPORT))
-        .where(support >= MIN_PRECISION * F.col("occurrences"))
-        .orderBy(F.desc("support"), "term")
-        .limit(max_terms)
-    )
-    vocabulary = pa.array(without_hollow_stems(dict(telling.select("term", "support").collect())), pa.string())
-
-    def describe(chunk: pa.RecordBatch) -> Columns:
-        found = TermCounts.of(chunk["text"], vocabulary)
-        cuts = np.searchsorted(found.rows, np.arange(len(chunk) + 1)).astype(np.int32)
-        lists = {name: pa.ListArray.from_arrays(cuts, getattr(found, name)) for name in ("terms", "counts")}
-        return {"sketch": chunk["sketch"], "target": chunk["target"], "length": found.lengths, **lists}
-
-    schema = "sketch long, target double, length int, terms array<int>, counts array<int>"
-    table = map_chunks(examples, describe, schema).toArrow().sort_by("sketch")
-    release(examples)
-    terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
-    cells = (values.to_numpy() for values in (pc.list_parent_indices(terms), terms.flatten(), counts.flatten()))
-    return TermCounts(vocabulary, *cells, table["length"].to_numpy()), table["target"].to_numpy()
-
-
-def _distinct_sample(documents: DataFrame, targets: DataFrame, size: int) -> DataFrame:
-    """``sketch``, ``text`` and ``target`` of up to ``size`` documents, few of which are copies of each other.
-
-    Every rare word of a much-copied text would look telling. So of the documents that have the same
-    long sentence with the smallest hash, only one is an example.
-    """
-    # Multiples of 1/1024 add up to the same in any order.
-    chosen = targets.select("doc_id", (F.rint(F.col("target") * 1024) / 1024).alias("target"))
-    chosen = chosen.orderBy(uniform("examples", 0, "doc_id"), "doc_id", "target").limit(size)
-    sentences = F.filter(F.split("text", r"[.!?\n]"), lambda sentence: F.octet_length(sentence) >= 40)
-    sketch = F.coalesce(F.array_min(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), "version")
-    sample = keyed_texts(documents).join(F.broadcast(chosen) if size <= BROADCAST_EXAMPLES else chosen, "doc_id")
-    sketched = sample.withColumn("sketch", F.xxhash64(sketch, F.col("target") > 0.5))
-    return materialize(first_per_group(sketched, ["sketch"], ["doc_id", "version"]).select("sketch", "text", "target"))

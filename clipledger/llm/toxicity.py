@@ -2,8 +2,8 @@
 
 1. Lexicons and patterns vote on every training document. Known labels, if any, yield further lexicons.
 2. A label model learns the voters' accuracies and correlations from all those votes.
-3. A logistic regression on words and stems is trained on the label model's posterior probabilities. It
-   also picks up terms that no voter lists, and it alone scores documents.
+3. A logistic regression on words, stems, phrases and the given voters' flags is trained on the label
+   model's posterior probabilities. It picks up terms that no voter lists, and it alone scores documents.
 """
 
 from __future__ import annotations
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from clipledger.llm.batches import CHUNK_BYTES, Columns, byte_lengths, map_chunks, slabs
 from clipledger.llm.documents import identified, plain_texts, text
-from clipledger.llm.label_model import LabelModel, fit_label_model, soft_labels
-from clipledger.llm.terms import TermCounts, telling_examples
+from clipledger.llm.examples import Examples, draw_examples
+from clipledger.llm.label_model import LabelModel, as_votes, fit_label_model, soft_labels
+from clipledger.llm.terms import TermCounts, Wording
 from clipledger.llm.voters import STANDARD_VOTERS, Voter, cast_votes, mine_lexicons
 from clipledger.plans.scratch import materialize, release
 
 THRESHOLD = 0.7
-MAX_EXAMPLES, MAX_TERMS = 15_000, 4096
+MAX_EXAMPLES = 15_000
 
-# The penalty on half the sum of the squared weights, against the summed log loss.
+# The penalty on half the squared distance of the weights from their priors, against the summed log loss.
 L2_PENALTY = 0.3
 TRAINING_STEPS = 500
 
@@ -36,48 +37,64 @@ DROPOUT = 0.5
 # Toxic examples are the rarer ones, so each counts as several.
 POSITIVE_WEIGHT = 3
 
+# Until examples show otherwise, a short text that one voter flags is taken to be toxic at these odds.
+PRESUMED_ODDS = 4
+
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _evidence(found: TermCounts) -> np.ndarray:
-    """The feature values: a term's count, worth less in a long text, where it may be chance, and never much."""
-    return np.minimum(found.counts / np.sqrt(1 + found.lengths[found.rows] / 100), 2)
+def _features(found: TermCounts, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, columns and values of a sparse matrix with a column per term and then one per voter.
+
+    A value is a count, worth less in a long text, where it may be chance, and never much.
+    """
+    flagged, voters = np.nonzero(flags)
+    rows, counts = np.append(found.rows, flagged), np.append(found.counts, np.ones(len(flagged)))
+    values = np.minimum(counts / np.sqrt(1 + found.lengths[rows] / 100), 2)
+    return rows, np.append(found.terms, len(found.vocabulary) + voters), values
 
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """A logistic regression in which terms only ever speak for label 1, so no padding can outweigh them."""
+    """A logistic regression in which features only ever speak for label 1, so no padding can outweigh them."""
 
     vocabulary: pa.Array
-    weights: np.ndarray
+    voters: Sequence[Voter]
+    weights: np.ndarray  # per term, then per voter
     bias: float
 
     @classmethod
-    def fit(cls, examples: TermCounts, targets: np.ndarray) -> LinearClassifier:
-        """Fit to probabilities of label 1, by projected gradient descent with shrinking RMSProp steps."""
-        rows, terms, evidence, size = examples.rows, examples.terms, _evidence(examples), len(examples.vocabulary)
-        # The bias comes last. One imagined example without terms and of label 0 settles it if there are no others.
-        targets, parameters, squares = np.append(targets, 0.0), np.zeros(size + 1), np.zeros(size + 1)
+    def fit(cls, examples: Examples, voters: Sequence[Voter]) -> LinearClassifier:
+        """Fit to probabilities of label 1, by projected gradient descent with shrinking RMSProp steps.
+
+        A term's prior weight is 0. A voter's gives ``PRESUMED_ODDS``, so abuse that the sample lacks still counts.
+        """
+        (rows, columns, evidence), vocabulary = _features(examples.found, examples.flags), examples.found.vocabulary
+        is_voter = np.arange(len(vocabulary) + len(voters)) >= len(vocabulary)
+        # The bias comes last. One imagined example without features and of label 0 settles it if there are no others.
+        targets, (parameters, squares) = np.append(examples.targets, 0.0), np.zeros((2, len(is_voter) + 1))
         parameters[-1] = np.log((targets.sum() + 0.1) / (len(targets) - targets.sum()))
         random = np.random.default_rng(0)
         for step_size in np.linspace(1, 0, TRAINING_STEPS):
-            weights, values = parameters[:-1], evidence * (random.random(len(evidence)) >= DROPOUT)
-            fitted = _sigmoid(parameters[-1] + np.bincount(rows, weights[terms] * values, len(targets)))
+            weights, bias, values = parameters[:-1], parameters[-1], evidence * (random.random(len(rows)) >= DROPOUT)
+            fitted = _sigmoid(bias + np.bincount(rows, weights[columns] * values, len(targets)))
             errors = (1 - targets) * fitted - POSITIVE_WEIGHT * targets * (1 - fitted)
-            gradient = np.append(np.bincount(terms, errors[rows] * values, size) + L2_PENALTY * weights, errors.sum())
+            pulls = L2_PENALTY * (weights - is_voter * (np.log(PRESUMED_ODDS) - bias))
+            gradient = np.append(np.bincount(columns, errors[rows] * values, len(weights)) + pulls, errors.sum())
             squares = 0.98 * squares + gradient**2
             parameters -= step_size * gradient / np.sqrt(squares + 1e-9)
             np.maximum(weights, 0, out=weights)
-        return cls(examples.vocabulary, parameters[:-1], float(parameters[-1]))
+        return cls(vocabulary, voters, parameters[:-1], float(parameters[-1]))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Per never-null text: the probability of label 1."""
         margins = np.full(len(texts), self.bias)
         for slab in slabs(byte_lengths(texts), CHUNK_BYTES):
-            found = TermCounts.of(texts[slab], self.vocabulary)
-            margins[slab] += np.bincount(found.rows, self.weights[found.terms] * _evidence(found), len(found.lengths))
+            wording = Wording(texts[slab])
+            rows, columns, values = _features(wording.count(self.vocabulary), cast_votes(wording, self.voters))
+            margins[slab] += np.bincount(rows, self.weights[columns] * values, len(wording.texts))
         return _sigmoid(margins)
 
 
@@ -96,39 +113,39 @@ class ToxicityModel:
         labels: DataFrame | None = None,
         voters: Sequence[Voter] = STANDARD_VOTERS,
         max_examples: int = MAX_EXAMPLES,
-        max_terms: int = MAX_TERMS,
     ) -> ToxicityModel:
         """Learn from the documents' texts and from ``labels`` (``doc_id``, ``toxic``) of any of them.
 
         Votes and the label model cover all documents. Lexicons are mined from, and the classifier is fitted
-        on, seeded samples of ``max_examples`` with their ``max_terms`` most telling terms. Null labels and
-        those of other documents are ignored; a document with both labels counts as toxic.
+        on, seeded samples of ``max_examples`` in which rare toxic rows are favoured. There may be any number
+        of voters and of telling terms. Null labels and those of other documents are ignored; a document with
+        both labels counts as toxic.
         """
         ids = identified(documents).select("doc_id")
         labels = ids.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
         label = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")
         known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(label).join(ids, "doc_id", "left_semi")
         known = materialize(known)
-        examples, targets = telling_examples(documents, known.toDF("doc_id", "target"), max_examples, max_terms)
-        voters = [*voters, *mine_lexicons(examples, targets > 0.5)]
-        if len(voters) > 63:
-            raise ValueError("the votes of a document are the bits of one number, so merge some of the voters")
+        labelled = draw_examples(documents, known.toDF("doc_id", "target"), max_examples)
+        all_voters = [*voters, *mine_lexicons(labelled.found, labelled.targets > 0.5)]
 
         def vote(chunk: pa.RecordBatch) -> Columns:
-            return {"doc_id": chunk["doc_id"], "votes": cast_votes(chunk["text"], voters)}
+            return {"doc_id": chunk["doc_id"], "votes": as_votes(cast_votes(Wording(chunk["text"]), all_voters))}
 
-        ballots = map_chunks(plain_texts(documents), vote, "doc_id long, votes long")
+        ballots = map_chunks(plain_texts(documents), vote, "doc_id long, votes array<int>")
         votes = materialize(ballots.join(known, "doc_id", "left"))
-        label_model = fit_label_model(votes, len(voters))
+        label_model = fit_label_model(votes, len(all_voters))
 
         def weak_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"doc_id": batch["doc_id"], "target": soft_labels(batch, label_model.posterior)})
-
-        posteriors = votes.mapInArrow(weak_labels, "doc_id long, target double")
-        classifier = LinearClassifier.fit(*telling_examples(documents, posteriors, max_examples, max_terms))
-        release(known, votes)
-        return cls(voters, label_model, classifier)
+                targets = soft_labels(batch, len(all_voters), label_model.posterior)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "target": targets})
+
+        posteriors = materialize(votes.mapInArrow(weak_labels, "doc_id long, target double"))
+        # The mined lexicons need no features of their own, since they are made of telling terms.
+        classifier = LinearClassifier.fit(draw_examples(documents, posteriors, max_examples, voters), voters)
+        release(known, votes, posteriors)
+        return cls(all_voters, label_model, classifier)
 
     def _score(self) -> Column:
         classifier = self.classifier

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clipledger.llm.terms import COUNTED_REPEATS, TermCounts
+from clipledger.llm.terms import COUNTED_REPEATS, TermCounts, Wording
 
 # A mined term must bring this much: occurrences in toxic examples that its lexicon does not flag yet, up to
 # ``COUNTED_REPEATS`` in each, less ``FALSE_ALARM_COST`` for each clean example that has it.
@@ -17,7 +17,7 @@ LEXICONS_PER_KIND = 3
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Flags a text that has any of the terms: words in lower case, or stems of 3 to 8 letters and ``*``."""
+    """Flags a text that has any of the terms: one or two words in lower case, or 3 to 8 letters and ``*``."""
 
     name: str
     terms: Sequence[str]
@@ -49,25 +49,23 @@ STANDARD_VOTERS: tuple[Voter, ...] = (
 )
 
 
-def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
-    """Per never-null text: a number in which bit n says that voter n flags it."""
-    votes = np.zeros(len(texts), np.int64)
-    listed_by: dict[str, int] = {}
-    for bit, voter in enumerate(voters):
+def cast_votes(wording: Wording, voters: Sequence[Voter]) -> np.ndarray:
+    """Per text and voter: whether the voter flags the text."""
+    listed = pa.array({term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms}, pa.string())
+    found, flags = wording.count(listed), np.zeros((len(wording.texts), len(voters)), bool)
+    for number, voter in enumerate(voters):
         if isinstance(voter, Pattern):
-            matches = pc.match_substring_regex(texts, voter.expression, ignore_case=True)
-            votes[matches.to_numpy(zero_copy_only=False)] |= 1 << bit
+            flags[:, number] = pc.match_substring_regex(wording.texts, voter.expression, ignore_case=True)
         else:
-            listed_by |= {term: listed_by.get(term, 0) | 1 << bit for term in voter.terms}
-    found = TermCounts.of(texts, pa.array(list(listed_by), pa.string()))
-    np.bitwise_or.at(votes, found.rows, np.array(list(listed_by.values()), np.int64)[found.terms])
-    return votes
+            is_own = pc.is_in(listed, pa.array(voter.terms, pa.string())).to_numpy(zero_copy_only=False)
+            flags[found.rows[is_own[found.terms]], number] = True
+    return flags
 
 
 def mine_lexicons(examples: TermCounts, is_toxic: np.ndarray) -> Iterator[Lexicon]:
     """Further voters for the corpus's own languages and slang, from labelled examples.
 
-    Each lexicon covers the toxic examples greedily, with words or with stems that no earlier one took.
+    Each lexicon covers the toxic examples greedily, with whole words or with stems that no earlier one took.
     """
     spelled, repeats = examples.vocabulary.tolist(), np.minimum(examples.counts, COUNTED_REPEATS)
     is_stem = np.array([term.endswith("*") for term in spelled], bool)

@@ -3,17 +3,21 @@
 The insults in here are made up for the tests.
 """
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from clipledger.llm import label_model, queries
-from clipledger.llm.label_model import fit_label_model
-from clipledger.llm.terms import TermCounts, without_hollow_stems
+from clipledger.llm.label_model import as_votes, fit_label_model
+from clipledger.llm.terms import Wording, without_hollow_terms
 from clipledger.llm.toxicity import ToxicityModel
-from clipledger.llm.voters import STANDARD_VOTERS, cast_votes
+from clipledger.llm.voters import STANDARD_VOTERS, Lexicon, Pattern, cast_votes
 from tests.comparing import dicts, tuples, values
 from tests.llm.corpus import document, frame, identified, odd_documents, prose, write_corpus
 from tests.rows import stored_rows
@@ -32,7 +36,7 @@ def _simulated_votes(spark, rows: int):
     truth = dice.random(rows) < 0.2
     flags = dice.random((rows, 4)) < np.where(truth[:, None], [0.9, 0.7, 0.6, 0.5], [0.01, 0.03, 0.02, 0.1])
     flags = np.column_stack([flags, flags[:, 3] ^ (dice.random(rows) < 0.02)])
-    return spark.createDataFrame(pa.table({"votes": flags @ (1 << np.arange(5)), "label": pa.nulls(rows, pa.int32())}))
+    return spark.createDataFrame(pa.table({"votes": as_votes(flags), "label": pa.nulls(rows, pa.int32())}))
 
 
 def test_the_label_model_finds_accuracies_and_a_copycat_without_any_label(spark):
@@ -43,7 +47,7 @@ def test_the_label_model_finds_accuracies_and_a_copycat_without_any_label(spark)
     assert sorted({frozenset(pair) for pair in enumerate(model.parents.tolist()) if pair[0] != pair[1]}) == [{3, 4}]
     assert model.correlations[0, 3, 4] > 0.8 > 0.1 > abs(model.correlations[0, 1, 2])
     # Two voters who only repeat each other do not make a case; two independent ones do.
-    echo, agreement = model.posterior(np.array([0b11000, 0b00011]))
+    echo, agreement = model.posterior(np.array([[0, 0, 0, 1, 1], [1, 1, 0, 0, 0]]))
     assert echo < 0.1 and agreement > 0.9
 
 
@@ -55,20 +59,24 @@ def test_the_label_model_is_the_same_when_spark_sums_the_patterns(spark, monkeyp
 
 
 def test_terms_ignore_case_and_punctuation():
-    found = TermCounts.of(pa.array(["«Ärger», ÄRGER!!ärgern", "", "ärg"]), pa.array(["ärger", "ärg*", "ärger*"]))
+    found = Wording(pa.array(["«Ärger», ÄRGER!!ärgern", "", "ärg"])).count(pa.array(["ärger", "ärg*", "ärger*"]))
     assert list(zip(found.rows, found.terms, found.counts)) == [(0, 0, 2), (0, 1, 3), (0, 2, 1)]
 
 
 def test_a_stem_needs_more_than_one_word_behind_it():
     supports = {"wor*": 21, "worthless": 20, "zor*": 12, "zorg*": 12, "zorgel": 6, "zorgan": 5}
-    assert without_hollow_stems(supports) == ["worthless", "zorg*", "zorgel", "zorgan"]
+    assert without_hollow_terms(supports) == ["worthless", "zorg*", "zorgel", "zorgan"]
+
+
+def test_a_phrase_needs_to_tell_more_than_its_words():
+    assert without_hollow_terms({"zorgel": 9, "you zorgel": 6, "go away": 6}) == ["zorgel", "go away"]
 
 
 def test_voters_match_whole_words_and_phrases():
     texts = ["An idiom about scumbling.", "IDIOT, shut up", "what an 1d1ot"]
     flagged = [
-        [voter.name for bit, voter in enumerate(STANDARD_VOTERS) if votes >> bit & 1]
-        for votes in cast_votes(pa.array(texts), STANDARD_VOTERS)
+        [voter.name for voter, flag in zip(STANDARD_VOTERS, flags) if flag]
+        for flags in cast_votes(Wording(pa.array(texts)), STANDARD_VOTERS)
     ]
     assert flagged == [[], ["name-calling", "dismissal"], ["masked profanity"]]
 
@@ -85,6 +93,78 @@ def test_the_classifier_learns_an_unlisted_word_without_any_label(spark):
     assert (kept.dtypes, kept.count()) == (documents.dtypes, len(identified(odd_documents())))
 
 
+def _terms(text: str) -> tuple[Counter, int]:
+    """A text's words, stems and phrases, and its number of words."""
+    words = [word.strip("¡¿«»").lower() for word in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text)]
+    stems = [f"{word[:size]}*" for word in words for size in range(3, min(len(word), 9))]
+    return Counter([*words, *stems, *map(" ".join, pairwise(words))]), len(words)
+
+
+def _flags(text: str, voters) -> list[int]:
+    def flags(voter) -> bool:
+        if isinstance(voter, Pattern):
+            return bool(re.search(voter.expression, text, re.IGNORECASE | re.ASCII))
+        return any(term in terms for term in voter.terms)
+
+    terms = _terms(text)[0]
+    return [int(flags(voter)) for voter in voters]
+
+
+def _posterior(flags: list[int], model) -> float:
+    clean, toxic = (
+        model.prior[label] * math.prod(of[flags[parent], flag] for of, parent, flag in zip(table, model.parents, flags))
+        for label, table in enumerate(model.behaviour)
+    )
+    return toxic / (clean + toxic)
+
+
+def _score(text: str, classifier) -> float:
+    terms, length = _terms(text)
+    counts = [*(terms[term] for term in classifier.vocabulary.tolist()), *_flags(text, classifier.voters)]
+    values = [min(count / math.sqrt(1 + length / 100), 2) for count in counts]
+    return 1 / (1 + math.exp(-classifier.bias - sum(classifier.weights * values)))
+
+
+def test_votes_posteriors_and_scores_match_plain_python_and_unseen_abuse_counts(spark):
+    insults = {0: ["idiot", "scum", "zorgel", "zorgan"], 1: ["red herring"], 2: ["red", "lo"], 3: ["herring", "lo"]}
+    rows = [_with_words(n, insults.get(n % 12 if n % 12 < 2 else n % 4 + 2, [])) for n in range(100, 700)]
+    labels = spark.createDataFrame([(n, int(n % 12 < 2)) for n in range(100, 700)], "doc_id long, toxic int")
+    model = ToxicityModel.fit(frame(spark, rows), labels)
+
+    unseen = ["kill yourself, you deserve to die", "I will kill you. Shut up", "bullshit", "what a stup1d 1d1ot"]
+    abusive, harmless = [*unseen, "¡Red Herring! A red herring."], ["", "a red car and a herring"]
+    texts = [*abusive, *harmless, *(row["text"] for row in rows[:36])]
+    scores = [score for _, score, _ in tuples(model.score(frame(spark, [document(*row) for row in enumerate(texts)])))]
+    assert min(scores[:5]) >= 0.7 and scores[5] == scores[6] < 0.2
+
+    flags = [_flags(text, model.voters) for text in texts]
+    assert cast_votes(Wording(pa.array(texts)), model.voters).tolist() == flags
+    posteriors = [_posterior(of_text, model.label_model) for of_text in flags]
+    assert model.label_model.posterior(np.array(flags)) == pytest.approx(posteriors)
+    assert scores == pytest.approx([_score(text, model.classifier) for text in texts])
+
+
+def test_thousands_of_telling_words_and_a_hundred_voters(spark):
+    dice = random.Random(0)
+    slurs = ["".join(dice.choices("bcdfghjpqwxz", k=10)) for _ in range(1300)]
+    rows = [_with_words(n, [slurs[n // 12]] if n % 12 < 3 else []) for n in range(14_400)]
+    labels = spark.range(len(rows)).selectExpr("id AS doc_id", "int(id % 12 < 3) AS toxic")
+    voters = [Lexicon(slur, [slur]) for slur in slurs[1200:]]
+    model = ToxicityModel.fit(frame(spark, rows), labels, voters)
+    unseen = [_with_words(-1 - n, slurs[n : n + 1]) for n in range(1500)]
+    assert values(model.score(frame(spark, unseen)).where("predicted = 1"), "doc_id") == list(range(-1300, 0))
+
+
+def test_one_toxic_row_in_a_thousand_is_learned_from_a_small_sample(spark):
+    slang = ["zorgel", "grubnik", "flerb"]
+    rows = [_with_words(n, slang if n % 1000 == 0 else []) for n in range(20_000)]
+    labels = spark.range(len(rows)).selectExpr("id AS doc_id", "int(id % 1000 = 0) AS toxic")
+    model = ToxicityModel.fit(frame(spark, rows), labels, max_examples=400)
+    unseen = [_with_words(-n, slang if n <= 100 else []) for n in range(1, 1101)]
+    flagged = values(model.score(frame(spark, unseen)).where("predicted = 1"), "doc_id")
+    assert sum(doc_id >= -100 for doc_id in flagged) >= 90 and sum(doc_id < -100 for doc_id in flagged) <= 5
+
+
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     rows = [_with_words(n, ["zorgel", "zorgan", "zorgum"] if n % 6 == 0 else []) for n in range(100, 280)]
     labels = [{"doc_id": n, "toxic": None if n % 7 == 0 else int(n % 6 == 0)} for n in range(100, 300)]
