@@ -1,190 +1,301 @@
-"""Nearest neighbours from randomly rotated one-bit codes (Gao and Long, "RaBitQ", 2024).
+"""Nearest neighbours from an inverted file of one-bit codes.
 
-A vector's direction from the corpus's mean is rotated at random, and its code is the signs of the
-result. With two scalars, its length and how well the signs align with it, the code gives an unbiased
-estimate of any inner product and a bound on the error. Only the vectors that may, by that bound, be
-among a query's nearest are measured exactly.
+Vectors are divided into cells, about as many as the square root of their number, and coded around their
+cell's centre (see ``one_bit_codes``). A search goes in three steps:
 
-Every query is compared with every code, block by block, so recall does not depend on the data having
-clusters, and the work is proportional to queries times vectors.
+1. A sample of the queries is answered by brute force, to measure how many of its nearest cells a query has
+   to probe for the wanted recall. That is a handful where the data has clusters, and most where it has none.
+2. Each query's likeliest vectors in its very nearest cells are measured exactly. That gives it one limit.
+3. The codes of all probed cells are estimated, and the vectors whose error bound admits that they are within
+   the limit are measured exactly as well.
+
+Queries meet only codes and scalars. The original vectors are joined in for the survivors alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from hashlib import blake2b
 from math import ceil, sqrt
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.llm.batches import as_bytes
+from clipledger.llm.batches import Columns, as_bytes, list_sizes, map_chunks
+from clipledger.llm.documents import uniform
+from clipledger.llm.one_bit_codes import Quantizer, fit_centres, squared_distances
 from clipledger.llm.saving import load_tables, save_tables
-from clipledger.plans.scratch import materialize_counted
-from clipledger.plans.top import first_per_group, top_per_group
+from clipledger.llm.vector_blocks import BlockLayout, as_matrix, is_finite, one_per_id, row_slices, visit, with_columns
+from clipledger.plans.joins import spread_join
+from clipledger.plans.scratch import materialize, release
+from clipledger.plans.top import top_per_group
+
+# The codes, and the queries, that a task holds at once.
+BLOCK_ROWS = 8192
+
+# Cells per square root of the vectors, and the sample that their centres are fitted on: at most 64 MB.
+CELLS_PER_ROOT, SAMPLED_PER_CELL = 2, 16
+MAX_SAMPLED_VECTORS, MAX_SAMPLED_COMPONENTS = 2**18, 2**23
 
-# The vectors and queries that a task holds at once, and the queries estimated in one matrix product.
-BLOCK_ROWS, QUERIES_AT_ONCE = 8192, 128
+# The queries on which recall is measured.
+MEASURED_QUERIES = 256
 
-_CODE_COLUMNS = {"code": "binary", "length": "double", "alignment": "double"}
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# The share of the probed cells from which a query takes its limit.
+FIRST_PROBES = 0.25
+
+_CODE_COLUMNS = {"cell": "long", "code": "binary", "length": "double", "alignment": "double", "digest": "binary"}
+_PAIR = ["query_id", "vec_id"]
+
+Quantizers = Mapping[int, Quantizer]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding``, without null ids and vectors that are null, zero or not finite throughout."""
-    is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+    """``one_per_id``, without null ids and vectors that are null, zero or not finite throughout."""
+    return one_per_id(vectors.where(is_finite() & F.exists("embedding", lambda value: value != 0)))
 
 
-def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), dimensions)
+def _by_size(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per size of vectors: the size, the rows that have it, and these as a matrix."""
+    sizes = list_sizes(embeddings)
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        yield size, rows, as_matrix(embeddings.take(rows), size)
 
 
-@dataclass(frozen=True)
-class Quantizer:
-    """The mean vector, and a matrix with orthonormal rows that rotates into as many dimensions as a code has bits."""
+def _numbered(centres: Mapping[int, np.ndarray], min_bits: int, seed: int) -> Quantizers:
+    firsts = np.cumsum([0, *(len(centres[size]) for size in sorted(centres))]).tolist()
+    return {size: Quantizer(centres[size], first, min_bits, seed) for size, first in zip(sorted(centres), firsts)}
 
-    centre: np.ndarray
-    rotation: np.ndarray
 
-    @classmethod
-    def random(cls, centre: np.ndarray, min_bits: int, seed: int) -> Quantizer:
-        """Codes have a bit per dimension, or ``min_bits`` if that is more, in whole 64-bit words."""
-        bits = 64 * ceil(max(len(centre), min_bits, 1) / 64)
-        basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre))))
-        return cls(centre, (basis * np.sign(np.diag(triangle))).T)
-
-    def directions(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rotated unit directions from the centre, zero for the centre itself, and the distances from it."""
-        offsets = vectors - self.centre
-        lengths = np.linalg.norm(offsets, axis=1)
-        return (offsets / np.where(lengths > 0, lengths, 1)[:, None]) @ self.rotation, lengths
-
-    def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Add each vector's ``code``, ``length`` and ``alignment``."""
-        rotated, lengths = self.directions(_matrix(batch["embedding"], len(self.centre)))
-        alignments = np.where(lengths > 0, np.abs(rotated).sum(axis=1) / sqrt(rotated.shape[1]), 1)
-        codes = pa.array(map(bytes, np.packbits(rotated > 0, axis=1)), pa.binary())
-        return pa.record_batch([*batch.columns, codes, lengths, alignments], [*batch.schema.names, *_CODE_COLUMNS])
-
-    def search(self, block: pa.Table, queries: pa.Table, count: int, confidence: float) -> pa.Table:
-        """Each query's ``count`` nearest among a block of encoded vectors."""
-        if not len(block) or not len(queries):
-            return _FOUND.empty_table()
-        block = self._without_surplus_copies(block, count + 1)
-        ids, lengths, alignments = (block[name].to_numpy() for name in ("vec_id", "length", "alignment"))
-        vectors, wanted = (_matrix(side["embedding"].combine_chunks(), len(self.centre)) for side in (block, queries))
-        bits = self.rotation.shape[1]
-        packed = np.frombuffer(b"".join(as_bytes(block["code"].combine_chunks())), np.uint8)
-        signs = np.unpackbits(packed).reshape(len(block), bits).astype(np.float32) * 2 - 1
-        scale = 2 * lengths / (alignments * sqrt(bits))
-        margin = 2 * lengths * confidence * np.sqrt(np.maximum(alignments**-2 - 1, 0) / (bits - 1))
-
-        found, query_ids = [], queries["vec_id"].to_numpy()
-        for start in range(0, len(wanted), QUERIES_AT_ONCE):
-            slab = slice(start, start + QUERIES_AT_ONCE)
-            rotated, reaches = self.directions(wanted[slab])
-            products = rotated.astype(np.float32) @ signs.T
-            for query_id, query, reach, product in zip(query_ids[slab], wanted[slab], reaches, products):
-                others = np.flatnonzero(ids != query_id)
-                estimates = (lengths**2 + reach**2 - reach * scale * product)[others]
-                nearest, scores = _rerank(query, vectors, others, estimates, estimates - reach * margin[others], count)
-                found.append((np.full(len(nearest), query_id), ids[nearest], scores))
-        return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND)
-
-    def _without_surplus_copies(self, block: pa.Table, copies: int) -> pa.Table:
-        """The block by id. Equal vectors tie for every query, so all but the first few can never be returned."""
-        block = block.sort_by("vec_id")
-        vectors = pd.Series(map(bytes, _matrix(block["embedding"].combine_chunks(), len(self.centre))))
-        return block.filter(vectors.groupby(vectors, sort=False).cumcount().to_numpy() < copies)
-
-
-def _rerank(
-    query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, estimates: np.ndarray, bounds: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest of ``rows`` and their distances, given estimates and lower bounds of the squared distances."""
-
-    def squared(chosen: np.ndarray) -> np.ndarray:
-        return np.square(vectors[chosen] - query).sum(axis=1)
-
-    if len(rows) > 2 * count:
-        likeliest = np.argpartition(estimates, 2 * count)[: 2 * count]
-        may_be_nearer = bounds <= np.sort(squared(rows[likeliest]))[count - 1]
-        may_be_nearer[likeliest] = True
-        rows = rows[may_be_nearer]
-    distances = np.sqrt(squared(rows))
-    best = np.argsort(distances, kind="stable")[:count]
-    return rows[best], distances[best]
+def _fit_cells(vectors: DataFrame, seed: int) -> dict[int, np.ndarray]:
+    """Per size: the centres of its cells. A size too rare to be in the sample has one cell, around the origin."""
+    counts = dict(vectors.groupBy(F.size("embedding")).count().collect())
+    rows, components = sum(counts.values()) or 1, sum(size * count for size, count in counts.items()) or 1
+    wanted = min(SAMPLED_PER_CELL * CELLS_PER_ROOT * sqrt(rows), MAX_SAMPLED_VECTORS)
+    drawn = vectors.withColumn("draw", uniform("cells", seed, "vec_id"))
+    sample = drawn.where(F.col("draw") < min(wanted / rows, MAX_SAMPLED_COMPONENTS / components)).toArrow()
+    centres = {size: np.zeros((1, size)) for size in counts}
+    for size, _, points in _by_size(sample.sort_by("draw")["embedding"]):
+        centres[size] = fit_centres(points, ceil(len(points) / SAMPLED_PER_CELL))
+    return centres
 
 
 @dataclass(frozen=True)
 class OneBitIndex:
-    """Every usable vector with its code: ``vec_id``, ``embedding``, ``code``, ``length`` and ``alignment``."""
+    """Every usable vector with its cell and code, and a quantizer for each size of vectors."""
 
-    quantizer: Quantizer
+    quantizers: Quantizers
     entries: DataFrame
-    size: int
 
     @classmethod
     def build(cls, vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> OneBitIndex:
-        """Index ``usable_vectors``. More bits than dimensions tighten the bounds of short vectors.
+        """Index all ``usable_vectors``. More bits than dimensions tighten the bounds of short vectors.
 
-        Vectors of different sizes have no distance, so only those of the commonest size take part,
-        the larger in a tie. Of rows that share an id, the smallest vector does.
+        Vectors of different sizes have no distance, so each size is indexed and searched by itself.
         """
-        vectors = usable_vectors(vectors)
-        sizes = vectors.groupBy(F.size("embedding").alias("size")).count()
-        dimensions = sizes.agg(F.max(F.struct("count", "size"))["size"]).first()[0] or 0
-        vectors = vectors.where(F.size("embedding") == dimensions)
-        means = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col")).collect()
-        quantizer = Quantizer.random(np.array([mean for _, mean in sorted(means)]), min_bits, seed)
-
-        schema = ", ".join(f"{name} {kind}" for name, kind in [*vectors.dtypes, *_CODE_COLUMNS.items()])
-        unique = first_per_group(vectors, ["vec_id"], ["embedding"])
-        return cls(quantizer, *materialize_counted(unique.mapInArrow(lambda rows: map(quantizer.encode, rows), schema)))
-
-    def search(self, queries: DataFrame, count: int = 10, confidence: float = 3.0) -> DataFrame:
+        vectors = materialize(usable_vectors(vectors))
+        quantizers = _numbered(_fit_cells(vectors, seed), min_bits, seed)
+
+        def encode(chunk: pa.RecordBatch) -> Columns:
+            columns = {name: np.empty(len(chunk), object) for name in _CODE_COLUMNS}
+            for size, rows, points in _by_size(chunk["embedding"]):
+                coded = quantizers[size].encode(points)
+                coded["code"] = np.array(list(map(bytes, coded["code"])), object)
+                coded["digest"] = np.array([blake2b(point, digest_size=16).digest() for point in points], object)
+                for name, values in coded.items():
+                    columns[name][rows] = values
+            return columns
+
+        entries = materialize(with_columns(vectors, encode, ", ".join(map(" ".join, _CODE_COLUMNS.items()))))
+        release(vectors)
+        return cls(quantizers, entries)
+
+    def search(self, queries: DataFrame, count: int = 10, recall: float = 0.98, confidence: float = 2.5) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact Euclidean distance ``score`` of the nearest found.
 
-        ``queries`` has ``vec_id`` and ``embedding`` and is screened like the indexed rows. A query never
-        finds its own id, finds all others if there are fewer than ``count``, and ties go to the smaller
-        id. ``confidence`` is the bound's width in standard errors; 3 misses under one neighbour in 500.
+        ``queries`` has ``vec_id`` and ``embedding`` and is screened like the indexed rows. A query never finds
+        its own id, finds all others of its size if there are fewer than ``count``, and ties go to the smaller
+        id. ``recall`` is the share of true neighbours that the probed cells must hold; with 1, every cell is
+        probed. ``confidence`` is the bound's width in standard errors; 2.5 loses under one neighbour in 150.
         """
-        quantizer = self.quantizer
-        queries = usable_vectors(queries).where(F.size("embedding") == len(quantizer.centre))
-        queries, query_count = materialize_counted(first_per_group(queries, ["vec_id"], ["embedding"]))
-        blocks = {"block": max(1, ceil(self.size / BLOCK_ROWS)), "query_block": max(1, ceil(query_count / BLOCK_ROWS))}
-
-        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-            return (
-                rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-                .groupBy(*blocks)
-            )
-
-        tiles = tiled(self.entries, "block", "query_block").cogroup(tiled(queries, "query_block", "block"))
-        found = tiles.applyInArrow(
-            lambda block, asked: quantizer.search(block, asked, count, confidence),
-            "query_id long, vec_id long, score double",
-        )
-        best = top_per_group(found, ["query_id"], ["score", "vec_id"], count)
-        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        search = NeighbourSearch(self, queries, count)
+        return search.run(search.measure_probes(recall), confidence)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder, which appears whole or not at all."""
-        centre, rotation = self.quantizer.centre, self.quantizer.rotation
-        axes = pa.array(list(rotation), pa.list_(pa.float64()))
-        quantizer = pa.table({"dimension": np.arange(len(centre)), "centre": centre, "axis": axes})
-        tables = {"entries": self.entries, "quantizer": self.entries.sparkSession.createDataFrame(quantizer)}
-        save_tables(path, {"size": self.size, "bits": rotation.shape[1]}, **tables)
+        rows = [centre for quantizer in self.quantizers.values() for centre in quantizer.centres]
+        cells = pa.table({"cell": np.arange(len(rows)), "centre": pa.array(rows, pa.list_(pa.float64()))})
+        min_bits, seed = next(((quantizer.min_bits, quantizer.seed) for quantizer in self.quantizers.values()), (0, 0))
+        tables = {"entries": self.entries, "cells": self.entries.sparkSession.createDataFrame(cells)}
+        save_tables(path, {"min_bits": min_bits, "seed": seed}, **tables)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OneBitIndex:
         """Open a saved index."""
-        settings, (entries, stored) = load_tables(spark, path, "entries", "quantizer")
-        quantizer = stored.toArrow().sort_by("dimension")
-        rotation = _matrix(quantizer["axis"].combine_chunks(), settings["bits"])
-        return cls(Quantizer(quantizer["centre"].to_numpy(), rotation), entries, settings["size"])
+        settings, (entries, cells) = load_tables(spark, path, "entries", "cells")
+        centres = {size: points for size, _, points in _by_size(cells.toArrow().sort_by("cell")["centre"])}
+        return cls(_numbered(centres, **settings), entries)
+
+
+class NeighbourSearch:
+    """The steps of one search. Probes are given per size of vectors; a size without any probes every cell."""
+
+    def __init__(self, index: OneBitIndex, queries: DataFrame, count: int):
+        if count < 1:
+            raise ValueError("ask for at least one neighbour per query")
+        self.index, self.count = index, count
+        self.queries = materialize(usable_vectors(queries).where(F.size("embedding").isin(list(index.quantizers))))
+        # Equal vectors tie for every query, so only the first few can be returned. One may be the query itself.
+        needed = top_per_group(index.entries.drop("embedding"), ["digest"], ["vec_id"], count + 1)
+        codes = materialize(needed.drop("digest", "place"))
+        cells, counts = (column.to_numpy() for column in codes.groupBy("cell").count().toArrow().columns)
+        sizes = np.zeros(sum(len(quantizer.centres) for quantizer in index.quantizers.values()), np.int64)
+        sizes[cells] = counts
+        self.layout = BlockLayout(sizes, BLOCK_ROWS)
+        self.codes = self.layout.place(codes)
+
+    def measure_probes(self, recall: float) -> dict[int, int]:
+        """How many nearest cells hold that share of a sample's true neighbours, and three standard errors more."""
+        if recall >= 1:
+            return {}
+        sized = self.queries.withColumn("size", F.size("embedding"))
+        drawn = top_per_group(sized, ["size"], [uniform("recall", 0, "vec_id")], MEASURED_QUERIES)
+        sample = drawn.orderBy("place", "size").limit(MEASURED_QUERIES).toArrow()
+        askers, cells = (column.to_numpy() for column in self._true_neighbours(sample).toArrow().columns)
+        probes = {}
+        for size, rows, points in _by_size(sample["embedding"]):
+            quantizer, is_own = self.index.quantizers[size], np.isin(askers, rows)
+            ranks = squared_distances(points, quantizer.centres).argsort(axis=1).argsort(axis=1) + 1
+            needed = ranks[np.searchsorted(rows, askers[is_own]), cells[is_own] - quantizer.first_cell]
+            if len(needed):
+                share = min(recall + 3 * sqrt(recall * (1 - recall) / len(needed)), 1)
+                probes[size] = int(np.quantile(needed, share, method="higher"))
+        return probes
+
+    def _true_neighbours(self, sample: pa.Table) -> DataFrame:
+        """For each of a few queries, by its row in the sample, the cells of its exact neighbours."""
+        asked = {size: (rows, points) for size, rows, points in _by_size(sample["embedding"])}
+        own_ids, count = sample["vec_id"].to_numpy(), self.count
+
+        def nearest(chunk: pa.RecordBatch) -> Columns:
+            ids, found = chunk["vec_id"].to_numpy(), []
+            for size, rows, points in _by_size(chunk["embedding"]):
+                askers, wanted = asked[size]
+                squares = np.where(own_ids[askers, None] == ids[rows], np.inf, squared_distances(wanted, points))
+                best = _smallest(squares, count)
+                found.append((askers[best[0]], rows[best[1]], squares[best]))
+            askers, rows, squares = map(np.concatenate, zip(*found))
+            return {"asker": askers, "cell": chunk["cell"].take(rows), "square": squares}
+
+        entries = self.index.entries.where(F.size("embedding").isin(list(asked))).select("vec_id", "embedding", "cell")
+        found = map_chunks(entries, nearest, "asker long, cell long, square double", "embedding")
+        return top_per_group(found, ["asker"], ["square", "cell"], count).select("asker", "cell")
+
+    def routes(self, queries: DataFrame, probes: Mapping[int, int], share: float = 1.0) -> DataFrame:
+        """Add the squared distance ``reach`` of the last cell to probe, the ``blocks`` of all, and their ``n_codes``.
+
+        A query probes a ``share`` of the given cells, and more if these hold too few vectors for its answer.
+        """
+        quantizers, layout, count = self.index.quantizers, self.layout, self.count
+
+        def route(chunk: pa.RecordBatch) -> Columns:
+            routed = [None] * len(chunk)
+            for size, rows, points in _by_size(chunk["embedding"]):
+                centres, first_cell = quantizers[size].centres, quantizers[size].first_cell
+                least = ceil(share * probes.get(size, len(centres)))
+                for some in row_slices(len(rows), len(centres)):
+                    for row, squares in zip(rows[some], squared_distances(points[some], centres)):
+                        cells = first_cell + np.argsort(squares)
+                        cells = cells[: max(least, layout.holding(cells, count))]
+                        reach = squares[cells[-1] - first_cell]
+                        routed[row] = reach, layout.blocks_of(cells), layout.sizes[cells].sum()
+            return dict(zip(("reach", "blocks", "n_codes"), map(list, zip(*routed))))
+
+        return with_columns(queries, route, "reach double, blocks array<long>, n_codes long")
+
+    def run(self, probes: Mapping[int, int], confidence: float) -> DataFrame:
+        """The result of ``OneBitIndex.search``."""
+        first = materialize(self._nearest_of(self._likeliest(probes)))
+        limits = first.where(F.col("rank") == self.count).select("query_id", "score").toDF("vec_id", "limit")
+        survivors = self.survivors(self.queries.join(limits, "vec_id", "left"), probes, confidence)
+        return self._nearest_of(survivors.union(first.select(*_PAIR)).distinct())
+
+    def _likeliest(self, probes: Mapping[int, int]) -> DataFrame:
+        """Each query with twice as many vectors as it asks for: those of the lowest estimates in its nearest cells."""
+        quantizers, wanted = self.index.quantizers, 2 * self.count
+
+        def pick(block: pa.Table, asked: pa.Table) -> Columns:
+            best, found = np.full((len(asked), wanted), np.inf), np.zeros((len(asked), wanted), np.int64)
+            for rows, ids, estimates in _probe(quantizers, block, asked, confidence=0):
+                values = np.hstack([best[rows], estimates])
+                labels = np.hstack([found[rows], np.broadcast_to(ids, estimates.shape)])
+                kept = np.arange(len(rows))[:, None], np.argpartition(values, wanted)[:, :wanted]
+                best[rows], found[rows] = values[kept], labels[kept]
+            filled = np.nonzero(best < np.inf)
+            return {"query_id": asked["vec_id"].take(filled[0]), "vec_id": found[filled], "estimate": best[filled]}
+
+        visitors = self.routes(self.queries, probes, FIRST_PROBES)
+        picked = visit(self.codes, visitors, pick, "query_id long, vec_id long, estimate double", BLOCK_ROWS)
+        return top_per_group(picked, ["query_id"], ["estimate", "vec_id"], wanted).select(*_PAIR)
+
+    def survivors(self, queries: DataFrame, probes: Mapping[int, int], confidence: float) -> DataFrame:
+        """Each query with the probed vectors that may, by their error bound, lie within its ``limit``."""
+        quantizers = self.index.quantizers
+
+        def screen(block: pa.Table, asked: pa.Table) -> Columns:
+            # A little wider, because a vector at a cell's very centre has a bound without any margin.
+            limits = np.square(asked["limit"].fill_null(np.inf).to_numpy()) * (1 + 1e-9)
+            query_ids, pairs = asked["vec_id"].to_numpy(), [np.zeros((2, 0), np.int64)]
+            for rows, ids, bounds in _probe(quantizers, block, asked, confidence):
+                askers, found = np.nonzero((bounds <= limits[rows, None]) & (bounds < np.inf))
+                pairs.append(np.stack([query_ids[rows[askers]], ids[found]]))
+            return dict(zip(_PAIR, np.hstack(pairs)))
+
+        return visit(self.codes, self.routes(queries, probes), screen, "query_id long, vec_id long", BLOCK_ROWS)
+
+    def _nearest_of(self, pairs: DataFrame) -> DataFrame:
+        """Measure the pairs on the original vectors, and rank each query's nearest."""
+        found = spread_join(pairs, self.index.entries.select("vec_id", "embedding"), "vec_id")
+        both = spread_join(found, self.queries.toDF("query_id", "wanted"), "query_id")
+        gaps = F.zip_with("embedding", "wanted", lambda a, b: a.cast("double") - b.cast("double"))
+        score = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap))
+        best = top_per_group(both.select(*_PAIR, score.alias("score")), ["query_id"], ["score", "vec_id"], self.count)
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def _smallest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the ``count`` smallest finite values in each row."""
+    columns = np.argpartition(values, min(count, values.shape[1]) - 1)[:, :count]
+    rows, places = np.nonzero(np.take_along_axis(values, columns, axis=1) < np.inf)
+    return rows, columns[rows, places]
+
+
+def _probe(
+    quantizers: Quantizers, block: pa.Table, asked: pa.Table, confidence: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cell by cell: some rows of the queries that reach it, the ids of its vectors, and the estimates between them.
+
+    A query's estimate of its own id is infinite.
+    """
+    query_ids, reaches = asked["vec_id"].to_numpy(), asked["reach"].to_numpy()
+    for size, rows, points in _by_size(asked["embedding"]):
+        quantizer = quantizers[size]
+        numbers = block["cell"].to_numpy() - quantizer.first_cell
+        own = block.filter((numbers >= 0) & (numbers < len(quantizer.centres))).sort_by("cell")
+        ids, lengths, alignments = (own[name].to_numpy() for name in ("vec_id", "length", "alignment"))
+        codes = np.frombuffer(b"".join(as_bytes(own["code"].combine_chunks())), np.uint8)
+        unpacked = quantizer.unpack(codes.reshape(-1, quantizer.bits // 8), lengths, alignments, confidence)
+
+        cells, starts, counts = np.unique(own["cell"].to_numpy(), return_index=True, return_counts=True)
+        # The same distances were rounded otherwise when the queries were routed.
+        widened = reaches[rows] + 1e-12 * (np.abs(reaches[rows]) + np.square(points).sum(axis=1))
+        in_reach = squared_distances(quantizer.centres[cells - quantizer.first_cell], points) <= widened
+        for cell, held, probing in zip(cells, map(slice, starts, starts + counts), map(np.flatnonzero, in_reach)):
+            for some in row_slices(len(probing), held.stop - held.start):
+                askers = rows[probing[some]]
+                estimates = quantizer.estimate(points[probing[some]], cell, unpacked[held])
+                estimates[query_ids[askers, None] == ids[held]] = np.inf
+                yield askers, ids[held], estimates

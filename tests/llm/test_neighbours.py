@@ -3,21 +3,17 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clipledger.llm import neighbours, queries
-from clipledger.llm.neighbours import OneBitIndex, Quantizer
+from clipledger.llm.neighbours import NeighbourSearch, OneBitIndex
+from clipledger.llm.one_bit_codes import Quantizer
 from tests.comparing import tuples
+from tests.llm.corpus import vector_table
 from tests.rows import stored_rows
 
 
-def _table(vectors: dict | list) -> pa.Table:
-    pairs = list(vectors.items() if isinstance(vectors, dict) else vectors)
-    ids, embeddings = [pair[0] for pair in pairs], [pair[1] for pair in pairs]
-    return pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(embeddings, pa.list_(pa.float64()))})
-
-
 def _brute_force(vectors: dict[int, list[float]], query_ids) -> list[tuple]:
     nearest = []
     for query in sorted(query_ids):
@@ -48,40 +44,60 @@ def test_clusters_of_unequal_lengths_and_many_copies_in_many_blocks(spark, monke
     points = 50 + (dice.normal(size=(6, 20))[dice.integers(6, size=900)] + 0.2 * dice.normal(size=(900, 20))) ** 3
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
-    table = spark.createDataFrame(_table(vectors))
+    table = spark.createDataFrame(vector_table(vectors))
     result = OneBitIndex.build(table).search(table.where("vec_id % 7 = 0"))
     _assert_finds(result, _brute_force(vectors, range(0, 900, 7)), recall=0.98)
     assert [row[0] for row in tuples(result.where("query_id = 21"), "vec_id")] == [0, 3, 6, 9, 12, 15, 18, 24, 27, 30]
 
 
-def test_the_bounds_spare_most_exact_distances(monkeypatch):
-    points = np.random.default_rng(1).normal(size=(4000, 64))
-    quantizer, table = Quantizer.random(points.mean(axis=0), 256, seed=0), _table(dict(enumerate(points.tolist())))
-    rerank, shares, violations = neighbours._rerank, [], []
+def test_the_bounds_spare_most_exact_distances():
+    points = np.random.default_rng(1).normal(size=(4020, 64))
+    asked, indexed = points[:20], points[20:]
+    quantizer = Quantizer(indexed.mean(axis=0, keepdims=True), first_cell=0, min_bits=256, seed=0)
+    _, *coded = quantizer.encode(indexed).values()
+    estimates, lower_bounds = (quantizer.estimate(asked, 0, quantizer.unpack(*coded, width)) for width in (0, 3.0))
+    exact = np.square(asked[:, None] - indexed).sum(axis=2)
+    assert (estimates - exact).mean(axis=1) == pytest.approx(0, abs=0.5)
+    assert (lower_bounds <= np.sort(exact)[:, 9:10]).mean() < 0.1 and (lower_bounds > exact).mean() < 0.003
+
+
+def test_each_size_of_vectors_is_searched_by_itself_and_every_cell_can_be_probed(spark):
+    dice = np.random.default_rng(2)
+    sizes = {8: range(300), 16: range(300, 500), 3000: range(500, 503)}
+    by_size = [{n: dice.normal(size=size).tolist() for n in ids} for size, ids in sizes.items()]
+    table = spark.createDataFrame(vector_table([pair for vectors in by_size for pair in vectors.items()]))
+    expected = [row for vectors in by_size for row in _brute_force(vectors, [n for n in vectors if n % 20 == 0])]
+    result = OneBitIndex.build(table).search(table.where("vec_id % 20 = 0"), recall=1, confidence=5)
+    _assert_finds(result, expected, recall=1)
+
 
-    def watched(query, vectors, rows, estimates, lower_bounds, count):
-        exact = np.square(vectors[rows] - query).sum(axis=1)
-        assert (estimates - exact).mean() == pytest.approx(0, abs=0.5)
-        shares.append((lower_bounds <= np.sort(exact)[count - 1]).mean())
-        violations.append((lower_bounds > exact).mean())
-        return rerank(query, vectors, rows, estimates, lower_bounds, count)
+def test_ten_times_the_clustered_vectors_take_far_less_than_a_hundred_times_the_estimates(spark):
+    dice, estimates = np.random.default_rng(3), []
+    for size in (4000, 40_000):
+        points = dice.normal(size=(size // 50, 32))[dice.integers(size // 50, size=size)]
+        points += 0.3 * dice.normal(size=points.shape)
+        table = spark.createDataFrame(vector_table(list(enumerate(points))))
+        search = NeighbourSearch(OneBitIndex.build(table), table.where("vec_id % 100 = 0"), count=10)
+        probes = search.measure_probes(recall=0.95)
+        estimates.append(search.routes(search.queries, probes).agg(F.sum("n_codes")).first()[0])
+    assert estimates[1] < 50 * estimates[0] and estimates[1] < 0.03 * size * size / 100
 
-    monkeypatch.setattr(neighbours, "_rerank", watched)
-    quantizer.search(pa.table(quantizer.encode(table.to_batches()[0])), table[:20], count=10, confidence=3.0)
-    assert np.mean(shares) < 0.1 and np.mean(violations) < 0.003
+    ranked = {n: np.square(points - points[n]).sum(axis=1).argsort()[1:11] for n in range(0, size, 100)}
+    nearest = {(n, other) for n, others in ranked.items() for other in others}
+    assert len(nearest & set(tuples(search.run(probes, confidence=2.5), "query_id", "vec_id"))) >= 0.9 * len(nearest)
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [-1e30, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [*usable.items(), (1, usable[1]), (None, [1.0, 1.0]), *enumerate(unusable, start=10)]
-    table = spark.createDataFrame(_table(rows)).selectExpr("*", "'x' AS code", "'x' AS block", "'x' AS score")
+    table = spark.createDataFrame(vector_table(rows)).selectExpr("*", "'x' AS code", "'x' AS block", "'x' AS score")
     _assert_finds(OneBitIndex.build(table).search(table), _brute_force(usable, usable), recall=1)
 
 
 @pytest.mark.parametrize("vectors", [{}, {0: [1.0, 2.0]}])
 def test_no_candidates_give_no_rows(spark, vectors):
-    table = spark.createDataFrame(_table(vectors))
+    table = spark.createDataFrame(vector_table(vectors))
     result = OneBitIndex.build(table).search(table)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert tuples(result) == []
