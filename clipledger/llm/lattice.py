@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+from numpy.lib.stride_tricks import sliding_window_view
 
 from clipledger.llm.batches import as_bytes, byte_lengths, places, slabs
 
-# The text whose edges are held at once. They take about 300 bytes for each of its bytes.
-BYTES_AT_ONCE = 2**17
+# The text whose edges are held at once. They take about 300 bytes for each of its bytes, and up to five times
+# as much in rows of one sign, where a piece of every length ends at every byte.
+BYTES_AT_ONCE = 2**16
+
+# A longer stretch is gone through by itself, a window at a time.
+LONG_STRETCH, WINDOW_BYTES = 512, 2**13
 
 
 @dataclass(frozen=True)
@@ -63,12 +69,32 @@ class Vocabulary:
             weights[piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()] += probability
         return cls.of(weights)
 
+    @cached_property
+    def longest(self) -> int:
+        """The bytes of the longest piece."""
+        return max(map(len, self.pieces))
+
+    def occurrences(
+        self, data: np.ndarray, ends: np.ndarray, depths: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per length: those of the bytes ``ends`` at which a piece no longer than their depth ends, and the pieces."""
+        nodes = np.zeros(len(ends), np.int64)
+        for length in count(1):
+            nodes = self.branches.get_indexer(256 * nodes + data[ends - length + 1]) + 1
+            pieces = self.piece_at[nodes]
+            yield length, ends[pieces >= 0], pieces[pieces >= 0]
+            going_on = (depths > length) & (nodes > 0)
+            if not going_on.any():
+                return
+            ends, depths, nodes = ends[going_on], depths[going_on], nodes[going_on]
+
 
 class Lattice:
     """The segmentations of a batch of words, each word led by a space.
 
     Every segmentation has a break between two bytes that no piece joins. So words are cut there into
-    stretches whose probabilities multiply. These stay short even in scripts that have no white space.
+    stretches whose probabilities multiply. These stay short even in scripts that have no white space,
+    but a row of one repeated sign is a single stretch of any length.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
@@ -79,13 +105,17 @@ class Lattice:
         is_bound[self._word_ends] = True
         self._vocabulary, self._data, self._bounds = vocabulary, data, np.flatnonzero(is_bound)
 
-    def _parts(self) -> Iterator[tuple[_Stretches, np.ndarray]]:
+    def _parts(self) -> Iterator[tuple[_Stretches | _LongStretch, np.ndarray]]:
         """Some stretches at a time, with the word that each is in."""
-        lengths = np.diff(self._bounds)
-        for slab in slabs(lengths, BYTES_AT_ONCE):
-            data = self._data[self._bounds[slab.start] : self._bounds[slab.stop]]
-            words = np.searchsorted(self._word_ends, self._bounds[slab], side="right")
-            yield _Stretches(self._vocabulary, data, lengths[slab]), words
+        all_lengths = np.diff(self._bounds)
+        for slab in slabs(all_lengths, BYTES_AT_ONCE):
+            starts, lengths = self._bounds[slab], all_lengths[slab]
+            words, is_short = np.searchsorted(self._word_ends, starts, side="right"), lengths <= LONG_STRETCH
+            if is_short.any():
+                data = self._data[starts[0] : self._bounds[slab.stop]][np.repeat(is_short, lengths)]
+                yield _Stretches(self._vocabulary, data, lengths[is_short]), words[is_short]
+            for long in np.flatnonzero(~is_short):
+                yield _LongStretch(self._vocabulary, self._data[starts[long] :][: lengths[long]]), words[[long]]
 
     def log_probabilities(self, piece_scores: np.ndarray) -> np.ndarray:
         """Per word: the natural log of its probability, summed over all its segmentations."""
@@ -109,19 +139,10 @@ class _Stretches:
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, lengths: np.ndarray):
         depths = places(lengths) + 1
-
-        found = []
-        ends, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
-        for length in count(1):
-            nodes = vocabulary.branches.get_indexer(256 * nodes + data[ends - length + 1]) + 1
-            pieces, has_more = vocabulary.piece_at[nodes], depths[ends] > length
-            spelled = pieces >= 0
-            found.append((((ends + 1 - length) * has_more)[spelled], ends[spelled] + 1, pieces[spelled]))
-            going_on = has_more & (nodes > 0)
-            ends, nodes = ends[going_on], nodes[going_on]
-            if not len(ends):
-                break
-
+        found = [
+            ((ends + 1 - length) * (depths[ends] > length), ends + 1, pieces)
+            for length, ends, pieces in vocabulary.occurrences(data, np.arange(len(data)), depths)
+        ]
         origins, targets, pieces = map(np.concatenate, zip(*found))
         order = np.argsort(depths[targets - 1] * (len(data) + 1) + targets, kind="stable")
         self.origins, self.targets, self.pieces = origins[order], targets[order], pieces[order]
@@ -154,3 +175,52 @@ class _Stretches:
             uses[start:end] *= visits[self.targets[start:end]]
             visits[self.origins[start:end]] += uses[start:end]
         return np.bincount(self.pieces, uses, len(piece_scores))
+
+
+class _LongStretch:
+    """The same recursions along one stretch of any length, with the edges of only one window at a time.
+
+    No edge is longer than the longest piece, so that many states carry all that crosses a window's border.
+    Within a window, row n of a matrix has the edges that end at its n-th byte, from the earliest origin on.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray):
+        self._vocabulary, self._data, self._reach = vocabulary, data, vocabulary.longest
+        self._window_starts = range(0, len(data), WINDOW_BYTES)
+
+    def _forward(self, start: int, border: np.ndarray, piece_scores: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A window's edges as pieces, or -1, and as scores; and its states after those of the ``border``."""
+        ends, reach = np.arange(start, min(start + WINDOW_BYTES, len(self._data))), self._reach
+        pieces = np.full((len(ends), reach), -1)
+        for length, at, found in self._vocabulary.occurrences(self._data, ends, ends + 1):
+            pieces[at - start, reach - length] = found
+        scores, reached = np.append(piece_scores, -np.inf)[pieces], np.append(border, np.zeros(len(ends)))
+        for row, edge_scores in enumerate(scores):
+            reached[row + reach] = np.logaddexp.reduce(reached[row : row + reach] + edge_scores)
+        return pieces, scores, reached
+
+    def _borders(self, piece_scores: np.ndarray) -> list[np.ndarray]:
+        """The last states before each window, and before the end."""
+        borders = [np.append(np.full(self._reach - 1, -np.inf), 0.0)]
+        for start in self._window_starts:
+            borders.append(self._forward(start, borders[-1], piece_scores)[2][-self._reach :].copy())
+        return borders
+
+    def log_probabilities(self, piece_scores: np.ndarray) -> np.ndarray:
+        """Where the forward recursion ends."""
+        return self._borders(piece_scores)[-1][-1:]
+
+    def expected_counts(self, piece_scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Per piece: its uses. The count flows backward, and each window is computed again from its border."""
+        reach, totals = self._reach, np.zeros(len(piece_scores))
+        visits = np.append(np.zeros(reach - 1), counts)
+        for start, border in reversed(list(zip(self._window_starts, self._borders(piece_scores)))):
+            pieces, scores, reached = self._forward(start, border, piece_scores)
+            uses = np.exp(sliding_window_view(reached[:-1], reach) + scores - reached[reach:, None])
+            # Far into a stretch the logarithms are large, and their rounding must not add up.
+            uses /= uses.sum(axis=1, keepdims=True)
+            visits = np.append(np.zeros(len(uses)), visits[:reach])
+            for row in reversed(range(len(uses))):
+                visits[row : row + reach] += uses[row] * visits[row + reach]
+            totals += np.bincount(pieces[pieces >= 0], (uses * visits[reach:, None])[pieces >= 0], len(totals))
+        return totals

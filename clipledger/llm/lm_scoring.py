@@ -98,7 +98,9 @@ def score_documents(documents: DataFrame, vocabulary: Vocabulary, is_training: C
 
     A text's tokens are its words between ASCII white space, with A-Z in lower case, and one end mark;
     a null or empty text is just the mark. With no ``passes`` the vocabulary's scores are used as they are.
-    A repeated row counts each time in training and is scored once. The result has ``doc_id`` and:
+    A repeated row counts each time in training and is scored once. A word of any length is scored exactly, in
+    memory that is a small multiple of its bytes; a long row of one sign takes some seconds per megabyte and pass.
+    The result has ``doc_id`` and:
 
     - ``n_tokens``, and ``n_known`` of them that occur among the ``train_tokens`` of the training rows;
     - ``base_score``: the log10 probability under word frequencies with half a count added, to compare with;

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clipledger.llm import lattice as lattices
 from clipledger.llm import lm_scoring, queries, recipe
 from clipledger.llm.lattice import Lattice, Vocabulary
 from clipledger.llm.lm_scoring import SubwordModel, score_documents
@@ -57,6 +58,31 @@ def test_a_text_without_white_space_is_scored_whole_in_little_memory():
     assert peak < 100 * 2**20
 
 
+@pytest.mark.parametrize("window_bytes", [1, 7, 64])
+def test_windows_give_the_sums_of_whole_stretches(monkeypatch, window_bytes):
+    vocabulary = Vocabulary.load(recipe.tokenizer_file(recipe.SCORING_VOCABULARY))
+    lattice = Lattice(vocabulary, pa.array(["-" * 300, "short", "=" * 150 + "x" * 200, "understanding" * 30, "é"]))
+    scores, counts = np.log(vocabulary.prior), np.arange(1, 6)
+    whole = lattice.log_probabilities(scores), lattice.expected_counts(scores, counts)
+    monkeypatch.setattr(lattices, "LONG_STRETCH", 5)
+    monkeypatch.setattr(lattices, "WINDOW_BYTES", window_bytes)
+    np.testing.assert_allclose(lattice.log_probabilities(scores), whole[0], rtol=1e-12)
+    np.testing.assert_allclose(lattice.expected_counts(scores, counts), whole[1], rtol=1e-9)
+
+
+def test_a_long_row_of_one_sign_is_scored_whole_in_little_memory():
+    vocabulary = Vocabulary.load(recipe.tokenizer_file(recipe.SCORING_VOCABULARY))
+    sizes = np.array([10_000, 20_000, 250_000])
+    tracemalloc.start()
+    found = Lattice(vocabulary, pa.array(["-" * size for size in sizes])).log_probabilities(np.log(vocabulary.prior))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Far from its start, every further sign costs the same.
+    first_rate, second_rate = np.diff(found) / np.diff(sizes)
+    assert second_rate == pytest.approx(first_rate, rel=1e-9)
+    assert peak < 20 * 2**20
+
+
 def _word_figures(rows: list[dict], is_training) -> dict[int, tuple]:
     counts = Counter(token for row in rows if is_training(row["doc_id"]) for token in [*words(row["text"]), None])
     total, figures = counts.total(), {}
