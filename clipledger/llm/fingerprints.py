@@ -57,8 +57,12 @@ def _packed(sums: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(FINGERPRINT.itemsize), len(sums), [None, pa.py_buffer(sums.tobytes())])
 
 
+def _named(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _never_null(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    return F.coalesce(_named(name).cast("string"), F.lit("")).alias(name)
 
 
 def fingerprint_documents(documents: DataFrame, compare: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
@@ -67,21 +71,25 @@ def fingerprint_documents(documents: DataFrame, compare: Sequence[str] = (), kee
     For each further text column ``name`` in ``compare`` there are ``<name>_fingerprint`` and its
     likeness ``near_<name>``: 1 for equal fingerprints, and the share of common paragraphs within
     about 0.1 otherwise. A null or empty text, or one of line breaks only, has the fingerprint zero.
+    A kept column gives way to a result of the same name.
     """
-    rows = identified(documents).select("doc_id", *keep, *map(_never_null, ["text", *compare]))
-    schema = StructType([rows.schema[name] for name in ("doc_id", *keep)]).add("fingerprint", BinaryType())
+    results = StructType().add("fingerprint", BinaryType())
     for name in compare:
-        schema.add(f"{name}_fingerprint", BinaryType()).add(f"near_{name}", DoubleType())
+        results.add(f"{name}_fingerprint", BinaryType()).add(f"near_{name}", DoubleType())
+    kept = F.struct(*[_named(name) for name in dict.fromkeys(["doc_id", *keep]) if name not in results.names])
+    versions = [_never_null(name).alias(f"text_{number}") for number, name in enumerate(compare)]
+    rows = identified(documents).select(kept.alias("kept"), _never_null("text"), *versions)
 
     def compute(chunk: pa.RecordBatch) -> Columns:
         own = _sums(chunk["text"])
-        columns = {name: chunk[name] for name in ("doc_id", *keep)} | {"fingerprint": _packed(own)}
-        for name in compare:
-            other = _sums(chunk[name])
+        columns = {"kept": chunk["kept"], "fingerprint": _packed(own)}
+        for number, name in enumerate(compare):
+            other = _sums(chunk[f"text_{number}"])
             columns |= {f"{name}_fingerprint": _packed(other), f"near_{name}": _likeness(own, other)}
         return columns
 
-    return map_chunks(rows, compute, schema)
+    computed = map_chunks(rows, compute, StructType([rows.schema["kept"], *results]))
+    return computed.select("kept.*", *map(_named, results.names))
 
 
 def revise_fingerprints(edits: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.comparing import dicts, tuples, values
 from tests.llm.corpus import document, frame, identified, odd_documents
 
 
-def _brute_force(text: str | None) -> bytes:
+def plain_fingerprint(text: str | None) -> bytes:
     identity, tally = [0] * 32, [0] * 128
     for paragraph in filter(None, (text or "").split("\n")):
         digest = shake_128(paragraph.encode()).digest(144)
@@ -22,7 +22,7 @@ def _brute_force(text: str | None) -> bytes:
 
 def test_odd_rows_match_the_definition(spark):
     rows = [*odd_documents(), document(50, "a\nb\n" * 2100)]
-    expected = sorted((row["doc_id"], _brute_force(row["text"])) for row in identified(rows))
+    expected = sorted((row["doc_id"], plain_fingerprint(row["text"])) for row in identified(rows))
     assert tuples(fingerprint_documents(frame(spark, rows, clashing=True))) == expected
     assert tuples(fingerprint_documents(frame(spark, []))) == []
 
@@ -34,11 +34,12 @@ def test_order_and_blank_lines_do_not_matter_but_repeats_do(spark):
 
 
 def test_a_revised_fingerprint_is_that_of_the_edited_text(spark):
+    single = plain_fingerprint("a")
     edits = spark.createDataFrame(
-        [(1, _brute_force("a\nb\nb"), "c\nd", "b\na"), (2, None, "a", None), (3, _brute_force("a"), None, "a")],
+        [(1, plain_fingerprint("a\nb\nb"), "c\nd", "b\na"), (2, None, "a", None), (3, single, None, "a")],
         "doc_id long, fingerprint binary, inserted string, deleted string",
     )
-    assert tuples(revise_fingerprints(edits)) == [(1, _brute_force("d\nb\nc")), (2, _brute_force("a")), (3, bytes(384))]
+    assert tuples(revise_fingerprints(edits)) == [(1, plain_fingerprint("d\nb\nc")), (2, single), (3, bytes(384))]
 
 
 @pytest.mark.parametrize("size", [12, 3000])
@@ -53,6 +54,14 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark, size):
         assert (row["near_old"] == 1) == (row["fingerprint"] == row["old_fingerprint"]) == (row["doc_id"] == 0)
 
 
+def test_kept_columns_give_way_to_results_of_their_name(spark):
+    versions = frame(spark, [document(1, None)], clashing=True).withColumns({"old": F.lit("a"), "near_old": F.lit("x")})
+    keep = ["fingerprint", "near_old", "doc_id", "text", "with.dot", "with.dot"]
+    kept = {"doc_id": 1, "text": None, "with.dot": "extra"}
+    results = {"fingerprint": plain_fingerprint(None), "old_fingerprint": plain_fingerprint("a"), "near_old": 0.0}
+    assert dicts(fingerprint_documents(versions, compare=["old"], keep=keep)) == [kept | results]
+
+
 def test_empty_texts_are_like_each_other_and_nothing_else(spark):
     versions = frame(spark, [document(1, None), document(2, "words")]).withColumn("old", F.lit(""))
     assert values(fingerprint_documents(versions, compare=["old"]), "near_old") == [0.0, 1.0]
