@@ -34,6 +34,7 @@ TILE_ROWS, CENSUS_STEP = 2048, 64
 
 # The visits that a task holds at once, and the comparisons.
 ROWS_PER_GROUP, PAIRS_AT_ONCE = 500_000, 2**20
+GROUPS_PER_TASK = 4
 
 
 def flips_by_syndrome(radius: int) -> list[list[int]]:
@@ -131,8 +132,8 @@ def link_fingerprints(fingerprints: DataFrame, count: int, max_distance: int) ->
     No pair is missed, but a cluster of n fingerprints gives far fewer than n^2 edges.
     """
     visits = sum(len(flips_by_syndrome(radius)[1]) for radius in _radii(max_distance)) / 2
-    groups = max(ceil(count * visits / ROWS_PER_GROUP), 4 * shuffle_partitions(fingerprints))
+    groups = max(ceil(count * visits / ROWS_PER_GROUP), GROUPS_PER_TASK * shuffle_partitions(fingerprints))
     replicas = _tiled(fingerprints, max_distance).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-    return replicas.groupBy("group").applyInArrow(
-        lambda table: spanning_links(table, max_distance), "source long, target long"
-    )
+    # The tasks grow in number with the groups, whatever the session's setting.
+    by_group = replicas.repartition(ceil(groups / GROUPS_PER_TASK), "group").groupBy("group")
+    return by_group.applyInArrow(lambda table: spanning_links(table, max_distance), "source long, target long")
