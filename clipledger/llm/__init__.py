@@ -6,7 +6,8 @@ where an operator needs them. These rules hold for all of them; each docstring a
 - A row without ``doc_id`` cannot be referred to, so it takes no part and is in no result.
 - A null text is the empty text. Texts are always processed whole, however long they are.
 - An empty table gives an empty result with the usual columns.
-- Further columns are never read, whatever their names. Operators that return documents keep them.
+- Further columns are never read, whatever their names, but for a ``topic`` to mix by. Operators that
+  return documents keep them.
 """
 
 import sys

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipledger.llm.layers import LayeredTable
 from clipledger.plans.constants import empty_table
 from clipledger.plans.scratch import materialize_measured
 
@@ -85,20 +86,20 @@ def _changed_shard(key: tuple[pa.Scalar, ...], changes: pa.Table, stored: pa.Tab
 class CuckooFilter:
     """An unchanging set of values of a column ``key``. ``shards`` has a row for each shard in use."""
 
-    shards: DataFrame
+    shards: LayeredTable
     shard_count: int
 
     @classmethod
     def build(cls, keys: DataFrame, key_count: int) -> CuckooFilter:
         """A filter of ``key_count`` distinct keys, with room to grow."""
-        nothing = empty_table(keys.sparkSession, StructType.fromDDL(_SHARDS))
+        nothing = LayeredTable.of(empty_table(keys.sparkSession, StructType.fromDDL(_SHARDS)), ["shard"], 0)
         shard_count = max(1, ceil(key_count / (START_LOAD * SHARD_SLOTS)))
         while not (built := cls(nothing, shard_count)._apply(keys.select("key", F.lit(True).alias("added")))):
             shard_count *= 2
         return built
 
     def change(self, changes: DataFrame, keys: DataFrame, key_count: int) -> CuckooFilter:
-        """Insert the keys of ``changes`` that are ``added`` and delete its others.
+        """Insert the keys of ``changes`` that are ``added`` and delete its others. Only their shards are written.
 
         ``keys`` is the exact set afterwards. It is read only if the filter has to be built anew to grow.
         """
@@ -107,7 +108,7 @@ class CuckooFilter:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the filter may hold. It is a plain join, so Spark can split a hot key."""
-        shards = self.shards.toDF("_stored_shard", "_slots")
+        shards = self.shards.rows.toDF("_stored_shard", "_slots")
         if self.shard_count <= BROADCAST_SHARDS:
             shards = F.broadcast(shards)
         bucket, tag = F.col("_bucket"), F.col("_tag")
@@ -121,13 +122,13 @@ class CuckooFilter:
 
     def as_table(self) -> DataFrame:
         """The whole filter, to be saved."""
-        return self.shards.withColumn("shard_count", F.lit(self.shard_count).cast("long"))
+        return self.shards.rows.withColumn("shard_count", F.lit(self.shard_count).cast("long"))
 
     @classmethod
     def from_table(cls, stored: DataFrame) -> CuckooFilter:
         """The reverse of ``as_table``."""
-        some_row = stored.select("shard_count").first()
-        return cls(stored.drop("shard_count"), some_row[0] if some_row else 1)
+        in_use, shard_count = stored.agg(F.count("*"), F.max("shard_count")).first()
+        return cls(LayeredTable.of(stored.drop("shard_count"), ["shard"], in_use), shard_count or 1)
 
     def _address(self) -> dict[str, Column]:
         hashed = F.xxhash64("key")
@@ -139,8 +140,10 @@ class CuckooFilter:
 
     def _apply(self, changes: DataFrame) -> CuckooFilter | None:
         entries = changes.withColumns(self._address()).select("_shard", "_bucket", "_tag", "added")
-        by_shard = entries.groupBy("_shard").cogroup(self.shards.groupBy("shard"))
-        shards, overflows = materialize_measured(
-            by_shard.applyInArrow(_changed_shard, f"{_SHARDS}, overflows boolean"), F.bool_or("overflows")
+        touched = self.shards.rows.join(changes.select(self._address()["_shard"].alias("shard")), "shard", "left_semi")
+        by_shard = entries.groupBy("_shard").cogroup(touched.groupBy("shard"))
+        shards, (written, overflows) = materialize_measured(
+            by_shard.applyInArrow(_changed_shard, f"{_SHARDS}, overflows boolean"),
+            F.struct(F.count("*"), F.bool_or("overflows")),
         )
-        return None if overflows else CuckooFilter(shards.drop("overflows"), self.shard_count)
+        return None if overflows else CuckooFilter(self.shards.covered_by(shards, written), self.shard_count)

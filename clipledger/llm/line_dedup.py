@@ -4,11 +4,13 @@ A line's key is the line without ASCII white space at its ends and with A-Z in l
 that is long enough and occurs in two or more documents belongs to the smallest ``doc_id`` among
 them, and all others lose their lines with it. The index counts the documents of every key exactly,
 and never stores an edited text, so deleting a document hands its lines back to the next owner.
+A change scans the index's tables, but writes only the counts and filter shards that it touches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import blake2b
 
 import numpy as np
@@ -20,12 +22,15 @@ from pyspark.sql import functions as F
 from clipledger.llm.batches import Columns, as_bytes, map_chunks, places
 from clipledger.llm.cuckoo import CuckooFilter
 from clipledger.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts
+from clipledger.llm.layers import LayeredTable
 from clipledger.llm.saving import load_tables, save_tables
 from clipledger.plans.joins import spread_join
-from clipledger.plans.scratch import materialize, materialize_measured
+from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured
 
 MIN_KEY_LENGTH = 10
 
+_HOLDER = ["key", "doc_id"]
+
 
 def line_keys(documents: DataFrame, min_length: int) -> DataFrame:
     """``doc_id``, ``version``, ``line_no`` from 0 and the 128-bit digest ``key`` of each line that is long enough."""
@@ -49,11 +54,6 @@ def _counted(holders: DataFrame) -> DataFrame:
     return holders.groupBy("key").agg(F.count("*").alias("references"), F.min("doc_id").alias("owner"))
 
 
-def _stored_counts(counts: DataFrame) -> tuple[DataFrame, int, int]:
-    table, sizes = materialize_measured(counts, F.struct(F.count("*"), F.count_if(F.col("references") >= 2)))
-    return table, *sizes
-
-
 @dataclass(frozen=True)
 class LineIndex:
     """Which documents hold which lines. A change gives a new index and leaves this one usable.
@@ -64,56 +64,79 @@ class LineIndex:
     when a key enters or leaves a filter, which is what makes deleting from it safe.
     """
 
-    holders: DataFrame  # key, doc_id
-    counts: DataFrame  # key, references, owner
-    seen: CuckooFilter
+    holder_layers: LayeredTable
+    count_layers: LayeredTable
+    key_count: int
+    shared_count: int
     shared: CuckooFilter
     min_length: int
+    maintained_seen: CuckooFilter | None = None
+
+    @property
+    def holders(self) -> DataFrame:
+        """``key`` and ``doc_id``."""
+        return self.holder_layers.rows
+
+    @property
+    def counts(self) -> DataFrame:
+        """``key``, its number of holders as ``references``, and the smallest of them as ``owner``."""
+        return self.count_layers.rows
+
+    @cached_property
+    def seen(self) -> CuckooFilter:
+        """The filter of all keys. Only insertions need it, so the first one builds it."""
+        return self.maintained_seen or CuckooFilter.build(self.counts, self.key_count)
 
     @classmethod
     def build(cls, documents: DataFrame, min_length: int = MIN_KEY_LENGTH) -> LineIndex:
         """Index the keys of ``min_length`` or more code points. Rows that share a ``doc_id`` are one holder."""
-        holders = materialize(line_keys(documents, min_length).select("key", "doc_id").distinct())
-        counts, key_count, shared_count = _stored_counts(_counted(holders))
-        seen = CuckooFilter.build(counts, key_count)
+        holders, size = materialize_counted(line_keys(documents, min_length).select(*_HOLDER).distinct())
+        sizes = F.struct(F.count("*"), F.count_if(F.col("references") >= 2))
+        counts, (key_count, shared_count) = materialize_measured(_counted(holders), sizes)
         shared = CuckooFilter.build(counts.where(F.col("references") >= 2), shared_count)
-        return cls(holders, counts, seen, shared, min_length)
+        tables = LayeredTable.of(holders, _HOLDER, size), LayeredTable.of(counts, ["key"], key_count)
+        return cls(*tables, key_count, shared_count, shared, min_length)
 
     def insert(self, documents: DataFrame) -> LineIndex:
         """Add documents without reading the earlier texts. Adding a document again changes nothing."""
-        offered = materialize(line_keys(documents, self.min_length).select("key", "doc_id").distinct())
+        offered = materialize(line_keys(documents, self.min_length).select(*_HOLDER).distinct())
         familiar = materialize(self.seen.matching(offered))
-        present = self.holders.join(familiar, ["key", "doc_id"], "left_semi")
-        added = materialize(offered.join(present, ["key", "doc_id"], "left_anti"))
+        present = self.holders.join(familiar, _HOLDER, "left_semi")
+        added, size = materialize_counted(offered.join(present, _HOLDER, "left_anti"))
         earlier = self.counts.join(familiar.select("key").distinct(), "key", "left_semi")
         changes = _counted(added).join(earlier.toDF("key", "before", "earlier_owner"), "key", "left")
         totals = {"references": F.col("references") + F.col("before"), "owner": F.least("owner", "earlier_owner")}
-        return self._changed(self.holders.unionByName(added), changes.fillna(0, "before").withColumns(totals))
+        holders = self.holder_layers.covered_by(added, size)
+        return self._changed(holders, changes.fillna(0, "before").withColumns(totals), self.seen)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Forget the documents with these values of ``doc_id``, as if they had never come. Others are ignored."""
         doc_ids = materialize(doc_ids.select("doc_id").distinct())
-        losses = self.holders.join(doc_ids, "doc_id", "left_semi").groupBy("key").agg(F.count("*").alias("lost"))
-        losses = materialize(losses)
-        holders = materialize(self.holders.join(doc_ids, "doc_id", "left_anti").select("key", "doc_id"))
-        remaining = _counted(spread_join(holders, losses, "key", "left_semi"))
+        removed, size = materialize_counted(self.holders.join(doc_ids, "doc_id", "left_semi"))
+        losses = materialize(removed.groupBy("key").agg(F.count("*").alias("lost")))
+        holders = self.holder_layers.covered_by(removed, size, is_gone=F.lit(True))
+        remaining = _counted(spread_join(holders.rows, losses, "key", "left_semi"))
         changes = losses.join(remaining, "key", "left").fillna(0, "references")
-        return self._changed(holders, changes.withColumn("before", F.col("references") + F.col("lost")))
+        before = F.col("references") + F.col("lost")
+        return self._changed(holders, changes.withColumn("before", before), self.maintained_seen)
 
-    def _changed(self, holders: DataFrame, changes: DataFrame) -> LineIndex:
+    def _changed(self, holders: LayeredTable, changes: DataFrame, seen: CuckooFilter | None) -> LineIndex:
         """The index after the keys of ``changes`` went from ``before`` to ``references`` holders."""
-        changes = materialize(changes.select("key", "references", "owner", "before"))
-        untouched = self.counts.join(changes.where(F.col("before") > 0), "key", "left_anti")
-        alive = changes.where(F.col("references") > 0).drop("before")
-        counts, key_count, shared_count = _stored_counts(untouched.unionByName(alive))
+        before, after = F.col("before"), F.col("references")
+        gains = [F.count_if(after >= least) - F.count_if(before >= least) for least in (1, 2)]
+        changes, (size, more_keys, more_shared) = materialize_measured(
+            changes.select("key", "references", "owner", "before"), F.struct(F.count("*"), *gains)
+        )
+        counts = self.count_layers.covered_by(changes, size, is_gone=after == 0)
+        key_count, shared_count = self.key_count + more_keys, self.shared_count + more_shared
 
-        def followed(old: CuckooFilter, least: int, size: int) -> CuckooFilter:
-            was_in, is_in = F.col("before") >= least, F.col("references") >= least
-            crossing = changes.where(was_in != is_in).select("key", is_in.alias("added"))
-            return old.change(crossing, counts.where(is_in), size)
+        def followed(old: CuckooFilter, least: int, held: int) -> CuckooFilter:
+            is_in = after >= least
+            crossing = changes.where((before >= least) != is_in).select("key", is_in.alias("added"))
+            return old.change(crossing, counts.rows.where(is_in), held)
 
-        seen, shared = followed(self.seen, 1, key_count), followed(self.shared, 2, shared_count)
-        return LineIndex(holders, counts, seen, shared, self.min_length)
+        seen, shared = seen and followed(seen, 1, key_count), followed(self.shared, 2, shared_count)
+        return LineIndex(holders, counts, key_count, shared_count, shared, self.min_length, seen)
 
     def edit(self, documents: DataFrame) -> DataFrame:
         """Per indexed row: ``doc_id``, ``n_lines``, ``n_dropped``, ``kept_text`` and the row itself as ``document``.
@@ -153,10 +176,14 @@ class LineIndex:
     def save(self, path: str) -> None:
         """Write the index to a new folder, which appears whole or not at all."""
         filters = {"seen": self.seen.as_table(), "shared": self.shared.as_table()}
-        save_tables(path, {"min_length": self.min_length}, holders=self.holders, counts=self.counts, **filters)
+        settings = {"key_count": self.key_count, "shared_count": self.shared_count, "min_length": self.min_length}
+        save_tables(path, settings, holders=self.holders, counts=self.counts, **filters)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LineIndex:
         """Open a saved index."""
         settings, (holders, counts, *filters) = load_tables(spark, path, "holders", "counts", "seen", "shared")
-        return cls(holders, counts, *map(CuckooFilter.from_table, filters), **settings)
+        seen, shared = map(CuckooFilter.from_table, filters)
+        count_layers = LayeredTable.of(counts, ["key"], settings["key_count"])
+        holder_layers = LayeredTable.of(holders, _HOLDER, holders.count())
+        return cls(holder_layers, count_layers, shared=shared, maintained_seen=seen, **settings)

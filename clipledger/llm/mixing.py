@@ -1,22 +1,22 @@
 """Sampling a corpus to target token shares of several attributes at once, by iterative proportional fitting.
 
 Documents that agree in every attribute, say source, language and topic, form a cell. The cells'
-weights are raked: scaled to meet one attribute's targets after the other, until they settle
+weights are raked: scaled to meet one attribute's targets after the other, until all are met
 (Deming and Stephan, 1940). A weight counts as 1 at most, so it is the probability with which the
 cell's documents are drawn. Only DataFrame functions are used.
 """
 
-from collections.abc import Mapping, Sequence
+import warnings
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipledger.functions.values import as_column
 from clipledger.llm.documents import identified, uniform
-from clipledger.plans.joins import spread_join
+from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.scratch import materialize, materialize_measured, release
 
 # Up to this many cells, as counted, are raked by one task without shuffles. The result is the same beyond.
@@ -26,12 +26,12 @@ SWEEPS_PER_PASS = 6
 # The weight of a level that cannot reach its target would grow without end.
 MAX_WEIGHT = 1e12
 
-# Marks of a few broad topics, for corpora that come without a topic column. The first match counts.
-TOPIC_KEYWORDS = {
-    "legal": ("License", "licensed", "Copyright", "rights reserved"),
-    "technical": ("password", "token =", "api_key", "://"),
-    "contact": ("@", "Phone", "phone"),
-}
+# Raking has stalled when a pass takes less than this share off the error.
+LEAST_PROGRESS = 1e-3
+
+
+class MissedTargets(UserWarning):
+    """The mixture does not have the shares asked for. A warnings filter can make this an error."""
 
 
 @dataclass(frozen=True)
@@ -60,12 +60,6 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+")).cast("long")
 
 
-def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
-    """The first topic with a keyword in the text, or ``general``."""
-    matches = [F.when(reduce(or_, map(text.contains, marks)), topic) for topic, marks in keywords.items()]
-    return F.coalesce(*matches, F.lit("general"))
-
-
 def _cell(margins: Mapping[str, Margin]) -> Column:
     levels = [as_column(margin.level).cast("string").alias(name) for name, margin in margins.items()]
     return F.struct(*levels).alias("cell")
@@ -73,10 +67,12 @@ def _cell(margins: Mapping[str, Margin]) -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated probabilities: ``cells`` has the struct ``cell`` of levels, ``tokens`` and ``probability``."""
+    """Calibrated probabilities, and how well they meet their targets."""
 
     margins: Mapping[str, Margin]
-    cells: DataFrame
+    cells: DataFrame  # the struct cell of levels, tokens, probability
+    shares: DataFrame  # margin, level, tokens, target_tokens, expected_tokens, target_share, reached_share
+    error: float  # the most that any level's expected tokens are off, as a share of its target
 
     def draw(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """Add each document's ``probability`` and whether it is ``selected``, replacing columns of those names.
@@ -125,21 +121,23 @@ def calibrate(
     tokens: Column | str,
     token_share: float,
     tolerance: float = 1e-3,
-    max_sweeps: int = 60,
+    max_sweeps: int = 600,
 ) -> Mixture:
     """Find probabilities that keep ``token_share`` of all tokens, in the shares that ``margins`` ask for.
 
-    Raking ends when a sweep over the margins moves no probability by more than ``tolerance``, or after
-    ``max_sweeps``. No document is repeated: a level with fewer tokens than its target is kept whole.
+    Raking ends when every level's expected tokens are within ``tolerance`` of its target, as a share of it.
+    If it stalls before that, or reaches ``max_sweeps``, it warns with ``MissedTargets`` and names the worst
+    level. That happens where margins conflict, in which case the last one wins, and where a level has fewer
+    tokens than its target, in which case it is kept whole, since no document is repeated.
     Null token counts are 0, and empty documents are drawn like the others of their cell.
     """
-    if not margins or not 0 < token_share <= 1:
-        raise ValueError("give at least one margin and a token share above 0 and up to 1")
+    if not margins or max_sweeps < 1 or not 0 < token_share <= 1:
+        raise ValueError("give at least one margin, one sweep and a token share above 0 and up to 1")
     size = F.coalesce(F.sum(tokens), F.lit(0)).alias("tokens")
     counted, (cell_count, all_tokens) = materialize_measured(
         identified(documents).groupBy(_cell(margins)).agg(size), F.struct(F.count("*"), F.sum("tokens"))
     )
-    totals = _Totals(cell_count)
+    totals, budget = _Totals(cell_count), token_share * (all_tokens or 0)
     cells = totals.start(counted).withColumn("weight", F.lit(float(token_share)))
     levels = [F.col("cell")[name] for name in margins]
 
@@ -148,18 +146,46 @@ def calibrate(
             {"wish": margin.wish(level, F.col("total")), "part": F.try_divide("tokens", "total")}
         )
         cells = totals.add(cells, F.lit(0), F.col("wish") * F.col("part"))
-        cells = cells.withColumn(f"target_{number}", F.try_divide("wish", "total") * token_share * (all_tokens or 0))
+        cells = cells.withColumn(f"target_{number}", F.try_divide("wish", "total") * budget)
 
-    probability = F.least("weight", F.lit(1.0))
+    probability, error = F.least("weight", F.lit(1.0)), inf
     for done in range(0, max_sweeps, SWEEPS_PER_PASS):
         for _ in range(min(SWEEPS_PER_PASS, max_sweeps - done)):
-            cells = cells.withColumn("before", probability)
             for number, level in enumerate(levels):
                 factor = F.coalesce(F.try_divide(f"target_{number}", "total"), F.lit(1.0))
                 cells = totals.add(cells, level, probability * F.col("tokens"))
                 cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(MAX_WEIGHT)))
-        state, change = materialize_measured(cells, F.max(F.abs(probability - F.col("before"))))
+        cells = cells.withColumn("error", F.lit(0.0))
+        for number, level in enumerate(levels):
+            cells = totals.add(cells, level, probability * F.col("tokens"))
+            cells = cells.withColumn("error", F.greatest("error", _miss("total", f"target_{number}")))
+        before, (state, error) = error, materialize_measured(cells, F.coalesce(F.max("error"), F.lit(0.0)))
         cells = totals.start(state)
-        if change is None or change <= tolerance:
+        if error <= tolerance or error > (1 - LEAST_PROGRESS) * before:
             break
-    return Mixture(margins, cells.select("cell", "tokens", probability.alias("probability")))
+
+    cells = cells.withColumn("probability", probability)
+    shares = _shares(cells, list(margins), budget)
+    if error > tolerance:
+        worst = shares.orderBy(F.desc(_miss("expected_tokens", "target_tokens")), "margin", "level").first()
+        outcome = f"gets {worst.expected_tokens:,.0f} tokens instead of {worst.target_tokens:,.0f}"
+        warnings.warn(f"the mixture misses its targets: {worst.margin} {worst.level!r} {outcome}", MissedTargets, 2)
+    return Mixture(margins, cells.select("cell", "tokens", "probability"), shares, error)
+
+
+def _miss(reached: str, target: str) -> Column:
+    return F.abs(F.try_divide(reached, target) - 1)
+
+
+def _shares(cells: DataFrame, names: list[str], budget: float) -> DataFrame:
+    """Per margin and level: its tokens in the corpus, those wanted and expected, and the latter two as shares."""
+    expected = F.sum(F.col("probability") * F.col("tokens")).alias("expected_tokens")
+    levels = (
+        cells.groupBy(F.lit(name).alias("margin"), F.col("cell")[name].alias("level")).agg(
+            F.sum("tokens").alias("tokens"), F.max(f"target_{number}").alias("target_tokens"), expected
+        )
+        for number, name in enumerate(names)
+    )
+    target_share = F.try_divide("target_tokens", F.lit(budget))
+    reached_share = F.try_divide("expected_tokens", cells.agg(expected).scalar())
+    return union_all(*levels).withColumns({"target_share": target_share, "reached_share": reached_share})

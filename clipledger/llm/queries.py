@@ -6,9 +6,9 @@ Large outputs, such as edited texts and token ids, are returned as checksums.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.llm import alignment, exact_search, lm_scoring, mixing, packing, quality, recipe, sharding, simhash
+from clipledger.llm import alignment, exact_search, lm_scoring, packing, quality, recipe, sharding, simhash
 from clipledger.llm.collocations import mine_collocations
-from clipledger.llm.documents import held_out, text
+from clipledger.llm.documents import held_out, text, uniform
 from clipledger.llm.lattice import Vocabulary
 from clipledger.llm.line_dedup import LineIndex
 from clipledger.llm.neighbours import OneBitIndex
@@ -24,6 +24,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def line_index_takedown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated texts after the documents were indexed in two batches and one in ten was taken down again.
+
+    Lines that belonged to a removed document go back to their next holder, just as in a fresh index of the rest.
+    """
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    is_early, is_taken_down = uniform("arrival", 0, "doc_id") < 0.8, held_out(10)
+    index = LineIndex.build(documents.where(is_early)).insert(documents.where(~is_early))
+    return index.delete(documents.where(is_taken_down)).edit(documents.where(~is_taken_down)).drop("document")
+
+
 def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log10 probability under the subword model and under plain word frequencies."""
     is_held_out = held_out(recipe.LANGUAGE_MODEL_FOLDS)
@@ -73,11 +84,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrated_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its source, language, topic and tokens, its calibrated probability, and whether it is drawn."""
-    topic, tokens = mixing.keyword_topic(text()).alias("topic"), mixing.word_count(text()).alias("n_tokens")
-    levels = [F.col(name).cast("string") for name in ("source", "lang")]
-    described = materialize(read(spark, data_dir, "documents").select("doc_id", *levels, topic, tokens))
-    mixture = mixing.calibrate(described, recipe.mixture_margins("topic"), "n_tokens", recipe.MIXTURE_SHARE)
-    return mixture.draw(described)
+    return recipe.mixture_draw(read(spark, data_dir, "documents"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipledger.llm import mixing, queries, recipe
-from clipledger.llm.mixing import Margin, calibrate
+from clipledger.llm.mixing import Margin, MissedTargets, calibrate
+from clipledger.llm.topics import learn_topics
 from tests.comparing import dicts, tuples, values
-from tests.llm.corpus import document, frame, identified, odd_documents
+from tests.llm.corpus import document, frame, identified, odd_documents, prose, words
 
 TARGETS = {"source": {"web": 2, "books": 1, None: 1}, "lang": {"en": 3, "de": 2}, "topic": {"x": 1, "y": 1}}
 MARGINS = {name: Margin(name, weights) for name, weights in TARGETS.items()}
@@ -38,7 +39,7 @@ def test_expected_and_drawn_tokens_meet_every_margin(corpus):
     mixture = calibrate(corpus, MARGINS, "size", token_share=0.55, tolerance=1e-5)
     rows = dicts(mixture.draw(corpus))
     budget = 0.55 * sum(row["size"] for row in rows)
-    assert max(row["probability"] for row in rows) <= 1
+    assert max(row["probability"] for row in rows) <= 1 and mixture.error <= 1e-5
     for level, weights in TARGETS.items():
         targets = {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
         assert _tokens(rows, level, "probability") == pytest.approx(targets, rel=1e-3)
@@ -51,7 +52,9 @@ def test_expected_and_drawn_tokens_meet_every_margin(corpus):
 @pytest.mark.parametrize("single_task_cells", [0, 100])
 def test_both_plans_rake_like_a_plain_iteration(corpus, monkeypatch, single_task_cells):
     monkeypatch.setattr(mixing, "SINGLE_TASK_CELLS", single_task_cells)
-    cells = dicts(calibrate(corpus, MARGINS, "size", token_share=0.1, max_sweeps=2).cells.select("*", "cell.*"))
+    with pytest.warns(MissedTargets):
+        mixture = calibrate(corpus, MARGINS, "size", token_share=0.1, tolerance=1e-9, max_sweeps=2)
+    cells = dicts(mixture.cells.select("*", "cell.*"))
     budget = 0.1 * sum(cell["tokens"] for cell in cells)
     cells = [{**cell, "weight": 0.1} for cell in cells]
     for level, weights in [*TARGETS.items()] * 2:
@@ -63,29 +66,59 @@ def test_both_plans_rake_like_a_plain_iteration(corpus, monkeypatch, single_task
 
 def test_a_level_that_is_too_small_is_kept_whole(corpus):
     margins = {"source": Margin("source", {"web": 1, "spam": 1, "absent": 5})}
-    cells = calibrate(corpus, margins, "size", token_share=0.5).cells
+    with pytest.warns(MissedTargets, match="source 'spam'"):
+        cells = calibrate(corpus, margins, "size", token_share=0.5).cells
     probabilities = dict(tuples(cells, "cell.source", "probability"))
     assert probabilities == {"spam": 1, "books": 0, None: 0, "web": pytest.approx(0.25 / (6 / 11), rel=0.05)}
 
 
+def test_margins_that_conflict_are_reported_with_their_shares(spark):
+    rows = [document(n, "word", *(("en", "web") if n % 2 else ("de", "books"))) for n in range(200)]
+    margins = {"source": Margin("source", {"web": 9, "books": 1}), "lang": Margin("lang", {"en": 1, "de": 9})}
+    with pytest.warns(MissedTargets, match="source 'books' gets 90 tokens instead of 10"):
+        mixture = calibrate(frame(spark, rows), margins, F.lit(1), token_share=0.5)
+    assert mixture.error == pytest.approx(8)
+    shares = {level: both for level, *both in tuples(mixture.shares, "level", "target_share", "reached_share")}
+    expected = {"web": [0.9, 0.1], "books": [0.1, 0.9], "en": [0.1, 0.1], "de": [0.9, 0.9]}
+    assert shares == {level: pytest.approx(both) for level, both in expected.items()}
+
+
+def test_planted_topics_are_recovered_in_every_language(spark):
+    dice, rows = random.Random(0), []
+    for number in range(900):
+        lang, subject = ["en", None][number % 2], number % 3
+        jargon = [f"{lang}{subject}x{dice.randrange(30)}" for _ in range(40 + number % 50)]
+        rows.append(document(number, " ".join([prose(number, 120), *jargon]), lang))
+    learned = dicts(learn_topics(frame(spark, rows, clashing=True), keep=["lang"]))
+    assert all(row["n_words"] == len(words(rows[row["doc_id"]]["text"])) for row in learned)
+    members = Counter((row["lang"], row["topic"], row["doc_id"] % 3) for row in learned)
+    topics = {(lang, topic) for lang, topic, _ in members}
+    assert sum(max(members[*topic, subject] for subject in range(3)) for topic in topics) >= 0.95 * len(rows)
+
+
 def test_the_query_evens_out_by_temperature_without_python(spark, sample_dir, plans):
     result = queries.calibrated_mixture(spark, sample_dir)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans(result))
     rows = dicts(result.withColumn("all", F.lit(1)))
     budget = recipe.MIXTURE_SHARE * sum(row["n_tokens"] for row in rows)
-    for level, margin in recipe.mixture_margins("topic").items():
+    assert max(Counter(row["topic"] for row in rows).values()) < len(rows) / 3
+    for level, margin in recipe.MIXTURE_MARGINS.items():
         sizes = _tokens(rows, level, "all", "n_tokens")
         wishes = {name: size ** (1 / margin.temperature) for name, size in sizes.items()}
         targets = {name: budget * wish / sum(wishes.values()) for name, wish in wishes.items()}
         assert _tokens(rows, level, "probability", "n_tokens") == pytest.approx(targets, rel=0.01)
 
 
+@pytest.mark.filterwarnings("ignore::clipledger.llm.mixing.MissedTargets")
 @pytest.mark.parametrize("rows", [[], [document(1, None), document(2, "")], odd_documents()])
-def test_odd_rows_all_get_a_probability(spark, rows):
-    documents, text = frame(spark, rows, clashing=True), F.col("text")
-    margins = recipe.mixture_margins(mixing.keyword_topic(text))
-    mixture = calibrate(documents, margins, mixing.word_count(text), token_share=0.5, tolerance=0.1)
+def test_odd_rows_all_get_a_topic_and_a_probability(spark, rows):
+    documents, ids = frame(spark, rows, clashing=True), sorted(row["doc_id"] for row in identified(rows))
+    learned = tuples(learn_topics(documents, passes=1))
+    assert [doc_id for doc_id, _, _ in learned] == ids
+    assert all(topic in range(8 if n_words else 1) for _, n_words, topic in learned)
+
+    mixture = calibrate(documents, recipe.MIXTURE_MARGINS, mixing.word_count(F.col("text")), 0.5, tolerance=0.1)
     drawn = dicts(mixture.draw(documents))
-    assert sorted(row["doc_id"] for row in drawn) == sorted(row["doc_id"] for row in identified(rows))
+    assert sorted(row["doc_id"] for row in drawn) == ids
     assert all(0 < row["probability"] <= 1 and row["cell"] == "extra" for row in drawn)
     assert mixture.sample(documents).dtypes == documents.dtypes
