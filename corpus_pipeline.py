@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.filesystem import Location, WorkFolder, draft_of, glob_escaped
-from clipledger.llm import mixing, packing, recipe, simhash
-from clipledger.llm.documents import text
+from clipledger.llm import packing, recipe, simhash
 from clipledger.llm.line_dedup import LineIndex
 from clipledger.plans.scratch import freeing_shuffles, scratch_folder, scratch_scope
 from clipledger.session import build_session
@@ -25,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line only in its first document. Every document stays, even if it ends up empty."""
+    """Leave each shared line only in its first document. Every row stays, even a repeat or an emptied one."""
     return LineIndex.build(docs).deduplicate(docs)
 
 
@@ -35,13 +34,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the standard shares of sources, languages and topics; null is a source or language of its own."""
-    margins = recipe.mixture_margins(mixing.keyword_topic(text()))
-    return mixing.calibrate(docs, margins, mixing.word_count(text()), recipe.MIXTURE_SHARE).sample(docs)
+    """Sample to the standard shares of sources, languages and learned topics.
+
+    Null is a source or language of its own, and the copies of a repeated row stay or go together.
+    """
+    selected = recipe.mixture_draw(docs).where("selected").select("doc_id")
+    return docs.join(selected, "doc_id", "left_semi").to(docs.schema)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and place in a sequence. Repeats are packed again."""
     return packing.pack_pieces(recipe.token_pieces(docs), recipe.SEQUENCE_TOKENS)
 
 
