@@ -94,8 +94,8 @@ class Location:
         """The sorted names that ``find`` gives, where they are few. Large folders are listed as tables."""
         return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
-    def write_listing(self, target: Location) -> None:
-        """Write the status of each of this folder's entries to a new file, as JSON lines, without fetching any."""
+    def write_listing(self, target: Location, recursive: bool = False) -> None:
+        """Write the status of each entry, or of each file at any depth, to a new JSON-lines file. None is fetched."""
         jvm = self.spark._jvm
         accessor = getattr(jvm, "com.fasterxml.jackson.annotation.PropertyAccessor")
         visibility = getattr(jvm, "com.fasterxml.jackson.annotation.JsonAutoDetect$Visibility")
@@ -107,8 +107,12 @@ class Location:
             jvm.java.io.OutputStreamWriter(target._fs.create(target._hadoop_path, False), "UTF-8")
         )
         try:
-            entries = getattr(jvm, "scala.Predef").genericWrapArray(self._fs.listStatus(self._hadoop_path))
-            lines.writeAll(getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(entries))
+            if recursive:
+                files = self._fs.listFiles(self._hadoop_path, True)
+                lines.writeAll(getattr(jvm, "org.apache.hadoop.util.functional.RemoteIterators").toList(files))
+            else:
+                entries = getattr(jvm, "scala.Predef").genericWrapArray(self._fs.listStatus(self._hadoop_path))
+                lines.writeAll(getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(entries))
         finally:
             lines.close()
 

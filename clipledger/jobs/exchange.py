@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from clipledger.filesystem import Location, time_stamp
 from clipledger.operators.exchange import match_offers, merge_videos, migrate_raw_records
 from clipledger.operators.quality import audit_files
-from clipledger.plans.constants import empty_table
 from clipledger.plans.scratch import materialize
-from clipledger.schemas import CATALOG_FILES, STORED_ORDER, VIDEO_HEADERS, VIDEOS
+from clipledger.schemas import STORED_ORDER, VIDEO_HEADERS, VIDEOS
 from clipledger.sources.catalog import Catalog, Rewrite, read_videos
-from clipledger.sources.csv_reader import CsvFiles, read_csv_folder, read_csv_tree
+from clipledger.sources.csv_reader import CsvFiles, read_csv_folder, read_csv_tree, read_listed_csv
 from clipledger.sources.csv_writer import write_csv_folder
-from clipledger.sources.folders import list_folder
+from clipledger.sources.folders import Listing, is_csv_file
 from clipledger.sources.inputs import read_categories
 from clipledger.sources.parquet import publish
 from clipledger.sources.video_csv import to_catalog_rows, to_records, video_records
@@ -20,12 +19,10 @@ from clipledger.sources.video_csv import to_catalog_rows, to_records, video_reco
 
 def audit_catalog_files(spark: SparkSession, csv_folder: str, audit_table: str) -> DataFrame:
     """Publish and return, for every entry of a folder, whether the jobs would read it, skip it or ignore it."""
-    folder = Location(spark, csv_folder)
-    ignored = empty_table(spark, CATALOG_FILES)
-    if folder.has("*"):
-        others = list_folder(folder).where(~(F.col("is_file") & F.col("name").endswith(".csv")))
-        ignored = others.select(F.concat(F.lit(f"{folder.name}/"), "name").alias("path"))
-    summaries = read_csv_folder(folder, VIDEO_HEADERS).loaded().summaries()
+    listing = Listing.of(Location(spark, csv_folder))
+    path = F.concat(F.lit(f"{listing.folder.name}/"), "name").alias("path")
+    ignored = listing.entries.where(~is_csv_file()).select(path)
+    summaries = read_listed_csv(listing, VIDEO_HEADERS).loaded().summaries()
     return publish(audit_files(summaries, ignored), audit_table)
 
 

@@ -1,7 +1,7 @@
 """The Spark session that the command line uses.
 
-The library works in any session and never changes one that it is given. Results do not depend on
-the session's time zone.
+The library works in any session, and results do not depend on the session's time zone. The only setting
+that it touches is the early removal of shuffle files, which is on while an intermediate table is written.
 """
 
 from collections.abc import Mapping

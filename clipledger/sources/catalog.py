@@ -1,26 +1,29 @@
 """The stored video catalog."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.filesystem import DRAFT_PREFIX, Location, time_stamp
+from clipledger.filesystem import DRAFT_PREFIX, VISIBLE, Location, glob_escaped, time_stamp
 from clipledger.plans.constants import empty_table
 from clipledger.plans.joins import union_all
 from clipledger.plans.ordered import row_number, scan_groups
 from clipledger.schemas import CATALOG_COLUMNS, SIGHTED_VIDEOS, SIGHTING_ORDER, STORED_ORDER, VIDEO_HEADERS, VIDEOS
-from clipledger.sources.csv_reader import CsvFiles, read_csv_folder
+from clipledger.sources.csv_reader import CsvFiles, read_listed_csv
 from clipledger.sources.csv_writer import holds_batch, write_csv
-from clipledger.sources.folders import finish_replacement, list_folder, replace_entries
+from clipledger.sources.folders import Listing, finish_replacement, path_below, replace_entries
 from clipledger.sources.keyed_table import KeyedTable
-from clipledger.sources.parquet import append_parquet, read_appended, read_parquet, write_parquet
+from clipledger.sources.parquet import append_parquet, read_parquet, write_parquet
 from clipledger.sources.video_csv import headers_for, to_catalog_rows, to_records, video_records
 
 CSV, PARQUET = "csv", "parquet"
 
-# The order of rows across formats: where a Parquet and a CSV row have the same place, Parquet comes first.
-MIXED_ORDER = [*STORED_ORDER, "is_csv"]
+# The order of rows across formats. Those of a Parquet snapshot keep the names of their first batches, but come
+# before all that arrived after it. Where a Parquet and a CSV row have the same place, Parquet comes first.
+MIXED_ORDER = ["is_later", *STORED_ORDER, "is_csv"]
+RECORD_ORDER = ["is_later", "path", "row_seq", "is_csv"]
 
 _STREAMED = "_streamed"
 
@@ -30,11 +33,89 @@ def batch_name(stamp: str | None = None) -> str:
     return f"metadata_{stamp or time_stamp()}"
 
 
+def snapshot_name(stamp: str) -> str:
+    """The name of the snapshot that a rewrite leaves."""
+    return f"deduplicated_{stamp}"
+
+
 def archive_name(stamp: str) -> str:
     """The name of the folder that holds what a rewrite replaced."""
     return f"archive_{stamp}"
 
 
+@dataclass(frozen=True)
+class Batches:
+    """The batches in one listing of a catalog's folder, and the table of its lookup stream if it has one."""
+
+    listing: Listing
+    streamed: KeyedTable | None = None
+
+    @property
+    def is_all_csv(self) -> bool:
+        """Whether there is no Parquet batch and no streamed row."""
+        return not (self.listing.facts.parquet_batches or self.streamed)
+
+    def typed_rows(self) -> DataFrame | None:
+        """The rows of Parquet batches and of the stream, with their ``entry`` in the folder; None without either.
+
+        Each streamed lookup counts as a batch.
+        """
+        folder, parts = self.listing.folder, []
+        if self.listing.facts.parquet_batches:
+            paths = self.listing.chosen_paths(".parquet") or [f"{glob_escaped(folder)}/{VISIBLE}.parquet"]
+            entry = F.substring_index(path_below(folder.depth, F.col("_metadata.file_path")), "/", 1)
+            parts.append(folder.spark.read.parquet(*paths).select(*VIDEOS.names).to(VIDEOS).withColumn("entry", entry))
+        if self.streamed:
+            batch_id, row_seq = F.format_string("streamed_%019d", "response_id"), F.col("pos").cast("long")
+            sighted = self.streamed.read().withColumns({"batch_id": batch_id, "row_seq": row_seq})
+            parts.append(sighted.select(*VIDEOS.names, F.lit(_STREAMED).alias("entry")))
+        order = {"is_later": ~F.col("entry").startswith(snapshot_name("")), "is_csv": F.lit(False)}
+        return union_all(*parts).withColumns(order) if parts else None
+
+    def csv_files(self, columns: Sequence[str] = CATALOG_COLUMNS) -> CsvFiles | None:
+        """The CSV files, not yet loaded; None if there are none."""
+        return read_listed_csv(self.listing, headers_for(columns)) if self.listing.facts.csv_files else None
+
+    def rows(
+        self, columns: Sequence[str] = CATALOG_COLUMNS, required: str | None = None, strict: bool = False
+    ) -> DataFrame:
+        """The result of ``Catalog.read_mixed``, with each row's ``entry`` in the folder."""
+        parts = [self.typed_rows()]
+        if files := self.csv_files(columns):
+            loaded = (files.requiring(required) if required else files).loaded(strict)
+            own_name = F.substring_index("batch_id", "/", -1)
+            parts.append(to_catalog_rows(_csv_records(loaded)).withColumns({"batch_id": own_name, "entry": own_name}))
+        shown = [part.select(*columns, *MIXED_ORDER, "entry") for part in self._or_nothing(parts)]
+        return union_all(*shown)
+
+    def ids(self) -> DataFrame:
+        """The result of ``Catalog.ids``."""
+        files = self.csv_files(["video_id"])
+        parts = self._or_nothing([self.typed_rows(), files and files.loaded().rows()])
+        return union_all(*[part.select("video_id") for part in parts])
+
+    def records(self, is_wanted: Column | None = None) -> DataFrame:
+        """All rows as records with their cells' own text, and ``RECORD_ORDER``; or those whose ``path`` is wanted."""
+        is_wanted = F.lit(True) if is_wanted is None else is_wanted
+        path = F.concat(F.lit(f"{self.listing.folder.name}/"), "batch_id")
+        typed, files = self.typed_rows(), self.csv_files()
+        parts = [_csv_records(files.where(is_wanted).loaded())] if files else []
+        if typed is not None or not files:
+            (typed,) = self._or_nothing([typed])
+            parts.append(to_records(typed.withColumn("path", path), *RECORD_ORDER).where(is_wanted))
+        return union_all(*parts).select(*RECORD_ORDER, *VIDEO_HEADERS)
+
+    def _or_nothing(self, parts: Sequence[DataFrame | None]) -> list[DataFrame]:
+        if present := [part for part in parts if part is not None]:
+            return present
+        marks = {"entry": F.lit(""), "is_later": F.lit(True), "is_csv": F.lit(False)}
+        return [empty_table(self.listing.folder.spark, VIDEOS).withColumns(marks)]
+
+
+def _csv_records(files: CsvFiles) -> DataFrame:
+    return video_records(files).withColumns({"is_later": F.lit(True), "is_csv": F.lit(True)})
+
+
 class Catalog:
     """The one live folder that all jobs and collectors share.
 
@@ -65,40 +146,26 @@ class Catalog:
         A CSV file that is broken or lacks the ``required`` column is skipped with a warning, or is an
         error with ``strict``.
         """
-        return self.read_mixed(columns, required, strict).drop("is_csv")
+        return self.read_mixed(columns, required, strict).select(*columns, *STORED_ORDER)
 
     def read_mixed(
         self, columns: Sequence[str] = CATALOG_COLUMNS, required: str | None = None, strict: bool = False
     ) -> DataFrame:
         """Like ``read``, with all of ``MIXED_ORDER``. A CSV file is a batch under its own name."""
-        rows = self.typed_rows().select(*columns, *STORED_ORDER, F.lit(False).alias("is_csv"))
-        if files := self.csv_files(columns, required, strict):
-            own_name = F.substring_index("batch_id", "/", -1)
-            imported = to_catalog_rows(video_records(files)).withColumns({"batch_id": own_name, "is_csv": F.lit(True)})
-            return rows.unionByName(imported)
-        return rows
+        if self.folder.is_file():
+            rows = read_parquet(self.folder, VIDEOS).withColumns({"is_later": F.lit(True), "is_csv": F.lit(False)})
+            return rows.select(*columns, *MIXED_ORDER)
+        return self.batches().rows(columns, required, strict).drop("entry")
 
     def ids(self, streamed: bool = True) -> DataFrame:
         """Every row's ``video_id``, for telling what is new. An empty id that was written as such is not null."""
-        ids, files = self.typed_rows(streamed).select("video_id"), self.csv_files(["video_id"])
-        return ids.unionByName(files.rows().select("video_id")) if files else ids
-
-    def typed_rows(self, streamed: bool = True) -> DataFrame:
-        """The rows of the Parquet batches and of the stream, in which each lookup counts as a batch."""
-        rows = read_parquet(self.folder, VIDEOS) if self.folder.is_file() else read_appended(self.folder, VIDEOS)
-        if not (streamed and self.streamed.folder.exists()):
-            return rows
-        place = {"batch_id": F.format_string("streamed_%019d", "response_id"), "row_seq": F.col("pos").cast("long")}
-        return rows.unionByName(self.streamed.read().withColumns(place).select(*VIDEOS.names))
-
-    def csv_files(
-        self, columns: Sequence[str] = CATALOG_COLUMNS, required: str | None = None, strict: bool = False
-    ) -> CsvFiles | None:
-        """The parsed CSV files; None if there are none."""
-        if not self.folder.has("*.csv"):
-            return None
-        files = read_csv_folder(self.folder, headers_for(columns))
-        return (files.requiring(required) if required else files).loaded(strict)
+        if self.folder.is_file():
+            return self.read(["video_id"]).select("video_id")
+        return self.batches(streamed).ids()
+
+    def batches(self, streamed: bool = True) -> Batches:
+        """What the folder holds now."""
+        return Batches(Listing.of(self.folder), self.streamed if streamed and self.streamed.folder.exists() else None)
 
     def append(self, rows: DataFrame, order: Sequence[str], name: str, file_format: str) -> None:
         """Add stored rows that have the catalog columns as one batch, in an ``order`` that has no ties."""
@@ -120,19 +187,20 @@ class Catalog:
 
 
 class Rewrite:
-    """Replaces all that a catalog holds at this moment by one snapshot. Begin it before reading the catalog.
+    """Replaces all that a catalog holds at this moment, or only some ``batches``, by one snapshot.
 
-    Batches that arrive later stay live beside the snapshot, whose name sorts before theirs. The replaced
-    files, readable or not, go to a time-stamped folder in ``archive``, by default ``<catalog>.history``.
+    Begin it before reading the catalog, or read its ``batches``. Those that arrive later stay live beside the
+    snapshot. The replaced files, readable or not, go to a time-stamped folder in ``archive``, by default
+    ``<catalog>.history``.
     """
 
-    def __init__(self, catalog: Catalog, archive: object | None = None, stamp: str | None = None):
+    def __init__(
+        self, catalog: Catalog, archive: object | None = None, stamp: str | None = None, batches: Batches | None = None
+    ):
         catalog.check_writable()
-        self.live, stamp = catalog.folder, stamp or time_stamp()
-        self.name = f"deduplicated_{stamp}"
+        self.live, self.batches, stamp = catalog.folder, batches or catalog.batches(), stamp or time_stamp()
+        self.name = snapshot_name(stamp)
         self.archive = Location(self.live.spark, archive or f"{self.live}.history") / archive_name(stamp)
-        is_data = F.col("is_file") | F.col("name").rlike(rf"\.parquet\z|\A{_STREAMED}\z|\A{DRAFT_PREFIX}")
-        self._replaced = list_folder(self.live).where(is_data) if self.live.has("*") else None
 
     def publish_rows(self, rows: DataFrame) -> DataFrame:
         """Make catalog rows the snapshot, as Parquet, and return a scan of it that lasts until the next rewrite."""
@@ -145,10 +213,12 @@ class Rewrite:
         self._publish(lambda folder: write_csv(records, VIDEO_HEADERS, folder, self.name))
 
     def _publish(self, write: Callable[[Location], object]) -> None:
-        if self._replaced is None or self._replaced.isEmpty():
+        is_data = F.col("is_file") | F.col("name").rlike(rf"\.parquet\z|\A{_STREAMED}\z|\A{DRAFT_PREFIX}")
+        replaced = self.batches.listing.entries.where(is_data)
+        if replaced.isEmpty():
             write(self.live)
         else:
-            replace_entries(self.live, self._replaced, self.archive, write)
+            replace_entries(self.live, replaced, self.archive, write)
 
 
 def read_videos(spark: SparkSession, path: object, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:

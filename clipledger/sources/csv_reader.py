@@ -8,8 +8,9 @@ are read in splits and put together by line, so no task has to hold one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from posixpath import dirname
 
 from pyarrow.fs import FileSystem, copy_files
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,11 +21,11 @@ from clipledger.functions.csv_text import cell_text, ends_inside_quotes, split_c
 from clipledger.functions.values import LIST_SEPARATOR, computed_once, or_default
 from clipledger.plans.constants import empty_table
 from clipledger.plans.joins import spread_join, union_all
-from clipledger.plans.scratch import materialize, scratch_folder
+from clipledger.plans.scratch import materialize, materialize_measured, scratch_folder
 from clipledger.schemas import CATALOG_FILES
 from clipledger.sources.csv_splits import assemble_records
-from clipledger.sources.csv_writer import PART_SUFFIX_PATTERN, unfinished_batches
-from clipledger.sources.folders import decoded_path, list_folder
+from clipledger.sources.csv_writer import is_published
+from clipledger.sources.folders import Listing, is_csv_file, is_hidden, path_below
 from clipledger.sources.text_lines import read_lines
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,7 @@ OK, EMPTY, OPEN_QUOTE, LONG_RECORD, MISSING_COLUMN = "ok", "empty", "open_quote"
 BATCH_FILE_PATTERN = r"[^/]*\.csv"
 
 _FILE_ROW = -1
+_COPY = "copy"
 
 
 @dataclass(frozen=True)
@@ -87,18 +89,17 @@ class CsvFiles:
         # Batches are mostly tiny. Fewer tasks that each read more of them store them in fewer files.
         spark = self.records.sparkSession
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        files = replace(self, records=materialize(self.records.coalesce(tasks)))
-        for path, reason in files.skipped().hint("rebalance").toLocalIterator():
+        records, skipped_count = materialize_measured(self.records.coalesce(tasks), F.count_if(F.col("status") != OK))
+        files = replace(self, records=records)
+        for path, reason in files.skipped().hint("rebalance").toLocalIterator() if skipped_count else ():
             if strict and reason != EMPTY:
                 raise ValueError(f"cannot read {path}: {reason}")
             log.warning("skipped %s: %s", path, reason)
         return files
 
-    def finished(self, folder: Location) -> CsvFiles:
-        """Leave out the files of the batches that are not completely published in the folder."""
-        batch = F.regexp_extract("path", rf"([^/]*){PART_SUFFIX_PATTERN}\z", 1)
-        unfinished = list(unfinished_batches(folder))
-        return replace(self, records=self.records.where(~batch.isin(unfinished))) if unfinished else self
+    def where(self, is_wanted: Column) -> CsvFiles:
+        """Only the files whose ``path`` meets a condition. Unless they are loaded, the others are never opened."""
+        return replace(self, records=self.records.where(is_wanted))
 
     def _lacks(self, column: str) -> Column:
         return F.col("places")[list(self.headers).index(column)] < 0
@@ -107,96 +108,100 @@ class CsvFiles:
 def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> CsvFiles:
     """Parse a table of ``path`` and ``content``. ``headers`` maps each wanted column to its header."""
     sized = files.withColumn("file_size", F.octet_length("content"))
-
-    def large_file_lines() -> DataFrame:
-        line = F.explode(F.split(F.regexp_replace("content", r"\A\uFEFF|\n\z", ""), "\n"))
-        large = sized.where(F.col("file_size") > _whole_file_bytes(files.sparkSession))
-        return large.select("path", "file_size", F.lit(0).alias("split_start"), line.alias("line"))
-
-    return _parsed(sized, large_file_lines, headers)
+    large = sized.where(F.col("file_size") > _whole_file_bytes(files.sparkSession))
+    line = F.explode(F.split(F.regexp_replace("content", r"\A\uFEFF|\n\z", ""), "\n"))
+    lines = large.select("path", "file_size", F.lit(0).alias("split_start"), line.alias("line"))
+    return _parsed(sized, None if large.isEmpty() else lines, headers)
 
 
 def read_csv_folder(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
-    """Parse the ``*.csv`` files directly in a folder, except those of an unfinished batch.
+    """Parse the ``*.csv`` files directly in a folder, whatever their names, except those of an unfinished batch.
 
     Paths start with the folder's name. A missing folder has no files, and a file stands for itself.
     """
-    files = _read_files(folder, [folder.path], f"(?![_.]){BATCH_FILE_PATTERN}", headers)
-    if not folder.has("*.csv"):
-        return files
-
-    # Spark's scans pass over files without bytes and over hidden names, so these come from the listing.
-    listed = list_folder(folder).where(F.col("is_file") & F.col("name").endswith(".csv"))
-    path = F.concat(F.lit(f"{folder.name}/"), "name").alias("path")
-    file_row = [path, F.lit(EMPTY).alias("status"), F.lit(_FILE_ROW).alias("row_seq")]
-    records = union_all(files.records, listed.where(F.col("size") == 0).select(*file_row))
-    if folder.has("[_.]*csv"):
-        hidden = listed.where((F.col("size") > 0) & F.col("name").rlike(r"\A[_.]"))
-        records = records.unionByName(_read_hidden_files(folder, hidden, headers))
-    return replace(files, records=records).finished(folder)
+    return read_listed_csv(Listing.of(folder), headers)
 
 
-def _read_hidden_files(folder: Location, listed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The records of files whose names Spark refuses to open. Executors copy them to names that it accepts."""
-    copies = (scratch_folder(folder.spark) / "visible").make_folder()
+def read_csv_tree(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
+    """Like ``read_csv_folder``, for the CSV files at any depth below the folder."""
+    return read_listed_csv(Listing.of(folder, recursive=True), headers)
+
+
+def read_listed_csv(listing: Listing, headers: Mapping[str, str]) -> CsvFiles:
+    """Like ``read_csv_folder``, for the CSV files of a listing."""
+    folder, facts, listed = listing.folder, listing.facts, listing.entries.where(is_csv_file())
+    if not facts.csv_files:
+        return _parsed(empty_table(folder.spark, CATALOG_FILES), None, headers)
+    home, prefix = (folder.parent, "") if folder.is_file() else (folder, f"{folder.name}/")
+    has_large_files = facts.largest_csv > _whole_file_bytes(folder.spark)
+
+    # Spark's scans pass over hidden names and over files without bytes, so these are found by the listing.
+    parts = []
+    if facts.csv_files > facts.hidden_csv_files + facts.empty_csv_files:
+        paths = listing.chosen_paths(".csv") or [glob_escaped(folder)]
+        visible = f"(/[^_./][^/]*){'*' if listing.recursive else '?'}"
+        parts.append(_scan(folder, paths, visible, has_large_files, headers))
+    if facts.hidden_csv_files:
+        copies = _visible_copies(home, listed.where(is_hidden() & (F.col("size") > 0)))
+        records = _scan(copies, [glob_escaped(copies)], "(/[^/]+)+", has_large_files, headers)
+        own_name = F.replace(F.regexp_replace("path", rf"\A[^/]+/{_COPY}", ""), F.lit(f"/{_COPY}"), F.lit("/"))
+        parts.append(records.withColumn("path", F.concat(F.lit(prefix), own_name)))
+    if facts.empty_csv_files:
+        path = F.concat(F.lit(prefix), "name").alias("path")
+        file_row = [path, F.lit(EMPTY).alias("status"), F.lit(_FILE_ROW).alias("row_seq")]
+        parts = parts or [_parsed(empty_table(folder.spark, CATALOG_FILES), None, headers).records]
+        parts.append(listed.where(F.col("size") == 0).select(*file_row))
+
+    files, drafts = CsvFiles(union_all(*parts), headers), [home / name for name in facts.drafts]
+    return files.where(is_published(F.col("path"), drafts)) if drafts else files
+
+
+def _visible_copies(folder: Location, listed: DataFrame) -> Location:
+    """Have the executors copy listed files to a scratch folder, with a prefix on each name of their paths."""
+    copies = scratch_folder(folder.spark)
     source_uri, target_uri = folder.uri, copies.uri
 
     def copy(entries: Iterable[Row]) -> None:
         (source, origin), (target, base) = map(FileSystem.from_uri, (source_uri, target_uri))
         for (name,) in entries:
-            copy_files(f"{origin}/{name}", f"{base}/copy{name}", source, target)
+            visible = base + f"/{name}".replace("/", f"/{_COPY}")
+            target.create_dir(dirname(visible))
+            copy_files(f"{origin}/{name}", visible, source, target)
 
     listed.select("name").hint("rebalance").foreachPartition(copy)
-    records = _read_files(copies, [copies.path], BATCH_FILE_PATTERN, headers).records
-    own_name = F.regexp_replace("path", r"\Avisible/copy", "")
-    return records.withColumn("path", F.concat(F.lit(f"{folder.name}/"), own_name))
-
-
-def read_csv_tree(folder: Location, headers: Mapping[str, str]) -> CsvFiles:
-    """Like ``read_csv_folder``, for the CSV files at any depth below the folder."""
-    return _read_files(folder, [folder.path], "(?s:.*)", headers)
-
-
-def read_csv_files(folder: Location, paths: Sequence[str], headers: Mapping[str, str]) -> CsvFiles:
-    """Like ``read_csv_folder``, for only the given files of the folder."""
-    return _read_files(folder, paths, BATCH_FILE_PATTERN, headers)
+    return copies
 
 
-def _read_files(folder: Location, paths: Sequence[str], pattern: str, headers: Mapping[str, str]) -> CsvFiles:
-    """Parse the CSV files at or below ``paths`` whose path within the folder matches the pattern."""
-    spark = folder.spark
-    if not paths or not folder.exists():
-        return parse_csv(empty_table(spark, CATALOG_FILES), headers)
-    paths = list(map(glob_escaped, paths))
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    above_folder = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{max(folder.depth - 1, 0)}}}/"
+def _scan(
+    folder: Location, paths: Sequence[str], pattern: str, has_large_files: bool, headers: Mapping[str, str]
+) -> DataFrame:
+    """The records of the CSV files at or below ``paths`` whose path after the folder's name matches the pattern."""
+    spark, options = folder.spark, {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
     def path_of(file: str) -> Column:
-        path = F.regexp_replace(decoded_path(F.col(file)["file_path"]), above_folder, "")
-        return F.when(path.rlike(rf"\A[^/]+(/{pattern})?\z"), path)
-
-    def large_file_lines() -> DataFrame:
-        lines = read_lines(spark, paths, **options).where(F.col("file.file_size") > _whole_file_bytes(spark))
-        lines = lines.select(path_of("file").alias("path"), "file.file_size", "split_start", "line")
-        return lines.dropna(subset="path")
+        path = path_below(folder.depth - 1, F.col(file)["file_path"])
+        return F.when(path.rlike(rf"\A[^/]+{pattern}\z"), path).alias("path")
 
     # Conditions on file metadata are settled while files are listed, so the other files are never opened.
-    files = spark.read.load(paths, "binaryFile", **options).select(
-        path_of("_metadata").alias("path"), "_metadata.file_size", F.col("content").cast("string")
-    )
-    return _parsed(files.dropna(subset="path"), large_file_lines, headers)
+    files = spark.read.load(list(paths), "binaryFile", **options)
+    files, lines = files.select(path_of("_metadata"), "_metadata.file_size", F.col("content").cast("string")), None
+    if has_large_files:
+        lines = read_lines(spark, paths, **options).where(F.col("file.file_size") > _whole_file_bytes(spark))
+        lines = lines.select(path_of("file"), "file.file_size", "split_start", "line").dropna(subset="path")
+    return _parsed(files.dropna(subset="path"), lines, headers).records
 
 
 def _whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
 
 
-def _parsed(files: DataFrame, large_file_lines: Callable[[], DataFrame], headers: Mapping[str, str]) -> CsvFiles:
-    """Parse ``files`` by their ``file_size``: the ordinary ones whole, and any others from their lines."""
-    is_large = F.col("file_size") > _whole_file_bytes(files.sparkSession)
-    records = _cut_whole_files(files.where(~is_large), headers)
-    if not files.where(is_large).isEmpty():
-        records = records.unionByName(_cut_split_files(large_file_lines(), headers))
+def _parsed(files: DataFrame, large_file_lines: DataFrame | None, headers: Mapping[str, str]) -> CsvFiles:
+    """Parse ``files`` by their ``file_size``: the ordinary ones whole, and any large ones from their lines."""
+    if large_file_lines is None:
+        records = _cut_whole_files(files, headers)
+    else:
+        ordinary = files.where(F.col("file_size") <= _whole_file_bytes(files.sparkSession))
+        records = _cut_whole_files(ordinary, headers).unionByName(_cut_split_files(large_file_lines, headers))
     return CsvFiles(_named_cells(records, headers), headers)
 
 

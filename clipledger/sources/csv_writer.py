@@ -6,9 +6,9 @@ unfinished and readers skip the others, so the last move publishes it.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.filesystem import DRAFT_PREFIX, Location, WorkFolder, draft_of, glob_escaped
@@ -58,7 +58,16 @@ def write_csv_folder(rows: DataFrame, headers: Mapping[str, str], target: Locati
 
 def unfinished_batches(folder: Location) -> dict[str, Location]:
     """The batches that are being published, or were when a run stopped, each with where its other files wait."""
-    waiting = [parts for draft in folder.find(f"{DRAFT_PREFIX}*") for parts in draft.find(f"*{_WAITING}")]
+    return _waiting_batches(folder.find(f"{DRAFT_PREFIX}*"))
+
+
+def is_published(path: Column, drafts: Iterable[Location]) -> Column:
+    """Whether a file belongs to no batch whose other files still wait in one of these drafts."""
+    return ~F.regexp_extract(path, rf"([^/]*){PART_SUFFIX_PATTERN}\z", 1).isin(list(_waiting_batches(drafts)))
+
+
+def _waiting_batches(drafts: Iterable[Location]) -> dict[str, Location]:
+    waiting = [parts for draft in drafts for parts in draft.find(f"*{_WAITING}")]
     return {parts.name.removesuffix(_WAITING): parts for parts in waiting if parts.has("part-*")}
 
 

@@ -1,29 +1,110 @@
 """Folders with very many files: listing them as a table, and replacing their content by a few renames."""
 
-from collections.abc import Callable
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clipledger.filesystem import Location, draft_of
+from clipledger.filesystem import DRAFT_PREFIX, Location, draft_of, glob_escaped
+from clipledger.plans.constants import empty_table
 from clipledger.plans.scratch import scratch_path
 
+_STATUS = "path STRUCT<uri STRING>, length BIGINT, isdir BOOLEAN"
+_DRAFT_PATTERN = rf"(?s)\A((?:.*?/)??{DRAFT_PREFIX}[0-9a-f]{{32}})(/|\z)"
+
 
 def decoded_path(uri: Column) -> Column:
     """The path that a file's URI stands for. In a URI, a plus sign is not a space."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def list_folder(folder: Location) -> DataFrame:
-    """``name``, ``size`` and ``is_file`` of what is directly in a folder now, hidden names included."""
-    listing = Location(folder.spark, scratch_path(folder.spark))
-    folder.write_listing(listing)
-    entries = folder.spark.read.schema("path STRUCT<uri STRING>, length BIGINT, isdir BOOLEAN").json(listing.path)
-    name = decoded_path(F.substring_index("path.uri", "/", -1))
+def path_below(depth: int, uri: Column) -> Column:
+    """The ``decoded_path`` without its first ``depth`` names."""
+    return F.regexp_replace(decoded_path(uri), rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{max(depth, 0)}}}/", "")
+
+
+def list_folder(folder: Location, recursive: bool = False) -> DataFrame:
+    """``name``, ``size`` and ``is_file`` of what is directly in a folder now, hidden names included.
+
+    With ``recursive``, these are the files at any depth, named by their path in the folder. A missing
+    folder has no entries, and a file is its own only entry.
+    """
+    if folder.exists():
+        listing = Location(folder.spark, scratch_path(folder.spark))
+        folder.write_listing(listing, recursive)
+        entries = folder.spark.read.schema(_STATUS).json(listing.path)
+    else:
+        entries = empty_table(folder.spark, StructType.fromDDL(_STATUS))
+    name = path_below(folder.depth - folder.is_file(), F.col("path.uri"))
     return entries.select(name.alias("name"), F.col("length").alias("size"), (~F.col("isdir")).alias("is_file"))
 
 
+def is_hidden() -> Column:
+    """Whether Spark's readers pass over a listed entry because of its name, or that of a folder above it."""
+    return F.col("name").rlike(r"(\A|/)[_.]")
+
+
+def is_csv_file() -> Column:
+    """Whether a listed entry is a CSV file, other than one that this library has not published yet."""
+    return F.col("is_file") & F.col("name").endswith(".csv") & ~F.col("name").rlike(_DRAFT_PATTERN)
+
+
+def is_parquet_batch() -> Column:
+    """Whether a listed entry is a Parquet file or a folder of them."""
+    return F.col("name").endswith(".parquet") & ~is_hidden()
+
+
+@dataclass(frozen=True)
+class Listing:
+    """What a folder held at one moment. The folder is listed once, and this answers all questions about it."""
+
+    folder: Location
+    entries: DataFrame
+    recursive: bool = False
+    globs: Sequence[str] | None = None  # if only some entries are meant: patterns for their names
+
+    @classmethod
+    def of(cls, folder: Location, recursive: bool = False) -> Listing:
+        """List a folder now."""
+        return cls(folder, list_folder(folder, recursive), recursive)
+
+    def named(self, names: Sequence[str]) -> Listing:
+        """Only the entries with these names."""
+        wanted = self.folder.spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(names)), "array<string>")))
+        entries = self.entries.join(wanted.toDF("name"), "name", "left_semi")
+        return replace(self, entries=entries, globs=list(map(glob_escaped, names)))
+
+    def between(self, prefix: str, suffix: str) -> Listing:
+        """Only the entries whose names begin and end so."""
+        entries = self.entries.where(F.col("name").startswith(prefix) & F.col("name").endswith(suffix))
+        return replace(self, entries=entries, globs=[f"{glob_escaped(prefix)}*{glob_escaped(suffix)}"])
+
+    def chosen_paths(self, suffix: str) -> list[str]:
+        """The patterns by which Spark reads the visible entries with a suffix, if only some entries are meant."""
+        visible = (glob for glob in self.globs or () if glob.endswith(suffix) and not glob.startswith(("_", ".")))
+        return [f"{glob_escaped(self.folder)}/{glob}" for glob in visible]
+
+    @cached_property
+    def facts(self) -> Row:
+        """The counts of each kind of entry, the size of the ``largest_csv``, and the ``drafts`` of this library."""
+        is_csv, has_bytes = is_csv_file(), F.col("size") > 0
+        return self.entries.agg(
+            F.count_if(is_parquet_batch()).alias("parquet_batches"),
+            F.count_if(is_csv).alias("csv_files"),
+            F.count_if(is_csv & ~has_bytes).alias("empty_csv_files"),
+            F.count_if(is_csv & has_bytes & is_hidden()).alias("hidden_csv_files"),
+            F.max(F.when(is_csv, F.col("size"))).alias("largest_csv"),
+            F.collect_set(F.nullif(F.regexp_extract("name", _DRAFT_PATTERN, 1), F.lit(""))).alias("drafts"),
+        ).collect()[0]
+
+
 def replace_entries(
     live: Location, replaced: DataFrame, archive: Location, write: Callable[[Location], object]
 ) -> None:

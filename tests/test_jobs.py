@@ -315,6 +315,18 @@ def test_a_refresh_that_stops_after_the_work_of_every_stage_is_finished_by_resta
     assert read_archive(spark, home / "archive").count() == 8
 
 
+def test_a_refresh_does_no_more_stages_than_it_is_allowed(spark, home):
+    def totals_of(*stages: str) -> list[tuple]:
+        return [row for row in REFRESH_TOTALS if row[0] in stages]
+
+    assert tuples(_refresh(spark, home, max_stages=1)) == totals_of("ingest")
+    assert not (home / "report.csv").exists()
+    assert tuples(_refresh(spark, home, max_stages=2)) == totals_of("ingest", "report", "channels")
+    assert read_videos(spark, home / "catalog").count() == 8
+    assert tuples(_refresh(spark, home, max_stages=2)) == REFRESH_TOTALS
+    _assert_refreshed(spark, home)
+
+
 @pytest.mark.parametrize("broken, error", [("new/a.csv", ValueError), ("channels/a.parquet", Py4JJavaError)])
 def test_a_first_run_does_not_mistake_a_broken_table_for_a_missing_one(spark, home, broken, error):
     write_files(home, {broken: '"junk'})
