@@ -19,8 +19,8 @@ class KeyedTable:
 
     Each epoch writes only its changed rows, as ``<epoch>.changes``. Every ``merge_every`` epochs these
     become one ``<epoch>.merged``, as many of those become one again, and so on, so a row is rewritten a
-    logarithmic number of times. Large parts are divided by a hash of ``found_by``, by default the keys,
-    and a lookup reads only the buckets of the values that it asks for.
+    logarithmic number of times. An ``<epoch>.whole`` makes all earlier parts void. Large parts are divided by
+    a hash of ``found_by``, by default the keys, and a lookup reads only the buckets of the values it asks for.
     """
 
     def __init__(
@@ -39,20 +39,24 @@ class KeyedTable:
         """The table, optionally as it was before an epoch, and only where ``found_by`` equals a ``matching`` row."""
         return self._read_parts(self._parts(0, before), matching)
 
-    def upsert(self, rows: DataFrame, epoch: int) -> None:
-        """Write one epoch's rows, at most one per key. An epoch that is replayed after a stop changes nothing."""
-        if not self._write_once(rows, epoch, "changes"):
+    def upsert(self, rows: DataFrame, epoch: int, anew: bool = False) -> None:
+        """Write one epoch's rows, at most one per key. An epoch that is replayed after a stop changes nothing.
+
+        With ``anew``, they replace the whole table, in one step.
+        """
+        if not self._write_once(rows, epoch, "whole" if anew else "changes"):
             # Stateful operators advance only when their output is computed.
             rows.write.format("noop").mode("append").save()
         if (span := self._merged_span(epoch)) > 1:
-            self._write_once(self._read_parts(self._parts(epoch + 1 - span, epoch + 1)), epoch, "merged")
+            parts = self._parts(epoch + 1 - span, epoch + 1)
+            self._write_once(self._read_parts(parts), epoch, "whole" if parts[-1].name.endswith(".whole") else "merged")
 
-    def add(self, amounts: DataFrame, epoch: int) -> None:
-        """Add amounts, any number of rows per key, to the table's other columns."""
+    def add(self, amounts: DataFrame, epoch: int, anew: bool = False) -> None:
+        """Add amounts, any number of rows per key, to the table's other columns, or with ``anew`` to nothing."""
         sums = [total(name).alias(name) for name in self.schema.names if name not in self.keys]
         amounts = amounts.groupBy(*self.keys).agg(*sums)
-        so_far = self.read(before=epoch, matching=amounts)
-        self.upsert(so_far.unionByName(amounts).groupBy(*self.keys).agg(*sums), epoch)
+        so_far = self.read(before=0 if anew else epoch, matching=amounts)
+        self.upsert(so_far.unionByName(amounts).groupBy(*self.keys).agg(*sums), epoch, anew)
 
     def next_epoch(self) -> int:
         """The epoch after the last one written, for upserts that are harmless to repeat."""
@@ -71,7 +75,8 @@ class KeyedTable:
             epoch = int(name.partition(".")[0])
             if start <= epoch and (before is None or epoch < before):
                 parts.append(self.folder / name)
-                before = epoch + 1 - (self._merged_span(epoch) if name.endswith(".merged") else 1)
+                spans = {"changes": 1, "merged": self._merged_span(epoch), "whole": epoch + 1}
+                before = epoch + 1 - spans[name.partition(".")[2]]
         return parts
 
     def _read_parts(self, parts: Sequence[Location], matching: DataFrame | None = None) -> DataFrame:

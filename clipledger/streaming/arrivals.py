@@ -25,10 +25,10 @@ def arriving_videos(spark: SparkSession, folder: str) -> DataFrame:
     return _reader(spark).schema(VIDEOS).parquet(str(folder), pathGlobFilter="*.parquet")
 
 
-def arriving_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each CSV file that lands in a folder. The files themselves are not opened."""
+def arriving_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each CSV or Parquet file that lands in a folder. The files themselves are not opened."""
     reader = _reader(spark).schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-    return reader.load(str(folder), format="binaryFile", pathGlobFilter="*.csv").select("path")
+    return reader.load(str(folder), format="binaryFile", pathGlobFilter="*.{csv,parquet}").select("path")
 
 
 def arriving_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

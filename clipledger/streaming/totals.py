@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from clipledger.filesystem import Location
 from clipledger.functions.values import SECONDS_PER_HOUR, is_filled
 from clipledger.operators.channels import with_channel
 from clipledger.operators.dedup import unique_videos
 from clipledger.plans.joins import union_all
 from clipledger.plans.scratch import materialize
 from clipledger.schemas import STORED_ORDER, VIDEOS, table_schema
-from clipledger.sources.csv_reader import CsvFiles, parse_csv, read_csv_files
+from clipledger.sources.csv_reader import parse_csv
 from clipledger.sources.keyed_table import KeyedTable
 from clipledger.sources.video_csv import headers_for, is_batch_file, video_records
 from clipledger.streaming.base import TableStream
@@ -32,7 +31,7 @@ CHANNEL_TOTALS = table_schema(
     sum_seconds=LongType(),
 )
 
-_TOTALLED_HEADERS = headers_for(["video_id", "channel_id", "length_seconds", "views"])
+TOTALLED_COLUMNS = ["video_id", "channel_id", "length_seconds", "views"]
 
 
 class LanguageTotals(TableStream):
@@ -88,14 +87,15 @@ class ChannelTotals(TableStream):
         self.seen = KeyedTable(self.folder / "channel_videos", CHANNEL_VIDEOS, CHANNEL_VIDEOS.names)
         self.totals = KeyedTable(self.folder / "totals", CHANNEL_TOTALS, ["channel_id"])
 
-    def parse(self, batch: DataFrame) -> CsvFiles:
-        """The catalog batches among a micro-batch's files."""
-        return parse_csv(batch.where(is_batch_file()), _TOTALLED_HEADERS)
-
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        records = with_channel(video_records(self.parse(batch).loaded()))
-        videos = records.select(*CHANNEL_VIDEOS.names).dropna().distinct()
-        known = self.seen.read(before=epoch, matching=videos)
+        files = parse_csv(batch.where(is_batch_file()), headers_for(TOTALLED_COLUMNS))
+        self.count(video_records(files.loaded()), epoch)
+
+    def count(self, records: DataFrame, epoch: int, anew: bool = False) -> None:
+        """Add stored records, each with the ``path`` of its file, to the totals, or with ``anew`` start over."""
+        records = with_channel(records)
+        videos = records.select(*CHANNEL_VIDEOS.names).where(is_filled("video_id")).distinct()
+        known = self.seen.read(before=0 if anew else epoch, matching=videos)
         unseen = materialize(videos.join(known, CHANNEL_VIDEOS.names, "left_anti"))
         per_file = records.groupBy("channel_id", "path").agg(
             F.count("*").alias("row_count"),
@@ -103,21 +103,9 @@ class ChannelTotals(TableStream):
             F.sum("views").alias("total_views"),
             F.sum("length_seconds").alias("sum_seconds"),
         )
-        self.totals.add(union_all(per_file, unseen.withColumn("catalog_videos", F.lit(1))), epoch)
-        self.seen.upsert(unseen, epoch)
+        self.totals.add(union_all(per_file, unseen.withColumn("catalog_videos", F.lit(1))), epoch, anew)
+        self.seen.upsert(unseen, epoch, anew)
 
     def result(self) -> DataFrame:
         hours = F.col("sum_seconds") / SECONDS_PER_HOUR
         return self.totals.read().withColumn("total_hours", hours).drop("sum_seconds")
-
-
-class FolderChannelTotals(ChannelTotals):
-    """``ChannelTotals`` over ``arriving_csv_files``. Only names are streamed, so files can be of any size."""
-
-    def __init__(self, spark: SparkSession, folder: str, csv_folder: str):
-        super().__init__(spark, folder)
-        self.csv_folder = Location(spark, csv_folder)
-
-    def parse(self, batch: DataFrame) -> CsvFiles:
-        # One name per new file, and the source limits the files of a micro-batch.
-        return read_csv_files(self.csv_folder, [row.path for row in batch.collect()], _TOTALLED_HEADERS)
