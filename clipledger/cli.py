@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipledger.functions.urls import DEFAULT_SITE, Site
 from clipledger.jobs import channels, compaction, exchange, ingest, refresh, reporting, responses, upkeep, watch
+from clipledger.jobs.withdrawal import withdraw_batches
 from clipledger.plans.scratch import LOCAL_FOLDER_VARIABLE
 from clipledger.queries import named_queries
 from clipledger.session import build_session
@@ -28,7 +29,9 @@ JOBS = (
     ingest.screen_urls,
     ingest.plan_lookups,
     ingest.plan_next_requests,
+    ingest.retire_processed_urls,
     reporting.catalog_report,
+    reporting.report_changes,
     reporting.add_count_summaries,
     reporting.save_id_summary,
     reporting.screen_listed_ids,
@@ -37,6 +40,7 @@ JOBS = (
     channels.update_channel_file,
     compaction.compact_catalog,
     compaction.compact_to_parquet,
+    withdraw_batches,
     upkeep.dedup_videos,
     upkeep.validate_videos,
     upkeep.refresh_video_views,

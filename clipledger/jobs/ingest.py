@@ -9,25 +9,26 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clipledger.filesystem import Location
+from clipledger.filesystem import Location, time_stamp
 from clipledger.functions.csv_text import bracketed_text
 from clipledger.functions.urls import DEFAULT_SITE, Site
 from clipledger.functions.values import empty_to_null
 from clipledger.operators import ingest, seeds
 from clipledger.operators.dedup import dedup_keep_first, drop_later_copies, ingest_summary
 from clipledger.operators.listings import listing_progress
-from clipledger.operators.requests import bundle_lookups, open_requests
+from clipledger.operators.requests import PROCESSED, REJECTED, bundle_lookups, line_progress, open_requests
 from clipledger.plans.constants import empty_table
 from clipledger.plans.joins import union_all
 from clipledger.plans.scratch import materialize, materialize_counted
-from clipledger.schemas import RESPONSES, VIDEO_HEADERS
+from clipledger.schemas import RESPONSES, SOURCE_URLS, VIDEO_HEADERS
 from clipledger.sources.catalog import CSV, PARQUET, Catalog, Rewrite, batch_name, read_videos
 from clipledger.sources.channel_table import read_channels
 from clipledger.sources.csv_reader import read_csv_folder, read_csv_tree
 from clipledger.sources.csv_writer import write_csv
-from clipledger.sources.inputs import read_categories, read_responses, read_url_list
-from clipledger.sources.parquet import publish
+from clipledger.sources.inputs import publish_url_list, read_categories, read_responses, read_url_list
+from clipledger.sources.parquet import append_parquet, publish, read_appended
 from clipledger.sources.video_csv import to_records, video_records
 
 log = logging.getLogger(__name__)
@@ -111,7 +112,7 @@ def extend_raw_catalog(
     files = read_csv_tree(table, VIDEO_HEADERS)
     if table.is_file():
         files = replace(files, records=files.records.unionByName(read_csv_tree(additions, VIDEO_HEADERS).records))
-    files = files.finished(additions).loaded()
+    files = files.loaded()
 
     rows = ingest.new_raw_rows(read_url_list(spark, url_list), read_responses(spark, responses), files.rows(), site)
     added, added_count = materialize_counted(to_records(rows, keep_empty_id=True, list_text=bracketed_text))
@@ -195,8 +196,32 @@ def plan_next_requests(
     In the work list, videos are bundled into lookups of at most 50. Missing responses and tables are empty,
     so this also plans the very first run.
     """
-    saved = read_responses(spark, responses) if Location(spark, responses).exists() else empty_table(spark, RESPONSES)
+    saved = _responses_so_far(spark, responses)
     videos, channels = read_videos(spark, catalog, ["video_id", "channel_id"]), read_channels(spark, channel_table)
     requests = materialize(open_requests(read_url_list(spark, url_list), saved, videos, channels, site))
     publish(bundle_lookups(requests), work_list)
     return requests
+
+
+def retire_processed_urls(
+    spark: SparkSession, url_list: str, responses: str, catalog: str, output: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Sort the URL list into finished, open and hopeless lines, so that finished sources cost no more quota.
+
+    In the output folder, ``next_urls`` gets the open lines as a list for the next ingest or the next run of this
+    job, ``processed_urls`` collects each finished URL once, and ``rejected_urls`` has the rest with the reason.
+    The given list stays as it is, and the next one is written last, so a stop loses no line. Missing responses
+    and a missing catalog are empty. All lines are returned with their status.
+    """
+    urls, saved, folder = read_url_list(spark, url_list), _responses_so_far(spark, responses), Location(spark, output)
+    lines, status = materialize(line_progress(urls, saved, Catalog(spark, catalog).ids(), site)), F.col("status")
+    retired = read_appended(folder / "processed_urls", StructType([SOURCE_URLS["url"]]))
+    finished = lines.where(status == PROCESSED).select("url").distinct()
+    append_parquet(finished.join(retired, "url", "left_anti"), folder / "processed_urls", time_stamp())
+    publish(lines.where(status == REJECTED).select("line_id", "url", "reason"), folder / "rejected_urls")
+    publish_url_list(lines.where(~status.isin(PROCESSED, REJECTED)), folder / "next_urls", like=url_list)
+    return lines.drop("reason")
+
+
+def _responses_so_far(spark: SparkSession, path: str) -> DataFrame:
+    return read_responses(spark, path) if Location(spark, path).exists() else empty_table(spark, RESPONSES)

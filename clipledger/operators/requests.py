@@ -1,15 +1,15 @@
-"""What the next collection run still has to ask the site for."""
+"""What the next collection run still has to ask the site for, and which lines of the URL list are done."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.functions.bodies import is_json_object
-from clipledger.functions.urls import DEFAULT_SITE, HANDLE, Site
+from clipledger.functions.urls import DEFAULT_SITE, HANDLE, VIDEO, Site
 from clipledger.functions.values import floor_divide, is_filled, or_default
 from clipledger.operators import seeds
 from clipledger.operators.ingest import IDS_PER_LOOKUP, new_video_ids, with_progress
 from clipledger.operators.listings import LISTING, LISTING_ENDPOINTS, listing_pages, listing_progress
-from clipledger.operators.lookups import latest_wanted, lookup_mentions, sightings
+from clipledger.operators.lookups import latest_wanted, lookup_mentions, sightings, unavailable_videos
 from clipledger.operators.responses import (
     ATTEMPT_ORDER,
     CHANNEL_STATS,
@@ -18,10 +18,12 @@ from clipledger.operators.responses import (
     latest_per_group,
     successes,
 )
-from clipledger.plans.joins import union_all
+from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.ordered import row_number, scan_groups
 from clipledger.plans.scratch import materialize
 
+REJECTED, LISTING_OPEN, VIDEOS_OPEN, PROCESSED = "rejected", "listing_open", "videos_open", "processed"
+
 
 def open_requests(
     urls: DataFrame, responses: DataFrame, videos: DataFrame, channels: DataFrame, site: Site = DEFAULT_SITE
@@ -54,6 +56,34 @@ def open_requests(
     )
 
 
+def line_progress(urls: DataFrame, responses: DataFrame, videos: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Every line with its ``kind``, its ``status`` and its ``missing_videos``, which are neither stored nor removed.
+
+    A line that names nothing, or a handle whose search has no hit, is ``rejected``, and has a ``reason``. Others are
+    ``listing_open`` until their listing has been fetched to its end, ``videos_open`` while videos are missing, and
+    then ``processed``.
+    """
+    lines = materialize(seeds.targeted_lines(urls, responses, site))
+    targets = materialize(seeds.distinct_targets(lines))
+    settled = videos.select("video_id").union(unavailable_videos(responses, videos).select("video_id"))
+    listed = seeds.expand_targets(targets, listing_pages(responses)).select(*LISTING, "video_id").distinct()
+    missing = new_video_ids(listed, settled).groupBy(*LISTING).count()
+    states = with_progress(targets, listing_progress(responses)).join(missing, LISTING, "left")
+    searched = _answered(responses, SEARCH_CHANNEL).select(F.col("request_key").alias("identifier"), "readable")
+    described = spread_join(spread_join(lines, states, LISTING, "left"), searched, "identifier", "left")
+
+    has_no_hit = (F.col("kind") == HANDLE) & F.col("request_key").isNull() & F.col("readable")
+    reason = F.when(or_default("identifier", "") == "", "no_identifier").when(has_no_hit, "unknown_handle")
+    status = (
+        F.when(reason.isNotNull(), REJECTED)
+        .when((F.col("kind") != VIDEO) & ~or_default("complete", False), LISTING_OPEN)
+        .when(F.col("count") > 0, VIDEOS_OPEN)
+        .otherwise(PROCESSED)
+    )
+    verdict = [status.alias("status"), or_default("count", 0).alias("missing_videos"), reason.alias("reason")]
+    return described.select("line_id", "url", "kind", *verdict)
+
+
 def bundle_lookups(requests: DataFrame, size: int = IDS_PER_LOOKUP) -> DataFrame:
     """``open_requests`` as the calls to make: each has a list of ``targets``, up to ``size`` for videos, else one."""
     is_video = F.col("endpoint") == VIDEO_LOOKUP

@@ -87,12 +87,16 @@ def target_endpoint(channel_endpoint: str = SEARCH_VIDEOS) -> Column:
     )
 
 
-def line_targets(urls: DataFrame, responses: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """``line_id``, ``kind`` and target of every line. Channels, and the channels of handles, are searched."""
+def targeted_lines(urls: DataFrame, responses: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """``classify_urls`` with each line's target. Channels, and the channels of handles, are searched."""
     lines = spread_join(classify_urls(urls, site), _handle_searches(responses), "identifier", "left")
     request_key = F.when(F.col("kind") == HANDLE, F.col("channel_id")).otherwise(F.col("identifier"))
-    target = [target_endpoint().alias("endpoint"), request_key.alias("request_key")]
-    return materialize(lines.select("line_id", "kind", *target))
+    return lines.withColumns({"endpoint": target_endpoint(), "request_key": request_key}).drop("channel_id")
+
+
+def line_targets(urls: DataFrame, responses: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """``line_id``, ``kind`` and target of every line, stored."""
+    return materialize(targeted_lines(urls, responses, site).select("line_id", "kind", *LISTING))
 
 
 def distinct_targets(targets: DataFrame) -> DataFrame:

@@ -64,6 +64,12 @@ def plan_next_requests(spark: SparkSession, data_dir: str, output: str | None =
     return ingest_jobs.plan_next_requests(spark, *inputs, output or scratch_path(spark))
 
 
+def retire_processed_urls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per line with how far it has been collected; the open lines become the next URL list."""
+    inputs = [table_path(data_dir, name) for name in ("source_urls", "responses", "videos")]
+    return ingest_jobs.retire_processed_urls(spark, *inputs, output or scratch_path(spark))
+
+
 def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line with its contribution, so that lines that contribute nothing can be removed."""
     return seeds.source_yield(*read_tables(spark, data_dir, "source_urls", "responses", "videos"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.filesystem import Location
+from clipledger.filesystem import Location, draft_of
 from clipledger.plans.constants import constant_table
 from clipledger.plans.ordered import row_number, scan_groups
 from clipledger.schemas import CATEGORIES, RESPONSES, SOURCE_URLS
-from clipledger.sources.parquet import VersionedTable, holds_parquet
+from clipledger.sources.parquet import VersionedTable, holds_parquet, publish
 from clipledger.sources.text_lines import LINE_ORDER, read_lines, with_line_keys
 
 # The API's category codes and their names, for when no dictionary is given.
@@ -30,12 +30,17 @@ STANDARD_CATEGORIES = {
 }
 
 
+def _current(spark: SparkSession, path: object) -> Location:
+    return VersionedTable(spark, path).current() or Location(spark, path)
+
+
 def read_url_list(spark: SparkSession, path: object) -> DataFrame:
     """Read ``line_id`` and ``url`` from text with one URL per line, or from a Parquet table of them.
 
     Lines are numbered from 1, through the files of a folder in name order, and are kept as typed.
+    Of a list that has versions, the last is read.
     """
-    location = Location(spark, path)
+    location = _current(spark, path)
     if holds_parquet(location):
         return spark.read.schema(SOURCE_URLS).parquet(location.path)
     lines = with_line_keys(read_lines(spark, [location.path])).select(
@@ -44,12 +49,32 @@ def read_url_list(spark: SparkSession, path: object) -> DataFrame:
     return scan_groups(lines, [], ["file_path", *LINE_ORDER], line_id=row_number()).select(*SOURCE_URLS.names)
 
 
+def publish_url_list(lines: DataFrame, path: object, like: object) -> None:
+    """Write lines in their order as the next version of a URL list, in the format of the list ``like``."""
+    spark, ordered = lines.sparkSession, lines.select(*SOURCE_URLS.names).orderBy("line_id")
+    if holds_parquet(_current(spark, like)):
+        publish(ordered, path)
+        return
+    version = VersionedTable(spark, path).next_version("")
+    with draft_of(version) as draft:
+        ordered.select("url").write.text(draft.path, lineSep="\r\n")
+        draft.move_to(version)
+
+
+def read_file_names(spark: SparkSession, path: object) -> DataFrame:
+    """The distinct ``name`` of each file in a list of paths: text with one per line, or Parquet with a ``path``."""
+    location = _current(spark, path)
+    file_format, column = ("parquet", "path") if holds_parquet(location) else ("text", "value")
+    name = F.substring_index(column, "/", -1).alias("name")
+    return spark.read.load(location.path, file_format).select(name).where("name != ''").distinct()
+
+
 def read_responses(spark: SparkSession, path: object) -> DataFrame:
     """Read saved responses from JSON-lines files, or from a plain or versioned Parquet table.
 
     A damaged ``body`` is data like any other, but a line that is not a response at all is an error.
     """
-    location = VersionedTable(spark, path).current() or Location(spark, path)
+    location = _current(spark, path)
     reader = spark.read.schema(RESPONSES).option("mode", "FAILFAST")
     return reader.load(location.path, "parquet" if holds_parquet(location) else "json").select(*RESPONSES.names)
 
