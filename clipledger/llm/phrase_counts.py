@@ -6,7 +6,7 @@ spaces and tabs. A phrase is a run of words within a piece, written with single
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.llm.batches import Columns, Words, as_bytes, map_chunks, places
+from clipledger.llm.batches import Columns, Words, as_bytes, map_chunks
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
@@ -26,8 +26,8 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 # they are to be counted now.
 FACTS = ["is_frequent", "is_open", "is_asked"]
 
-# A screen has at most 24 MB. With more phrases than it is sized for, it only lets more extensions be counted.
-PHRASES_PER_SLOT, MAX_SLOTS = 2, 2**20
+# A screen has at most 32 MB. With more phrases than it is sized for, it only lets more extensions be counted.
+MAX_SLOTS = 2**22
 
 # Work per distinct word repeats in every chunk of text, so these are larger than usual.
 TEXT_CHUNK_BYTES = 2**22
@@ -35,6 +35,9 @@ TEXT_CHUNK_BYTES = 2**22
 _FOLDED = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS)).lower()
 _COUNTS = "lang string, phrase string, count long"
 
+# Distinct phrases and their counts.
+Tally = tuple[pa.Array, np.ndarray]
+
 
 def _hashes(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(texts)), np.uint64, len(texts))
@@ -45,113 +48,102 @@ def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (keys ^ keys >> 29) * 0x9E3779B97F4A7C15 + words
 
 
-def _slot_bits(keys: np.ndarray) -> np.ndarray:
-    return reduce(np.bitwise_or, (np.uint64(1) << (keys >> shift & 63) for shift in (40, 46, 52, 58)))
+def _shifts(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """The three places in its slot at which a key has a bit for each fact."""
+    return (keys.view(np.uint8)[byte::8] % (65 - len(FACTS)) for byte in (5, 6, 7))
 
 
-@dataclass(frozen=True)
-class _Pieces:
-    """The words of a chunk of ``lang`` and ``text``, piece by piece."""
+def _pieces(texts: pa.Array) -> Words:
+    folded = pa.array([text.translate(_FOLDED) for text in as_bytes(texts)], pa.binary())
+    return Words.of(pc.split_pattern(folded.view(pa.string()), "\n").flatten())
 
-    words: Words
-    languages: pa.DictionaryArray  # per word in reading order
 
-    @classmethod
-    def of(cls, chunk: pa.RecordBatch) -> _Pieces:
-        folded = pa.array([text.translate(_FOLDED) for text in as_bytes(chunk["text"])], pa.binary())
-        pieces = pc.split_pattern(folded.view(pa.string()), "\n")
-        words = Words.of(pieces.flatten())
-        rows = np.repeat(pc.list_parent_indices(pieces).to_numpy(), words.counts)
-        return cls(words, chunk["lang"].dictionary_encode().take(rows))
-
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per word in reading order: the hash of its language, and its own."""
-        languages = _hashes(self.languages.dictionary)[self.languages.indices.to_numpy()]
-        return languages, _hashes(self.words.distinct)[self.words.codes]
-
-    def tally(self, starts: np.ndarray, size: int) -> pa.RecordBatch:
-        """Count the phrases of ``size`` words that begin at ``starts``. Only the distinct ones are spelled out."""
-        codes = {f"word_{place}": self.words.codes[starts + place] for place in range(size)}
-        occurrences = pa.table({"lang": self.languages.indices.take(starts), **codes})
-        counted = occurrences.group_by(occurrences.column_names, use_threads=False).aggregate([([], "count_all")])
-        columns = {name: counted[name].combine_chunks() for name in counted.column_names}
-        phrases = pc.binary_join_element_wise(*[self.words.distinct.take(columns[name]) for name in codes], " ")
-        languages = self.languages.dictionary.take(columns["lang"])
-        return pa.record_batch({"lang": languages, "phrase": phrases, "count": columns["count_all"]})
+def _tally(words: Words, starts: np.ndarray, size: int) -> Tally:
+    """Count the phrases of ``size`` words that begin at ``starts``. Only the distinct ones are spelled out."""
+    occurrences = pa.table({f"word_{place}": words.codes[starts + place] for place in range(size)})
+    counted = occurrences.group_by(occurrences.column_names, use_threads=False).aggregate([([], "count_all")])
+    *codes, counts = (counted[name].combine_chunks() for name in (*occurrences.column_names, "count_all"))
+    return pc.binary_join_element_wise(*map(words.distinct.take, codes), " "), counts.to_numpy()
 
 
 @dataclass(frozen=True)
 class Screen:
-    """A Bloom filter for each of ``FACTS``, by which tasks pick the phrases to count.
+    """A Bloom filter of ``FACTS`` about phrases, by which tasks pick the phrases to count.
 
     It errs only towards counting more, and its choice depends on nothing but a phrase's own words.
     So whatever phrase is counted at all is counted exactly.
     """
 
-    slots: np.ndarray  # [slot, fact]
+    slots: np.ndarray
 
     @classmethod
     def build(cls, phrases: DataFrame, phrase_count: int) -> Screen:
         """From about so many rows of ``lang``, ``phrase`` and ``FACTS``. A fact holds if any row says so."""
-        size = min(1 << (phrase_count // PHRASES_PER_SLOT).bit_length(), MAX_SLOTS)
+        size = min(1 << phrase_count.bit_length(), MAX_SLOTS)
 
         def locate(chunk: pa.RecordBatch) -> Columns:
-            pieces = _Pieces.of(chunk)
-            (languages, words), sizes = pieces.hashes(), pieces.words.counts
-            firsts = np.cumsum(sizes) - sizes
-            keys = languages[firsts]
-            for place in range(sizes.max()):
-                keys = np.where(place < sizes, _extended(keys, words.take(firsts + place, mode="clip")), keys)
-            facts = {fact: chunk[fact] for fact in FACTS}
-            return {"slot": keys.view(np.int64) & size - 1, "bits": _slot_bits(keys).view(np.int64), **facts}
-
-        schema = ", ".join(["slot long", "bits long", *(f"{fact} boolean" for fact in FACTS)])
-        located = map_chunks(phrases.select("lang", F.col("phrase").alias("text"), *FACTS), locate, schema)
-        merged = [F.bit_or(F.when(F.col(fact), F.col("bits")).otherwise(0)) for fact in FACTS]
-        used, *filters = (column.to_numpy() for column in located.groupBy("slot").agg(*merged).toArrow().columns)
-        slots = np.zeros((size, len(FACTS)), np.int64)
-        slots[used] = np.column_stack(filters)
+            words, keys = Words.of(chunk["phrase"]), _hashes(chunk["lang"])
+            hashes, firsts = _hashes(words.distinct)[words.codes], np.cumsum(words.counts) - words.counts
+            for place in range(words.counts.max()):
+                keys = np.where(place < words.counts, _extended(keys, hashes.take(firsts + place, mode="clip")), keys)
+            bits = reduce(np.bitwise_or, (chunk["facts"].to_numpy() << shift for shift in _shifts(keys)))
+            return {"slot": keys.view(np.int64) & size - 1, "bits": bits}
+
+        facts = sum(F.when(F.col(fact), 1 << number).otherwise(0) for number, fact in enumerate(FACTS))
+        described = phrases.select("lang", "phrase", facts.cast("long").alias("facts"))
+        located = map_chunks(described, locate, "slot int, bits long", sized_by="phrase")
+        used, bits = (column.to_numpy() for column in located.groupBy("slot").agg(F.bit_or("bits")).toArrow().columns)
+        slots = np.zeros(size, np.int64)
+        slots[used] = bits
         return cls(slots.view(np.uint64))
 
-    def _facts(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Per fact and word: whether it may hold of the phrase that begins there; false but at ``starts``."""
-        facts, chosen = np.zeros((len(FACTS), len(keys)), bool), keys[starts]
-        bits = _slot_bits(chosen)
-        facts[:, starts] = self.slots.take(chosen.view(np.int64) & len(self.slots) - 1, axis=0).T & bits == bits
-        return facts
-
-    def extensions(self, pieces: _Pieces, max_words: int) -> Iterator[tuple[np.ndarray, int]]:
-        """Per size: where the phrases begin that add a word to an asked one, and may be frequent but unknown."""
-        keys, words = pieces.hashes()
-        room = np.repeat(pieces.words.counts, pieces.words.counts) - places(pieces.words.counts)
-        starts, is_uncounted = np.arange(len(words)), np.zeros(len(words), bool)
-        for size in range(1, max_words):
-            keys[starts] = _extended(keys[starts], words[starts + size - 1])
-            is_frequent, is_open, is_asked = self._facts(keys, starts)
+    def _facts(self, keys: np.ndarray) -> np.ndarray:
+        """Per key: a bit for each fact that may hold."""
+        slots = self.slots[keys.view(np.int64) & len(self.slots) - 1]
+        return reduce(np.bitwise_and, ((slots >> shift).astype(np.uint8) for shift in _shifts(keys)))
+
+    def extensions(self, language: str, words: Words, max_words: int) -> Iterator[Tally]:
+        """Per size: the counts of the phrases that add a word to an asked one, and may be frequent but unknown."""
+        hashes, goes_on = _hashes(words.distinct), np.ones(len(words.codes) + 1, bool)
+        goes_on[np.cumsum(words.counts)] = False
+        keys = _extended(_hashes(pa.array([language])), hashes)
+        keys, facts = keys[words.codes], self._facts(keys)[words.codes]
+        starts, is_uncounted = np.arange(len(keys), dtype=np.int32), np.zeros(len(keys), bool)
+        for size in range(2, max_words + 1):
+            is_frequent, is_open, is_asked = (facts & 1 << number > 0 for number in range(len(FACTS)))
             may_be_frequent = is_frequent | is_uncounted
-            # From here on the phrases are one word longer. Each is made of two that overlap, and is no commoner.
-            is_possible = may_be_frequent & np.roll(may_be_frequent, -1) & (room > size)
-            is_uncounted = is_possible & (is_open | is_uncounted)
-            is_extension = is_asked | np.roll(is_asked, -1) if size > 1 else is_asked
-            yield np.flatnonzero(is_uncounted & is_extension), size + 1
-            starts = np.flatnonzero(is_possible)
-
-
-def _merged(partial: DataFrame) -> DataFrame:
+            # A phrase of this size is made of two shorter ones that overlap, and is no commoner than either.
+            overlap = (np.diff(starts) == 1) & goes_on[starts[1:]]
+            first = np.flatnonzero(overlap & may_be_frequent[:-1] & may_be_frequent[1:])
+            starts, is_uncounted = starts[first], (is_open | is_uncounted)[first]
+            is_extension = is_asked[first] | is_asked[first + 1] if size > 2 else is_asked[first]
+            yield _tally(words, starts[is_uncounted & is_extension], size)
+            keys = _extended(keys[first], hashes[words.codes[starts + size - 1]])
+            facts = self._facts(keys)
+
+
+def _counted(texts: DataFrame, count: Callable[[str, Words], Iterable[Tally]]) -> DataFrame:
+    """Merge what ``count`` finds in each language's words, chunk by chunk, into ``lang``, ``phrase`` and ``count``."""
+
+    def count_chunk(chunk: pa.RecordBatch) -> Columns:
+        found = []
+        for language in chunk["lang"].unique().tolist():
+            words = _pieces(chunk["text"].filter(pc.equal(chunk["lang"], language)))
+            found += [(pa.repeat(language, len(counts)), phrases, counts) for phrases, counts in count(language, words)]
+        languages, phrases, counts = zip(*found)
+        return {"lang": pa.concat_arrays(languages), "phrase": pa.concat_arrays(phrases), "count": np.hstack(counts)}
+
+    partial = map_chunks(texts, count_chunk, _COUNTS, chunk_bytes=TEXT_CHUNK_BYTES)
     return partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``lang``, ``phrase`` and ``count`` of every word, and under the empty phrase the count of all words."""
 
-    def count(chunk: pa.RecordBatch) -> Columns:
-        pieces = _Pieces.of(chunk)
-        words, languages = pieces.tally(np.arange(len(pieces.words.codes)), 1), pieces.languages.dictionary
-        sums = np.bincount(pieces.languages.indices.to_numpy(), minlength=len(languages))
-        counts = pa.concat_batches([words, pa.record_batch([languages, [""] * len(sums), sums], schema=words.schema)])
-        return dict(zip(counts.schema.names, counts.columns))
+    def count(language: str, words: Words) -> list[Tally]:
+        return [(words.distinct, np.bincount(words.codes)), (pa.array([""]), np.array([len(words.codes)]))]
 
-    return _merged(map_chunks(texts, count, _COUNTS, chunk_bytes=TEXT_CHUNK_BYTES))
+    return _counted(texts, count)
 
 
 def count_extensions(texts: DataFrame, screen: Broadcast[Screen], max_words: int) -> DataFrame:
@@ -159,10 +151,4 @@ def count_extensions(texts: DataFrame, screen: Broadcast[Screen], max_words: int
 
     A word is added at the end and, unless the phrase is a single word, at the front.
     """
-
-    def count(chunk: pa.RecordBatch) -> Columns:
-        pieces = _Pieces.of(chunk)
-        counts = pa.concat_batches([pieces.tally(*found) for found in screen.value.extensions(pieces, max_words)])
-        return dict(zip(counts.schema.names, counts.columns))
-
-    return _merged(map_chunks(texts, count, _COUNTS, chunk_bytes=TEXT_CHUNK_BYTES))
+    return _counted(texts, lambda language, words: screen.value.extensions(language, words, max_words))
