@@ -6,7 +6,7 @@ Large outputs, such as edited texts and token ids, are returned as checksums.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.llm import alignment, exact_search, lm_scoring, packing, quality, recipe, sharding, simhash
+from clipledger.llm import alignment, exact_search, lm_scoring, packing, recipe, sharding, simhash
 from clipledger.llm.collocations import mine_collocations
 from clipledger.llm.documents import held_out, text, uniform
 from clipledger.llm.lattice import Vocabulary
@@ -70,10 +70,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its perplexity under a model of documents labelled good, and whether its language keeps it."""
-    documents, is_held_out = read(spark, data_dir, "documents"), held_out(recipe.CLASSIFIER_FOLDS)
-    trusted = read(spark, data_dir, "labels").where((F.col("quality") == 1) & ~is_held_out)
-    verdicts = quality.classify_quality(documents, quality.fit_trusted_model(documents, trusted))
-    return verdicts.withColumn("held_out", is_held_out)
+    verdicts = recipe.quality_verdicts(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return verdicts.withColumn("held_out", held_out(recipe.CLASSIFIER_FOLDS))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

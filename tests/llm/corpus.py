@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema(
@@ -32,6 +33,12 @@ def lower(text: str | None) -> str:
     return (text or "").translate(_LOWER)
 
 
+def draw(purpose: str, value: int | str) -> float:
+    """The number in [0, 1) that the operators draw for a value under seed 0."""
+    data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+    return (xxhash.xxh64_intdigest(data, xxhash.xxh64_intdigest(f"{purpose} 0".encode(), 42)) >> 11) / 2**53
+
+
 def prose(seed: object, length: int = 60, vocabulary: int = 400) -> str:
     """Sentences of invented words, a few of them frequent."""
     dice, syllables = random.Random(str(seed)), ["ka", "lo", "mi", "ne", "su", "ta", "ré", "vo"]

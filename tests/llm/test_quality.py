@@ -1,7 +1,9 @@
 """The Kneser-Ney model against its textbook recursion, and the thresholds on held-out labels."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
+from statistics import median
 
 import pytest
 
@@ -9,7 +11,7 @@ from clipledger.llm import kneser_ney, queries
 from clipledger.llm.kneser_ney import KneserNeyModel, discounts
 from clipledger.llm.quality import classify_quality, fit_trusted_model
 from tests.comparing import dicts, tuples
-from tests.llm.corpus import document, frame, identified, odd_documents, prose, words
+from tests.llm.corpus import document, draw, frame, identified, odd_documents, prose, words
 from tests.rows import stored_rows
 
 
@@ -83,10 +85,44 @@ def test_without_trusted_text_everything_stays(spark):
     assert tuples(classify_quality(frame(spark, []), model)) == []
 
 
-def test_held_out_accuracy(spark, sample_dir):
+@pytest.fixture(scope="module")
+def result(spark, sample_dir) -> list[dict]:
+    return dicts(queries.perplexity_quality(spark, sample_dir))
+
+
+def _last_step(steps: dict[int, int], labels: dict[int, int]) -> int:
+    known = [(step, labels[doc_id]) for doc_id, step in steps.items() if doc_id in labels]
+    if min(sum(label == kind for _, label in known) for kind in (0, 1)) < 5:
+        return next(step for place, step in enumerate(sorted(steps.values()), start=1) if place / len(steps) >= 0.9)
+    return min(steps.values(), key=lambda last: (sum((step <= last) != label for step, label in known), -last))
+
+
+def test_the_whole_query_equals_plain_python(sample_dir, result):
+    rows = {row["doc_id"]: row for row in stored_rows(sample_dir, "documents")}
+    labels = {row["doc_id"]: row["quality"] for row in stored_rows(sample_dir, "labels")}
+    labels = {doc_id: label for doc_id, label in labels.items() if zlib.crc32(str(doc_id).encode()) % 3 != 1}
+    trusted = {doc_id for doc_id, label in labels.items() if label == 1}
+    first = {doc_id for doc_id in trusted if draw("half", doc_id) < 0.5}
+    models = [Textbook([rows[doc_id]["text"] for doc_id in half], order=3) for half in (first, trusted - first)]
+
+    perplexities, steps = {}, defaultdict(dict)
+    for doc_id, row in rows.items():
+        model = models[doc_id in first]
+        grams = model.grams(row["text"])
+        perplexities[doc_id] = 10 ** -(math.fsum(math.log10(model.probability(gram)) for gram in grams) / len(grams))
+        steps[row["lang"]][doc_id] = math.ceil(2000 * math.log10(perplexities[doc_id]))
+    assert {row["doc_id"]: row["perplexity"] for row in result} == pytest.approx(perplexities)
+    last = {lang: _last_step(own, labels) for lang, own in steps.items()}
+    assert all(row["keep"] == (steps[row["lang"]][row["doc_id"]] <= last[row["lang"]]) for row in result)
+
+    english = [doc_id for doc_id, row in rows.items() if row["lang"] == "en"]
+    seen, unseen = (median(perplexities[n] for n in english if (n in trusted) == side) for side in (True, False))
+    assert seen == pytest.approx(unseen, rel=0.25)
+
+
+def test_held_out_accuracy(sample_dir, result):
     labels = {row["doc_id"]: row["quality"] for row in stored_rows(sample_dir, "labels")}
-    result = dicts(queries.perplexity_quality(spark, sample_dir))
     assert len(result) == len(stored_rows(sample_dir, "documents"))
     outcomes = Counter((labels.get(row["doc_id"]), row["keep"]) for row in result if row["held_out"])
     assert outcomes[1, True] >= 30 * outcomes[1, False]
-    assert outcomes[0, False] > outcomes[0, True]
+    assert outcomes[0, False] >= 3 * outcomes[0, True]

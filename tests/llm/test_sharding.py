@@ -6,13 +6,12 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from clipledger.llm import queries
 from clipledger.llm.sharding import assign_shards, write_shards
 from tests.comparing import dicts, tuples
-from tests.llm.corpus import document, frame, identified, odd_documents, write_corpus
+from tests.llm.corpus import document, draw, frame, identified, odd_documents, write_corpus
 from tests.rows import stored_rows
 
 
@@ -40,17 +39,12 @@ def test_every_shard_has_the_mixture_of_the_corpus(skewed):
     assert sum(first_ids) / len(first_ids) == pytest.approx(2500, abs=300)
 
 
-def _draw(purpose: str, value: int | str) -> float:
-    data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
-    return (xxhash.xxh64_intdigest(data, xxhash.xxh64_intdigest(f"{purpose} 0".encode(), 42)) >> 11) / 2**53
-
-
 def test_the_query_equals_interleaving_in_plain_python(spark, sample_dir):
     rows, by_source, spread = stored_rows(sample_dir, "documents"), defaultdict(list), []
-    for row in sorted(rows, key=lambda row: _draw("shuffle", row["doc_id"])):
+    for row in sorted(rows, key=lambda row: draw("shuffle", row["doc_id"])):
         by_source[row["source"]].append(row)
     for source, own in by_source.items():
-        spread += [((rank + _draw("phase", source)) / len(own), row["doc_id"], row) for rank, row in enumerate(own)]
+        spread += [((rank + draw("phase", source)) / len(own), row["doc_id"], row) for rank, row in enumerate(own)]
     filled, expected = Counter(), []
     for place, (_, doc_id, row) in enumerate(sorted(spread)):
         shard, data = place * 16 // len(rows), (row["text"] or "").encode()
