@@ -7,6 +7,7 @@ empty, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,20 @@ from clipledger.llm.line_dedup import LineIndex
 from clipledger.plans.scratch import freeing_shuffles, scratch_folder, scratch_scope
 from clipledger.session import build_session
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects. Null and empty texts stay, and so do repeats."""
     return recipe.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
+def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents whose perplexity is too high for their language. Repeats stay or go together."""
+    verdicts = recipe.quality_verdicts(docs, recipe.read(spark, sf_dir, "labels"))
+    return docs.join(verdicts.where("keep").select("doc_id"), "doc_id", "left_semi").to(docs.schema)
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line only in its first document. Every row stays, even a repeat or an emptied one."""
     return LineIndex.build(docs).deduplicate(docs)
@@ -55,6 +64,17 @@ STAGES = [
     ("packing", pack),
 ]
 
+# These also drop junk, and look for near copies while they still have the lines that they share with the original.
+# In the standard order, line dedup leaves only a near copy's edited lines, and these go on as a short document.
+THOROUGH_STAGES = [
+    ("toxicity", drop_toxic),
+    ("simhash_near_dedup", drop_near_duplicates),
+    ("quality", drop_junk),
+    ("line_dedup", drop_shared_lines),
+    ("mixing", mix_sources),
+    ("packing", pack),
+]
+
 
 def _input_version(spark: SparkSession, sf_dir: str) -> str:
     """A name that changes when a file of documents or labels is added, removed or rewritten."""
@@ -64,15 +84,17 @@ def _input_version(spark: SparkSession, sf_dir: str) -> str:
     return files.agg(F.format_string("input_%016x", F.coalesce(F.bit_xor("file"), F.lit(0)))).first()[0]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next stage to read.
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None, stages: Sequence[Stage] = ()) -> DataFrame:
+    """Apply ``STAGES``, or others, to the folder's documents, storing each result as Parquet for the next to read.
 
     Results go to the shared checkpoint folder and are freed once they are used. With a ``work_dir`` they
     stay there instead, and a run on unchanged input files goes on after the last stage that was finished.
     """
-    kept = Location(spark, work_dir) / _input_version(spark, sf_dir) if work_dir else None
+    stages = stages or STAGES
+    route = "-".join(name for name, _ in stages)
+    kept = Location(spark, work_dir) / _input_version(spark, sf_dir) / route if work_dir else None
     docs, folder = recipe.read(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
+    for name, stage in stages:
         used, folder = folder, kept or scratch_folder(spark)
         result = folder / name
         if not result.exists():
@@ -91,8 +113,9 @@ def main() -> None:
     parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a folder that does not exist yet")
     parser.add_argument("--work-dir", help="a shared folder that keeps the stages' results, so a stopped run can go on")
+    parser.add_argument("--thorough", action="store_true", help="also drop junk, and near copies before shared lines")
     arguments = parser.parse_args()
-    pieces = run(build_session(), arguments.data_dir, arguments.work_dir)
+    pieces = run(build_session(), arguments.data_dir, arguments.work_dir, THOROUGH_STAGES if arguments.thorough else ())
     packing.assemble_sequences(pieces, recipe.SEQUENCE_TOKENS).write.parquet(arguments.output)
 
 
