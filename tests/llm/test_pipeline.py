@@ -33,6 +33,7 @@ def stage_results(monkeypatch) -> dict[str, list[dict]]:
     return results
 
 
+@pytest.mark.filterwarnings("ignore::clipledger.llm.mixing.MissedTargets")
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, stage_results):
     clean = {n: prose(n, 120, vocabulary=10**4) for n in range(100, 300)}
     toxic = {n: f"{prose(n)} You idiot, stupid scum." for n in range(300, 330)}
@@ -58,6 +59,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, stage_result
     assert sorted(tokens) == sorted(row["doc_id"] for row in stage_results["mixing"])
 
 
+def test_the_thorough_stages_leave_nothing_of_near_copies_and_junk(spark, tmp_path):
+    texts = {n: prose(n, 120) for n in range(100, 160)} | {1: "\n".join(prose(("line", n), 12) for n in range(400))}
+    near_copy = {2: texts[1].replace(prose(("line", 7), 12), prose("edited", 12))}
+    junk = {n: " ".join(f"{n * k * 7919:x}" for k in range(1, 80)) for n in range(200, 220)}
+    labels = [{"doc_id": n, "quality": int(n in texts), "toxic": 0} for n in [*texts, *range(200, 215)]]
+    data_dir = write_corpus(tmp_path, [document(*row) for row in (texts | near_copy | junk).items()], labels)
+    cleaned = corpus_pipeline.run(spark, data_dir, stages=corpus_pipeline.THOROUGH_STAGES[:-2])
+    assert dict(tuples(cleaned, "doc_id", "text")) == texts
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path, stage_results):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()
     assert list(stage_results.values()) == [[]] * 5
