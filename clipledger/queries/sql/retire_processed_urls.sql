@@ -7,9 +7,10 @@ lines AS (
     SELECT line_id, url, kind, identifier, if(kind = 'playlist', 'playlist_items', 'search_videos') AS endpoint,
            if(kind = 'handle', channel_id, identifier) AS request_key,
            identifier IN (
-               SELECT request_key FROM (${answers}) WHERE endpoint = 'search_channel' AND page_no = 0 AND doc IS NOT NULL
+               SELECT request_key FROM (${answers})
+               WHERE endpoint = 'search_channel' AND page_no = 0 AND doc IS NOT NULL
            ) AS was_searched
-    FROM (${classify_urls}) LEFT JOIN (${resolve_handles}) ON identifier = handle
+    FROM source_urls JOIN (${classify_urls}) USING (line_id) LEFT JOIN (${resolve_handles}) ON identifier = handle
 )
 SELECT line_id, url, kind,
        CASE WHEN coalesce(identifier, '') = '' OR (kind = 'handle' AND request_key IS NULL AND was_searched)
