@@ -5,6 +5,7 @@ import re
 import string
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
@@ -101,3 +102,10 @@ def vector_table(vectors: dict | list) -> pa.Table:
     pairs = list(vectors.items() if isinstance(vectors, dict) else vectors)
     ids, embeddings = [pair[0] for pair in pairs], [pair[1] for pair in pairs]
     return pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(embeddings, pa.list_(pa.float64()))})
+
+
+def sql_tuples(statement: str, data_dir: str, table: str = "documents") -> list[tuple]:
+    """The sorted rows of a statement over one table of a data folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return sorted(connection.sql(statement).fetchall())

@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clipledger.llm import cover_tree, exact_search, queries
+from clipledger.llm import cover_tree, exact_search, queries, sql
 from clipledger.llm.cover_tree import BASE, MAX_SCORE, NO_SCORE, CoverTree, DualTreeSearch
 from clipledger.llm.exact_search import quantized, top_inner_products
 from tests.comparing import tuples
-from tests.llm.corpus import vector_table
+from tests.llm.corpus import sql_tuples, vector_table
 from tests.rows import stored_rows
 
 
@@ -76,6 +76,7 @@ def test_the_query_on_realistic_embeddings(spark, large_sample_dir):
     vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
     expected = _brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0])
     assert tuples(queries.highest_inner_products(spark, large_sample_dir)) == expected
+    assert sql_tuples(sql.HIGHEST_INNER_PRODUCTS, large_sample_dir, "embeddings") == expected
 
 
 def test_a_hot_vector_and_many_blocks_of_which_few_are_visited(spark, monkeypatch):
