@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from clipledger.llm.batches import Columns, as_lists, list_sizes, map_chunks
 from clipledger.llm.documents import plain_texts
@@ -30,14 +30,14 @@ OUTPUTS = {
     "a_cuts": "array<int>",  # per group: the text's A tokens up to its end
     "b_cuts": "array<int>",
     "ends": "array<int>",  # per group: the bytes up to its end, the leading space included
-    "links": "array<long>",  # per group: its last A id in the upper 32 bits, and its last B id in the lower
+    "links": "array<long>",  # per group: its last A and B ids as the halves of a number; an int if they fit
     "groups": "string",  # all groups in writing, such as ``a1,a2|b1;a3|b2,b3``
 }
 
 # What follows an id in writing: another of its side, the other side, or the next group.
 _MARKS = ",|;"
 
-LINK_CHUNK_BYTES = 2**23
+LINK_CHUNK_BYTES = 2**21
 
 
 def _token_ends(ids: pa.ListArray, sizes: pa.Array, side: str) -> pa.Table:
@@ -68,9 +68,9 @@ class _Groups:
     def cuts(self, side: str) -> pa.ListArray:
         return as_lists(self.links[side] + 1 - self.ids[side].offsets.to_numpy()[self.links["row"]], self.counts)
 
-    def pairs(self) -> pa.ListArray:
-        a, b = (self.ids[side].values.to_numpy()[self.links[side]].astype(np.int64) for side in "ab")
-        return as_lists(a << 32 | b, self.counts)
+    def pairs(self, kind: np.dtype) -> pa.ListArray:
+        a, b = (self.ids[side].values.to_numpy()[self.links[side]].astype(kind) for side in "ab")
+        return as_lists(a << 4 * kind.itemsize | b, self.counts)
 
     def written(self, marked_ids: pa.Array) -> pa.Array:
         """Interleave the two sides group by group. ``marked_ids`` has each id in writing with each of ``_MARKS``."""
@@ -100,7 +100,9 @@ def align_tokens(
     """
     encoder = JointEncoder([a, b], by_word)
     sizes = {"a": pc.binary_length(a.spellings), "b": pc.binary_length(b.spellings)}
-    marked_ids = pa.array([f"{number}{mark}" for number in range(max(map(len, sizes.values()))) for mark in _MARKS])
+    id_count = max(map(len, sizes.values()))
+    marked_ids = pa.array([f"{number}{mark}" for number in range(id_count) for mark in _MARKS])
+    kinds, link_kind = (OUTPUTS | {"links": "array<int>"}, np.int32) if id_count <= 2**16 else (OUTPUTS, np.int64)
 
     def align(chunk: pa.RecordBatch) -> Columns:
         ids = dict(zip("ab", encoder.encode(chunk["text"])))
@@ -111,16 +113,21 @@ def align_tokens(
             "a_cuts": lambda: groups.cuts("a"),
             "b_cuts": lambda: groups.cuts("b"),
             "ends": lambda: as_lists(groups.links["end"], groups.counts),
-            "links": groups.pairs,
+            "links": lambda: groups.pairs(np.dtype(link_kind)),
             "groups": lambda: groups.written(marked_ids),
         }
         counts = {"n_a": list_sizes(ids["a"]), "n_b": list_sizes(ids["b"]), "n_groups": groups.counts}
         return {"doc_id": chunk["doc_id"], **counts, **{name: makers[name]() for name in outputs}}
 
-    columns = ["doc_id long, n_a long, n_b long, n_groups long", *(f"{name} {OUTPUTS[name]}" for name in outputs)]
+    columns = ["doc_id long, n_a long, n_b long, n_groups long", *(f"{name} {kinds[name]}" for name in outputs)]
     return map_chunks(plain_texts(documents), align, ", ".join(columns))
 
 
+def _id_bits(aligned: DataFrame) -> int:
+    """The bits that each of its two ids has in a link."""
+    return 16 if aligned.schema["links"].dataType.elementType == IntegerType() else 32
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """Per pair of ``a_id`` and ``b_id`` in the ``links`` of all rows: its ``count``, and whether it ``is_best``.
 
@@ -133,8 +140,9 @@ def count_links(aligned: DataFrame) -> DataFrame:
         return {name: partial[name].combine_chunks() for name in partial.column_names}
 
     partial = map_chunks(aligned.select("links"), count, "link long, count_all long", "links", LINK_CHUNK_BYTES)
-    halves = {"a_id": F.shiftright("link", 32), "b_id": F.col("link").bitwiseAND(2**32 - 1)}
-    counts = partial.groupBy(*[half.cast("int").alias(name) for name, half in halves.items()])
+    bits = _id_bits(aligned)
+    halves = {"a_id": F.shiftright("link", bits), "b_id": F.col("link")}
+    counts = partial.groupBy(*[half.bitwiseAND(2**bits - 1).cast("int").alias(name) for name, half in halves.items()])
     is_best = F.col("count") == F.max("count").over(Window.partitionBy("b_id"))
     return counts.agg(F.sum("count_all").alias("count")).withColumn("is_best", is_best)
 
@@ -144,7 +152,8 @@ def link_support(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``counts`` is a result of ``count_links``, of this corpus or another. A pair that it lacks has the count 0.
     """
-    link = F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")
+    link_type = aligned.schema["links"].dataType.elementType
+    link = F.shiftleft(F.col("a_id").cast(link_type), _id_bits(aligned)) + F.col("b_id")
     pairs, *figures = counts.select(link, F.col("is_best").cast("long"), "count").toArrow().columns
     # Each figure ends in a zero, which is what the place -1 of an unknown pair picks.
     padded = {name: np.append(figure.to_numpy(), 0) for name, figure in zip(("n_best", "count_sum"), figures)}

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from copy import copy
 from functools import cache
 from hashlib import sha256
 from itertools import accumulate, pairwise
@@ -100,20 +101,29 @@ def test_the_query_on_odd_documents(spark, tmp_path, rows):
     assert tuples(result) == _brute_force(rows)
 
 
-def test_every_output_describes_the_same_groups(spark):
+def _with_unused_ids(tokenizer: PieceTokenizer, count: int) -> PieceTokenizer:
+    larger = copy(tokenizer)
+    larger.spellings = pa.concat_arrays([tokenizer.spellings, pa.repeat(b"unused", count)])
+    return larger
+
+
+@pytest.mark.parametrize("unused_ids, id_bits", [(0, 16), (40_000, 32)])
+def test_every_output_describes_the_same_groups(spark, unused_ids, id_bits):
+    a, b = _tokenizers()
     texts = dict(enumerate([None, "", *AWKWARD]))
     documents = frame(spark, [document(*row) for row in texts.items()], clashing=True)
-    for row in dicts(align_tokens(documents, *_tokenizers())):
+    for row in dicts(align_tokens(documents, a, _with_unused_ids(b, unused_ids))):
         expected = _groups(texts.pop(row["doc_id"]))
         sides = ([row[f"{of}_ids"][start:end] for start, end in pairwise([0, *row[f"{of}_cuts"]])] for of in "ab")
         assert list(zip(*sides, row["ends"], strict=True)) == expected
-        assert [divmod(link, 2**32) for link in row["links"]] == [(a[-1], b[-1]) for a, b, _ in expected]
+        links = [divmod(link % 4**id_bits, 2**id_bits) for link in row["links"]]
+        assert links == [(a_ids[-1], b_ids[-1]) for a_ids, b_ids, _ in expected]
         assert row["groups"] == _written(expected)
     assert not texts
 
 
 def test_counts_are_of_tokens_that_end_alike_and_serve_other_texts(spark):
-    a, b = _tokenizers()
+    a, b = _tokenizers()[0], _with_unused_ids(_tokenizers()[1], 40_000)
     counts = count_links(align_tokens(frame(spark, [document(1, "the the tokenizers' 日本")]), a, b, ["links"]))
     for row in dicts(counts):
         shorter, longer = sorted([a.spellings[row["a_id"]].as_py(), b.spellings[row["b_id"]].as_py()], key=len)
