@@ -27,6 +27,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative jobs and streams repeat more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # There is one session, so generated code need not ask it for classes of its own, and no page shows its plans.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

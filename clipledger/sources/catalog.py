@@ -214,11 +214,12 @@ class Rewrite:
 
     def _publish(self, write: Callable[[Location], object]) -> None:
         is_data = F.col("is_file") | F.col("name").rlike(rf"\.parquet\z|\A{_STREAMED}\z|\A{DRAFT_PREFIX}")
-        replaced = self.batches.listing.entries.where(is_data)
-        if replaced.isEmpty():
-            write(self.live)
-        else:
+        listing = self.batches.listing
+        replaced = listing.entries.where(is_data)
+        if listing.facts.csv_files or listing.facts.parquet_batches or (listing.existed and not replaced.isEmpty()):
             replace_entries(self.live, replaced, self.archive, write)
+        else:
+            write(self.live)
 
 
 def read_videos(spark: SparkSession, path: object, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:

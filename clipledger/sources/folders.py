@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,19 +61,32 @@ def is_parquet_batch() -> Column:
     return F.col("name").endswith(".parquet") & ~is_hidden()
 
 
+@dataclass(frozen=True)
+class FolderFacts:
+    """What a reader must know of a folder to plan its scans."""
+
+    parquet_batches: int = 0
+    csv_files: int = 0
+    empty_csv_files: int = 0
+    hidden_csv_files: int = 0  # not counting the empty ones
+    largest_csv: int | None = None
+    drafts: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Listing:
     """What a folder held at one moment. The folder is listed once, and this answers all questions about it."""
 
     folder: Location
     entries: DataFrame
-    recursive: bool = False
+    existed: bool
+    recursive: bool
     globs: Sequence[str] | None = None  # if only some entries are meant: patterns for their names
 
     @classmethod
     def of(cls, folder: Location, recursive: bool = False) -> Listing:
         """List a folder now."""
-        return cls(folder, list_folder(folder, recursive), recursive)
+        return cls(folder, list_folder(folder, recursive), folder.exists(), recursive)
 
     def named(self, names: Sequence[str]) -> Listing:
         """Only the entries with these names."""
@@ -92,17 +105,20 @@ class Listing:
         return [f"{glob_escaped(self.folder)}/{glob}" for glob in visible]
 
     @cached_property
-    def facts(self) -> Row:
-        """The counts of each kind of entry, the size of the ``largest_csv``, and the ``drafts`` of this library."""
+    def facts(self) -> FolderFacts:
+        """A summary of the entries, from one pass over them."""
+        if not self.existed:
+            return FolderFacts()
         is_csv, has_bytes = is_csv_file(), F.col("size") > 0
-        return self.entries.agg(
+        summary = self.entries.agg(
             F.count_if(is_parquet_batch()).alias("parquet_batches"),
             F.count_if(is_csv).alias("csv_files"),
             F.count_if(is_csv & ~has_bytes).alias("empty_csv_files"),
             F.count_if(is_csv & has_bytes & is_hidden()).alias("hidden_csv_files"),
             F.max(F.when(is_csv, F.col("size"))).alias("largest_csv"),
             F.collect_set(F.nullif(F.regexp_extract("name", _DRAFT_PATTERN, 1), F.lit(""))).alias("drafts"),
-        ).collect()[0]
+        )
+        return FolderFacts(**summary.collect()[0].asDict())
 
 
 def replace_entries(

@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Tests run thousands of tiny jobs, so they gain from less work per job.
             "spark.default.parallelism": "2",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
