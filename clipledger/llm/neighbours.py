@@ -1,6 +1,6 @@
 """Nearest neighbours from an inverted file of one-bit codes.
 
-Vectors are divided into cells, about as many as the square root of their number, and coded around their
+Vectors are divided into cells, whose number grows with the square root of theirs, and coded around their
 cell's centre (see ``one_bit_codes``). A search goes in three steps:
 
 1. A sample of the queries is answered by brute force, to measure how many of its nearest cells a query has
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import Columns, as_bytes, list_sizes, map_chunks
-from clipledger.llm.documents import uniform
+from clipledger.llm.documents import shuffle_partitions, uniform
 from clipledger.llm.one_bit_codes import Quantizer, fit_centres, squared_distances
 from clipledger.llm.saving import load_tables, save_tables
 from clipledger.llm.vector_blocks import BlockLayout, as_matrix, is_finite, one_per_id, row_slices, visit, with_columns
@@ -33,12 +33,14 @@ from clipledger.plans.joins import spread_join
 from clipledger.plans.scratch import materialize, release
 from clipledger.plans.top import top_per_group
 
-# The codes, and the queries, that a task holds at once.
-BLOCK_ROWS = 8192
+# The codes, and the queries, that a task holds at once. Blocks are smaller where they would leave tasks idle.
+BLOCK_ROWS, MIN_BLOCK_ROWS = 8192, 256
 
-# Cells per square root of the vectors, and the sample that their centres are fitted on: at most 64 MB.
-CELLS_PER_ROOT, SAMPLED_PER_CELL = 2, 16
-MAX_SAMPLED_VECTORS, MAX_SAMPLED_COMPONENTS = 2**18, 2**23
+# Cells per square root of the vectors, and the vectors sampled per cell to fit their centres: as a rule, and at least.
+CELLS_PER_ROOT, SAMPLED_PER_CELL, MIN_SAMPLED_PER_CELL = 4, 32, 8
+
+# The sample has at most 64 MB.
+MAX_SAMPLED_COMPONENTS = 2**23
 
 # The queries on which recall is measured.
 MEASURED_QUERIES = 256
@@ -70,16 +72,16 @@ def _numbered(centres: Mapping[int, np.ndarray], min_bits: int, seed: int) -> Qu
     return {size: Quantizer(centres[size], first, min_bits, seed) for size, first in zip(sorted(centres), firsts)}
 
 
-def _fit_cells(vectors: DataFrame, seed: int) -> dict[int, np.ndarray]:
+def _fit_cells(vectors: DataFrame, seed: int, max_components: int) -> dict[int, np.ndarray]:
     """Per size: the centres of its cells. A size too rare to be in the sample has one cell, around the origin."""
     counts = dict(vectors.groupBy(F.size("embedding")).count().collect())
     rows, components = sum(counts.values()) or 1, sum(size * count for size, count in counts.items()) or 1
-    wanted = min(SAMPLED_PER_CELL * CELLS_PER_ROOT * sqrt(rows), MAX_SAMPLED_VECTORS)
-    drawn = vectors.withColumn("draw", uniform("cells", seed, "vec_id"))
-    sample = drawn.where(F.col("draw") < min(wanted / rows, MAX_SAMPLED_COMPONENTS / components)).toArrow()
+    share = min(SAMPLED_PER_CELL * CELLS_PER_ROOT / sqrt(rows), max_components / components)
+    sample = vectors.where(uniform("cells", seed, "vec_id") < share).toArrow()
     centres = {size: np.zeros((1, size)) for size in counts}
-    for size, _, points in _by_size(sample.sort_by("draw")["embedding"]):
-        centres[size] = fit_centres(points, ceil(len(points) / SAMPLED_PER_CELL))
+    for size, _, points in _by_size(sample["embedding"]):
+        cells = min(CELLS_PER_ROOT * sqrt(counts[size]), len(points) / MIN_SAMPLED_PER_CELL)
+        centres[size] = fit_centres(points, ceil(cells))
     return centres
 
 
@@ -91,13 +93,16 @@ class OneBitIndex:
     entries: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> OneBitIndex:
+    def build(
+        cls, vectors: DataFrame, min_bits: int = 256, seed: int = 0, max_sampled: int = MAX_SAMPLED_COMPONENTS
+    ) -> OneBitIndex:
         """Index all ``usable_vectors``. More bits than dimensions tighten the bounds of short vectors.
 
         Vectors of different sizes have no distance, so each size is indexed and searched by itself.
+        The cells are fitted on about ``max_sampled`` components at most, which also bounds their number.
         """
         vectors = materialize(usable_vectors(vectors))
-        quantizers = _numbered(_fit_cells(vectors, seed), min_bits, seed)
+        quantizers = _numbered(_fit_cells(vectors, seed, max_sampled), min_bits, seed)
 
         def encode(chunk: pa.RecordBatch) -> Columns:
             columns = {name: np.empty(len(chunk), object) for name in _CODE_COLUMNS}
@@ -154,7 +159,8 @@ class NeighbourSearch:
         cells, counts = (column.to_numpy() for column in codes.groupBy("cell").count().toArrow().columns)
         sizes = np.zeros(sum(len(quantizer.centres) for quantizer in index.quantizers.values()), np.int64)
         sizes[cells] = counts
-        self.layout = BlockLayout(sizes, BLOCK_ROWS)
+        rows_per_task = ceil(sizes.sum() / shuffle_partitions(codes))
+        self.layout = BlockLayout(sizes, min(max(rows_per_task, MIN_BLOCK_ROWS), BLOCK_ROWS))
         self.codes = self.layout.place(codes)
 
     def measure_probes(self, recall: float) -> dict[int, int]:

@@ -10,13 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import shake_128
-from math import ceil, isqrt, sqrt
+from math import ceil, sqrt
 
 import numpy as np
 
 from clipledger.llm.vector_blocks import row_slices
 
-LLOYD_STEPS, ROTATION_ROUNDS = 8, 3
+POWER_STEPS, LLOYD_STEPS, ROTATION_ROUNDS = 8, 4, 3
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -33,16 +33,32 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(points[some], centres).argmin(axis=1) for some in slices])
 
 
+def _even_centres(points: np.ndarray, cells: int) -> list[np.ndarray]:
+    """The means of equally many points each, found by halving them again and again across their widest direction."""
+    mean = points.mean(axis=0)
+    if min(cells, len(points)) == 1:
+        return [mean]
+    offsets = points - mean
+    along = offsets @ offsets[0]
+    for _ in range(POWER_STEPS):
+        along = offsets @ (np.sign(along) @ offsets)
+    halves = np.split(points[np.argsort(along)], [max(len(points) * (cells // 2) // cells, 1)])
+    return _even_centres(halves[0], cells // 2) + _even_centres(halves[1], cells - cells // 2)
+
+
 def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    """k-means from the first distinct rows of a shuffled sample. Centres that lie close get close numbers."""
-    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-    centres = sample[:cells]
+    """k-means on the distinct rows of a sample. Centres that lie close get close numbers.
+
+    It starts from cells of equal size. From random rows, a few would attract a large share in many dimensions.
+    """
+    sample = np.unique(sample, axis=0)
+    centres = np.array(_even_centres(sample, cells))
     for _ in range(LLOYD_STEPS):
         owners = nearest_centres(sample, centres)
         sizes = np.bincount(owners)
         sizes = sizes[sizes > 0]
         centres = np.add.reduceat(sample[np.argsort(owners, kind="stable")], np.cumsum(sizes) - sizes) / sizes[:, None]
-    return centres[np.argsort(nearest_centres(centres, centres[: isqrt(len(centres))]), kind="stable")]
+    return centres
 
 
 def _hartley(rows: np.ndarray) -> np.ndarray:

@@ -74,11 +74,11 @@ def test_each_size_of_vectors_is_searched_by_itself_and_every_cell_can_be_probed
 def test_ten_times_the_clustered_vectors_take_far_less_than_a_hundred_times_the_estimates(spark):
     dice, estimates = np.random.default_rng(3), []
     for size in (4000, 40_000):
-        points = dice.normal(size=(size // 50, 32))[dice.integers(size // 50, size=size)]
+        points = dice.normal(size=(size // 50, 64))[dice.integers(size // 50, size=size)]
         points += 0.3 * dice.normal(size=points.shape)
         table = spark.createDataFrame(vector_table(list(enumerate(points))))
         search = NeighbourSearch(OneBitIndex.build(table), table.where("vec_id % 100 = 0"), count=10)
-        probes = search.measure_probes(recall=0.95)
+        probes = search.measure_probes(recall=0.98)
         estimates.append(search.routes(search.queries, probes).agg(F.sum("n_codes")).first()[0])
     assert estimates[1] < 50 * estimates[0] and estimates[1] < 0.03 * size * size / 100
 
