@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import Columns, as_lists, map_chunks
@@ -23,6 +23,9 @@ MIN_EXAMPLES, MIN_SUPPORT, MIN_PRECISION = 1.5, 3.5, 0.6
 # There are so many more phrases than words that they need more examples, or some would tell by chance.
 MIN_PHRASE_EXAMPLES = 5.5
 
+# Telling terms are looked for in the examples that are at least this likely positive.
+MIN_CANDIDATE_TARGET = 0.1
+
 # A rarer positive class is favoured, so that it makes up this share of a sample if it has enough rows.
 MIN_POSITIVE_SHARE = 0.1
 
@@ -42,8 +45,8 @@ class Examples:
 def draw_examples(documents: DataFrame, targets: DataFrame, size: int, voters: Sequence[Voter] = ()) -> Examples:
     """Fetch a seeded sample of at most ``size`` documents, as counts of the terms that speak for the positive class.
 
-    ``targets`` has ``doc_id`` and ``target``, the probability of that class. Spark tallies all terms of the
-    sample, and every telling one is kept.
+    ``targets`` has ``doc_id`` and ``target``, the probability of that class. Spark tallies the terms,
+    and every telling one is kept.
     """
     sample = _distinct_sample(documents, targets, size)
     vocabulary = _telling_terms(sample)
@@ -69,26 +72,34 @@ def draw_examples(documents: DataFrame, targets: DataFrame, size: int, voters: S
 
 
 def _telling_terms(sample: DataFrame) -> pa.Array:
+    """The few likely positive examples name the candidates, and only those are tallied over the whole sample."""
+    least_examples = F.when(F.col("term").contains(" "), MIN_PHRASE_EXAMPLES).otherwise(MIN_EXAMPLES)
+    is_supported = (F.col("examples") >= least_examples) & (F.col("support") >= MIN_SUPPORT)
+    candidates = _supports(sample.where(F.col("target") >= MIN_CANDIDATE_TARGET), None, is_supported)
+    is_precise = F.col("support") >= MIN_PRECISION * F.col("occurrences")
+    supports = _supports(sample, pa.array(list(candidates), pa.string()), is_precise)
+    return pa.array(without_hollow_terms(supports), pa.string())
+
+
+def _supports(examples: DataFrame, vocabulary: pa.Array | None, is_kept: Column) -> dict[str, float]:
+    """The terms of ``vocabulary``, or of any, whose tallies meet a condition, by falling support."""
+
     def tally(chunk: pa.RecordBatch) -> Columns:
-        found = Wording(chunk["text"]).count()
+        found = Wording(chunk["text"]).count(vocabulary)
         positive, repeats = chunk["target"].to_numpy()[found.rows], np.minimum(found.counts, COUNTED_REPEATS)
         amounts = {"examples": positive, "support": positive * repeats, "occurrences": repeats}
-        sums = {name: np.bincount(found.terms, amount, len(found.vocabulary)) for name, amount in amounts.items()}
-        return {"term": found.vocabulary, **sums}
+        present = np.flatnonzero(np.bincount(found.terms))
+        sums = {name: np.bincount(found.terms, amount)[present] for name, amount in amounts.items()}
+        return {"term": found.vocabulary.take(present), **sums}
 
-    least_examples = F.when(F.col("term").contains(" "), MIN_PHRASE_EXAMPLES).otherwise(MIN_EXAMPLES)
-    telling = (
-        map_chunks(sample, tally, "term string, examples double, support double, occurrences double")
+    tallies = (
+        map_chunks(examples, tally, "term string, examples double, support double, occurrences double")
         .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in ("examples", "support", "occurrences")])
-        .where(F.col("examples") >= least_examples)
-        .where(F.col("support") >= F.greatest(F.lit(MIN_SUPPORT), MIN_PRECISION * F.col("occurrences")))
     )
-    # Storing the result frees the tallies' shuffle at once.
-    stored = materialize(telling.select("term", "support"))
-    supports = dict(sorted(stored.collect(), key=lambda row: (-row.support, row.term)))
-    release(stored)
-    return pa.array(without_hollow_terms(supports), pa.string())
+    kept = tallies.where(is_kept).select("term", "support").toArrow()
+    terms, supports = kept.sort_by([("support", "descending"), ("term", "ascending")]).columns
+    return dict(zip(terms.to_pylist(), supports.to_pylist()))
 
 
 def _distinct_sample(documents: DataFrame, targets: DataFrame, size: int) -> DataFrame:

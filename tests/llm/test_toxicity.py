@@ -59,7 +59,8 @@ def test_the_label_model_is_the_same_when_spark_sums_the_patterns(spark, monkeyp
 
 
 def test_terms_ignore_case_and_punctuation():
-    found = Wording(pa.array(["«Ärger», ÄRGER!!ärgern", "", "ärg"])).count(pa.array(["ärger", "ärg*", "ärger*"]))
+    wording = Wording(pa.array(["«Ärger», ÄRGER!!ärgern", "", "ärg"]))
+    found = wording.count(pa.array(["ärger", "ärg*", "ärger*"]))
     assert list(zip(found.rows, found.terms, found.counts)) == [(0, 0, 2), (0, 1, 3), (0, 2, 1)]
 
 
