@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from clipledger.llm.batches import Columns, as_lists, list_sizes, map_chunks
+from clipledger.llm.batches import Columns, as_lists, list_sizes, map_chunks, slabs
 from clipledger.llm.documents import plain_texts
 from clipledger.llm.tokenizing import ByteTokenizer, JointEncoder
 
@@ -39,6 +39,9 @@ _MARKS = ",|;"
 
 LINK_CHUNK_BYTES = 2**21
 
+# A join of so many tokens keeps its hash table in the processor's cache.
+JOINED_TOKENS = 2**15
+
 
 def _token_ends(ids: pa.ListArray, sizes: pa.Array, side: str) -> pa.Table:
     """Per token: its text's ``row``, its ``end`` there in bytes, and as ``side`` its place among all tokens."""
@@ -59,8 +62,12 @@ class _Groups:
 
     @classmethod
     def of(cls, ids: dict[str, pa.ListArray], sizes: dict[str, pa.Array]) -> "_Groups":
-        a_ends, b_ends = (_token_ends(ids[side], sizes[side], side) for side in "ab")
-        joined = a_ends.join(b_ends, ["row", "end"], join_type="inner", use_threads=False)
+        ends, parts = {side: _token_ends(ids[side], sizes[side], side) for side in "ab"}, []
+        firsts = {side: ids[side].offsets.to_numpy() for side in "ab"}
+        for texts in slabs(list_sizes(ids["a"]), JOINED_TOKENS):
+            a_ends, b_ends = (ends[side][firsts[side][texts.start] : firsts[side][texts.stop]] for side in "ab")
+            parts.append(a_ends.join(b_ends, ["row", "end"], join_type="inner", use_threads=False))
+        joined = pa.concat_tables(parts)
         in_order = np.argsort(joined["a"].to_numpy(), kind="stable")
         links = {name: joined[name].to_numpy()[in_order] for name in joined.column_names}
         return cls(ids, links, np.bincount(links["row"], minlength=len(ids["a"])))

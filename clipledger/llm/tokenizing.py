@@ -1,7 +1,9 @@
 """Tokenizers whose tokens stand for known bytes, applied to Arrow arrays of texts."""
 
-import os
+import json
+import re
 from collections.abc import Sequence
+from functools import cached_property
 from pathlib import Path
 from typing import Protocol
 
@@ -9,17 +11,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from clipledger.llm.batches import as_bytes, as_lists, byte_lengths, list_sizes, slabs
 
 # The memory in which a task keeps the ids of words, and the text that a tokenizer is given in one call.
-REMEMBERED_BYTES, ENCODED_BYTES = 2**26, 2**16
+REMEMBERED_BYTES, ENCODED_BYTES = 2**25, 2**16
 
 _IDS = pa.list_(pa.int32())
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _WIDE_SPACES = [int.from_bytes(chr(code).encode()) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
+# How byte-level tokenizers split a text, and the texts that every regex engine splits alike by it.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PLAIN_TEXT = re.compile(r"[\n\x20-\x7E\xA1-\u024F]{1,200}")
+
 
 class ByteTokenizer(Protocol):
     """A tokenizer with the bytes that each of its ids spells."""
@@ -31,23 +38,58 @@ class ByteTokenizer(Protocol):
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE, from a file of the ``tokenizers`` library."""
+    """A byte-level BPE, from a file of the ``tokenizers`` library.
+
+    Short Latin texts go to ``tiktoken``, which is five times as fast, if the file is one for which both agree.
+    """
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = Path(path).read_bytes()
+        tokenizer = Tokenizer.from_buffer(self._definition)
         # Visible bytes are written as themselves, and the others, in their order, as the code points from 256 on.
         invisible = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
         restored = dict(enumerate(invisible, start=256))
-        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self.spellings = pa.array([entry.translate(restored).encode("latin-1", "replace") for entry in entries])
+        self._rank_count = _rank_count(tokenizer, json.loads(self._definition))
+
+    @cached_property
+    def _by_merges(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _by_ranks(self) -> Encoding:
+        ranks = dict(zip(self.spellings.tolist(), range(self._rank_count)))
+        return Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        # A task has one core, and the second setting is lost on the way to it.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer.encode_special_tokens = True
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return list(map(self._encode, texts))
+
+    def _encode(self, text: str) -> list[int]:
+        if self._rank_count and _PLAIN_TEXT.fullmatch(text):
+            return self._by_ranks.encode_ordinary(text)
+        # This setting would be lost on the way to a task.
+        self._by_merges.encode_special_tokens = True
+        return self._by_merges.encode(text, add_special_tokens=False).ids
+
+
+def _rank_count(tokenizer: Tokenizer, definition: dict) -> int:
+    """The number of ordinary ids if the tokenizer just joins the neighbours that spell the lowest id, or else 0.
+
+    That is so if ids follow the order of the merges, and the merges turn each entry's own text into that entry.
+    """
+    model, splitting = definition["model"], definition["pre_tokenizer"] or {}
+    merged = ["".join(merge).replace(" ", "") for merge in model.get("merges", [])]
+    is_plain = (
+        splitting.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
+        and not (definition["normalizer"] or model.get("ignore_merges"))
+        and all(token["special"] for token in definition["added_tokens"])
+        and all([token.id for token in tokenizer.model.tokenize(entry)] == [n] for n, entry in enumerate(merged, 256))
+    )
+    return 256 + len(merged) if merged and is_plain else 0
 
 
 class PieceTokenizer:
@@ -70,8 +112,8 @@ class PieceTokenizer:
 
 def _faithful_ids(tokenizer: ByteTokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, or null where they do not spell it."""
-    calls = slabs(byte_lengths(texts), ENCODED_BYTES)
-    ids = pa.chunked_array((tokenizer.encode(texts[call].tolist()) for call in calls), _IDS).combine_chunks()
+    calls = (texts[some].to_numpy(zero_copy_only=False).tolist() for some in slabs(byte_lengths(texts), ENCODED_BYTES))
+    ids = pa.chunked_array(map(tokenizer.encode, calls), _IDS).combine_chunks()
     spelled = pc.binary_join(as_lists(tokenizer.spellings.take(ids.flatten()), list_sizes(ids)), b"")
     return pc.if_else(pc.equal(spelled, texts.cast(pa.binary())), ids, None)
 

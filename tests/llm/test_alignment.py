@@ -1,5 +1,6 @@
 """The alignment of two tokenizers against a plain walk through both token lists."""
 
+import json
 import re
 from collections import Counter, defaultdict
 from copy import copy
@@ -132,6 +133,20 @@ def test_counts_are_of_tokens_that_end_alike_and_serve_other_texts(spark):
     assert tuples(link_support(other, counts), "n_links", "n_best", "count_sum") == [(2, 1, 2)]
 
 
+def test_a_file_whose_ids_are_not_its_ranks_is_encoded_by_its_merges(tmp_path):
+    definition = json.loads(A.to_str())
+    vocabulary = definition["model"]["vocab"]
+    vocabulary["in"], vocabulary["ng"] = vocabulary["ng"], vocabulary["in"]
+    (tmp_path / "swapped.json").write_text(json.dumps(definition))
+    texts, swapped = [" qingzing", " xinging"], Tokenizer.from_str(json.dumps(definition))
+    assert ByteLevelTokenizer(tmp_path / "swapped.json").encode(texts) == [swapped.encode(text).ids for text in texts]
+
+
+def test_every_latin_character_is_split_alike_by_both_libraries():
+    texts = [f" a{sign}{sign} {sign}1 .{sign}'s\n{sign}" for sign in map(chr, range(0x300))]
+    assert _tokenizers()[0].encode(texts) == [A.encode(text).ids for text in texts]
+
+
 @settings(deadline=None, max_examples=150, database=None)
 @given(st.lists(st.lists(st.text("   \n\t\x1c\xa0 　▁'sthe1.é日😀", max_size=25), min_size=1), max_size=3))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(chunks):
