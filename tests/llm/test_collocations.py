@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from clipledger.llm import collocations, phrase_counts, queries, ranking
+from clipledger.llm import collocations, phrase_counts, queries, ranking, sql
 from clipledger.llm.collocations import CollocationRules, PhraseSearch, cut_score, mine_collocations
 from tests.comparing import tuples
-from tests.llm.corpus import document, frame, identified, lower, odd_documents, prose, write_corpus
+from tests.llm.corpus import document, frame, identified, lower, odd_documents, prose, sql_tuples, write_corpus
 from tests.rows import stored_rows
 
 
@@ -60,6 +60,7 @@ def _with_set_phrases(seed: int) -> list[dict]:
 def test_the_query_on_realistic_documents(spark, sample_dir):
     expected = _brute_force(stored_rows(sample_dir, "documents"), CollocationRules())
     assert expected and tuples(queries.top_collocations(spark, sample_dir)) == expected
+    assert sql_tuples(sql.TOP_COLLOCATIONS, sample_dir) == expected
 
 
 def test_bounds_spare_most_phrases_and_lose_none(spark, monkeypatch):
