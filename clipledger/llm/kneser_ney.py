@@ -201,14 +201,16 @@ class KneserNeyModel:
         settings, (weights,) = load_tables(spark, path, "weights")
         return cls(weights, **settings)
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, halvings: int = 0) -> DataFrame:
         """``doc_id``, ``n_tokens`` (words and the end mark), ``log10_probability`` and ``perplexity``.
 
         A null or empty text is just its end mark. Rows that share a ``doc_id`` give one result, their mean.
+        For few documents, ``halvings`` shrinks what every task gets, and leaves more lookups to the join.
         """
-        head = most_frequent(self.weights, "demand", FREQUENT_GRAMS)
+        head = most_frequent(self.weights, "demand", FREQUENT_GRAMS >> halvings)
+        screen = self._screen(halvings)
         shared = documents.sparkSession.sparkContext.broadcast(
-            (pd.Index(head["key"].to_numpy()), np.append(head["log10_probability"].to_numpy(), 0.0), self._screen())
+            (pd.Index(head["key"].to_numpy()), np.append(head["log10_probability"].to_numpy(), 0.0), screen)
         )
         order = self.order
 
@@ -237,9 +239,10 @@ class KneserNeyModel:
             F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity"),
         )
 
-    def _screen(self) -> np.ndarray:
+    def _screen(self, halvings: int) -> np.ndarray:
         """A Bloom filter of the model's keys, each with four bits in one word. Most n-grams of new text fail it."""
         size = min(1 << (self.gram_count // GRAMS_PER_SCREEN_WORD).bit_length(), MAX_SCREEN_WORDS)
+        size = max(size >> halvings, 1)
         bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(key, {shift}) & 63))" for shift in _SCREEN_SHIFTS)
         position = F.col("key").bitwiseAND(size - 1).cast("int").alias("position")
         # Storing the result first frees its shuffle before the much larger one of scoring begins.
