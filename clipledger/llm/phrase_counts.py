@@ -6,6 +6,7 @@ spaces and tabs. A phrase is a run of words within a piece, written with single
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.llm.batches import Columns, Words, as_bytes, map_chunks
+from clipledger.llm.batches import Columns, Words, as_bytes, byte_lengths, map_chunks, slabs
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
@@ -32,8 +33,10 @@ MAX_SLOTS = 2**22
 # Work per distinct word repeats in every chunk of text, so these are larger than usual.
 TEXT_CHUNK_BYTES = 2**22
 
+# The counts of its chunks that a task gathers before it merges them and hands them on.
+MERGED_BYTES = 2**26
+
 _FOLDED = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS)).lower()
-_COUNTS = "lang string, phrase string, count long"
 
 # Distinct phrases and their counts.
 Tally = tuple[pa.Array, np.ndarray]
@@ -122,19 +125,44 @@ class Screen:
             facts = self._facts(keys)
 
 
+def _words_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    """Each language of each chunk of texts, with its words there."""
+    for batch in batches:
+        for chunk in (batch[slab] for slab in slabs(byte_lengths(batch["text"]), TEXT_CHUNK_BYTES)):
+            for language in chunk["lang"].unique().tolist():
+                yield language, _pieces(chunk["text"].filter(pc.equal(chunk["lang"], language)))
+
+
+def _drained(gathered: dict[str, list[pa.Table]]) -> Iterator[pa.RecordBatch]:
+    """Take out each language's counts and add them up. A ``key`` is the language, a line end and the phrase."""
+    while gathered:
+        language, counts = gathered.popitem()
+        counts = pa.concat_tables(counts).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+        for batch in counts.to_batches():
+            key = pc.binary_join_element_wise(language, batch["phrase"], "\n")
+            yield pa.record_batch({"key": key, "count": batch["count_sum"]})
+
+
 def _counted(texts: DataFrame, count: Callable[[str, Words], Iterable[Tally]]) -> DataFrame:
     """Merge what ``count`` finds in each language's words, chunk by chunk, into ``lang``, ``phrase`` and ``count``."""
 
-    def count_chunk(chunk: pa.RecordBatch) -> Columns:
-        found = []
-        for language in chunk["lang"].unique().tolist():
-            words = _pieces(chunk["text"].filter(pc.equal(chunk["lang"], language)))
-            found += [(pa.repeat(language, len(counts)), phrases, counts) for phrases, counts in count(language, words)]
-        languages, phrases, counts = zip(*found)
-        return {"lang": pa.concat_arrays(languages), "phrase": pa.concat_arrays(phrases), "count": np.hstack(counts)}
-
-    partial = map_chunks(texts, count_chunk, _COUNTS, chunk_bytes=TEXT_CHUNK_BYTES)
-    return partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = defaultdict(list), 0
+        for language, words in _words_by_language(batches):
+            for phrases, counts in count(language, words):
+                gathered[language].append(pa.table({"phrase": phrases, "count": counts}))
+                size += phrases.nbytes + counts.nbytes
+            if size > MERGED_BYTES:
+                yield from _drained(gathered)
+                size = 0
+        yield from _drained(gathered)
+        pa.default_memory_pool().release_unused()
+
+    # Tasks have merged their counts already. Partitioning first spares Spark a hash table that would only do so again.
+    partial = texts.mapInArrow(count_task, "key string, count long").repartition("key")
+    totals, phrase = partial.groupBy("key").agg(F.sum("count").alias("count")), F.substring_index("key", "\n", -1)
+    language = F.left("key", F.length("key") - F.length(phrase) - 1)
+    return totals.select(language.alias("lang"), phrase.alias("phrase"), "count")
 
 
 def count_words(texts: DataFrame) -> DataFrame:

@@ -92,6 +92,19 @@ def test_ties_at_the_end_of_a_list_are_settled(spark, monkeypatch):
     assert tuples(mine_collocations(frame(spark, rows), rules)) == [("en", 1, "é b", 4, 4, 4, 16, 4000)]
 
 
+@pytest.mark.parametrize("merged_bytes", [1, 2**20])
+def test_counts_do_not_depend_on_when_a_task_hands_them_on(spark, monkeypatch, merged_bytes):
+    monkeypatch.setattr(phrase_counts, "MERGED_BYTES", merged_bytes)
+    languages = ["en", "", "\n", "two\nlines", "ü"]
+    rows = [document(number, prose(number, 30, vocabulary=20), lang) for number, lang in enumerate(languages * 4)]
+    expected = []
+    for lang, counts in _all_counts(rows, CollocationRules()).items():
+        words = {run[0]: count for run, count in counts.items() if len(run) == 1}
+        expected += [(lang, *entry) for entry in (words | {"": sum(words.values())}).items()]
+    counted = phrase_counts.count_words(frame(spark, rows).select("lang", "text"))
+    assert sorted(tuples(counted)) == sorted(expected)
+
+
 def test_odd_documents(spark):
     rows = [*odd_documents(), *[document(50, "Ä\tB\xa0c \x1c😀 \x00\x0bd e\x0cf\rg h;i", lang="")] * 2]
     rules = CollocationRules(min_count=2, max_words=3, top=5000)
