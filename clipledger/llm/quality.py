@@ -12,8 +12,6 @@ from clipledger.llm.kneser_ney import KneserNeyModel
 from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.scratch import materialize, release
 
-TRUSTED_DOCUMENTS = 5_000
-
 # Thresholds lie on a grid with this many steps per power of ten. That bounds the state of an exact quantile.
 STEPS_PER_DECADE = 2_000
 
@@ -35,18 +33,18 @@ def _texts(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> Data
 def fit_trusted_model(
     documents: DataFrame,
     trusted: DataFrame,
-    max_documents: int | None = TRUSTED_DOCUMENTS,
+    max_documents: int | None = None,
     order: int = 3,
     seed: int = 0,
 ) -> KneserNeyModel:
-    """Train on the documents whose ``doc_id`` is in ``trusted``: on a seeded ``max_documents`` of them, or on all."""
+    """Train on all documents whose ``doc_id`` is in ``trusted``, or if asked on a seeded ``max_documents`` of them."""
     return KneserNeyModel.fit(_texts(documents, _drawn(documents, trusted, max_documents, seed)), order)
 
 
 def unbiased_perplexities(
     documents: DataFrame,
     trusted: DataFrame,
-    max_documents: int | None = TRUSTED_DOCUMENTS,
+    max_documents: int | None = None,
     order: int = 3,
     seed: int = 0,
 ) -> DataFrame:
@@ -58,7 +56,7 @@ def unbiased_perplexities(
     is_first = uniform("half", seed, "doc_id") < 0.5
     first, second = (_drawn(documents, trusted.where(half), max_documents, seed) for half in (is_first, ~is_first))
     second_model = KneserNeyModel.fit(_texts(documents, second), order)
-    of_first = materialize(second_model.score(_texts(documents, first), halvings=3))
+    of_first = materialize(second_model.score(_texts(documents, first)))
     release(second_model.weights)
     first_model = KneserNeyModel.fit(_texts(documents, first), order)
     return first_model.score(_texts(documents, first, "left_anti")).union(of_first)

@@ -7,7 +7,7 @@ from statistics import median
 
 import pytest
 
-from clipledger.llm import kneser_ney, queries
+from clipledger.llm import kneser_ney, queries, recipe
 from clipledger.llm.kneser_ney import KneserNeyModel, discounts
 from clipledger.llm.quality import classify_quality, fit_trusted_model
 from tests.comparing import dicts, tuples
@@ -85,6 +85,21 @@ def test_without_trusted_text_everything_stays(spark):
     assert tuples(classify_quality(frame(spark, []), model)) == []
 
 
+def test_every_trusted_document_is_learned_from_however_many_there_are(spark):
+    texts = {n: f"own{n} shared{n % 7}" for n in range(18_000)}
+    trusted = {n for n in texts if zlib.crc32(str(n).encode()) % 3 != 1}
+    first = {n for n in trusted if draw("half", n) < 0.5}
+    models = [Textbook([texts[n] for n in half], order=3) for half in (first, trusted - first)]
+    expected = {}
+    for n, text in texts.items():
+        model = models[n in first]
+        expected[n] = math.fsum(math.log10(model.probability(gram)) for gram in model.grams(text))
+
+    documents = frame(spark, [document(n, text) for n, text in texts.items()])
+    verdicts = recipe.quality_verdicts(documents, documents.selectExpr("doc_id", "1 AS quality"))
+    assert dict(tuples(verdicts, "doc_id", "log10_probability")) == pytest.approx(expected)
+
+
 @pytest.fixture(scope="module")
 def result(spark, sample_dir) -> list[dict]:
     return dicts(queries.perplexity_quality(spark, sample_dir))
