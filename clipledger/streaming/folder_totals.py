@@ -1,20 +1,24 @@
 """Channel totals of a live catalog folder, which stay right when the folder is rewritten."""
 
+from dataclasses import replace
+from math import ceil
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
 from clipledger.filesystem import Location, draft_of, glob_escaped
 from clipledger.plans.constants import constant_table
-from clipledger.plans.scratch import scratch_scope
+from clipledger.plans.scratch import materialize_counted, scratch_scope
 from clipledger.schemas import table_schema
 from clipledger.sources.catalog import Batches
 from clipledger.sources.csv_writer import is_published
 from clipledger.sources.folders import Listing, is_csv_file, is_parquet_batch
 from clipledger.sources.keyed_table import KeyedTable
-from clipledger.streaming.arrivals import FILES_PER_BATCH
+from clipledger.streaming.arrivals import FILES_PER_BATCH, without_listing_jobs
 from clipledger.streaming.totals import TOTALLED_COLUMNS, ChannelTotals
 
 _NAMES = table_schema(name=StringType())
@@ -39,28 +43,32 @@ class FolderChannelTotals(ChannelTotals):
         super().__init__(spark, folder)
         self.watched = Location(spark, watched)
         self.counted = KeyedTable(self.folder / "counted_batches", _NAMES, ["name"])
+        self._keeps_running, self._has_caught_up = True, False
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        self._catch_up()
+        # Without an interval the stream tells only of what was there at its start, and one catch-up counts all that.
+        if self._keeps_running or not self._has_caught_up:
+            self._catch_up()
+
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._keeps_running, self._has_caught_up = bool(every), False
+        return super().start(arrivals, every)
 
     def run(self, arrivals: DataFrame, every: str | None = None) -> DataFrame:
-        query = self.start(arrivals, every)
-        query.awaitTermination()
-        if not any(progress.durationMs.get("addBatch") for progress in query.recentProgress):
-            # The stream is told of no hidden name, and of no batch that was merely taken away.
-            self._catch_up()
+        with without_listing_jobs(self.spark):
+            self.start(arrivals, every).awaitTermination()
+            if not self._has_caught_up:
+                # The stream is told of no hidden name, and of no batch that was merely taken away.
+                self._catch_up()
         return self.result()
 
     def _catch_up(self) -> None:
         is_behind = True
         while is_behind:
             with scratch_scope(self.spark):
-                number = self.counted.next_epoch()
-                is_behind = bool(self._stored_step(number)) or self._store_step(number)
-                if step := self._stored_step(number):
-                    records, names = (self.spark.read.parquet(glob_escaped(step / of)) for of in ("records", "names"))
-                    self.count(records, number, anew=step.name.endswith(_ANEW))
-                    self.counted.upsert(names, number, anew=step.name.endswith(_ANEW))
+                self._finish_step()
+                is_behind = self._count_listed()
+        self._has_caught_up = True
 
     def _step(self, number: int, kind: str) -> Location:
         return self.folder / "steps" / f"{number:012d}.{kind}"
@@ -68,21 +76,32 @@ class FolderChannelTotals(ChannelTotals):
     def _stored_step(self, number: int) -> Location | None:
         return next(filter(Location.exists, (self._step(number, kind) for kind in (_MORE, _ANEW))), None)
 
-    def _store_step(self, number: int) -> bool:
-        """Read the next batches that are not counted, if any, and tell whether there may be more."""
+    def _count_listed(self) -> bool:
+        """Count the new batches of one listing, step by step, and tell whether there may be more."""
         # The folder is missing for a moment while it is rewritten.
         if not self.watched.exists():
             return False
-        listing, counted = Listing.of(self.watched), self.counted.read()
-        present = listing.entries.where(is_csv_file() | is_parquet_batch()).select("name")
+        # Both sets of names grow with the folder, so neither is broadcast with every micro-batch.
+        listing, counted = Listing.of(self.watched), self.counted.read().hint("merge")
+        present = listing.entries.where(is_csv_file() | is_parquet_batch())
         anew = not counted.join(present, "name", "left_anti").isEmpty()
         new = present if anew else present.join(counted, "name", "left_anti")
         new = new.where(is_published(F.col("name"), [self.watched / name for name in listing.facts.drafts]))
-        names = [row.name for row in new.orderBy("name").take(FILES_PER_BATCH)]
-        if not (names or anew):
-            return False
+        new, new_count = materialize_counted(new)
 
-        step = self._step(number, _ANEW if anew else _MORE)
+        names: list[str] = []
+        for step_no in range(max(ceil(new_count / FILES_PER_BATCH), int(anew))):
+            waiting = new.where(F.col("name") > names[-1]) if names else new
+            names = [row.name for row in waiting.select("name").orderBy("name").take(FILES_PER_BATCH)]
+            with scratch_scope(self.spark):
+                if not self._store_step(replace(listing, entries=new), names, anew and not step_no):
+                    return True
+                self._finish_step()
+        return new_count >= FILES_PER_BATCH
+
+    def _store_step(self, listing: Listing, names: list[str], anew: bool) -> bool:
+        """Read the named batches as the next step, and tell whether they were still there."""
+        step = self._step(self.counted.next_epoch(), _ANEW if anew else _MORE)
         try:
             with draft_of(step) as draft:
                 rows = Batches(listing.named(names)).rows(TOTALLED_COLUMNS)
@@ -93,5 +112,13 @@ class FolderChannelTotals(ChannelTotals):
             # A rewrite may have archived the batches since they were listed.
             if all((self.watched / name).exists() for name in names):
                 raise
-            return True
-        return len(names) == FILES_PER_BATCH
+            return False
+        return True
+
+    def _finish_step(self) -> None:
+        """Bring the tables up to date with the next step, if it has been stored."""
+        number = self.counted.next_epoch()
+        if step := self._stored_step(number):
+            records, names = (self.spark.read.parquet(glob_escaped(step / of)) for of in ("records", "names"))
+            self.count(records, number, anew=step.name.endswith(_ANEW))
+            self.counted.upsert(names, number, anew=step.name.endswith(_ANEW))

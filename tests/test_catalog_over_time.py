@@ -6,6 +6,7 @@ The broken files in here are made up for the tests.
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from clipledger.filesystem import Location
@@ -16,7 +17,7 @@ from clipledger.sources.catalog import Batches, Rewrite, read_videos
 from clipledger.sources.inputs import read_url_list
 from clipledger.sources.keyed_table import KeyedTable
 from clipledger.sources.report_file import read_report
-from clipledger.streaming import folder_totals
+from clipledger.streaming import arrivals, folder_totals
 from clipledger.streaming.totals import CHANNEL_TOTALS
 from tests.comparing import tuples, values
 from tests.rows import (
@@ -92,6 +93,31 @@ def test_a_compaction_between_listing_and_reading_does_not_stop_the_watch(spark,
     assert _watched(spark, tmp_path) == [("C", 1, 1, 100)]
 
 
+def test_the_watch_runs_no_task_per_file(spark, tmp_path):
+    def tasks_so_far() -> int:
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    write_files(tmp_path / "live", {f"m{n}.csv": _batch(a=1) for n in range(300)})
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    tasks, threshold = tasks_so_far(), spark.conf.get(setting)
+    assert _watched(spark, tmp_path) == [("C", 300, 1, 300)]
+    assert tasks_so_far() - tasks < 300
+    assert spark.conf.get(setting) == threshold
+
+
+def test_a_backlog_is_not_listed_again_for_every_step(spark, tmp_path, monkeypatch):
+    for module in (arrivals, folder_totals):
+        monkeypatch.setattr(module, "FILES_PER_BATCH", 2)
+    write_files(tmp_path / "live", {f"m{n}.csv": _batch(a=10**n) for n in range(5)})
+    listings, write_listing = [], Location.write_listing
+    monkeypatch.setattr(Location, "write_listing", lambda *arguments: listings.append(write_listing(*arguments)))
+    assert _watched(spark, tmp_path) == [("C", 5, 1, 11111)]
+    assert len(listings) == 2
+
+    (tmp_path / "live" / "m0.csv").unlink()
+    assert _watched(spark, tmp_path) == [("C", 4, 1, 11110)]
+
+
 def test_a_keyed_table_that_starts_anew_stays_so_across_merges(spark, tmp_path):
     schema = table_schema(**{name: CHANNEL_TOTALS[name].dataType for name in ("channel_id", "row_count")})
     table = KeyedTable(Location(spark, tmp_path), schema, ["channel_id"], merge_every=2)
