@@ -1,7 +1,6 @@
 """Themes that are finer than categories and topics, found by clustering the words of videos."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from clipledger.learning.examples import video_words
 from clipledger.learning.vectors import sparse_vectors
 from clipledger.operators.dedup import unique_videos
 from clipledger.plans.joins import spread_join
+from clipledger.plans.ordered import row_number, scan_groups
 from clipledger.plans.scratch import materialize, materialize_counted
 from clipledger.plans.top import top_per_group
 
@@ -19,6 +19,9 @@ FEATURES = 2**14
 # A word of a single video cannot tie it to another.
 MIN_WORD_VIDEOS = 2
 
+# The most words whose weights are broadcast. Only the uses of rarer words are shuffled to find theirs.
+MAX_BROADCAST_WORDS = 250_000
+
 # The weight left to a word that all categories use alike, relative to one that sets categories apart.
 FILLER_WEIGHT = 0.05
 
@@ -42,13 +45,12 @@ def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1, iterati
             "views",
         )
     )
-    uses = worded.select("video_id", F.explode("words").alias("word"))
-    uses, use_count = materialize_counted(spread_join(uses, _word_weights(worded, video_count), "word"))
+    weights, word_count = materialize_counted(_word_weights(worded, video_count))
     themes = min(themes, video_count // MIN_VIDEOS_PER_THEME)
-    if use_count and themes > 1:
-        members = _cluster(uses, themes, seed, iterations)
+    if word_count and themes > 1:
+        members = _cluster(_weighted_uses(worded, _with_indices(weights), word_count), themes, seed, iterations)
     else:
-        members = uses.select("video_id", F.lit(0).alias("theme_no")).limit(0)
+        members = worded.select("video_id", F.lit(0).alias("theme_no")).limit(0)
 
     cells = (
         worded.join(members, "video_id", "left")
@@ -56,7 +58,7 @@ def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1, iterati
         .agg(F.count("*").alias("videos"), F.sum("length_seconds").alias("seconds"), F.sum("views").alias("views"))
     )
     main = F.min(F.when(is_filled("category"), F.struct(-F.col("videos"), "category", "videos")))
-    return cells.join(_keywords(uses, members), "theme_no", "left").groupBy("theme_no", "keywords").agg(
+    return cells.join(_keywords(worded, weights, members), "theme_no", "left").groupBy("theme_no", "keywords").agg(
         F.sum("videos").alias("video_count"),
         total_hours("seconds").alias("total_hours"),
         total("views").alias("total_views"),
@@ -66,7 +68,7 @@ def discover_themes(videos: DataFrame, themes: int = 100, seed: int = 1, iterati
 
 
 def _word_weights(worded: DataFrame, video_count: int) -> DataFrame:
-    """Every telling ``word`` with a ``weight``: its inverse document frequency, reduced if it looks like filler.
+    """Every telling ``word``, its ``videos`` and a ``weight``: its inverse document frequency, reduced for filler.
 
     A catalog mixes too many languages for lists of stop words. Filler is recognised instead by being
     spread over the categories as the videos are, which the Kullback-Leibler divergence measures.
@@ -81,32 +83,51 @@ def _word_weights(worded: DataFrame, video_count: int) -> DataFrame:
         .groupBy("word")
         .agg(videos.alias("videos"), weight.alias("weight"))
         .where((F.col("videos") >= MIN_WORD_VIDEOS) & (F.col("weight") > 0))
-        .select("word", "weight")
     )
 
 
+def _with_indices(weights: DataFrame) -> DataFrame:
+    """Add the ``index`` of each word's feature. The most used features come first, so they lie together in memory."""
+    hashed = weights.withColumn("feature", F.pmod(F.xxhash64("word"), F.lit(FEATURES)))
+    features = hashed.groupBy("feature").agg((-F.sum("videos")).alias("rarity"))
+    ranked = scan_groups(features, [], ["rarity", "feature"], place=row_number())
+    indices = ranked.select("feature", (F.col("place") - 1).alias("index"))
+    return hashed.join(F.broadcast(indices), "feature").drop("feature")
+
+
+def _weighted_uses(worded: DataFrame, weights: DataFrame, word_count: int) -> DataFrame:
+    """``video_id``, ``word``, ``weight`` and ``index`` for each use of a telling word."""
+    uses = worded.select("video_id", F.explode("words").alias("word"))
+    if word_count <= MAX_BROADCAST_WORDS:
+        return uses.join(F.broadcast(weights.drop("videos")), "word")
+    frequent = weights.orderBy(F.desc("videos"), "word").limit(MAX_BROADCAST_WORDS)
+    frequent = F.broadcast(materialize(frequent.drop("videos")))
+    rare = spread_join(uses.join(frequent, "word", "left_anti"), weights.drop("videos"), "word")
+    return uses.join(frequent, "word").unionByName(rare)
+
+
 def _cluster(uses: DataFrame, themes: int, seed: int, iterations: int) -> DataFrame:
     """``video_id`` and ``theme_no``, by spherical k-means on the weighted words."""
-    index = F.pmod(F.xxhash64("word"), F.lit(FEATURES)).alias("index")
-    entries = uses.groupBy("video_id", index).agg(F.sum("weight").alias("value"))
-    weights = sparse_vectors(entries, ["video_id"], FEATURES)
-    vectors = Normalizer(inputCol="features", outputCol="direction").transform(weights)
+    entries = uses.select("video_id", "index", F.col("weight").alias("value"))
+    vectors = sparse_vectors(entries, ["video_id"], FEATURES, unit_length=True)
     model = KMeans(
         k=themes,
         seed=seed,
         initMode="random",
         distanceMeasure="cosine",
-        solver="row",
+        # A block of videos meets one centre at a time, which unlike all centres fits the processor's cache.
+        solver="block",
         maxIter=iterations,
-        featuresCol="direction",
         predictionCol="theme_no",
     ).fit(vectors)
     return materialize(model.transform(vectors).select("video_id", "theme_no"))
 
 
-def _keywords(uses: DataFrame, members: DataFrame) -> DataFrame:
+def _keywords(worded: DataFrame, weights: DataFrame, members: DataFrame) -> DataFrame:
     """``theme_no`` and ``keywords``: the words that weigh the most over the theme's videos."""
-    weights = uses.join(members, "video_id").groupBy("theme_no", "word").agg(F.sum("weight").alias("weight"))
-    best = top_per_group(weights, ["theme_no"], [F.round("weight", 6).desc(), "word"], KEYWORDS_PER_THEME)
+    uses = worded.join(members, "video_id").select("theme_no", F.explode("words").alias("word"))
+    counted = spread_join(uses.groupBy("theme_no", "word").count(), weights, "word")
+    weighed = counted.select("theme_no", "word", (F.col("count") * F.col("weight")).alias("weight"))
+    best = top_per_group(weighed, ["theme_no"], [F.round("weight", 6).desc(), "word"], KEYWORDS_PER_THEME)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("theme_no").agg(join_list(in_order).alias("keywords"))

@@ -3,23 +3,51 @@
 from collections.abc import Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipledger.functions.values import computed_once
 from clipledger.plans.scratch import scratch_path
 
 
-def sparse_vectors(entries: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """A stored table of the ``keys`` and their ``features``, from rows with a distinct ``index`` and a ``value``."""
+def sparse_vectors(entries: DataFrame, keys: Sequence[str], size: int, unit_length: bool = False) -> DataFrame:
+    """A stored table of the ``keys`` and their ``features``, from rows with an ``index`` and a non-zero ``value``.
+
+    Values that share an index are added up. With ``unit_length``, each vector is divided by its Euclidean length.
+    """
     entry = F.struct(F.col("index").cast("int").alias("index"), F.col("value").cast("double").alias("value"))
     rows = entries.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    rows = _summed_by_index(rows.select(*keys, "entries.index", "entries.value"))
+    if unit_length:
+        length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value * value))
+        rows = rows.withColumn("length", computed_once(length))
+        rows = rows.withColumn("values", F.transform("values", lambda value: value / F.col("length")))
     # No built-in function makes a sparse vector, but its stored form can be read back as one.
     stored_form = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(size).alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.col("entries.value").alias("values"),
+        "indices",
+        "values",
     )
     path = scratch_path(entries.sparkSession)
     rows.select(*keys, stored_form.alias("features")).write.parquet(path)
     return entries.sparkSession.read.schema(rows.select(*keys).schema.add("features", VectorUDT())).parquet(path)
+
+
+def _summed_by_index(rows: DataFrame) -> DataFrame:
+    """From the sorted list ``index`` and the list ``value``: the distinct ``indices`` and their summed ``values``."""
+    count = F.size("index")
+
+    def is_border(place: Column) -> Column:
+        return ~F.get("index", place).eqNullSafe(F.get("index", place - 1))
+
+    def run_sum(index: Column, run: Column) -> Column:
+        start, end = F.get("borders", run), F.get("borders", run + 1)
+        return F.aggregate(F.slice("value", start + 1, end - start), F.lit(0.0), lambda so_far, value: so_far + value)
+
+    has_repeats = F.size("indices") < count
+    return (
+        rows.withColumn("indices", computed_once(F.array_distinct("index")))
+        .withColumn("borders", computed_once(F.when(has_repeats, F.filter(F.sequence(F.lit(0), count), is_border))))
+        .withColumn("values", F.when(has_repeats, F.transform("indices", run_sum)).otherwise(F.col("value")))
+    )

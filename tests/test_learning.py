@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -11,6 +12,7 @@ import pytest
 from clipledger.functions.values import distinct_terms
 from clipledger.learning import classify, recommend, segments, themes, uploads, views
 from clipledger.learning.examples import video_words
+from clipledger.learning.vectors import sparse_vectors
 from clipledger.operators.dedup import unique_videos
 from clipledger.queries import predictions
 from tests.comparing import dicts, sql_rows, tuples, values
@@ -258,6 +260,37 @@ def test_themes_recover_subjects_that_are_finer_than_the_categories(spark, categ
     assert sizes == {"": 1, **dict.fromkeys(subjects, 80)}
 
 
+def test_themes_store_no_row_per_word_and_lose_no_word_that_is_not_broadcast(spark, monkeypatch, plans):
+    dice = random.Random(0)
+    rows = [
+        video(f"{name}{n}", title=" ".join(name + end for end in dice.sample("abcdefghij", 5)))
+        for name in ("cook", "hike")
+        for n in range(40)
+    ]
+    vectors = []
+
+    def recorded(*arguments, **options):
+        stored = sparse_vectors(*arguments, **options)
+        vectors.append(dict(stored.collect()))
+        return stored
+
+    monkeypatch.setattr(themes, "sparse_vectors", recorded)
+    found = themes.discover_themes(table(spark, "videos", rows), themes=4)
+    assert not re.search(r"FileScan parquet \[(word#\d+,video_id#|video_id#\d+,word#)", plans(found))
+    monkeypatch.setattr(themes, "MAX_BROADCAST_WORDS", 3)
+    assert sum(values(themes.discover_themes(table(spark, "videos", rows), themes=4), "video_count")) == 80
+    assert vectors[0] == vectors[1]
+    assert [len(vector.indices) for vector in vectors[1].values()] == [5] * 80
+
+
+def test_vector_entries_that_share_an_index_add_up(spark):
+    rows = [("a", 3, 1.0), ("a", 0, 2.0), ("a", 3, 3.0), ("a", 0, 1.0), ("b", 1, 2.0)]
+    entries = spark.createDataFrame(rows, "key string, index int, value double")
+    for options, a, b in (({}, [3, 0, 0, 4], [0, 2, 0, 0]), ({"unit_length": True}, [0.6, 0, 0, 0.8], [0, 1, 0, 0])):
+        vectors = sparse_vectors(entries, ["key"], 4, **options).collect()
+        assert {key: features.toArray().tolist() for key, features in vectors} == {"a": a, "b": b}
+
+
 def test_a_subject_whose_words_are_rarer_than_5000_others_still_gets_a_theme(spark):
     rows = [video(f"big{n}", title=" ".join(map(_word, range(n % 10, 5000, 10))), category="A") for n in range(100)]
     rows += [video(f"small{n}", title=f"rare{_word(n // 2)}", category="A") for n in range(20)]
