@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney model of words, estimated and applied by joins (Chen and Goodman, 1998).
+"""An interpolated modified Kneser-Ney model of words, estimated and applied shard by shard (Chen and Goodman, 1998).
 
 With ``kept`` the discounted share of an n-gram and ``passed`` the mass that its context hands down,
 
@@ -6,74 +6,52 @@ With ``kept`` the discounted share of an n-gram and ``passed`` the mass that its
 
 Its logarithm is the shorter context's, plus ``log(passed)`` if the context was seen, plus a correction
 if the whole n-gram was. So every n-gram of the model has one additive weight (compare Heafield et al.,
-"Language Model Rest Costs and Space-Efficient Storage", 2012), and scoring is one join and a sum.
+"Language Model Rest Costs and Space-Efficient Storage", 2012), and scoring is a join and a sum.
 
-Words lie between ASCII white space, with A-Z in lower case. They and their n-grams are 64-bit hashes.
+The n-grams of a text take several times its room. So they are cut from it anew whenever they are needed, and only
+their weights are stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
 from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.llm.batches import Columns, Words, as_bytes, map_chunks, places
-from clipledger.llm.documents import plain_texts
+from clipledger.llm import gram_weights, grams
+from clipledger.llm.batches import Columns, map_chunks
+from clipledger.llm.documents import plain_texts, shuffle_partitions
+from clipledger.llm.gram_weights import KEY_SLICES, LOOKUPS, SUMMARIES
+from clipledger.llm.parcels import PARCEL_SCHEMA, pack, shard_of
 from clipledger.llm.saving import load_tables, save_tables
-from clipledger.llm.weight_sums import complete_sums, document_parts, most_frequent, parts_schema, summable
-from clipledger.plans.joins import union_all
-from clipledger.plans.scratch import materialize, materialize_counted, materialize_measured, release
-
-# Arbitrary hash values for the marks before and after a text.
-START, END = 0x243F6A8885A308D3, 0x13198A2E03707344
+from clipledger.plans.joins import spread_join, union_all
+from clipledger.plans.scratch import materialize, materialize_measured, release
 
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# What every task gets: the most frequent n-grams (16 MB) and a Bloom filter of all (up to 32 MB). A larger
+# What every task gets: the most frequent n-grams (up to 16 MB) and a Bloom filter of all (up to 32 MB). A larger
 # model only sends more lookups through the join.
 FREQUENT_GRAMS = 2**20
 GRAMS_PER_SCREEN_WORD, MAX_SCREEN_WORDS = 4, 2**22
 
-_ROTATION = 21
-_SCREEN_SHIFTS = (40, 46, 52, 58)
-
-
-def _padded(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' hashed words in a row, each text between its marks; their places in it; the texts' sizes."""
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.distinct)), np.uint64, len(words.distinct))
-    sizes = words.counts + order
-    place = places(sizes)
-    tokens = np.full(len(place), START, np.uint64)
-    is_word = place >= order - 1
-    tokens[np.cumsum(sizes) - 1], is_word[np.cumsum(sizes) - 1] = END, False
-    tokens[is_word] = hashes[words.codes]
-    return tokens, place, sizes
-
-
-def _gram_key(words: Sequence[str]) -> Column:
-    """A hash of the word columns, as ``_extended`` computes it over arrays; 0 for no words."""
+# A larger model is joined in so many passes over the text, each for a share of the keys, and only one pass has
+# shuffle files at a time.
+SCORING_PASSES = 3
 
-    def extended(key: Column, word: str) -> Column:
-        return F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION)).bitwiseXOR(F.col(word))
+# What shards add up between them: counts of words, masses of contexts, and how many n-grams have each count.
+_WORD, _CONTEXT, _COUNT_OF_COUNTS = range(3)
 
-    return reduce(extended, words, F.lit(0).cast("long"))
-
-
-def _extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """From the keys of the n-grams that end at each token, those of the n-grams that are one word longer."""
-    before = np.roll(keys, 1)
-    return (before << _ROTATION | before >> 64 - _ROTATION) ^ tokens
+# Of the n-grams that share a context: their summed counts and uses, and how many count 1, 2 and more.
+_MASSES = ["count", "frequency", "once", "twice", "more"]
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -85,93 +63,106 @@ def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else DEFAULT_DISCOUNTS
 
 
-@dataclass(frozen=True)
-class _Counts:
-    """The n-grams of one order: ``words``, the ``count`` to estimate from, and their ``frequency`` in the text."""
-
-    table: DataFrame
-    words: Sequence[str]
-    discounts: tuple[float, ...]
-
-    @classmethod
-    def store(cls, rows: DataFrame, words: Sequence[str], frequency: Column) -> _Counts:
-        counted = rows.groupBy(*words).agg(F.count("*").alias("count"), frequency.alias("frequency"))
-        rarest = F.struct(*[F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)])
-        table, counts_of_counts = materialize_measured(counted, rarest)
-        return cls(table, words, discounts(counts_of_counts))
-
-    def smoothed(self) -> DataFrame:
-        """Per n-gram: its words, ``frequency``, ``kept`` and its context's ``passed``."""
-        count, context = F.col("count"), self.words[:-1]
-        classes = [count == 1, count == 2, count >= 3]
-        taken = sum(F.count_if(is_in) * discount for is_in, discount in zip(classes, self.discounts))
-        masses = F.struct(F.sum(count).alias("total"), (taken / F.sum(count)).alias("passed")).alias("masses")
-        if context:
-            # Joining on the hash, not on the grouped words, lets Spark split a context with very many followers.
-            totals = self.table.groupBy(*context).agg(masses).select(_gram_key(context).alias("context"), "masses")
-            grams = self.table.join(totals, _gram_key(context) == F.col("context"))
-        else:
-            grams = self.table.withColumn("masses", self.table.select(masses).scalar())
-        discount = F.coalesce(*[F.when(is_in, discount) for is_in, discount in zip(classes, self.discounts)])
-        kept = ((count - discount) / F.col("masses.total")).alias("kept")
-        return grams.select(*self.words, "frequency", kept, "masses.passed")
-
-
-def _count_grams(documents: DataFrame, order: int) -> list[_Counts]:
-    """The counts of each order, single words first. A shorter n-gram counts the different words that it follows."""
-    words = [f"word_{place}" for place in range(order)]
-
-    def longest_grams(chunk: pa.RecordBatch) -> Columns:
-        tokens, place, _ = _padded(chunk["text"], order)
-        starts = np.flatnonzero(place >= order - 1) - (order - 1)
-        return {name: tokens[starts + shift].view(np.int64) for shift, name in enumerate(words)}
-
-    grams = map_chunks(plain_texts(documents), longest_grams, ", ".join(f"{name} long" for name in words))
-    levels = [_Counts.store(grams, words, F.count("*"))]
-    for dropped in range(1, order):
-        levels.insert(0, _Counts.store(levels[0].table, words[dropped:], F.sum("frequency")))
-    return levels
-
-
-def _interpolate(levels: Sequence[_Counts], even_share: float) -> list[DataFrame]:
-    """Per order: each n-gram's ``probability``, and as ``weight`` the log10 factor that it owes to its own count."""
-    estimates: list[DataFrame] = []
-    inherited = F.col("passed") * F.col("shorter")
-    for level in levels:
-        if estimates:
-            shorter = estimates[-1].select("key", "probability").toDF("suffix", "shorter")
-            grams = level.smoothed().join(shorter, _gram_key(level.words[1:]) == F.col("suffix"))
-        else:
-            grams = level.smoothed().withColumn("shorter", F.lit(even_share))
-        estimate = grams.select(
-            _gram_key(level.words).alias("key"),
-            _gram_key(level.words[:-1]).alias("context"),
-            "passed",
-            (F.col("kept") + inherited).alias("probability"),
-            F.log10(1 + F.col("kept") / inherited).alias("weight"),
-            # Of n-grams that were seen equally often, the shorter ones recur more in other text.
-            (8 * F.col("frequency") - min(len(level.words), 7)).alias("demand"),
+def _contexts(level: grams.Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts' sorted keys, their last words, their ``_MASSES`` within the shard, and each n-gram's context."""
+    keys, words, place = grams.distinct(level.words[:-1])
+    addends = level.count, level.frequency, level.count == 1, level.count == 2, level.count >= 3
+    return keys, words[-1], np.stack([np.bincount(place, addend).astype(np.int64) for addend in addends]), place
+
+
+def _tally(texts: DataFrame, sharding: grams.Sharding, order: int) -> DataFrame:
+    """Each ``shard``'s part of the sums that no shard can find alone, by ``kind``, n-gram ``length`` and ``key``."""
+    names = ["shard", "kind", "length", "key", *_MASSES]
+
+    def tally(parcels: pa.Table) -> pa.Table:
+        def rows(kind: int, length: int, keys: np.ndarray, *sums: np.ndarray) -> pa.Table:
+            columns = parcels["shard"][0].as_py(), kind, length, keys, *sums, *[0] * (len(_MASSES) - len(sums))
+            return pa.table([np.full(len(keys), column, np.int64) for column in columns], names)
+
+        words, *longer = grams.count_shard(parcels, order)
+        tables = [rows(_WORD, 1, words.keys, words.count, words.frequency)]
+        for length, level in enumerate(longer, start=2):
+            keys, last_words, masses, _ = _contexts(level)
+            is_divided = np.isin(last_words, sharding.common)
+            tables.append(rows(_CONTEXT, length, keys[is_divided], *masses[:, is_divided]))
+            tables.append(rows(_COUNT_OF_COUNTS, length, *np.unique(np.minimum(level.count, 5), return_counts=True)))
+        return pa.concat_tables(tables)
+
+    schema = ", ".join(f"{name} long" for name in names)
+    return materialize(sharding.deal(texts, order).groupBy("shard").applyInArrow(tally, schema), compact=True)
+
+
+def _estimate_words(tallies: DataFrame) -> tuple[DataFrame, int, float]:
+    """A stored table of each word's ``probability`` and weight; the number of words; the weight of an unseen one."""
+    count = F.col("count")
+    counted = tallies.where(F.col("kind") == _WORD).groupBy("key").agg(*[F.sum(of).alias(of) for of in _MASSES[:2]])
+    sizes = F.struct(F.count("*"), F.sum(count), *[F.count_if(count == k) for k in (1, 2, 3, 4)])
+    table, (size, total, *rarest) = materialize_measured(counted, sizes)
+    once, twice, more = discounts(rarest)
+    passed = (rarest[0] * once + rarest[1] * twice + (size - sum(rarest[:2])) * more) / total if size else 1.0
+    # Below the single words, every word seen and one that stands for all others are equally likely.
+    inherited = passed * (1 / (size + 1))
+    kept = (count - F.when(count == 1, once).when(count == 2, twice).otherwise(more)) / (total or 1)
+    words = materialize(
+        table.select(
+            "key",
+            (kept + inherited).alias("probability"),
+            F.log10(1 + kept / inherited).alias("log10_probability"),
+            (8 * F.col("frequency") - 1).alias("demand"),
         )
-        estimates.append(materialize(estimate.drop("probability") if level is levels[-1] else estimate))
-        release(level.table)
-    return estimates
-
-
-def _additive_weights(estimates: Sequence[DataFrame]) -> DataFrame:
-    """Per key: what it adds as an n-gram, plus what it adds as the context of the next word."""
-    as_gram = union_all(*estimates).select("key", "weight", "demand")
-    as_context = union_all(*estimates[1:]).select(F.col("context").alias("key"), "passed")
-    weight = F.coalesce(F.max("weight"), F.lit(0.0)) + F.coalesce(F.log10(F.max("passed")), F.lit(0.0))
-    # Only the start marks are contexts without being n-grams, and every document has them.
-    demand = F.coalesce(F.max("demand"), F.lit(2**56)).alias("demand")
-    return union_all(as_gram, as_context).groupBy("key").agg(summable(weight).alias("log10_probability"), demand)
+    )
+    release(table)
+    return words, size, log10(inherited)
+
+
+def _answers(tallies: DataFrame, words: DataFrame) -> DataFrame:
+    """Per ``shard``: its words' ``probability``, and the whole ``_MASSES`` and one ``home`` of its divided contexts."""
+    contexts = tallies.where(F.col("kind") == _CONTEXT).groupBy("length", "key")
+    masses = contexts.agg(*[F.sum(of).alias(of) for of in _MASSES], F.min("shard").alias("home"))
+    whole = union_all(words.select(F.lit(1).cast("long").alias("length"), "key", "probability"), masses)
+    asked = tallies.where(F.col("kind") != _COUNT_OF_COUNTS).select("shard", "length", "key")
+    return materialize(spread_join(asked, whole, ["length", "key"]), compact=True)
+
+
+def _interpolate(parcels: DataFrame, answers: DataFrame, taken: Sequence[tuple[float, ...]]) -> DataFrame:
+    """The weights of all contexts and of the n-grams of two and more words, given the discounts of those lengths."""
+
+    def stored(keys: np.ndarray, weights: np.ndarray, frequency: np.ndarray, length: int) -> pa.RecordBatch:
+        # Of n-grams that were seen equally often, the shorter ones recur more in other text.
+        return gram_weights.parcelled(keys, weights, 8 * frequency - min(length, 7))
+
+    def interpolate(own: pa.Table, told: pa.Table) -> pa.Table:
+        shorter, *longer = grams.count_shard(own, len(taken) + 1)
+        probability = told.filter(pc.equal(told["length"], 1)).sort_by("key")["probability"].to_numpy()
+        tables = []
+        for length, (level, discount) in enumerate(zip(longer, taken), start=2):
+            contexts, _, masses, context = _contexts(level)
+            whole = told.filter(pc.equal(told["length"], length))
+            divided, is_home = np.searchsorted(contexts, whole["key"].to_numpy()), np.ones(len(contexts), bool)
+            masses[:, divided] = np.stack([whole[of].to_numpy() for of in _MASSES])
+            is_home[divided] = whole["home"].to_numpy() == own["shard"][0].as_py()
+
+            total, frequency, *classes = masses
+            passed = sum(size * amount for size, amount in zip(classes, discount)) / total
+            kept = (level.count - np.take(discount, np.minimum(level.count, 3) - 1)) / total[context]
+            inherited = passed[context] * probability[shorter.of_longer]
+            probability, weight = kept + inherited, np.log10(1 + kept / inherited)
+            # Rounded weights take less room, and those of the longest n-grams get no context's added later.
+            weight = gram_weights.rounded(weight) if level is longer[-1] else weight
+            tables.append(stored(level.keys, weight, level.frequency, length))
+            tables.append(stored(contexts[is_home], np.log10(passed[is_home]), frequency[is_home], length - 1))
+            shorter = level
+        return pa.Table.from_batches(tables)
+
+    shards = parcels.groupBy("shard").cogroup(answers.groupBy("shard"))
+    return shards.applyInArrow(interpolate, PARCEL_SCHEMA)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``weights`` has ``key``, ``log10_probability`` and ``demand``. Every token also adds ``unseen_weight``."""
+    """The ``weights`` are held in ``parcels``. Every token also adds ``unseen_weight``."""
 
-    weights: DataFrame
+    parcels: DataFrame
     gram_count: int
     unseen_weight: float
     order: int
@@ -181,14 +172,31 @@ class KneserNeyModel:
         """Estimate the model from all of the documents. Without any, every text has probability 1."""
         if order < 2:
             raise ValueError("the order must be at least 2")
-        levels = _count_grams(documents, order)
-        # Below the single words, every word seen and one that stands for all others are equally likely.
-        even_share = 1 / (levels[0].table.count() + 1)
-        estimates = _interpolate(levels, even_share)
-        passed = estimates[0].select("passed").first()
-        weights, gram_count = materialize_counted(_additive_weights(estimates))
-        release(*estimates)
-        return cls(weights, gram_count, log10(passed[0] * even_share) if passed else 0.0, order)
+        texts = materialize(plain_texts(documents).select("text"), compact=True)
+        sharding = grams.Sharding.of(texts)
+        tallies = _tally(texts, sharding, order)
+        words, word_count, unseen_weight = _estimate_words(tallies)
+        answers = _answers(tallies, words)
+        counted = tallies.where(F.col("kind") == _COUNT_OF_COUNTS).groupBy("length", "key").sum("count")
+        having = {(length, count): size for length, count, size in counted.collect()}
+        release(tallies)
+
+        taken = [discounts([having.get((length, k), 0) for k in (1, 2, 3, 4)]) for length in range(2, order + 1)]
+        longer = _interpolate(sharding.deal(texts, order), answers, taken)
+        parcels = materialize(union_all(longer, gram_weights.from_rows(words)), compact=True)
+        release(texts, words, answers)
+        # Only the runs of start marks are contexts without being n-grams.
+        gram_count = word_count + sum(having.values()) + order - 1 if word_count else 0
+        return cls(parcels, gram_count, unseen_weight, order)
+
+    @property
+    def weights(self) -> DataFrame:
+        """``key``, ``log10_probability`` and ``demand``.
+
+        A key may have two rows, which add up: one as an n-gram and one as the context of the next word. It is used
+        equally often as either, so both have the same ``demand``.
+        """
+        return gram_weights.as_rows(self.parcels)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, which appears whole or not at all."""
@@ -199,56 +207,59 @@ class KneserNeyModel:
     def load(cls, spark: SparkSession, path: str) -> KneserNeyModel:
         """Open a saved model."""
         settings, (weights,) = load_tables(spark, path, "weights")
-        return cls(weights, **settings)
+        return cls(gram_weights.from_rows(weights), **settings)
 
     def score(self, documents: DataFrame, halvings: int = 0) -> DataFrame:
-        """``doc_id``, ``n_tokens`` (words and the end mark), ``log10_probability`` and ``perplexity``.
+        """A stored table of ``doc_id``, ``n_tokens`` (words and the end mark), ``log10_probability``, ``perplexity``.
 
         A null or empty text is just its end mark. Rows that share a ``doc_id`` give one result, their mean.
+        The documents may be read several times, and must be the same each time.
         For few documents, ``halvings`` shrinks what every task gets, and leaves more lookups to the join.
         """
-        head = most_frequent(self.weights, "demand", FREQUENT_GRAMS >> halvings)
-        screen = self._screen(halvings)
-        shared = documents.sparkSession.sparkContext.broadcast(
-            (pd.Index(head["key"].to_numpy()), np.append(head["log10_probability"].to_numpy(), 0.0), screen)
-        )
+        passes = SCORING_PASSES if self.gram_count > FREQUENT_GRAMS else 1
+        shards = max(grams.shard_count(self.gram_count), passes * shuffle_partitions(documents))
+        screen_words = min(1 << (self.gram_count // GRAMS_PER_SCREEN_WORD).bit_length(), MAX_SCREEN_WORDS)
+        screen = gram_weights.fetch_screen(self.parcels, max(screen_words >> halvings, 1), shards)
+        head = gram_weights.most_demanded(self.parcels, FREQUENT_GRAMS >> halvings)
+        shared = documents.sparkSession.sparkContext.broadcast((*head, screen))
+        bounds = pairwise(KEY_SLICES * done // passes for done in range(passes + 1))
+        shares = [materialize(self._sum_slices(documents, shared, range(*ends), shards)) for ends in bounds]
+        shared.destroy()
+
+        means = [(F.sum(name) / F.sum("rows")).alias(name) for name in ("n_tokens", "weight")]
+        sums = union_all(*shares).groupBy("doc_id").agg(*means)
+        total = F.col("weight") + F.col("n_tokens") * self.unseen_weight
+        perplexity = F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity")
+        n_tokens = F.col("n_tokens").cast("long")
+        scores = materialize(sums.select("doc_id", n_tokens, total.alias("log10_probability"), perplexity))
+        release(*shares)
+        return scores
+
+    def _sum_slices(self, documents: DataFrame, shared: Broadcast, slices: range, shards: int) -> DataFrame:
+        """``document_sums`` over some slices of the keys. Rows and tokens are counted along with the first slice."""
         order = self.order
 
         def split(chunk: pa.RecordBatch) -> Columns:
             frequent, frequent_weights, screen = shared.value
-            tokens, place, sizes = _padded(chunk["text"], order)
-            owners = np.repeat(np.arange(len(chunk)), sizes)
+            tokens, place, sizes = grams.padded(chunk["text"], order)
+            ids, owners = chunk["doc_id"].to_numpy(), np.repeat(np.arange(len(chunk)), sizes)
             keys, known, rare = np.zeros_like(tokens), np.zeros(len(chunk)), []
             for length in range(1, order + 1):
-                keys = _extended(keys, tokens)
-                bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> shift & 63) for shift in _SCREEN_SHIFTS))
-                may_exist = screen[keys.view(np.int64) & len(screen) - 1] & bits == bits
-                wanted = np.flatnonzero(may_exist & (place >= max(length - 1, order - 2)))
+                keys = grams.extended(np.roll(keys, 1), tokens)
+                own, is_whole = shard_of(keys, KEY_SLICES), place >= max(length - 1, order - 2)
+                due = np.flatnonzero((own >= slices.start) & (own < slices.stop) & is_whole)
+                wanted = due[gram_weights.may_exist(screen, keys[due])]
                 found = frequent.get_indexer(keys[wanted].view(np.int64))
                 known += np.bincount(owners[wanted], frequent_weights[found], len(chunk))
-                rare.append((owners[wanted[found < 0]], keys[wanted[found < 0]].view(np.int64)))
+                rare.append((owners[wanted[found < 0]], keys[wanted[found < 0]]))
             rows, rare_keys = map(np.concatenate, zip(*rare))
-            return document_parts(chunk, [sizes - (order - 1), known], rows, pa.array(rare_keys))
-
-        parts = map_chunks(plain_texts(documents), split, parts_schema("long"))
-        total = F.col("log10_probability") + F.col("n_tokens") * self.unseen_weight
-        return complete_sums(parts, self.weights, ["n_tokens", "log10_probability"]).select(
-            "doc_id",
-            F.col("n_tokens").cast("long"),
-            total.alias("log10_probability"),
-            F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity"),
-        )
-
-    def _screen(self, halvings: int) -> np.ndarray:
-        """A Bloom filter of the model's keys, each with four bits in one word. Most n-grams of new text fail it."""
-        size = min(1 << (self.gram_count // GRAMS_PER_SCREEN_WORD).bit_length(), MAX_SCREEN_WORDS)
-        size = max(size >> halvings, 1)
-        bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(key, {shift}) & 63))" for shift in _SCREEN_SHIFTS)
-        position = F.col("key").bitwiseAND(size - 1).cast("int").alias("position")
-        # Storing the result first frees its shuffle before the much larger one of scoring begins.
-        filled = materialize(self.weights.groupBy(position).agg(F.bit_or(F.expr(bits)).alias("bits")))
-        positions, values = filled.toArrow().columns
-        release(filled)
-        screen = np.zeros(size, np.int64)
-        screen[positions.to_numpy()] = values.to_numpy()
-        return screen.view(np.uint64)
+            lookups = pack(shard_of(rare_keys, shards), rare_keys, ids[rows])
+            # The summaries look nothing up, so any shard will do for them.
+            anywhere = np.full(len(chunk), hash(tuple(ids.tolist())) % shards)
+            summaries = pack(anywhere, ids, (sizes.astype(np.int64) - (order - 1)) * (0 in slices), known)
+            kinds = [LOOKUPS] * len(lookups["shard"]) + [SUMMARIES]
+            return {name: pa.concat_arrays([lookups[name], summaries[name]]) for name in lookups} | {"kind": kinds}
+
+        schema = f"{PARCEL_SCHEMA}, kind int"
+        requests = map_chunks(plain_texts(documents), split, schema, chunk_bytes=grams.TEXT_CHUNK_BYTES)
+        return gram_weights.document_sums(requests, self.parcels, slices, shards)

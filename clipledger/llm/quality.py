@@ -7,10 +7,11 @@ quantile of all its documents (after Wenzek et al., "CCNet", 2019).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipledger.llm.documents import identified, uniform
+from clipledger.llm.documents import identified, plain_texts, uniform
 from clipledger.llm.kneser_ney import KneserNeyModel
 from clipledger.plans.joins import spread_join, union_all
 from clipledger.plans.scratch import materialize, release
+from clipledger.plans.screens import rows_of_keys, rows_of_other_keys
 
 # Thresholds lie on a grid with this many steps per power of ten. That bounds the state of an exact quantile.
 STEPS_PER_DECADE = 2_000
@@ -23,11 +24,11 @@ def _drawn(documents: DataFrame, trusted: DataFrame, max_documents: int | None,
     ids = trusted.select("doc_id").intersect(identified(documents).select("doc_id"))
     if max_documents is not None:
         ids = ids.orderBy(uniform("trusted", seed, "doc_id"), "doc_id").limit(max_documents)
-    return materialize(ids)
+    return materialize(ids.select(F.col("doc_id").cast("long")))
 
 
-def _texts(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    return documents.select("doc_id", "text").join(ids, "doc_id", how)
+def _texts(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows_of_keys(plain_texts(documents), ids, "doc_id")
 
 
 def fit_trusted_model(
@@ -56,10 +57,12 @@ def unbiased_perplexities(
     is_first = uniform("half", seed, "doc_id") < 0.5
     first, second = (_drawn(documents, trusted.where(half), max_documents, seed) for half in (is_first, ~is_first))
     second_model = KneserNeyModel.fit(_texts(documents, second), order)
-    of_first = materialize(second_model.score(_texts(documents, first)))
-    release(second_model.weights)
+    of_first = second_model.score(_texts(documents, first))
+    release(second_model.parcels)
     first_model = KneserNeyModel.fit(_texts(documents, first), order)
-    return first_model.score(_texts(documents, first, "left_anti")).union(of_first)
+    of_others = first_model.score(rows_of_other_keys(plain_texts(documents), first, "doc_id"))
+    release(first_model.parcels)
+    return of_others.union(of_first)
 
 
 def classify_quality(documents: DataFrame, model: KneserNeyModel, quantile: float = 0.9) -> DataFrame:

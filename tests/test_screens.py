@@ -34,6 +34,14 @@ def test_rows_are_picked_exactly_on_either_side_of_the_broadcast_limit(rows, mon
     assert values(picked, "id") == [*range(1, 40), *range(501, 540)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [39, 40])
+def test_all_other_rows_are_left_on_either_side_of_the_broadcast_limit(rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(screens, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(screens, "SCREEN_WORDS", 2)
+    left = screens.rows_of_other_keys(rows, rows.where("id < 40"), "key")
+    assert values(left, "id") == [0, *range(40, 501), *range(540, 1000)]
+
+
 def test_very_many_repeated_ids_do_not_shuffle_the_whole_catalog(spark, monkeypatch, plans):
     monkeypatch.setattr(dedup, "MAX_BROADCAST_IDS", 1)
     videos = table(spark, "videos", [video(name, views=views) for views, name in enumerate("abcab")])
