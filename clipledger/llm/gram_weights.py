@@ -15,16 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.llm.batches import Columns, map_chunks
-from clipledger.llm.parcels import PARCEL_SCHEMA, pack, shard_of, unpack
+from clipledger.llm.documents import shuffle_partitions
+from clipledger.llm.parcels import PARCEL_SCHEMA, pack, shard_of, unpack, unpack_gradually
 from clipledger.plans.joins import union_all
 from clipledger.plans.scratch import materialize, release
 
 KEY_SLICES = 24
 
-# The kinds of parcels in the join, in the order in which a shard reads them. Lookups hold keys and the ids of their
-# documents. Summaries hold ids, numbers of tokens, and the sums that are known already.
+# The kinds of parcels in the join, in the order in which a shard reads them. Lookups hold the ids of documents and
+# their keys. Summaries hold ids, numbers of tokens, and the sums that are known already.
 WEIGHTS, LOOKUPS, SUMMARIES = range(3)
 
+# The documents whose sums a task holds, and the parts that it adds to them at once.
+HELD_SUMS = 2**18
+
+# Ids of documents, and three numbers for each: its rows, its tokens and its weight.
+_Sums = tuple[np.ndarray, np.ndarray]
+
 _CHUNK_BYTES = 2**22
 _SCREEN_SHIFTS = (0, 6, 12, 18)
 
@@ -116,33 +123,58 @@ def may_exist(screen: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return screen[shard_of(keys, len(screen))] & bits == bits
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of the documents' sums, from parcels sorted by shard and kind. Only one shard's weights are held."""
-    names = ["doc_id", "n_tokens", "weight"]
-    parcels = (parcel.as_py() for batch in batches for parcel in batch.to_struct_array())
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (parcel.as_py() for batch in batches for parcel in batch.to_struct_array())
+
+
+def _parts(parcels: Iterator[dict]) -> Iterator[_Sums]:
+    """What each request adds to its document, from parcels sorted by shard and kind. One shard's weights are held."""
     for _, of_shard in groupby(parcels, itemgetter("shard")):
         index, weights = _by_key(*unpack([], 2))
         for kind, alike in groupby(of_shard, itemgetter("kind")):
             if kind == WEIGHTS:
                 index, weights = _by_key(*unpack(alike, 2))
             elif kind == LOOKUPS:
-                for keys, owners in (unpack([parcel], 2) for parcel in alike):
-                    place, ids = pd.factorize(owners)
-                    sums = np.bincount(place, weights[index.get_indexer(keys)])
-                    yield pa.record_batch([ids, np.zeros_like(ids), sums], names)
+                for ids, keys in unpack_gradually(alike, 2, HELD_SUMS):
+                    yield ids, np.vstack([np.zeros((2, len(ids))), weights[index.get_indexer(keys)]])
             else:
-                for ids, sizes, sums in (unpack([parcel], 3) for parcel in alike):
-                    yield pa.record_batch([ids, sizes, sums.view(float)], names)
+                for ids, sizes, known in unpack_gradually(alike, 3, HELD_SUMS):
+                    yield ids, np.stack([sizes > 0, sizes, known.view(float)])
+
+
+def _by_document(parts: Iterator[_Sums]) -> Iterator[_Sums]:
+    """The parts added up and sorted by id. They are handed on whenever ``HELD_SUMS`` documents have come together."""
+    ids, sums = nothing = np.empty(0, np.int64), np.empty((3, 0))
+    for more_ids, more_sums in parts:
+        place, ids = pd.factorize(np.append(ids, more_ids), sort=True)
+        sums = np.stack([np.bincount(place, np.append(*addends)) for addends in zip(sums, more_sums)])
+        if len(ids) >= HELD_SUMS:
+            yield ids, sums
+            ids, sums = nothing
+    if len(ids):
+        yield ids, sums
 
 
 def document_sums(requests: DataFrame, parcels: DataFrame, slices: range, shards: int) -> DataFrame:
-    """Per ``doc_id``: its summed ``n_tokens`` and ``weight``, and as ``rows`` its summaries that have tokens.
+    """``doc_id``, its summed ``n_tokens`` and ``weight``, and as ``rows`` its summaries that have tokens.
 
     ``requests`` are parcels with a ``kind``. Their keys lie in ``slices``, and are dealt into so many ``shards``.
+    A document asks more shards the more there are, so their answers travel in parcels to one task, which adds them up.
+    That gives it one row, or several that add up if the task has more than ``HELD_SUMS`` documents.
     """
+    homes = shuffle_partitions(requests)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sums in _by_document(_parts(_one_by_one(batches))):
+            yield pa.record_batch(pack(shard_of(pd.util.hash_array(ids), homes), ids, *sums))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers = unpack_gradually(_one_by_one(batches), 4, HELD_SUMS)
+        for ids, sums in _by_document((columns[0], columns[1:].view(float)) for columns in answers):
+            yield pa.record_batch([ids, *sums[:2].astype(np.int64), sums[2]], ["doc_id", "rows", "n_tokens", "weight"])
+
     due = parcels.where((F.col("shard") % KEY_SLICES).between(slices.start, slices.stop - 1))
     both = union_all(requests, _dealt(due, shards, 2).withColumn("kind", F.lit(WEIGHTS)))
-    ordered = both.repartition("shard").sortWithinPartitions("shard", "kind")
-    parts = ordered.mapInArrow(_look_up, "doc_id long, n_tokens long, weight double")
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "weight")]
-    return parts.groupBy("doc_id").agg(F.count_if(F.col("n_tokens") > 0).alias("rows"), *sums)
+    answered = both.repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(look_up, PARCEL_SCHEMA)
+    at_home = answered.repartition("shard").sortWithinPartitions("shard")
+    return at_home.mapInArrow(add_up, "doc_id long, rows long, n_tokens long, weight double")

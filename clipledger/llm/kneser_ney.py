@@ -124,6 +124,15 @@ def _answers(tallies: DataFrame, words: DataFrame) -> DataFrame:
     return materialize(spread_join(asked, whole, ["length", "key"]), compact=True)
 
 
+def _settled(level: grams.Counts, weights: np.ndarray, next_discounts: tuple[float, ...]) -> np.ndarray:
+    """The weights, where an n-gram that was used once has its weight as a context added and needs no second row.
+
+    Most n-grams are like that. Unless it ends a text, one word follows it once, so it hands down just that discount.
+    """
+    as_context = np.where(level.words[-1] == grams.END, 0.0, np.log10(next_discounts[0]))
+    return np.where(level.frequency == 1, gram_weights.rounded(weights + as_context), weights)
+
+
 def _interpolate(parcels: DataFrame, answers: DataFrame, taken: Sequence[tuple[float, ...]]) -> DataFrame:
     """The weights of all contexts and of the n-grams of two and more words, given the discounts of those lengths."""
 
@@ -136,7 +145,7 @@ def _interpolate(parcels: DataFrame, answers: DataFrame, taken: Sequence[tuple[f
         probability = told.filter(pc.equal(told["length"], 1)).sort_by("key")["probability"].to_numpy()
         tables = []
         for length, (level, discount) in enumerate(zip(longer, taken), start=2):
-            contexts, _, masses, context = _contexts(level)
+            contexts, last_words, masses, context = _contexts(level)
             whole = told.filter(pc.equal(told["length"], length))
             divided, is_home = np.searchsorted(contexts, whole["key"].to_numpy()), np.ones(len(contexts), bool)
             masses[:, divided] = np.stack([whole[of].to_numpy() for of in _MASSES])
@@ -148,7 +157,10 @@ def _interpolate(parcels: DataFrame, answers: DataFrame, taken: Sequence[tuple[f
             inherited = passed[context] * probability[shorter.of_longer]
             probability, weight = kept + inherited, np.log10(1 + kept / inherited)
             # Rounded weights take less room, and those of the longest n-grams get no context's added later.
-            weight = gram_weights.rounded(weight) if level is longer[-1] else weight
+            weight = gram_weights.rounded(weight) if level is longer[-1] else _settled(level, weight, taken[length - 1])
+            if length > 2:
+                # Contexts that were used once are settled as n-grams, except for start marks, which are none.
+                is_home &= (frequency > 1) | (last_words == grams.START)
             tables.append(stored(level.keys, weight, level.frequency, length))
             tables.append(stored(contexts[is_home], np.log10(passed[is_home]), frequency[is_home], length - 1))
             shorter = level
@@ -253,7 +265,8 @@ class KneserNeyModel:
                 known += np.bincount(owners[wanted], frequent_weights[found], len(chunk))
                 rare.append((owners[wanted[found < 0]], keys[wanted[found < 0]]))
             rows, rare_keys = map(np.concatenate, zip(*rare))
-            lookups = pack(shard_of(rare_keys, shards), rare_keys, ids[rows])
+            by_id = np.argsort(ids[rows], kind="stable")
+            lookups = pack(shard_of(rare_keys[by_id], shards), ids[rows[by_id]], rare_keys[by_id])
             # The summaries look nothing up, so any shard will do for them.
             anywhere = np.full(len(chunk), hash(tuple(ids.tolist())) % shards)
             summaries = pack(anywhere, ids, (sizes.astype(np.int64) - (order - 1)) * (0 in slices), known)

@@ -1,6 +1,6 @@
 """Columns of 64-bit numbers in compressed parcels, for tables where a row each would cost more than the numbers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,12 +17,16 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def pack(shards: np.ndarray, *columns: np.ndarray, by_byte: bool = True) -> dict[str, pa.Array]:
     """The columns of ``PARCEL_SCHEMA``: one parcel for the rows of each shard, in their order.
 
-    Laying the numbers out ``by_byte`` suits sorted, small and rounded ones, but not hashes that repeat.
+    Laying the numbers out ``by_byte`` suits small and rounded ones, but not hashes that repeat. The first column is
+    then held as the steps from row to row, which are small if it is sorted.
     """
     place, filled = pd.factorize(shards)
     order = np.argsort(place.astype(np.min_scalar_type(len(filled))), kind="stable")
     numbers, sizes = np.stack([column.view(np.int64)[order] for column in columns]), np.bincount(place)
     if by_byte:
+        before = np.roll(numbers[0], 1)
+        before[np.cumsum(sizes) - sizes] = 0
+        numbers[0] -= before
         numbers = np.ascontiguousarray(numbers[:, :, None].view(np.uint8).swapaxes(1, 2))
     pieces = (numbers[..., end - size : end].tobytes() for size, end in zip(sizes, np.cumsum(sizes)))
     data = pa.array([pa.compress(piece, "zstd", asbytes=True) for piece in pieces], pa.binary())
@@ -35,4 +39,22 @@ def unpack(parcels: Iterable[dict], width: int, by_byte: bool = True) -> np.ndar
     lanes = 8 if by_byte else 1
     pieces = [np.frombuffer(buffer, np.uint8).reshape(width, lanes, -1) for buffer in buffers]
     joined = np.concatenate([np.empty((width, lanes, 0), np.uint8), *pieces], axis=2)
-    return np.stack(list(joined.swapaxes(0, 1)), axis=2).reshape(width, -1).view(np.int64)
+    numbers = np.stack(list(joined.swapaxes(0, 1)), axis=2).reshape(width, -1).view(np.int64)
+    if by_byte:
+        sizes = np.array([piece.shape[2] for piece in pieces], np.int64)
+        reached = np.append(0, np.cumsum(numbers[0]))
+        numbers[0] = reached[1:] - np.repeat(reached[np.cumsum(sizes) - sizes], sizes)
+    return numbers
+
+
+def unpack_gradually(parcels: Iterable[dict], width: int, limit: int) -> Iterator[np.ndarray]:
+    """``unpack`` about ``limit`` rows at a time, plus one parcel at most."""
+    held, size = [], 0
+    for parcel in parcels:
+        held.append(parcel)
+        size += parcel["size"]
+        if size >= limit:
+            yield unpack(held, width)
+            held, size = [], 0
+    if held:
+        yield unpack(held, width)

@@ -7,9 +7,11 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from clipledger.filesystem import WorkFolder
-from clipledger.llm import grams, kneser_ney
+from clipledger.llm import gram_weights, grams, kneser_ney
 from clipledger.llm.kneser_ney import KneserNeyModel
 from clipledger.llm.parcels import pack, unpack
 from clipledger.plans.scratch import scratch_path, scratch_scope
@@ -52,6 +54,53 @@ def test_many_shards_and_passes_give_the_textbook_probabilities(spark, monkeypat
     assert tuples(scores, "doc_id", "n_tokens", "log10_probability") == expected
 
 
+def _textbook_scores(trusted: list[dict], rows: list[dict], order: int) -> list[tuple]:
+    textbook = Textbook([row["text"] for row in trusted], order)
+    weights = {row["doc_id"]: np.log10([*map(textbook.probability, textbook.grams(row["text"]))]) for row in rows}
+    return [(doc_id, len(weights[doc_id]), pytest.approx(math.fsum(weights[doc_id]))) for doc_id in sorted(weights)]
+
+
+def test_scoring_makes_one_row_per_document_and_pass_however_many_shards_it_asks(spark, monkeypatch):
+    rows = [document(n, prose(n, 200, vocabulary=3000)) for n in range(40)]
+    model = KneserNeyModel.fit(frame(spark, rows))
+    frame_type, observations = type(model.parcels), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def map_and_count(table, *arguments):
+        mapped = map_in_arrow(table, *arguments)
+        if "doc_id" not in mapped.columns:
+            return mapped
+        observations.append(Observation())
+        return mapped.observe(observations[-1], F.count("*").alias("rows"))
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_and_count)
+    monkeypatch.setattr(grams, "SHARD_GRAMS", 100)
+    monkeypatch.setattr(kneser_ney, "FREQUENT_GRAMS", 0)
+    scores = model.score(frame(spark, rows))
+    assert tuples(scores, "doc_id", "n_tokens", "log10_probability") == _textbook_scores(rows, rows, 3)
+    assert [seen.get["rows"] for seen in observations] == [len(rows)] * kneser_ney.SCORING_PASSES
+
+
+def test_scores_are_whole_for_any_ids_when_a_task_cannot_hold_all_its_documents(spark, monkeypatch):
+    monkeypatch.setattr(gram_weights, "HELD_SUMS", 3)
+    monkeypatch.setattr(kneser_ney, "FREQUENT_GRAMS", 50)
+    ids = [2**63 - 1, -(2**63), 2**53 + 1, 2**53, *range(20, -20, -1)]
+    rows = [document(doc_id, prose(n)) for n, doc_id in enumerate(ids)]
+    scores = KneserNeyModel.fit(frame(spark, rows[::2])).score(frame(spark, rows + rows[:5]))
+    assert tuples(scores, "doc_id", "n_tokens", "log10_probability") == _textbook_scores(rows[::2], rows, 3)
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_a_phrase_that_was_used_once_is_stored_once(spark, order):
+    trusted = [document(0, " ".join(f"word{n}" for n in range(50)))]
+    model = KneserNeyModel.fit(frame(spark, trusted), order)
+    # Only the single words have a second row, as contexts.
+    assert model.weights.count() == model.gram_count + 50
+    rows = [*trusted, document(1, "word0 word1 word2 word7 word8 other word48 word49"), document(2, "other")]
+    scores = model.score(frame(spark, rows))
+    assert tuples(scores, "doc_id", "n_tokens", "log10_probability") == _textbook_scores(trusted, rows, order)
+
+
 @pytest.mark.parametrize("by_byte", [True, False])
 @pytest.mark.parametrize("size", [0, 1, 2000])
 def test_parcels_keep_every_bit_and_the_order_within_a_shard(size, by_byte):
